@@ -1,0 +1,194 @@
+"""Fleet-wide learned models of demand: a forecast up to two weeks ahead, and a safe cash load for tomorrow.
+
+Both read a day's amount as *recent level* times *season*. Levels are the machine's own trailing means.
+The season multiplies a weekday index, shrunk from the machine's own towards that of its kind of site,
+with a fleet-wide factor for the day of the month, which catches paydays. Everything is learned on
+ratios to the level, so small and large machines teach the model equally.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tillcast.columns import AMOUNT, DAY, ID, KEY, SITE
+from tillcast.functions.calendar import along_days
+from tillcast.functions.numbers import finite, or_zero
+from tillcast.models.regression import fit_ridge, linear_value
+from tillcast.session import cut_lineage
+
+# The numbers of observed days that the trailing levels average. Ratios refer to the middle one.
+LEVEL_SPANS = (7, 28, 182)
+_LEVELS = [f"level_{span}" for span in LEVEL_SPANS]
+_SCALE = _LEVELS[1]
+
+# The site's weekday index counts as much as this many of the machine's own weeks.
+_PRIOR_WEEKS = 2
+# The fleet's volatility counts as much as this many of the machine's own days.
+_PRIOR_DAYS = 14
+# No single day teaches more than a day of this many times the level.
+_LARGEST_RATIO = 4.0
+# Learned numbers are rounded, so that the order in which tasks add up their rows leaves no trace.
+_DECIMALS = 6
+
+
+@dataclass(frozen=True)
+class DemandModel:
+    """The tables that make up a learned model."""
+
+    weekdays: DataFrame
+    month_days: DataFrame
+    weights: DataFrame
+
+
+def _trailing_mean(value: Column, series: WindowSpec, rows: int, until: int = 0) -> Column:
+    """The mean of the non-null values in the last ``rows`` rows, from running sums: its cost ignores ``rows``."""
+    reach, skipped = (series.rowsBetween(Window.unboundedPreceding, end) for end in (until, until - rows))
+    amount = F.sum(value).over(reach) - F.coalesce(F.sum(value).over(skipped), F.lit(0.0))
+    return F.try_divide(amount, F.count(value).over(reach) - F.count(value).over(skipped))
+
+
+def recent_demand(days: DataFrame, period: Column) -> DataFrame:
+    """Add what was known of a machine's demand before each row's ``period`` began.
+
+    ``days`` has one row per machine and day; those with a null amount are only there to be forecast.
+    """
+    amount = F.col(AMOUNT)
+    series, weekday = (Window.partitionBy(ID, *extra, "observed").orderBy(DAY) for extra in ([], ["dow"]))
+    weeks = LEVEL_SPANS[-1] // 7
+    levels = F.struct(DAY, *(_trailing_mean(amount, series, span).alias(f"level_{span}") for span in LEVEL_SPANS))
+    pattern = F.struct(
+        DAY,
+        _trailing_mean(amount, weekday, weeks).alias("weekday_mean"),
+        F.least(F.row_number().over(weekday), F.lit(weeks)).alias("weekday_count"),
+    )
+
+    def before_period(name: str, *extra: str) -> Column:
+        earlier = Window.partitionBy(ID, *extra).orderBy("period").rangeBetween(Window.unboundedPreceding, -1)
+        return F.max(F.when(F.col("observed"), F.col(name))).over(earlier)
+
+    return (
+        days.withColumns({"period": period, "dow": F.weekday(DAY), "dom": F.day(DAY), "observed": amount.isNotNull()})
+        .withColumns({"levels": levels, "pattern": pattern})
+        .withColumns({"levels": before_period("levels"), "pattern": before_period("pattern", "dow")})
+        .select(
+            *days.columns,
+            "dow",
+            "dom",
+            *(f"levels.{name}" for name in _LEVELS),
+            "pattern.weekday_mean",
+            "pattern.weekday_count",
+        )
+    )
+
+
+def _relative(value: Column) -> Column:
+    """A value as a bounded multiple of the machine's level; null for a machine without one."""
+    return F.when(F.col(_SCALE) > 0, F.least(value / F.col(_SCALE), F.lit(_LARGEST_RATIO)))
+
+
+def _fit_calendar(training: DataFrame) -> tuple[DataFrame, DataFrame]:
+    ratio = _relative(F.col(AMOUNT))
+
+    def index(*among: str) -> Column:
+        return F.round(F.try_divide("ratio", F.avg("ratio").over(Window.partitionBy(*among))), _DECIMALS)
+
+    cells = cut_lineage(
+        training.groupBy(SITE, "dow", "dom").agg(
+            F.sum(ratio).alias("ratios"), F.count(ratio).alias("n"), F.avg(AMOUNT).alias(AMOUNT)
+        )
+    )
+    mean_ratio = F.try_divide(F.sum("ratios"), F.sum("n"))
+    weekdays = cells.groupBy(SITE, "dow").agg(mean_ratio.alias("ratio"), F.avg(AMOUNT).alias(AMOUNT))
+    month_days = cells.groupBy("dom").agg(mean_ratio.alias("ratio"))
+    payday_index = F.round(F.try_divide("ratio", cells.agg(mean_ratio).scalar()), _DECIMALS)
+    return (
+        weekdays.select(SITE, "dow", index(SITE).alias("site_index"), F.round(AMOUNT, 3).alias("site_kwd")),
+        month_days.select("dom", payday_index.alias("payday_index")),
+    )
+
+
+def _with_season(rows: DataFrame, weekdays: DataFrame, month_days: DataFrame) -> DataFrame:
+    prior, count = F.coalesce("site_index", F.lit(1.0)), F.col("weekday_count")
+    own = F.least(F.try_divide("weekday_mean", _LEVELS[-1]), F.when(F.col(_LEVELS[-1]) > 0, _LARGEST_RATIO))
+    weekday = F.coalesce((count * own + _PRIOR_WEEKS * prior) / (count + _PRIOR_WEEKS), prior)
+    # A month has at most 31 days, which bounds the broadcast.
+    joined = rows.join(weekdays, [SITE, "dow"], "left").join(F.broadcast(month_days), "dom", "left")
+    return joined.withColumn("season", weekday * F.coalesce("payday_index", F.lit(1.0)))
+
+
+def horizon_examples(amounts: DataFrame, requests: DataFrame, horizon: int = 14) -> DataFrame:
+    """Observed and ``wanted`` days, each with the demand known 1 to ``horizon`` days before it.
+
+    Forecast origins lie ``horizon`` days apart, counted back from the machine's last observed day. So every
+    observed day is one training example, and all distances from the origin are practised equally often.
+    """
+    both = amounts.unionByName(requests.withColumn("wanted", F.lit(True)), allowMissingColumns=True)
+    days = both.repartition(ID).groupBy(*KEY).agg(F.max(AMOUNT).alias(AMOUNT), F.max("wanted").alias("wanted"))
+    last_observed = F.max(F.when(F.col(AMOUNT).isNotNull(), F.col(DAY))).over(Window.partitionBy(ID))
+    return recent_demand(days, F.least(F.ceil(F.datediff(DAY, last_observed) / horizon), F.lit(1)))
+
+
+def _horizon_terms(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({f"by_{name}": _relative(F.col(name)) * F.col("season") for name in _LEVELS})
+
+
+def fit_horizon_model(examples: DataFrame) -> DemandModel:
+    """Learn the calendar factors, then how much to trust the short, middle and long level."""
+    training = examples.dropna(subset=[AMOUNT])
+    calendar = _fit_calendar(training)
+    rows = _horizon_terms(_with_season(training.where(F.col(_SCALE) > 0), *calendar))
+    weights = fit_ridge(rows.withColumn("ratio", _relative(F.col(AMOUNT))), [f"by_{name}" for name in _LEVELS], "ratio")
+    return DemandModel(*calendar, weights.select(*(F.round(name, _DECIMALS).alias(name) for name in weights.columns)))
+
+
+def predict_horizon(examples: DataFrame, model: DemandModel) -> DataFrame:
+    """Add ``predicted_kwd``. A machine without earlier days gets what its kind of site pays out on that weekday."""
+    rows = _horizon_terms(_with_season(examples, model.weekdays, model.month_days))
+    learned = F.col(_SCALE) * linear_value(model.weights)
+    predicted = F.when(F.col(_SCALE).isNull(), F.col("site_kwd")).otherwise(learned)
+    return rows.select(*examples.columns, F.round(or_zero(finite(predicted)), 3).alias("predicted_kwd"))
+
+
+def next_day_examples(amounts: DataFrame) -> DataFrame:
+    """Observed days, each with the demand known the day before. All machines count as one kind of site."""
+    return recent_demand(amounts.withColumn(SITE, F.lit("fleet")), F.unix_date(DAY))
+
+
+def _with_expectation(examples: DataFrame, weekdays: DataFrame, month_days: DataFrame) -> DataFrame:
+    """Add the ``expected`` amount, the ``unit`` in which misses are measured, and the day's ``miss``."""
+    level = (F.col(_LEVELS[0]) + 2 * F.col(_SCALE)) / 3
+    miss = F.try_divide(F.col(AMOUNT) - F.col("expected"), "unit")
+    return (
+        _with_season(examples, weekdays, month_days)
+        .withColumns({"expected": level * F.col("season"), "unit": level * (F.col("season") + 0.1)})
+        .withColumn("miss", F.when(miss.isNotNull(), F.least(miss, F.lit(_LARGEST_RATIO))))
+    )
+
+
+def _volatility(fleet_volatility: float) -> Column:
+    """The machine's typical miss on earlier days, leaning on the fleet's while it has few."""
+    size = F.abs("miss")
+    count = F.count(size).over(along_days().rowsBetween(Window.unboundedPreceding, -1))
+    own = F.coalesce(_trailing_mean(size, along_days(), LEVEL_SPANS[-1], until=-1), F.lit(fleet_volatility))
+    return (count * own + _PRIOR_DAYS * fleet_volatility) / (count + _PRIOR_DAYS)
+
+
+def fit_cover_model(training: DataFrame, q: float) -> DemandModel:
+    """Learn the ``margin``: how many typical misses above the expected amount cover the share ``q`` of days."""
+    calendar = _fit_calendar(training)
+    rows = _with_expectation(training, *calendar)
+    fleet_volatility = round(rows.agg(F.avg(F.abs("miss"))).first()[0] or 0.0, _DECIMALS)
+    standardized = rows.select(F.try_divide("miss", _volatility(fleet_volatility)).alias("z"))
+    # Counting in hundredths makes the quantile a small histogram that does not depend on row order.
+    histogram = standardized.groupBy((F.rint(F.col("z") * 100) / 100).alias("z")).count()
+    margin = F.coalesce(F.percentile("z", q, F.col("count")), F.lit(0.0))
+    return DemandModel(*calendar, histogram.agg(margin.alias("margin"), F.lit(fleet_volatility).alias("volatility")))
+
+
+def predict_cover(examples: DataFrame, model: DemandModel) -> DataFrame:
+    """Add ``cover_kwd``, which uses only the machine's earlier days."""
+    weights = model.weights.first()
+    rows = _with_expectation(examples, model.weekdays, model.month_days)
+    cover = F.col("expected") + weights.margin * _volatility(weights.volatility) * F.col("unit")
+    return rows.withColumn("cover", cover).select(*examples.columns, or_zero(finite(F.col("cover"))).alias("cover_kwd"))
