@@ -1,0 +1,22 @@
+"""What jobs tell their operator. Only single rows and short previews ever leave the cluster."""
+
+import logging
+
+from pyspark.sql import DataFrame
+
+from tillcast.operators.ordering import preview
+
+log = logging.getLogger("tillcast")
+
+
+def log_figures(title: str, one_row: DataFrame) -> dict:
+    """Log a one-row aggregate, and return it by column name."""
+    figures = one_row.first().asDict()
+    log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in figures.items()))
+    return figures
+
+
+def log_table(title: str, rows: DataFrame) -> None:
+    """Log a written table's size and its first five rows."""
+    lines = (", ".join(map(str, row)) for row in [rows.columns, *preview(rows).collect()])
+    log.info("%s: %d rows\n%s", title, rows.count(), "\n".join(lines))
