@@ -1,8 +1,9 @@
 """What each query returns, stated a second time in plain DuckDB SQL. The tests hold the queries to it.
 
-A file is one ``SELECT`` over the input tables. Its first line may name other files as ``-- uses: a, b``;
-those become common table expressions. ``@day(x)`` and its like stand for the cell rules below.
-The files in ``parts`` are building blocks only.
+There is a folder per query module and a file per query, holding one ``SELECT`` over the input tables.
+Its first line may name other files as ``-- uses: a, b``;
+those become common table expressions. ``@day(x)`` and its like stand for the rules below, and
+``@some_part(x)`` for the text of that file in ``parts``, with ``x`` in place of ``$1``.
 """
 
 import re
@@ -10,13 +11,14 @@ from pathlib import Path
 
 _FOLDER = Path(__file__).parent
 
-_TRIMMED = "trim({0}, ' ' || chr(9) || chr(13) || chr(10))"
+_TRIMMED = "trim($1, ' ' || chr(9) || chr(13) || chr(10))"
 _IN_YEARS = f"left({_TRIMMED}, 4) BETWEEN '1678' AND '2261'"
-_DATE = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _RULES = {
+    "trimmed": _TRIMMED,
     "text": (
-        "CASE WHEN {0} NOT IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',"
-        " '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN {0} END"
+        "CASE WHEN $1 NOT IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',"
+        " '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN $1 END"
     ),
     "day": (
         f"CASE WHEN regexp_full_match({_TRIMMED}, '(?s){_DATE}([ T].*)?') AND {_IN_YEARS}"
@@ -31,27 +33,40 @@ _RULES = {
         f" AND isfinite(try_cast({_TRIMMED} AS DOUBLE)) THEN try_cast({_TRIMMED} AS DOUBLE) END"
     ),
     "flagged": f"coalesce(lower({_TRIMMED}) IN ('1', 'true', 'yes', 'y'), false)",
-    "finite": "CASE WHEN isfinite({0}) THEN {0} END",
-    "or_zero": "greatest(coalesce({0}, 0), 0)",
-    "whole": "CAST(round_even(greatest(coalesce({0}, 0), 0), 0) AS BIGINT)",
-    "nearly_whole": "CAST(round_even(round(greatest(coalesce({0}, 0), 0), 9), 0) AS BIGINT)",
+    "finite": "CASE WHEN isfinite($1) THEN $1 END",
+    "or_zero": "greatest(coalesce($1, 0), 0)",
+    "clipped": "if($1 < 0, 0, $1)",
+    "rms": "sqrt(avg($1 * $1))",
+    "month": "CAST(date_trunc('month', $1) AS DATE)",
+    "whole": "CAST(round_even(greatest(coalesce($1, 0), 0), 0) AS BIGINT)",
+    "nearly_whole": "CAST(round_even(round(greatest(coalesce($1, 0), 0), 9), 0) AS BIGINT)",
 }
 
 
 def names() -> list[str]:
     """The queries that have SQL."""
-    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+    return sorted(path.stem for path in _FOLDER.glob("*/*.sql") if path.parent.name != "parts")
 
 
-def _gather(name: str, texts: dict[str, str]) -> None:
-    if name in texts:
-        return
+def _text(name: str) -> str:
     [path] = _FOLDER.rglob(f"{name}.sql")
-    text = path.read_text(encoding="utf-8")
+    return path.read_text(encoding="utf-8")
+
+
+def _expand(text: str) -> str:
+    def call(match: re.Match) -> str:
+        name, argument = match.groups()
+        return _expand((_RULES.get(name) or _text(name)).replace("$1", argument))
+
+    return re.sub(r"@(\w+)\(([\w.]+)\)", call, text)
+
+
+def _gather(name: str, texts: dict[str, str]) -> None:
+    text = _text(name)
     if uses := re.match(r"-- uses: (.*)", text):
         for part in uses[1].split(", "):
             _gather(part, texts)
-    texts[name] = re.sub(r"@(\w+)\(([\w.]+)\)", lambda call: _RULES[call[1]].format(call[2]), text)
+    texts.setdefault(name, _expand(text))
 
 
 def statement(name: str) -> str:
