@@ -66,17 +66,13 @@ def clean_folder(spark: SparkSession, inbox: str, output: str, allow_empty: bool
     return clean(feed, output, "csv", allow_empty=allow_empty)
 
 
-def clean_and_featurize(
-    feed: DataFrame,
-    panel_output: str,
-    features_output: str,
+def featurize(
+    panel: DataFrame,
+    output: str,
     weekend: Iterable[int] = DEFAULT_WEEKEND,
     impute: bool = True,
     file_format: str = "parquet",
     run_id: str | None = None,
-    allow_empty: bool = True,
 ) -> DataFrame:
-    """Replace the clean panel and the feature matrix built on it; returns the matrix as written."""
-    panel = clean(feed, panel_output, file_format, run_id, allow_empty)
-    matrix = sort_panel(build_features(by_machine_range(panel), weekend, impute))
-    return write_table(matrix, features_output, file_format, run_id)
+    """Replace the feature matrix at ``output`` with that of a clean panel, and return it as written."""
+    return write_table(sort_panel(build_features(by_machine_range(panel), weekend, impute)), output, file_format, run_id)

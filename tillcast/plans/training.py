@@ -8,7 +8,7 @@ from tillcast.functions.calendar import DEFAULT_WEEKEND
 from tillcast.models.baselines import FITTERS
 from tillcast.models.catalog import BASELINES, Baseline
 from tillcast.operators.standardize import REQUIRED_TO_TRAIN, require_columns, training_history
-from tillcast.plans.cleaning import clean_and_featurize
+from tillcast.plans.cleaning import clean, featurize
 from tillcast.plans.logs import log, log_table
 from tillcast.session import cut_lineage
 from tillcast.sources.model_store import save_model
@@ -54,7 +54,6 @@ def run_training(
     its ``run_id`` and it only writes the outputs that are still missing.
     """
     require_columns(feed=(feed, REQUIRED_TO_TRAIN))
-    panel = f"{output}/panel"
-    clean_and_featurize(feed, panel, f"{output}/features", weekend, file_format=file_format, run_id=run_id)
-    source = Table(feed.sparkSession, panel).read() if on_clean_panel else feed
-    return train_models(source, f"{output}/models", file_format=file_format, run_id=run_id)
+    panel = clean(feed, f"{output}/panel", file_format, run_id)
+    featurize(panel, f"{output}/features", weekend, file_format=file_format, run_id=run_id)
+    return train_models(panel if on_clean_panel else feed, f"{output}/models", file_format=file_format, run_id=run_id)

@@ -53,10 +53,12 @@ def _text(name: str) -> str:
     return path.read_text(encoding="utf-8")
 
 
-def _expand(text: str) -> str:
+def expand(text: str) -> str:
+    """Write out every ``@name(argument)`` in a piece of SQL."""
+
     def call(match: re.Match) -> str:
         name, argument = match.groups()
-        return _expand((_RULES.get(name) or _text(name)).replace("$1", argument))
+        return expand((_RULES.get(name) or _text(name)).replace("$1", argument))
 
     return re.sub(r"@(\w+)\(([\w.]+)\)", call, text)
 
@@ -66,7 +68,7 @@ def _gather(name: str, texts: dict[str, str]) -> None:
     if uses := re.match(r"-- uses: (.*)", text):
         for part in uses[1].split(", "):
             _gather(part, texts)
-    texts.setdefault(name, _expand(text))
+    texts.setdefault(name, expand(text))
 
 
 def statement(name: str) -> str:

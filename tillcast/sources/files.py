@@ -18,6 +18,10 @@ _READABLE_AS = {
 }
 
 
+class ColumnTypeError(TypeError):
+    """A table has columns whose types cannot stand for the declared ones."""
+
+
 def existing_folder(spark: SparkSession, path: str) -> Folder:
     """The path as a ``Folder``. Fails if nothing is there."""
     folder = Folder(spark, path)
@@ -50,7 +54,7 @@ def conform(df: DataFrame, schema: Mapping[str, str], source: str = "table") ->
         if not kind.startswith(_READABLE_AS[schema[name]])
     ]
     if unfit:
-        raise TypeError(f"{source} has columns of the wrong type: {'; '.join(unfit)}")
+        raise ColumnTypeError(f"{source} has columns of the wrong type: {'; '.join(unfit)}")
     days = [name for name, kind in chosen.dtypes if schema[name] == "date" and kind == "string"]
     numbers = [name for name, kind in chosen.dtypes if schema[name] in _NUMERIC_TYPES and not kind.endswith("int")]
     typed = coerce_numeric(parse_dates(chosen, days, times=()), numbers)
