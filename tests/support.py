@@ -1,13 +1,18 @@
 """Helpers shared by the tests."""
 
+from contextlib import contextmanager
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tillcast.sources.folders import Folder
 from tillcast.streaming.runner import FEED_SCHEMA
 
 TABLES = (
@@ -31,10 +36,8 @@ def day(number: int) -> date:
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     """A small DataFrame from tuples; values left off the end of a tuple are null."""
-    empty = spark.createDataFrame([], schema).limit(0)
-    layout = pa.schema(pa.field(field.name, to_arrow_type(field.dataType)) for field in empty.schema)
-    table = pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout)
-    return spark.createDataFrame(table, empty.schema) if table.num_rows else empty
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout))
 
 
 def feed_of(spark: SparkSession, reports) -> DataFrame:
@@ -46,8 +49,14 @@ def feed_of(spark: SparkSession, reports) -> DataFrame:
     return frame(spark, FEED_SCHEMA, rows)
 
 
+def amounts_of(spark: SparkSession, reports) -> DataFrame:
+    """Typed daily amounts from (machine, day number, amount) tuples."""
+    rows = [(machine, day(number), amount) for machine, number, amount in reports]
+    return frame(spark, "atm_id string, dt date, withdrawn_kwd double", rows)
+
+
 def series(machine: str, amounts) -> list[tuple]:
-    """One report a day from day 1 on, for ``feed_of``."""
+    """One report a day from day 1 on, for ``feed_of`` and ``amounts_of``."""
     return [(machine, number, amount) for number, amount in enumerate(amounts, start=1)]
 
 
@@ -62,6 +71,31 @@ def by_day(df: DataFrame, column: str) -> list:
     return [row[-1] for row in tuples(df, "atm_id", "dt", column)]
 
 
+@contextmanager
+def _stop_at_commit(table: str, committed: bool, surfaces_as: type[Exception]):
+    move = Folder.move
+
+    def interrupted(folder: Folder, name: str, new_name: str) -> None:
+        stops = folder.path.endswith(f"/{table}")
+        if committed or not stops:
+            move(folder, name, new_name)
+        if stops:
+            raise InterruptedError("stopped by the test")
+
+    with patch.object(Folder, "move", interrupted), pytest.raises(surfaces_as, match="stopped by the test"):
+        yield
+
+
+def stop_before_writing(table: str):
+    """Expect the block to die with the named table's files written but not yet committed."""
+    return _stop_at_commit(table, False, InterruptedError)
+
+
+def stop_after_writing(table: str, surfaces_as: type[Exception]):
+    """Expect the block to die right after the named table's commit."""
+    return _stop_at_commit(table, True, surfaces_as)
+
+
 def sql_session(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the data folder's tables as views."""
     connection = duckdb.connect()

@@ -43,6 +43,16 @@ def all_days() -> WindowSpec:
     return along_days().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def over_last_rows(aggregate: Column, series: WindowSpec, rows: int, until: int = 0) -> Column:
+    """A count or sum over the ``rows`` rows ending ``until`` rows from the current one.
+
+    Spark adds a sliding frame up afresh for every row; this is the difference of two running totals instead.
+    That is exact for counts, while sums pick up the rounding noise of the whole series.
+    """
+    through, before = (series.rowsBetween(Window.unboundedPreceding, end) for end in (until, until - rows))
+    return aggregate.over(through) - F.coalesce(aggregate.over(before), F.lit(0))
+
+
 def calendar_days(first: int, last: int) -> WindowSpec:
     """A machine's rows dated ``first`` to ``last`` days from the current one, whatever gaps lie between."""
     return Window.partitionBy(ID).orderBy(F.unix_date(DAY)).rangeBetween(first, last)

@@ -1,7 +1,8 @@
-"""Strict readers for raw text cells. Whatever does not match becomes null; nothing raises.
+"""Strict readers for columns of raw text. Whatever does not match becomes null; nothing raises.
 
-Spark's own casts are too forgiving for this feed (they read ``1d`` as a number and ``45123`` as a
-year), so a pattern guards every cast.
+Spark's own casts are too forgiving for this feed (they read ``1d`` as a number and ``45123`` as a year),
+so a pattern guards every cast. Reading cells is most of the work of a scan and patterns are slow, so the
+usual spellings are waved through by a few comparisons first.
 """
 
 from pyspark.sql import Column
@@ -20,51 +21,68 @@ MISSING_TOKENS = (
 # The ways in which a sender marks a report as resent, in any case.
 RESENT_MARKS = ("1", "true", "yes", "y")
 
-# Days lie in the years 1678 to 2261. So the calendar has about 213,000 days, and that bounds
-# everything that holds one entry per day: a machine's daily series, or a list of distinct days.
-_YEAR = "(?:167[89]|16[89][0-9]|1[7-9][0-9]{2}|2[01][0-9]{2}|22[0-5][0-9]|226[01])"
-_DATE = _YEAR + "-[0-9]{2}-[0-9]{2}"
-_CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_START = r"^[ \t\r\n]*+"
-_END = r"[ \t\r\n]*+\z"
+# The years in which a day may lie. They span about 213,000 days, and that bounds everything that holds
+# one entry per day: a machine's daily series, or a list of distinct days.
+FIRST_YEAR, LAST_YEAR = 1678, 2261
 
 # Quantifiers are possessive so that a fault dump of kilobytes is rejected in linear time.
+_START, _END = r"^[ \t\r\n]*+", r"[ \t\r\n]*+\z"
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _DAY = f"{_START}{_DATE}(?:[ T]|{_END})"
 _TIME = f"{_START}{_DATE}(?:[ T]{_CLOCK})?{_END}"
 _NUMBER = f"{_START}[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+{_END}"
-_PLAIN_NUMBER = r"^[0-9]{1,18}+[.]?+[0-9]{0,18}+\z"
 _RESENT = f"(?i){_START}(?:{'|'.join(RESENT_MARKS)}){_END}"
 
 
-def strip_blanks(text: Column) -> Column:
-    """Drop outer spaces, tabs and line ends."""
-    return F.btrim(text, F.lit(BLANKS))
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it if it may hold dots or blanks."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def _ends_in_digit(cell: str) -> str:
+    return f"contains('0123456789', substr({cell}, -1))"
 
 
-def null_if_missing(text: Column) -> Column:
+def _is_dated(cell: str, pattern: str) -> str:
+    year = rf"left(trim(LEADING ' \t\r\n' FROM {cell}), 4)"
+    return f"{cell} RLIKE r'{pattern}' AND {year} BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'"
+
+
+def null_if_missing(name: str) -> Column:
     """The text exactly as written, or null if it is one of ``MISSING_TOKENS``."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    cell = f"string({quoted(name)})"
+    return F.expr(f"CASE WHEN {cell} NOT IN {MISSING_TOKENS} THEN {cell} END")
 
 
-def parse_day(text: Column) -> Column:
+def parse_day(name: str) -> Column:
     """Read ``yyyy-mm-dd`` as a date, ignoring anything after a following space or ``T``."""
-    return F.when(text.rlike(_DAY), text.try_cast("date"))
+    cell = quoted(name)
+    usual = f"""
+        {cell} > '{FIRST_YEAR}' AND {cell} < '{LAST_YEAR + 1}' AND octet_length({cell}) = 10
+        AND substr({cell}, 5, 1) = '-' AND substr({cell}, 8, 1) = '-' AND {_ends_in_digit(cell)}
+    """
+    return F.expr(f"CASE WHEN {usual} OR {_is_dated(cell, _DAY)} THEN try_cast({cell} AS DATE) END")
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(name: str) -> Column:
     """Read ``yyyy-mm-dd`` with an optional ``hh:mm:ss`` as a timestamp without zone."""
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
-
+    cell = quoted(name)
+    return F.expr(f"CASE WHEN {_is_dated(cell, _TIME)} THEN try_cast({cell} AS TIMESTAMP_NTZ) END")
 
-def parse_number(text: Column) -> Column:
-    """Read a finite decimal or scientific number as a double.
 
-    Short unsigned decimals, nearly all of a real feed, cannot overflow and skip that check.
+def parse_number(name: str) -> Column:
+    """Read a finite decimal or scientific number as a double."""
+    cell = quoted(name)
+    # Between two digits, hexadecimal is the only spelling that the cast takes and the pattern does not.
+    usual = f"""
+        {cell} >= '0' AND {cell} < ':' AND {_ends_in_digit(cell)}
+        AND NOT startswith({cell}, '0x') AND NOT startswith({cell}, '0X')
     """
-    value = text.try_cast("double")
-    return F.when(text.rlike(_PLAIN_NUMBER), value).when(text.rlike(_NUMBER), finite(value))
+    return finite(F.expr(f"CASE WHEN {usual} OR {cell} RLIKE r'{_NUMBER}' THEN try_cast({cell} AS DOUBLE) END"))
 
 
-def is_flagged(text: Column) -> Column:
+def is_flagged(name: str) -> Column:
     """Whether the cell marks its report as resent. Never null."""
-    return F.coalesce(text.rlike(_RESENT), F.lit(False))
+    cell = f"string({quoted(name)})"
+    return F.expr(f"{cell} IS NOT NULL AND {cell} <> '0' AND {cell} RLIKE r'{_RESENT}'")

@@ -17,7 +17,8 @@ def _column(value: Column | str) -> Column:
 
 def finite(value: Column) -> Column:
     """Turn NaN and infinities into null, and -0 into 0."""
-    return F.when(F.abs(value) < float("inf"), value + 0.0)
+    # The remainder by infinity leaves finite numbers alone and is NaN otherwise, and it needs the value only once.
+    return F.nanvl(value % float("inf"), F.lit(None)) + 0.0
 
 
 def floor_at_zero(value: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.columns import AMOUNT, DAY, ID, KEY, SITE
-from tillcast.functions.calendar import along_days
+from tillcast.functions.calendar import along_days, over_last_rows
 from tillcast.functions.numbers import finite, or_zero
 from tillcast.models.regression import fit_ridge, linear_value
 from tillcast.session import cut_lineage
@@ -42,10 +42,7 @@ class DemandModel:
 
 
 def _trailing_mean(value: Column, series: WindowSpec, rows: int, until: int = 0) -> Column:
-    """The mean of the non-null values in the last ``rows`` rows, from running sums: its cost ignores ``rows``."""
-    reach, skipped = (series.rowsBetween(Window.unboundedPreceding, end) for end in (until, until - rows))
-    amount = F.sum(value).over(reach) - F.coalesce(F.sum(value).over(skipped), F.lit(0.0))
-    return F.try_divide(amount, F.count(value).over(reach) - F.count(value).over(skipped))
+    return F.try_divide(*(over_last_rows(part(value), series, rows, until) for part in (F.sum, F.count)))
 
 
 def recent_demand(days: DataFrame, period: Column) -> DataFrame:

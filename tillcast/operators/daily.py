@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import AMOUNT, DAY, ID, KEY, MEASURES, REGION, SEQ
+from tillcast.functions.cells import quoted
 from tillcast.functions.numbers import total
 from tillcast.operators.standardize import REQUIRED_TO_CLEAN, present, usable_reports, zero_fill_measures
 
 
 def _payload(df: DataFrame) -> dict[str, Column]:
     """The columns besides key and order. They come from a CSV header, so their names need quoting."""
-    return {name: F.col(f"`{name.replace('`', '``')}`") for name in df.columns if name not in (*KEY, SEQ)}
+    return {name: F.col(quoted(name)) for name in df.columns if name not in (*KEY, SEQ)}
 
 
 def first_value(value: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import DAY, MEASURES
-from tillcast.functions.calendar import DEFAULT_WEEKEND, along_days, is_weekend
+from tillcast.functions.calendar import DEFAULT_WEEKEND, along_days, is_weekend, over_last_rows
 from tillcast.operators.standardize import present
 
 LAGS = (1, 7, 14)
@@ -48,10 +48,11 @@ def rolling_mean_features(
     panel: DataFrame, measures: Sequence[str] = MEASURES, windows: Sequence[int] = MEAN_WINDOWS
 ) -> DataFrame:
     """Add ``<measure>_ma<n>``: the machine's mean over the n days before, null if too few have a value."""
+    days = along_days()
 
     def trailing_mean(name: str, window: int) -> Column:
-        before = along_days().rowsBetween(-window, -1)
-        return F.when(F.count(name).over(before) >= values_needed(window), F.avg(name).over(before))
+        count = over_last_rows(F.count(name), days, window, until=-1)
+        return F.when(count >= values_needed(window), F.sum(name).over(days.rowsBetween(-window, -1)) / count)
 
     return panel.withColumns(
         {f"{name}_ma{n}": trailing_mean(name, n) for name in present(panel, measures) for n in windows}

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.columns import AMOUNT, DAY, ID, MEASURES, REGION
+from tillcast.columns import DAY, ID, MEASURES, REGION
 from tillcast.functions.calendar import all_days, along_days, days_so_far
 from tillcast.operators.daily import daily_amounts, daily_totals
 from tillcast.operators.standardize import present, select_required

@@ -8,9 +8,19 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillcast.columns import DAY, FLAG, ID, KEY, LONG_NAMES, MEASURES, REGION, REPORTED, SEQ, WITHDRAWALS
-from tillcast.functions.cells import BLANKS, is_flagged, null_if_missing, parse_day, parse_number, parse_time
+from tillcast.functions.cells import (
+    BLANKS,
+    FIRST_YEAR,
+    LAST_YEAR,
+    is_flagged,
+    null_if_missing,
+    parse_day,
+    parse_number,
+    parse_time,
+)
 from tillcast.functions.numbers import finite, floor_at_zero, or_zero
 
 REQUIRED_TO_CLEAN = (DAY, ID)
@@ -75,10 +85,26 @@ def select_required(df: DataFrame, required: Sequence[str], optional: Sequence[s
     return df.select(*dict.fromkeys([*required, *present(df, optional)]))
 
 
+def _is_text(df: DataFrame, name: str) -> bool:
+    return isinstance(df.schema[name].dataType, StringType)
+
+
 def _number(df: DataFrame, name: str) -> Column:
-    if dict(df.dtypes)[name] == "string":
-        return parse_number(F.col(name))
-    return finite(F.col(name).cast("double"))
+    return parse_number(name) if _is_text(df, name) else finite(F.col(name).cast("double"))
+
+
+def _in_calendar(day: Column) -> Column:
+    return F.when(F.year(day).between(FIRST_YEAR, LAST_YEAR), day)
+
+
+def _day(df: DataFrame, name: str, day_format: str | None = None) -> Column:
+    if not _is_text(df, name):
+        return _in_calendar(F.col(name).cast("date"))
+    return _in_calendar(F.try_to_date(name, day_format)) if day_format else parse_day(name)
+
+
+def _time(df: DataFrame, name: str) -> Column:
+    return parse_time(name) if _is_text(df, name) else F.col(name).cast("timestamp_ntz")
 
 
 def coerce_numeric(df: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -93,7 +119,7 @@ def alias_measures(df: DataFrame, mapping: Mapping[str, str] = LONG_NAMES) -> Da
 
 def null_missing_text(df: DataFrame, names: Sequence[str] = (ID, REGION, FLAG)) -> DataFrame:
     """Turn ``NA``, ``null`` and the like into real nulls. Other text keeps its case and blanks."""
-    return df.withColumns({name: null_if_missing(F.col(name).cast("string")) for name in present(df, names)})
+    return df.withColumns({name: null_if_missing(name) for name in present(df, names)})
 
 
 def parse_dates(
@@ -106,23 +132,17 @@ def parse_dates(
 
     Days are ISO unless ``day_format`` gives a Spark pattern such as ``dd/MM/yyyy``.
     """
-    types = dict(df.dtypes)
-
-    def day(name: str) -> Column:
-        reformat = day_format and types[name] == "string"
-        return parse_day((F.try_to_date(name, day_format) if reformat else F.col(name)).cast("string"))
-
-    def time(name: str) -> Column:
-        return parse_time(F.col(name)) if types[name] == "string" else F.col(name).cast("timestamp_ntz")
-
-    parsed = {name: day(name) for name in present(df, days)}
-    return df.withColumns(parsed | {name: time(name) for name in present(df, times)})
+    for name in present(df, days):
+        # Exploding the one value keeps Spark from copying the whole parse into every later filter on the day.
+        df = df.withColumn(name, F.explode(F.array(_day(df, name, day_format))))
+    return df.withColumns({name: _time(df, name) for name in present(df, times)})
 
 
 def with_report_day(feed: DataFrame) -> DataFrame:
     """Add ``report_day`` to a raw feed. It can be read even where the time of day in ``reported_dt`` cannot."""
     require_columns(feed=(feed, [REPORTED]))
-    return normalize_headers(feed).withColumn(REPORT_DAY, parse_day(F.col(REPORTED).cast("string")))
+    named = normalize_headers(feed)
+    return named.withColumn(REPORT_DAY, _day(named, REPORTED))
 
 
 def is_keyed() -> Column:
@@ -137,11 +157,11 @@ def drop_null_keys(df: DataFrame) -> DataFrame:
 
 def drop_flagged(df: DataFrame, flag: str = FLAG) -> DataFrame:
     """Drop the rows that their sender marked as resent. Without a flag column all rows stay."""
-    return df.where(~is_flagged(F.col(flag).cast("string"))) if flag in df.columns else df
+    return df.where(~is_flagged(flag)) if flag in df.columns else df
 
 
 def _status(df: DataFrame, keyed: Column) -> Column:
-    flagged = is_flagged(F.col(FLAG).cast("string")) if FLAG in df.columns else F.lit(False)
+    flagged = is_flagged(FLAG) if FLAG in df.columns else F.lit(False)
     return F.when(~keyed, BAD_KEY).when(flagged, FLAGGED).otherwise(KEPT)
 
 
@@ -196,5 +216,5 @@ def typed_rows(df: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
 def rejected_reports(df: DataFrame) -> DataFrame:
     """The raw rows that are unkeyed or flagged, untouched and with that ``reason``, for a quarantine."""
     raw = normalize_headers(df)
-    keyed = null_if_missing(F.col(ID).cast("string")).isNotNull() & parse_day(F.col(DAY).cast("string")).isNotNull()
+    keyed = null_if_missing(ID).isNotNull() & _day(raw, DAY).isNotNull()
     return raw.withColumn("reason", _status(raw, keyed)).where(F.col("reason") != KEPT)

@@ -5,7 +5,7 @@ When a job's output surprises, run its steps one by one to see where the rows or
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.columns import AMOUNT, DAY, FLAG, ID, KEY, MEASURES, PREDICTIONS, REGION, REPORTED, SEQ, WITHDRAWALS
+from tillcast.columns import AMOUNT, DAY, FLAG, ID, KEY, MEASURES, REGION, REPORTED, SEQ, WITHDRAWALS
 from tillcast.models import baselines, smoothing
 from tillcast.models.catalog import MOVING_AVERAGE, SES
 from tillcast.operators import audit, daily, evaluation, features, forecast, ordering, panel, standardize

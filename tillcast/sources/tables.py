@@ -13,6 +13,7 @@ what may go. A table has one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
@@ -37,6 +38,7 @@ _FORMAT_OPTIONS = {
     "csv": {**CSV_DIALECT, "multiLine": True, "lineSep": "\n", "enforceSchema": False},
 }
 
+_WRITE_FOLDER = re.compile(r"v([0-9]{6,})-[0-9a-f]{8}(-receipts)?")
 _PART = "part"
 _WHOLE = ""
 
@@ -99,8 +101,8 @@ class Table:
         """The subfolders of earlier and of failed writes that the table no longer needs."""
         head = self._head()
         needed = {name.split("/")[0] for names in [*head.folders.values(), head.receipts] for name in names}
-        earlier = (name for name in self._folder.names() if "v" < name < f"v{head.version + 1:06d}")
-        return [self._folder / name for name in earlier if name not in needed]
+        writes = filter(None, map(_WRITE_FOLDER.fullmatch, self._folder.names()))
+        return [self._folder / write[0] for write in writes if int(write[1]) <= head.version and write[0] not in needed]
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``near``, only those in the partitions that its rows fall into."""
