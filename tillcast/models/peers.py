@@ -15,17 +15,19 @@ from tillcast.columns import ID
 from tillcast.functions.geo import AXES, arc_metres, is_placed, unit_vector
 from tillcast.functions.numbers import or_zero
 from tillcast.models.catalog import SES
+from tillcast.operators.skew import join_salted_on_demand
 from tillcast.session import cut_lineage
 
-# Each level cuts a cell into this many parts per axis. At the deepest level a cell is one exact position.
+# Each level cuts a cell into this many parts per axis, from half the Earth's radius down to millimetres.
+# At the deepest level a cell is one exact position.
 _SPLIT = 8
-_DEEPEST = 9
+_DEEPEST = 12
 
 
 def _cell(depth: int) -> Column:
     if depth == _DEEPEST:
         return F.array(*AXES)
-    scale = _SPLIT**depth if depth else 0
+    scale = 2 * _SPLIT ** (depth - 1) if depth else 0
     return F.array(*(F.floor(F.col(axis) * scale).cast("double") for axis in AXES))
 
 
@@ -59,7 +61,7 @@ def _descend(searches: DataFrame, cells: DataFrame, wanted: int) -> DataFrame:
         distance = arc_metres(*(F.col(axis) - peer[axis] for axis in AXES))
         return F.struct(distance.alias("distance_m"), peer.peer_id.alias("peer_id"), peer.level.alias("peer_level_kwd"))
 
-    gaps = (F.greatest(F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}"), F.lit(0.0)) for axis in AXES)
+    gaps = (F.col(axis) - F.least(F.greatest(axis, f"min_{axis}"), f"max_{axis}") for axis in AXES)
     # The peers that a cell does not list are no nearer than its box, and come later by id than those it lists.
     rest = F.struct(arc_metres(*gaps).alias("distance_m"), F.col("last_listed").alias("peer_id"), "cell")
     has_more = (F.col("size") > wanted) & (F.col("depth") < _DEEPEST)
@@ -70,9 +72,9 @@ def _descend(searches: DataFrame, cells: DataFrame, wanted: int) -> DataFrame:
         return (hidden.distance_m < worst.distance_m) | tied
 
     met = F.concat(F.first("best"), F.flatten(F.collect_list(F.transform("listed", measured))))
+    opened = searches.select(*AXES, "best", F.explode("open").alias("parent"))
     return (
-        searches.select(*AXES, "best", F.explode("open").alias("parent"))
-        .join(cells, "parent")
+        join_salted_on_demand(opened, cells, ["parent"], AXES)
         .groupBy(*AXES)
         .agg(
             F.slice(F.array_distinct(F.slice(F.sort_array(met), 1, 2 * wanted)), 1, wanted).alias("best"),
@@ -103,7 +105,7 @@ def nearest_peers(register: DataFrame, params: DataFrame, k: int = 3) -> DataFra
 
     others = F.slice(F.filter("best", lambda peer: peer.peer_id != F.col(ID)), 1, k)
     return (
-        placed.join(reduce(DataFrame.unionByName, finished), list(AXES))
+        join_salted_on_demand(placed, reduce(DataFrame.unionByName, finished), AXES, [ID])
         .select(ID, F.posexplode(others).alias("place", "peer"))
         .select(ID, (F.col("place") + 1).alias("peer_rank"), "peer.peer_id", "peer.distance_m", "peer.peer_level_kwd")
     )

@@ -42,6 +42,13 @@ class Grid(StrEnum):
 
     ALWAYS = "always"
     IF_SHORT = "if_short"
+    NEVER = "never"
+
+    def given_shortfall(self, shortfall: int) -> "Grid":
+        """Settle ``IF_SHORT`` for a caller that has counted already."""
+        if self is not Grid.IF_SHORT:
+            return self
+        return Grid.ALWAYS if shortfall > 0 else Grid.NEVER
 
 
 def standing_actuals(actuals: DataFrame) -> DataFrame:
@@ -88,8 +95,8 @@ def grid_shortfall(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
 
 
 def _grid_applies(forecasts: DataFrame, actuals: DataFrame, grid: Grid) -> Column:
-    if Grid(grid) is Grid.ALWAYS:
-        return F.lit(True)
+    if Grid(grid) is not Grid.IF_SHORT:
+        return F.lit(grid == Grid.ALWAYS)
     machines = actuals.agg(F.count_distinct(ID)).scalar()
     sizes = forecasts.agg(F.count_distinct(DAY).alias("days"), F.count("*").alias("rows"))
     return sizes.select(machines * F.col("days") > F.col("rows")).scalar()

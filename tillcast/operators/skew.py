@@ -28,6 +28,18 @@ def join_salted(
     return rows.withColumn("_salt", salt(*spread_by)).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_salted_on_demand(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner ``join_salted`` for a lookup too large to repeat: a key is copied only for the salts its rows have.
+
+    This reads ``rows`` twice.
+    """
+    salted = rows.withColumn("_salt", salt(*spread_by))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
 def sorted_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort into equally sized partitions, numbered in order by ``slice``. A large group spans several."""
     return df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("slice", F.spark_partition_id())

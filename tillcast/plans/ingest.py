@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.standardize import typed_reports
-from tillcast.plans.logs import log_figures
+from tillcast.plans.logs import log_figures, log_rows
 from tillcast.session import cut_lineage
 from tillcast.sources.deliveries import (
     FEED_COLUMNS,
@@ -29,7 +29,9 @@ def screen_files(files: DataFrame) -> DataFrame:
         F.count("record_no").alias("n_records"),
         F.count_if(F.col("fault") == OVERLONG).alias("n_overlong"),
     )
-    log_figures("delivered files", counts)
+    if log_figures("delivered files", counts)["n_unusable_files"]:
+        unusable = faulty_records(records.where(opens_file & (F.col("fault") == UNUSABLE_FILE)))
+        log_rows("first unusable files", unusable.select(FILE_ID, "path", "missing_required").orderBy(FILE_ID))
     return records
 
 

@@ -16,7 +16,11 @@ def log_figures(title: str, one_row: DataFrame) -> dict:
     return figures
 
 
+def log_rows(title: str, rows: DataFrame, n: int = 5) -> None:
+    """Log the first ``n`` rows under their column names."""
+    log.info("%s\n%s", title, "\n".join(", ".join(map(str, row)) for row in [rows.columns, *rows.take(n)]))
+
+
 def log_table(title: str, rows: DataFrame) -> None:
-    """Log a written table's size and its first five rows."""
-    lines = (", ".join(map(str, row)) for row in [rows.columns, *preview(rows).collect()])
-    log.info("%s: %d rows\n%s", title, rows.count(), "\n".join(lines))
+    """Log a written table's size and its first rows by machine and day."""
+    log_rows(f"{title}: {rows.count()} rows", preview(rows))

@@ -1,6 +1,7 @@
 """Jobs that answer forecast requests and publish the answer as CSV."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from tillcast.operators.ordering import sort_panel
 from tillcast.operators.standardize import REQUIRED_TO_TRAIN, require_columns
 from tillcast.plans.logs import log_table
 from tillcast.plans.training import train_models
+from tillcast.session import concurrently
 from tillcast.sources.files import read_table, write_table
 
 REQUEST_COLUMNS = (DAY, ID)
@@ -51,11 +53,13 @@ def run_prediction(
 
     Start a stopped run again with its ``run_id`` and it only writes the outputs that are still missing.
     """
-    written = {
-        name: write_forecasts(requests, params, BASELINES[name], f"{output}/{name}", tolerance, run_id)
+    spark = requests.sparkSession
+    writes = (
+        partial(write_forecasts, requests, params, BASELINES[name], f"{output}/{name}", tolerance, run_id)
         for name, params in models.items()
-    }
-    return written | {FINAL: publish(requests.sparkSession, f"{output}/{published}", f"{output}/{FINAL}", run_id)}
+    )
+    written = dict(zip(models, concurrently(spark, writes)))
+    return written | {FINAL: publish(spark, f"{output}/{published}", f"{output}/{FINAL}", run_id)}
 
 
 def train_and_publish(feed: DataFrame, requests: DataFrame, output: str, run_id: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that score forecasts, and the full cycle from raw feed to scores."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tillcast.operators.standardize import REQUIRED_TO_TRAIN, require_columns
 from tillcast.plans.logs import log, log_figures
 from tillcast.plans.prediction import FORECAST_SCHEMA, REQUEST_COLUMNS, run_prediction
 from tillcast.plans.training import train_models
-from tillcast.session import cut_lineage
+from tillcast.session import concurrently, cut_lineage
 from tillcast.sources.files import read_table
 from tillcast.sources.model_store import load_models
 from tillcast.sources.tables import Table
@@ -39,12 +40,14 @@ def score_forecasts(actuals: DataFrame, forecasts: Mapping[str, DataFrame], grid
     )
     log.info("actuals: %d rows loaded", actuals.count())
     counted = cut_lineage(standing_actuals(actuals))
-    scores = {}
-    for name, rows in forecasts.items():
-        standing = cut_lineage(standing_forecasts(rows))
-        n_loaded = rows.agg(F.count("*")).scalar().alias("n_loaded")
-        log_figures(f"{name} forecasts", grid_shortfall(standing, counted).select(n_loaded, "*"))
-        scores[name] = score(pair_standing(counted, standing, grid))
+
+    def score_one(name: str) -> DataFrame:
+        standing = cut_lineage(standing_forecasts(forecasts[name]))
+        n_loaded = forecasts[name].agg(F.count("*")).scalar().alias("n_loaded")
+        figures = log_figures(f"{name} forecasts", grid_shortfall(standing, counted).select(n_loaded, "*"))
+        return score(pair_standing(counted, standing, Grid(grid).given_shortfall(figures["shortfall"])))
+
+    scores = dict(zip(forecasts, concurrently(actuals.sparkSession, (partial(score_one, name) for name in forecasts))))
     one_to_one = F.assert_true(F.col("n_duplicate_keys") == 0, "Actuals and forecasts do not pair one to one")
     return cut_lineage(stack_models(scores).where(one_to_one.isNull()))
 

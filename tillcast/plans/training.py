@@ -1,6 +1,7 @@
 """Jobs that train the baseline models and save their parameter tables."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,8 +10,8 @@ from tillcast.models.baselines import FITTERS
 from tillcast.models.catalog import BASELINES, Baseline
 from tillcast.operators.standardize import REQUIRED_TO_TRAIN, require_columns, training_history
 from tillcast.plans.cleaning import clean, featurize
-from tillcast.plans.logs import log, log_table
-from tillcast.session import cut_lineage
+from tillcast.plans.logs import log_table
+from tillcast.session import concurrently, cut_lineage
 from tillcast.sources.model_store import save_model
 from tillcast.sources.tables import Table
 
@@ -26,18 +27,17 @@ def train_models(
 
     Models that this ``run_id`` has already saved are not trained again.
     """
-    tables = {model.name: Table(feed.sparkSession, f"{folder}/{model.name}") for model in models}
+    spark = feed.sparkSession
+    tables = {model.name: Table(spark, f"{folder}/{model.name}") for model in models}
     due = [name for name, table in tables.items() if not table.is_at(run_id)]
-    history = training_history(feed)
-    if len(due) > 1:
-        history = cut_lineage(history)
-    for name, table in tables.items():
-        if name in due:
-            saved = save_model(FITTERS[name](history), table.path, BASELINES[name], file_format, run_id)
-            log_table(f"{name} model", saved)
-        else:
-            log.info("%s model: already saved by run %s", name, run_id)
-    return {name: table.read() for name, table in tables.items()}
+    history = cut_lineage(training_history(feed)) if len(due) > 1 else training_history(feed)
+
+    def train(name: str) -> DataFrame:
+        saved = save_model(FITTERS[name](history), tables[name].path, BASELINES[name], file_format, run_id)
+        log_table(f"{name} model", saved)
+        return saved
+
+    return dict(zip(tables, concurrently(spark, (partial(train, name) for name in tables))))
 
 
 def run_training(
@@ -54,6 +54,17 @@ def run_training(
     its ``run_id`` and it only writes the outputs that are still missing.
     """
     require_columns(feed=(feed, REQUIRED_TO_TRAIN))
-    panel = clean(feed, f"{output}/panel", file_format, run_id)
-    featurize(panel, f"{output}/features", weekend, file_format=file_format, run_id=run_id)
-    return train_models(panel if on_clean_panel else feed, f"{output}/models", file_format=file_format, run_id=run_id)
+    write_panel = partial(clean, feed, f"{output}/panel", file_format, run_id)
+
+    def write_features(panel: DataFrame) -> DataFrame:
+        return featurize(panel, f"{output}/features", weekend, file_format=file_format, run_id=run_id)
+
+    def write_models(source: DataFrame) -> dict[str, DataFrame]:
+        return train_models(source, f"{output}/models", file_format=file_format, run_id=run_id)
+
+    if on_clean_panel:
+        panel = write_panel()
+        branches = [lambda: write_models(panel), lambda: write_features(panel)]
+    else:
+        branches = [lambda: write_models(feed), lambda: write_features(write_panel())]
+    return concurrently(feed.sparkSession, branches)[0]

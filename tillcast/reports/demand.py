@@ -28,9 +28,11 @@ def lag_correlations(amounts: DataFrame, max_lag: int = 14) -> DataFrame:
     )
     spread = F.sqrt(F.regr_sxx(AMOUNT, "earlier")) * F.sqrt(F.regr_syy(AMOUNT, "earlier"))
     correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.regr_sxy(AMOUNT, "earlier") / spread))
+    later = F.when(F.col("earlier").isNotNull(), F.col(AMOUNT))
+    both_vary = (F.min(later) < F.max(later)) & (F.min("earlier") < F.max("earlier"))
     return pairs.groupBy(ID, (F.col("place") + 1).alias("lag_days")).agg(
         F.count("earlier").alias("n_pairs"),
-        F.when((F.count("earlier") >= 3) & (spread > 0), correlation).alias("correlation"),
+        F.when((F.count("earlier") >= 3) & both_vary, correlation).alias("correlation"),
     )
 
 

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_Result = TypeVar("_Result")
+
 # Tuning only: no result depends on any of these.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -65,6 +70,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], _Result]]) -> list[_Result]:
+    """Run a few independent actions at once, so that one's short stages leave no cores idle.
+
+    All run to their end before the first failure is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Change one SQL setting inside the block only."""
