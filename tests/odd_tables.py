@@ -19,7 +19,10 @@ REGULAR = ["A", "B", "C", "D"]
 AWKWARD = ["a", "A ", " ", "\u00e9", "e\u0301", 'q"uo,te', "l\nf", "cr\r\nlf", "b\\", "#1", "\ufeffA", "\uffee", "😀"]
 MACHINES = [*REGULAR, *AWKWARD, "POOL", "FLAT", "BLANK", "ONE", "RESENT", "OLD"]
 REGIONS = ["North", "north", "North ", "South, Outer", "unknown", "زرفانة"]
-JUNK_NUMBERS = [None, "", "NA", "nan", "-7.5", "-0", "1d", "0x1p3", "1e999", "Infinity", "１２", "1,5", " 12.5\t", "+.5e1", "9" * 2000]
+JUNK_NUMBERS = [
+    None, "", "NA", "nan", "-7.5", "-0", "1d", "0x1p3", "1e999", "Infinity", "１２", "1,5", " 12.5\t", "+.5e1",
+    "9" * 2000,
+]
 BAD_DAYS = [None, "", "N/A", "2025-02-30", "2025-6-1", "2025-06-1T", "45123", "9999-12-31", "1677-12-31", "2025-06-01x"]
 FLAGS = ["1", " TRUE ", "Y\t", "yes", "1.0", "no", "", "NA", None]
 

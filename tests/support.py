@@ -105,21 +105,22 @@ def sql_session(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _in_order(table: pa.Table, like: pa.Schema) -> pa.Table:
-    exact = [field.name for field in like if not pa.types.is_floating(field.type) and not pa.types.is_nested(field.type)]
     inexact = [field.name for field in like if pa.types.is_floating(field.type)]
+    exact = [field.name for field in like if field.name not in inexact and not pa.types.is_nested(field.type)]
     return table.sort_by([(name, "ascending") for name in exact + inexact])
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns and rows in any order; doubles may differ by rounding."""
     assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types, f"types {actual.schema.types}, not {expected.schema.types}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     actual, expected = _in_order(actual, actual.schema), _in_order(expected, actual.schema)
     for field in actual.schema:
         got, wanted = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
             assert got.is_null().equals(wanted.is_null()), f"{field.name} has nulls in other rows"
-            np.testing.assert_allclose(got, wanted.cast(field.type), rtol=1e-9, atol=1e-8, err_msg=field.name)
+            np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-8, err_msg=field.name)
         else:
             unequal = [pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
             assert not unequal, f"{field.name} differs in {len(unequal)} rows, first {unequal[0]}"

@@ -11,6 +11,8 @@ from hypothesis import strategies as st
 from tests.support import frame
 from tillcast.functions.cells import MISSING_TOKENS, is_flagged, null_if_missing, parse_day, parse_number, parse_time
 
+ANY_CELL = st.text("0123456789+-.eET \t\n\x00", max_size=14) | st.dates().map(str) | st.floats().map(str)
+
 
 def read(spark, parse, cells) -> dict:
     rows = frame(spark, "`a.cell` string", [(cell,) for cell in cells]).select("*", parse("a.cell")).toArrow()
@@ -33,7 +35,8 @@ def plain_day(cell: str) -> date | None:
 
 def test_numbers(spark):
     good = {"12.5": 12.5, " +12.50\t": 12.5, "-3": -3.0, "5.": 5.0, ".5": 0.5, "1.5E+02": 150.0, "1e-999": 0.0}
-    junk = [None, "", "n/a", "NaN", "inf", "1e999", "9" * 400, "1d", "0x1p3", "1,000", "１２", "\x0b1", "1" * 50_000 + "x"]
+    junk = [None, "", "n/a", "NaN", "inf", "1e999", "9" * 400, "1d", "0x1p3", "1,000", "１２", "\x0b1"]
+    junk.append("1" * 50_000 + "x")
     assert read(spark, parse_number, [*good, *junk]) == good | dict.fromkeys(junk)
 
 
@@ -80,7 +83,7 @@ def test_only_the_exact_tokens_are_missing(spark):
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text("0123456789+-.eET \t\n\x00", max_size=14) | st.dates().map(str) | st.floats().map(str), min_size=50))
+@given(st.lists(ANY_CELL, min_size=50))
 def test_any_text_is_read_as_plain_python_reads_it(spark, cells):
     assert read(spark, parse_number, cells) == {cell: plain_number(cell) for cell in cells}
     assert read(spark, parse_day, cells) == {cell: plain_day(cell) for cell in cells}

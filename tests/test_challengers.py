@@ -32,15 +32,18 @@ def holt_winters(values, alpha, gamma):
 
 def test_trend_and_season_match_one_series_at_a_time(spark):
     rng = np.random.default_rng(1)
-    fleet = {f"n{n}": np.resize(WEEK_SHAPE, n) * np.linspace(300, 5, n) * rng.uniform(0.8, 1.2, n) for n in (28, 45, 150)}
+    fleet = {
+        f"n{n}": np.resize(WEEK_SHAPE, n) * np.linspace(300, 5, n) * rng.uniform(0.8, 1.2, n) for n in (28, 45, 150)
+    }
     fleet["n45"][[2, 3, 20, 21, 22]] = np.nan
     fleet |= {"flat": np.full(30, 4.0), "short": np.ones(27)}
-    reports = [report for name, values in fleet.items() for report in series(name, values) if not np.isnan(report[2])]
-    forecasts = tuples(seasonal.trend_season_forecast(align_daily(amounts_of(spark, reports))))
+    days = [report for name, values in fleet.items() for report in series(name, values) if not np.isnan(report[2])]
+    forecasts = tuples(seasonal.trend_season_forecast(align_daily(amounts_of(spark, days))))
 
     expected = []
     for name in sorted(fleet.keys() - {"short"}):
-        _, alpha, gamma, path = min(holt_winters(fleet[name], *pair) for pair in product([0.05, 0.1, 0.2, 0.4], repeat=2))
+        pairs = product([0.05, 0.1, 0.2, 0.4], repeat=2)
+        _, alpha, gamma, path = min(holt_winters(fleet[name], *pair) for pair in pairs)
         last = len(fleet[name])
         expected += [(name, day(last + 1 + step), alpha, gamma, pytest.approx(path[step])) for step in range(14)]
     assert forecasts == expected
@@ -80,7 +83,10 @@ def test_arima_beats_the_moving_average(spark, fleet_dir, horizon_answers):
 
 @pytest.mark.parametrize(
     ("query", "column"),
-    [(learning.learned_horizon_forecast, "predicted_kwd"), (learning.auto_seasonal_arima_forecast, "predicted_withdrawn_kwd")],
+    [
+        (learning.learned_horizon_forecast, "predicted_kwd"),
+        (learning.auto_seasonal_arima_forecast, "predicted_withdrawn_kwd"),
+    ],
 )
 def test_odd_requests_all_get_a_sound_and_repeatable_answer(spark, odd_dir, query, column):
     first, second = (tuples(query(spark, odd_dir), "dt", "atm_id", column) for _ in range(2))
@@ -96,17 +102,18 @@ def test_arima_recovers_the_process_behind_a_series(spark):
         changes[step] = 0.5 * changes[step - 1] + shocks[step] - 0.7 * shocks[step - 7]
         values[step] = values[step - 7] + changes[step]
     walk = 5000 + rng.normal(0, 10, 400).cumsum()
-    reports = series("weekly", values) + series("walk", walk)
-    models = {row.atm_id: row for row in arima.fit_arima(amounts_of(spark, reports)).collect()}
+    days = series("weekly", values) + series("walk", walk)
+    models = {row.atm_id: row for row in arima.fit_arima(amounts_of(spark, days)).collect()}
     assert (models["weekly"].lag, models["walk"].lag) == (7, 1)
     np.testing.assert_allclose(models["weekly"].coefficients, [0.5, 0, 0, 0.7], atol=0.1)
     assert models["weekly"].sigma_kwd == pytest.approx(10, rel=0.1)
 
 
 def test_arima_continues_a_pure_pattern_and_falls_back_on_little_history(spark):
-    reports = series("pure", np.resize(WEEK_SHAPE * 100, 70)) + series("short", [2, 4]) + series("idle", [0] * 40)
-    wanted = [(day(number), "pure") for number in (4, 71, 75, 7004)] + [(day(71), name) for name in ("short", "idle", "new")]
-    models = arima.fit_arima(amounts_of(spark, reports))
+    days = series("pure", np.resize(WEEK_SHAPE * 100, 70)) + series("short", [2, 4]) + series("idle", [0] * 40)
+    wanted = [(day(number), "pure") for number in (4, 71, 75, 7004)]
+    wanted += [(day(71), name) for name in ("short", "idle", "new")]
+    models = arima.fit_arima(amounts_of(spark, days))
     answers = arima.predict_arima(frame(spark, "dt date, atm_id string", wanted), models)
     predicted = [row[-1] for row in tuples(answers, "atm_id", "dt", "predicted_withdrawn_kwd")]
     assert predicted == pytest.approx([0, 0, 140, 100, 40, 140, 3])
@@ -158,7 +165,8 @@ def test_clusters_ignore_row_order_and_keep_equal_profiles_together(spark):
     schema = ", ".join(["atm_id string", *(f"{name} double" for name in clusters.SHARES)])
     for order in (rows, random.Random(1).sample(rows, len(rows))):
         profiles = frame(spark, schema, order)
-        assigned = dict(tuples(clusters.assign_clusters(profiles, clusters.fit_centres(profiles)), "atm_id", "cluster_id"))
+        centres = clusters.fit_centres(profiles)
+        assigned = dict(tuples(clusters.assign_clusters(profiles, centres), "atm_id", "cluster_id"))
         assert [assigned[f"m{number}"] for number in range(12)] == [1, 2, 0] * 4
 
 
@@ -169,9 +177,10 @@ def test_pooled_quantiles_are_within_a_thousandth_in_rank(spark, request, folder
     assert {group.region for group in groups} == {None, *days.region}
     for group in groups:
         amounts = np.sort(days.withdrawn_kwd[(days.region == group.region) | (group.grain == "fleet")])
-        assert group.n_days == len(amounts)
+        n = len(amounts)
+        assert group.n_days == n
         for estimate, q in zip(group[3:], (0.5, 0.95, 0.995)):
-            ranks = np.clip([np.floor((q - 0.001) * len(amounts)), np.ceil((q + 0.001) * len(amounts))], 1, len(amounts))
+            ranks = np.clip([np.floor((q - 0.001) * n), np.ceil((q + 0.001) * n)], 1, n)
             low, high = amounts[ranks.astype(int) - 1]
             assert low - 1e-6 <= estimate <= high + 1e-6
 

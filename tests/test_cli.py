@@ -11,7 +11,8 @@ from tillcast.sources.files import read_table
 def run(spark, tmp_path):
     """Run a command line in which ``@`` stands for the test's folder."""
     reports = "".join(f"2024-01-0{n},A,North,{10 * n},{n}\n" for n in (1, 2, 3))
-    (tmp_path / "feed.csv").write_text("dt,atm_id,region,total_withdrawn_amount_kwd,total_withdraw_txn_count\n" + reports)
+    header = "dt,atm_id,region,total_withdrawn_amount_kwd,total_withdraw_txn_count\n"
+    (tmp_path / "feed.csv").write_text(header + reports)
     (tmp_path / "requests.csv").write_text("dt,atm_id\n2024-01-04,A\n2024-01-04,B\n")
     (tmp_path / "actuals.csv").write_text("dt,atm_id,withdrawn_kwd,withdraw_count\n2024-01-04,A,31.475,3\n")
     return lambda line: main([word.replace("@", f"{tmp_path}/") for word in line.split()])
@@ -35,7 +36,11 @@ def test_clean_with_another_weekend_and_no_imputation(spark, run, tmp_path):
 
 @pytest.mark.parametrize(
     ("content", "complaint"),
-    [(None, "Input not found"), ("day,terminal\n1,2\n", "dt, atm_id"), ("dt,atm_id\nsoon,A\n", "None of the 1 reports")],
+    [
+        (None, "Input not found"),
+        ("day,terminal\n1,2\n", "dt, atm_id"),
+        ("dt,atm_id\nsoon,A\n", "None of the 1 reports"),
+    ],
 )
 def test_bad_input_ends_with_a_message_and_writes_nothing(run, tmp_path, caplog, content, complaint):
     if content:

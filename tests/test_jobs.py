@@ -86,7 +86,8 @@ def test_a_stopped_training_run_finishes_without_redoing_anything(spark, tmp_pat
     feed = feed_of(spark, series("A", [10, 20, 30]))
     with stop_before_writing("moving_average"):
         training.run_training(feed, str(tmp_path), run_id="monday")
-    assert commits(tmp_path) == {"panel": 1, "features": 1, "models/naive": 1, "models/moving_average": 0}
+    finished = dict.fromkeys(["panel", "features", "models/naive", "models/ses"], 1)
+    assert commits(tmp_path) == finished | {"models/moving_average": 0}
     models = training.run_training(feed, str(tmp_path), run_id="monday")
     assert list(commits(tmp_path).values()) == [1] * 5
     assert models["ses"].first().ses_level_kwd == pytest.approx(29.475)

@@ -57,7 +57,8 @@ def test_without_shared_days_there_is_no_error(spark):
     ("grid", "machines", "n_pairs"), [(Grid.IF_SHORT, [("A",), ("Z",)], 1), (Grid.ALWAYS, [("A",), ("B",)], 2)]
 )
 def test_an_unknown_machine_hides_an_omission_unless_the_grid_always_applies(spark, grid, machines, n_pairs):
-    actuals, forecasts = raw(spark, "", [("A", 1, 1), ("B", 1, 1)]), raw(spark, "predicted_", [("A", 1, 1), ("Z", 1, 1)])
+    actuals = raw(spark, "", [("A", 1, 1), ("B", 1, 1)])
+    forecasts = raw(spark, "predicted_", [("A", 1, 1), ("Z", 1, 1)])
     standing = evaluation.standing_forecasts(forecasts), evaluation.standing_actuals(actuals)
     assert tuples(evaluation.grid_shortfall(*standing), "shortfall", "n_missing", "n_unknown") == [(0, 1, 1)]
     assert tuples(evaluation.complete_grid(*standing, grid), "atm_id") == machines

@@ -43,7 +43,7 @@ def test_quantiles_across_tasks_are_exact(spark, tiny_tasks):
     shares = {"lowest": 0.0, "low": 0.05, "third": 1 / 3, "median": 0.5, "highest": 1.0}
     result = {row[0]: row[1:] for row in tuples(exact_quantiles(values, ["name"], "value", shares, ["place"]))}
     assert result == {
-        name: pytest.approx((len(values), *np.quantile(values, list(shares.values())))) for name, values in groups.items()
+        name: pytest.approx((len(group), *np.quantile(group, list(shares.values())))) for name, group in groups.items()
     }
 
 

@@ -1,6 +1,5 @@
 """Readers, writers and all-or-nothing tables. The awkward text and the failures are made up for these tests."""
 
-from datetime import date
 from pathlib import Path
 
 import pytest
@@ -17,7 +16,7 @@ from tillcast.sources.deliveries import file_records, read_files, sound_records
 from tillcast.sources.files import ColumnTypeError, read_feed, read_table, write_table
 from tillcast.sources.model_store import check_model, load_model
 from tillcast.sources.replay import replay_rows
-from tillcast.sources.tables import Table, by_month
+from tillcast.sources.tables import Table, by_machine, by_month
 
 HEADER = "dt,atm_id,withdrawn_kwd,withdraw_count\n"
 
@@ -53,7 +52,8 @@ def test_a_quoted_cell_of_a_megabyte_is_read_whole(spark, tmp_path):
 
 def test_csv_output_keeps_text_and_numbers_exactly(spark, tmp_path):
     texts = [*AWKWARD, "\r", "end\r", "\n", '"', '""', "\t", "a\x00b", "\\N", "x" * 100_000]
-    rows = amounts_of(spark, [(text, number, 0.1 * number + 1e-9) for number, text in enumerate(texts)] + [("A", 1, None)])
+    days = [(text, number, 0.1 * number + 1e-9) for number, text in enumerate(texts)]
+    rows = amounts_of(spark, [*days, ("A", 1, None)])
     assert tuples(write_table(rows, str(tmp_path), "csv")) == tuples(rows)
 
 
@@ -67,7 +67,7 @@ def test_plain_csv_parameter_files_load(spark, tmp_path):
     (tmp_path / "ma.csv").write_text("atm_id,ma_kwd,ma_cnt,window,n_used\nA,1.5,nan,14,12\n")
     (tmp_path / "ses.csv").write_text(",".join(SES.columns) + "\nA,1,2,0.05,0.1,3,3.0,2024-01-14\n")
     assert tuples(load_model(spark, str(tmp_path / "ma.csv"), MOVING_AVERAGE)) == [("A", 1.5, None, 14, 12)]
-    assert tuples(load_model(spark, str(tmp_path / "ses.csv"), SES)) == [("A", 1, 2, 0.05, 0.1, 3, 3, date(2024, 1, 14))]
+    assert tuples(load_model(spark, str(tmp_path / "ses.csv"), SES)) == [("A", 1, 2, 0.05, 0.1, 3, 3, day(14))]
 
 
 def test_a_parameter_table_of_the_wrong_shape_is_refused(spark):
@@ -103,6 +103,22 @@ def test_a_merge_rewrites_only_the_months_that_it_touches_and_only_once(spark, t
     assert january in table.locations() and len(table.locations()) == 3
 
 
+def test_a_merge_under_another_partitioning_is_refused(spark, tmp_path):
+    rows = amounts_of(spark, [("A", 1, 1)])
+    Table(spark, str(tmp_path), partition_by=by_machine(8)).replace(rows)
+    with pytest.raises(ValueError, match="8 buckets"):
+        Table(spark, str(tmp_path), partition_by=by_machine(16)).merge(rows, add_totals)
+
+
+def test_compacting_forgets_nothing(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for number in range(2):
+        table.append(spark.range(number, number + 1), f"load {number}", receipts=spark.range(number, number + 1))
+    table.compact()
+    assert (len(table.locations()), tuples(table.read())) == (1, [(0,), (1,)])
+    assert table.is_at("load 1") and tuples(table.unseen(spark.range(3), "id")) == [(2,)]
+
+
 def test_a_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
     sizes = []
     for inbox in replay_rows(spark.range(-50, 250), str(tmp_path), "id"):

@@ -55,7 +55,8 @@ def test_feed_streams(spark, odd_dir, tmp_path, name, start, table, in_order):
 
 
 def test_late_reports_are_set_aside_once(spark, tmp_path):
-    feed, inbox = feed_of(spark, [("A", 2, 1), ("A", 1, 2), ("A", 2, 3), ("A", 1, 4), ("A", 3, 5)]), str(tmp_path / "in")
+    feed = feed_of(spark, [("A", 2, 1), ("A", 1, 2), ("A", 2, 3), ("A", 1, 4), ("A", 3, 5)])
+    inbox = str(tmp_path / "inbox")
 
     def job():
         return models.smoothing_models(watch(spark, inbox, runner.FEED_SCHEMA), str(tmp_path))

@@ -106,7 +106,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         job = _FEED_STREAMS[args.job](runner.watch(spark, args.inbox, runner.FEED_SCHEMA), args.output)
     if args.every:
-        job.trigger(processingTime=args.every).start().awaitTermination()
+        runner.run(spark, job.trigger(processingTime=args.every))
     else:
         runner.catch_up(spark, job)
 
@@ -136,6 +136,7 @@ _OPTIONS = {
     "single-line": {"action": "store_true", "help": "no CSV cell holds a line end, so large files may be split"},
     "day-format": {"help": "Spark pattern of the dt column if it is not ISO, such as dd/MM/yyyy"},
 }
+_WRITING = ("format", "run-id")
 _READING = ("single-line", "day-format")
 
 
@@ -154,9 +155,9 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     command(_ingest, ["inbox", "output"])
-    cleaner = command(_clean, ["input", "out-clean"], ["weekend", "no-impute", "mixed-headers", "format", "run-id", *_READING])
+    cleaner = command(_clean, ["input", "out-clean"], ["weekend", "no-impute", "mixed-headers", *_WRITING, *_READING])
     cleaner.add_argument("--out-features", metavar="PATH")
-    command(_train, ["input", "output"], ["model", "weekend", "on-clean-panel", "format", "run-id", *_READING])
+    command(_train, ["input", "output"], ["model", "weekend", "on-clean-panel", *_WRITING, *_READING])
     command(_predict, ["requests", "models", "output"], ["model", "run-id", *_READING])
     command(_publish, ["forecasts", "output"], ["run-id"])
     command(_evaluate, ["actuals", "forecasts"], ["grid", *_READING])
@@ -166,7 +167,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=["files", *_FEED_STREAMS, *_TWO_INPUT_STREAMS])
     second_inputs = "; ".join(f"{what} for {job}" for job, what in _TWO_INPUT_STREAMS.items())
     stream.add_argument("--with", dest="second", metavar="PATH", help=second_inputs)
-    stream.add_argument("--every", help="keep running with this trigger, such as '5 minutes'; default: catch up and stop")
+    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes' (default: catch up, stop)")
 
     query = command(_query, ["data"], ["format"])
     query.add_argument("name", choices=all_queries(), metavar="NAME")

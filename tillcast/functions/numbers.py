@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 TIE_TOLERANCE = 1e-9
 # Differences in money below this are rounding noise.
 MONEY_NOISE = 1e-6
+# Money has three decimals. Rounding a sum to them keeps the order of additions from deciding a tie.
+MONEY_DECIMALS = 3
 
 _LARGEST_COUNT = float(2**63 - 1024)
 

@@ -13,7 +13,7 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.columns import AMOUNT, DAY, ID, PREDICTED_AMOUNT
@@ -27,10 +27,14 @@ MIN_OBSERVED_DAYS = 28
 # The coefficients in their stored order: ar, weekly_ar, ma, weekly_ma.
 _LAGS = (1, WEEK, 1, WEEK)
 _SIGNS = (-1, -1, 1, 1)
-_SUBSETS = np.array(sorted(product((0.0, 1.0), repeat=4), key=sum))
+_SUBSETS = np.array(sorted(product((False, True), repeat=4), key=sum))
+# Where the search starts, by lag: differencing noise leaves a strong moving-average term at that lag.
+_STARTS = {1: (0.1, 0.1, 0.8, 0.0), WEEK: (0.3, 0.1, 0.1, 0.8)}
 # Keeping every coefficient inside this bound keeps the model stationary and invertible.
 _BOUND = 0.98
-_STEPS = 10
+_MAX_STEPS = 12
+# A step that changes the squared error by less than this share ends a candidate's search.
+_SETTLED = 2e-4
 # The furthest that the model's equation looks back.
 _MEMORY = 2 * WEEK + 1
 
@@ -42,9 +46,9 @@ def _back(series: np.ndarray, lag: int) -> np.ndarray:
 
 
 def _divide(series: np.ndarray, weight: np.ndarray, lag: int) -> np.ndarray:
-    """Apply 1 / (1 - weight B^lag), doubling the reach at each step."""
+    """Apply 1 / (1 - weight B^lag), doubling the reach until what lies beyond it no longer counts."""
     result = series.copy()
-    while lag < len(result):
+    while lag < len(result) and np.abs(weight).max() > 1e-9:
         result[lag:] += weight * result[:-lag]
         weight, lag = weight * weight, 2 * lag
     return result
@@ -58,30 +62,43 @@ def _errors(changes: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     return errors
 
 
+def _gauss_newton_step(
+    coefficients: np.ndarray, subsets: np.ndarray, errors: np.ndarray, counted: np.ndarray, damping: np.ndarray
+) -> np.ndarray:
+    """Move each candidate's own coefficients towards the least squared error over the ``counted`` days."""
+    slopes = np.zeros((*subsets.shape, len(errors)))
+    for term, (lag, sign) in enumerate(zip(_LAGS, _SIGNS)):
+        if (used := subsets[:, term]).any():
+            slopes[used, term] = sign * counted * _back(_divide(errors[:, used], coefficients[used, term], lag), lag).T
+    curvature = slopes @ slopes.transpose(0, 2, 1) + (damping + 1e-12)[:, None, None] * np.eye(len(_LAGS))
+    gradient = np.einsum("ctd,dc->ct", slopes, errors)
+    return np.clip(coefficients - np.linalg.solve(curvature, gradient[:, :, None])[:, :, 0], -_BOUND, _BOUND)
+
+
 def _fit_series(values: np.ndarray, observed: np.ndarray, lag: int) -> tuple:
-    """Fit all subsets side by side with damped Gauss-Newton steps. Filled days carry no weight."""
+    """Fit all subsets side by side, each until it stops improving. Filled days carry no weight."""
     scale = values.max() or 1.0
     scored = np.arange(len(values)) >= lag
-    changes, counted = (values - _back(values, lag)) * scored / scale, observed & scored
-    coefficients = _SUBSETS * (0.1, 0.1, 0.5 if lag == 1 else 0.0, 0.5 if lag == WEEK else 0.0)
-    errors, damping = _errors(changes, coefficients), np.full(len(_SUBSETS), 1e-3)
-    sse = np.square(errors[counted]).sum(axis=0)
-    for _ in range(_STEPS):
-        terms = zip(coefficients.T, _LAGS, _SIGNS)
-        slopes = np.stack([sign * _back(_divide(errors, weight, step), step)[counted] for weight, step, sign in terms])
-        slopes = slopes.transpose(2, 0, 1) * _SUBSETS[:, :, None]
-        curvature = slopes @ slopes.transpose(0, 2, 1) + (damping * sse + 1e-12)[:, None, None] * np.eye(4)
-        move = np.linalg.solve(curvature, slopes @ errors[counted].T[:, :, None])[:, :, 0]
-        trial = np.clip(coefficients - move, -_BOUND, _BOUND)
+    changes, counted = (values - _back(values, lag)) * scored / scale, 1.0 * (observed & scored)
+    coefficients = _SUBSETS * _STARTS[lag]
+    errors = _errors(changes, coefficients)
+    sse, damping = counted @ np.square(errors), np.full(len(_SUBSETS), 1e-3)
+    live = np.flatnonzero(_SUBSETS.any(axis=1))
+    for _ in range(_MAX_STEPS):
+        trial = _gauss_newton_step(coefficients[live], _SUBSETS[live], errors[:, live], counted, (damping * sse)[live])
         trial_errors = _errors(changes, trial)
-        trial_sse = np.square(trial_errors[counted]).sum(axis=0)
-        better = trial_sse < sse
-        coefficients[better], errors[:, better], sse[better] = trial[better], trial_errors[:, better], trial_sse[better]
-        damping *= np.where(better, 0.3, 20.0)
+        gain = sse[live] - counted @ np.square(trial_errors)
+        better = gain > 0
+        coefficients[live[better]], errors[:, live[better]] = trial[better], trial_errors[:, better]
+        sse[live[better]] -= gain[better]
+        damping[live] *= np.where(better, 0.3, 20.0)
+        live = live[np.abs(gain) > _SETTLED * sse[live]]
+        if not live.size:
+            break
 
     n, k = counted.sum(), _SUBSETS.sum(axis=1) + 1
     best = np.argmin(n * np.log(sse / n + 1e-18) + 2 * k * n / (n - k - 1))
-    return _SUBSETS[best] > 0, coefficients[best], scale * np.sqrt(sse[best] / n), scale * errors[-_MEMORY:, best]
+    return _SUBSETS[best], coefficients[best], scale * np.sqrt(sse[best] / n), scale * errors[-_MEMORY:, best]
 
 
 def _polynomial(*factors: tuple[float, int]) -> np.ndarray:
@@ -92,7 +109,9 @@ def _polynomial(*factors: tuple[float, int]) -> np.ndarray:
     return weights[:0:-1]
 
 
-def _extend(lag: int, coefficients: np.ndarray, values: np.ndarray, errors: np.ndarray, ahead: np.ndarray):
+def _extend(
+    lag: int, coefficients: np.ndarray, values: np.ndarray, errors: np.ndarray, ahead: np.ndarray
+) -> np.ndarray:
     """Run the model's equation past the last day with future errors at 0, and pick the days ``ahead``."""
     factors = list(zip(coefficients, _LAGS))
     on_values, on_errors = _polynomial(*factors[:2], (1.0, lag)), _polynomial(*factors[2:])
@@ -168,7 +187,7 @@ def predict_arima(requests: DataFrame, models: DataFrame) -> DataFrame:
         with np.errstate(all="ignore"):
             return pd.Series([_extend(*machine) for machine in state.itertuples(index=False)])
 
-    def days_ahead(day):
+    def days_ahead(day: Column) -> Column:
         distance = F.datediff(day, "last_dt")
         return F.when(distance > 0, distance).otherwise(F.pmod(distance - 1, F.lit(WEEK)) + 1)
 

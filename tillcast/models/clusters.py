@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import AMOUNT, DAY, ID
@@ -47,7 +47,7 @@ def fit_centres(profiles: DataFrame, clusters: int = 5, starts: int = 3) -> Data
 def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     """Add the ``cluster_id`` of the nearest centre, also to profiles that took no part in the fit."""
 
-    def distance_to(centre):
+    def distance_to(centre: Column) -> Column:
         squared = sum((F.col(name) - centre[name]) ** 2 for name in SHARES)
         return F.struct(squared.alias("distance"), centre["cluster_id"].alias("cluster_id"))
 

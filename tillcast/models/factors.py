@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import AMOUNT, DAY, ID, KEY
 from tillcast.operators.panel import align_daily
-from tillcast.session import cached, cut_lineage
+from tillcast.session import cached, cut_lineage, setting
 
 
 def _factor(known_total: Column, other_factors: Column) -> Column:
@@ -22,7 +22,11 @@ def fill_gaps(amounts: DataFrame, sweeps: int = 10) -> DataFrame:
     machine_factor = _factor(F.sum(AMOUNT).over(machine), F.sum("day_factor").over(machine))
     day_factor = _factor(F.sum(AMOUNT), F.sum("machine_factor")).alias("day_factor")
 
-    with cached(amounts.select(*KEY, AMOUNT).repartition(ID).sortWithinPartitions(*KEY)) as cells:
+    with (
+        # Lets adaptive execution fit the number of cached partitions, which every sweep visits, to the data.
+        setting(amounts.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"),
+        cached(amounts.select(*KEY, AMOUNT).repartition(ID).sortWithinPartitions(*KEY)) as cells,
+    ):
         weighted = cells.withColumn("day_factor", F.lit(1.0))
         for _ in range(sweeps):
             sized = weighted.select(*KEY, AMOUNT, machine_factor.alias("machine_factor"))

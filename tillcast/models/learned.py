@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import AMOUNT, DAY, ID, KEY, SITE
 from tillcast.functions.calendar import along_days, over_last_rows
-from tillcast.functions.numbers import finite, or_zero
+from tillcast.functions.numbers import MONEY_DECIMALS, finite, or_zero
 from tillcast.models.regression import fit_ridge, linear_value
 from tillcast.operators.skew import join_salted
 from tillcast.session import cut_lineage
@@ -86,11 +86,8 @@ def _relative(value: Column) -> Column:
 
 
 def _fit_calendar(training: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The weekday index and typical payout of each kind of site, and the index of each day of the month."""
     ratio = _relative(F.col(AMOUNT))
-
-    def index(*among: str) -> Column:
-        return F.round(F.try_divide("ratio", F.avg("ratio").over(Window.partitionBy(*among))), _DECIMALS)
-
     cells = cut_lineage(
         training.groupBy(SITE, "dow", "dom").agg(
             F.sum(ratio).alias("ratios"), F.count(ratio).alias("n"), F.avg(AMOUNT).alias(AMOUNT)
@@ -100,8 +97,9 @@ def _fit_calendar(training: DataFrame) -> tuple[DataFrame, DataFrame]:
     weekdays = cells.groupBy(SITE, "dow").agg(mean_ratio.alias("ratio"), F.avg(AMOUNT).alias(AMOUNT))
     month_days = cells.groupBy("dom").agg(mean_ratio.alias("ratio"))
     payday_index = F.round(F.try_divide("ratio", cells.agg(mean_ratio).scalar()), _DECIMALS)
+    site_index = F.round(F.try_divide("ratio", F.avg("ratio").over(Window.partitionBy(SITE))), _DECIMALS)
     return (
-        weekdays.select(SITE, "dow", index(SITE).alias("site_index"), F.round(AMOUNT, 3).alias("site_kwd")),
+        weekdays.select(SITE, "dow", site_index.alias("site_index"), F.round(AMOUNT, MONEY_DECIMALS).alias("site_kwd")),
         month_days.select("dom", payday_index.alias("payday_index")),
     )
 
@@ -145,7 +143,7 @@ def predict_horizon(examples: DataFrame, model: DemandModel) -> DataFrame:
     rows = _horizon_terms(_with_season(examples, model.weekdays, model.month_days))
     learned = F.col(_SCALE) * linear_value(model.weights)
     predicted = F.when(F.col(_SCALE).isNull(), F.col("site_kwd")).otherwise(learned)
-    return rows.select(*examples.columns, F.round(or_zero(finite(predicted)), 3).alias("predicted_kwd"))
+    return rows.select(*examples.columns, F.round(or_zero(finite(predicted)), MONEY_DECIMALS).alias("predicted_kwd"))
 
 
 def next_day_examples(amounts: DataFrame) -> DataFrame:

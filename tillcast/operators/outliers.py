@@ -59,9 +59,8 @@ def trailing_caps(amounts: DataFrame, days: int = 365, min_days: int = 14, q: fl
         .select(ID, F.inline(F.arrays_zip("row", "n_prior", "cap")))
     )
     amount, cap = F.col("row")[AMOUNT], F.when(F.col("n_prior") >= min_days, F.col("cap"))
-    return rows.select(
-        ID, f"row.{DAY}", amount.alias(AMOUNT), "n_prior", cap.alias("cap_kwd"), F.least(amount, cap).alias("capped_kwd")
-    )
+    capped = F.least(amount, cap).alias("capped_kwd")
+    return rows.select(ID, f"row.{DAY}", amount.alias(AMOUNT), "n_prior", cap.alias("cap_kwd"), capped)
 
 
 def anomalies(amounts: DataFrame, days: int = 28, min_days: int = 14, threshold: float = 6.0) -> DataFrame:
@@ -108,9 +107,8 @@ def trimmed_limits(amounts: DataFrame, deviations: float = 3.0) -> DataFrame:
         return F.when(is_remainder, shorter.withField("trims", kept["trims"] + 1)).otherwise(kept)
 
     whole = F.col("prefixes")[0]
-    trimmed = prefixes.select(
-        ID, whole["size"].alias("n_days"), F.aggregate("prefixes", whole.withField("trims", F.lit(0)), trim).alias("kept")
-    )
+    remainder = F.aggregate("prefixes", whole.withField("trims", F.lit(0)), trim)
+    trimmed = prefixes.select(ID, whole["size"].alias("n_days"), remainder.alias("kept"))
     return trimmed.select(
         ID,
         "n_days",

@@ -75,4 +75,5 @@ def featurize(
     run_id: str | None = None,
 ) -> DataFrame:
     """Replace the feature matrix at ``output`` with that of a clean panel, and return it as written."""
-    return write_table(sort_panel(build_features(by_machine_range(panel), weekend, impute)), output, file_format, run_id)
+    matrix = build_features(by_machine_range(panel), weekend, impute)
+    return write_table(sort_panel(matrix), output, file_format, run_id)

@@ -32,6 +32,11 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reporting_gaps(Inputs(spark, data_dir).feed)
 
 
+def stuck_meter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of five or more days with exactly the same payout, the mark of a stuck meter or a looping sender."""
+    return quality.stuck_meters(daily_amounts(Inputs(spark, data_dir).feed))
+
+
 def reporting_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late reports arrive per region and month, which tells when a day's totals can be trusted."""
     return quality.delay_profile(Inputs(spark, data_dir).feed)

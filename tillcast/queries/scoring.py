@@ -74,6 +74,12 @@ def forecast_error_by_model_age(spark: SparkSession, data_dir: str) -> DataFrame
     return accuracy.error_by_model_age(daily_amounts(inputs.feed), inputs.deployed(SES))
 
 
+def forecast_bias_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The machines whose deployed level has been steadily too low or too high, and which to retrain first."""
+    inputs = Inputs(spark, data_dir)
+    return accuracy.bias_alerts(daily_amounts(inputs.feed), inputs.deployed(SES))
+
+
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the three models at six month ends, and score each on the two weeks that followed."""
     return backtest.rolling_origin(Inputs(spark, data_dir).feed, BACKTEST_CUTOFFS)

@@ -1,9 +1,9 @@
 """What each query returns, stated a second time in plain DuckDB SQL. The tests hold the queries to it.
 
 There is a folder per query module and a file per query, holding one ``SELECT`` over the input tables.
-Its first line may name other files as ``-- uses: a, b``;
-those become common table expressions. ``@day(x)`` and its like stand for the rules below, and
-``@some_part(x)`` for the text of that file in ``parts``, with ``x`` in place of ``$1``.
+Its first line may name other files as ``-- uses: a, b``; those become common table expressions.
+``@day(x)`` and its like stand for the rules below, and ``@some_part(x)`` for the text of that file in
+``parts``, with ``x`` in place of ``$1``.
 """
 
 import re

@@ -5,21 +5,18 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import AMOUNT, DAY, ID, REGION, SITE
 from tillcast.functions.calendar import all_days, along_days, calendar_days
-from tillcast.functions.numbers import TIE_TOLERANCE
+from tillcast.functions.numbers import MONEY_DECIMALS, TIE_TOLERANCE
 from tillcast.operators.features import CALENDAR_FEATURES, calendar_features, weekend_flag
 from tillcast.operators.panel import align_daily
 from tillcast.operators.register import with_attributes
 
-# Money has three decimals. Rounding to them keeps the order of additions from deciding a tie.
-_MONEY_DECIMALS = 3
-
 
 def lag_correlations(amounts: DataFrame, max_lag: int = 14) -> DataFrame:
     """Each machine's correlation with itself 1 to ``max_lag`` calendar days earlier.
 
     It is null with fewer than three pairs of observed days, or if either side is constant.
     """
-    days = align_daily(amounts.withColumn(AMOUNT, F.round(AMOUNT, _MONEY_DECIMALS)))
+    days = align_daily(amounts.withColumn(AMOUNT, F.round(AMOUNT, MONEY_DECIMALS)))
     lags = F.array(*(F.lag(AMOUNT, lag).over(along_days()) for lag in range(1, max_lag + 1)))
     pairs = (
         days.withColumn("lags", lags)
@@ -56,7 +53,7 @@ def calendar_profile(amounts: DataFrame, register: DataFrame) -> DataFrame:
 
 def peak_weeks(amounts: DataFrame, register: DataFrame, top: int = 10, days: int = 7) -> DataFrame:
     """Each region's ``top`` machines by their heaviest payout over ``days`` consecutive calendar days."""
-    week = F.round(F.sum(AMOUNT).over(calendar_days(1 - days, 0)), _MONEY_DECIMALS)
+    week = F.round(F.sum(AMOUNT).over(calendar_days(1 - days, 0)), MONEY_DECIMALS)
     peaks = (
         amounts.withColumn("week", week)
         .groupBy(ID)

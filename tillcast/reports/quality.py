@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.columns import AMOUNT, DAY, ID, KEY, MEASURES, REGION, SEQ, UNKNOWN
-from tillcast.functions.calendar import along_days, month_start
-from tillcast.functions.numbers import or_zero, total
+from tillcast.functions.calendar import along_days, days_so_far, month_start
+from tillcast.functions.numbers import MONEY_DECIMALS, or_zero, total
 from tillcast.operators.daily import observed_days
 from tillcast.operators.standardize import (
     FLAGGED,
@@ -63,6 +63,28 @@ def reporting_gaps(feed: DataFrame) -> DataFrame:
     ).where(F.col("n_days") > 0)
 
 
+def stuck_meters(amounts: DataFrame, min_days: int = 5) -> DataFrame:
+    """The runs of at least ``min_days`` observed days on which a machine reported exactly the same payout.
+
+    Real demand never repeats like that. Such days pass every other check and then dominate the models.
+    """
+    repeats = F.col(AMOUNT).eqNullSafe(F.lag(AMOUNT).over(along_days()))
+    return (
+        amounts.withColumn(AMOUNT, F.round(AMOUNT, MONEY_DECIMALS))
+        .withColumn("changed", ~repeats)
+        .withColumn("run", F.count_if("changed").over(days_so_far()))
+        .groupBy(ID, "run")
+        .agg(
+            F.min(DAY).alias("first_dt"),
+            F.max(DAY).alias("last_dt"),
+            F.count("*").alias("n_days"),
+            F.max(AMOUNT).alias(AMOUNT),
+        )
+        .where(F.col("n_days") >= min_days)
+        .drop("run")
+    )
+
+
 def delay_profile(feed: DataFrame) -> DataFrame:
     """How many days after their business day reports arrive, per region and month. Over one day is late.
 
@@ -109,8 +131,9 @@ def audit_flags(feed: DataFrame) -> DataFrame:
     )
 
 
-def _out_of_service():
-    return F.coalesce((F.col(DAY) < F.col("installed_date")) | (F.col(DAY) > F.col("decommissioned_date")), F.lit(False))
+def _out_of_service() -> Column:
+    """Whether the day lies outside the machine's dates of service. A null date sets no limit."""
+    return ~F.coalesce(F.col(DAY).between(F.col("installed_date"), F.col("decommissioned_date")), F.lit(True))
 
 
 def reconcile_register(feed: DataFrame, register: DataFrame, lookup: DataFrame, params: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def region_periods(feed: DataFrame) -> DataFrame:
 def monthly_cash_flow(panel: DataFrame) -> DataFrame:
     """Cash paid out and in per month, by region and for the fleet, beside the payout of a year earlier."""
     sums = [F.sum(name).alias(name) for name in _CASH_FLOWS]
-    machines = panel.dropna(subset=[AMOUNT]).fillna(UNKNOWN, subset=[REGION]).groupBy(ID, REGION, month_start()).agg(*sums)
+    observed = panel.dropna(subset=[AMOUNT]).fillna(UNKNOWN, subset=[REGION])
+    machines = observed.groupBy(ID, REGION, month_start()).agg(*sums)
     months = machines.groupingSets([[REGION, "month_start"], ["month_start"]], REGION, "month_start").agg(
         _grain(), F.count_distinct(ID).alias("n_machines"), *sums
     )

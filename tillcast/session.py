@@ -83,9 +83,12 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], _Result]])
 @contextmanager
 def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Change one SQL setting inside the block only."""
-    earlier = spark.conf.get(key)
+    earlier = spark.conf.get(key, None)
     spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        spark.conf.set(key, earlier)
+        if earlier is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, earlier)

@@ -43,14 +43,22 @@ _PART = "part"
 _WHOLE = ""
 
 
-def by_month(day: str = DAY) -> Column:
-    """Partition machine-day tables by month, as a load rarely reaches back more than a few."""
-    return F.year(day) * 100 + F.month(day)
+@dataclass(frozen=True)
+class Partitioning:
+    """An integer expression with few distinct values, and the name under which a table remembers it."""
+
+    name: str
+    value: Column
+
 
+def by_month(day: str = DAY) -> Partitioning:
+    """For machine-day tables, as a load rarely reaches back more than a few months."""
+    return Partitioning(f"month of {day}", F.year(day) * 100 + F.month(day))
 
-def by_machine(buckets: int = 8) -> Column:
-    """Partition by a hash of the id, for tables whose changes are worked out per machine."""
-    return F.pmod(F.xxhash64(ID), F.lit(buckets))
+
+def by_machine(buckets: int = 8) -> Partitioning:
+    """A hash of the id, for tables whose changes are worked out per machine."""
+    return Partitioning(f"{buckets} buckets of {ID}", F.pmod(F.xxhash64(ID), F.lit(buckets)))
 
 
 @dataclass(frozen=True)
@@ -58,6 +66,7 @@ class _Commit:
     version: int = 0
     label: str | None = None
     file_format: str = "parquet"
+    partitioning: str | None = None
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     receipts: list[str] = field(default_factory=list)
@@ -66,8 +75,8 @@ class _Commit:
 class Table:
     """A folder of Parquet or CSV files with all-or-nothing writes.
 
-    With ``partition_by`` (an integer expression, the same for every writer), merges read and rewrite
-    only the partitions that their rows fall into.
+    With ``partition_by``, merges read and rewrite only the partitions that their rows fall into. Readers
+    need neither it nor the file format; writers other than ``replace`` must give the table's own.
 
     Two things make a repeated write harmless. A write whose ``label`` equals that of the latest commit
     is skipped, which covers a restarted run and a replayed micro-batch. And ``receipts`` for the inputs
@@ -75,7 +84,7 @@ class Table:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, file_format: str = "parquet", partition_by: Column | None = None
+        self, spark: SparkSession, path: str, file_format: str = "parquet", partition_by: Partitioning | None = None
     ):
         if file_format not in _FORMAT_OPTIONS:
             raise ValueError(f"Unknown file format {file_format!r}; choose from {sorted(_FORMAT_OPTIONS)}")
@@ -102,7 +111,8 @@ class Table:
         head = self._head()
         needed = {name.split("/")[0] for names in [*head.folders.values(), head.receipts] for name in names}
         writes = filter(None, map(_WRITE_FOLDER.fullmatch, self._folder.names()))
-        return [self._folder / write[0] for write in writes if int(write[1]) <= head.version and write[0] not in needed]
+        finished = (write[0] for write in writes if int(write[1]) <= head.version)
+        return [self._folder / name for name in finished if name not in needed]
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``near``, only those in the partitions that its rows fall into."""
@@ -179,6 +189,11 @@ class Table:
             stored = self._read(head, touched)
         self._commit(head, combine(rows, stored), touched, label, receipts)
 
+    def compact(self) -> None:
+        """Gather the folders of many small appends into one. Rows, label and receipts stay as they are."""
+        head = self._head()
+        self._commit(head, self.read(), list(head.folders), head.label)
+
     def _head(self) -> _Commit:
         latest = self._folder.last_match("_commits/*.json")
         return _Commit(**json.loads(self._folder.read_text(f"_commits/{latest}"))) if latest else _Commit()
@@ -187,7 +202,7 @@ class Table:
         """Months or buckets, so a short list however many rows there are."""
         if self._partition_by is None:
             return list(self._head().folders)
-        return [_WHOLE, *(str(part) for part in rows.agg(F.collect_set(self._partition_by)).first()[0])]
+        return [str(part) for part in rows.agg(F.collect_set(self._partition_by.value)).first()[0]]
 
     def _read(self, commit: _Commit, partitions: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
@@ -204,6 +219,9 @@ class Table:
         label: str | None = None,
         receipts: DataFrame | None = None,
     ) -> None:
+        layout = (self._file_format, self._partition_by.name if self._partition_by else None)
+        if head.schema and layout != (head.file_format, head.partitioning):
+            raise ValueError(f"{self.path} is laid out as {head.file_format, head.partitioning}, not as {layout}")
         version = head.version + 1
         name = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
         folders = {part: names for part, names in head.folders.items() if part not in replaced}
@@ -213,7 +231,7 @@ class Table:
         if receipts is not None:
             all_receipts.append(f"{name}-receipts")
             receipts.write.parquet(self._folder / all_receipts[-1])
-        commit = _Commit(version, label, self._file_format, rows.schema.jsonValue(), folders, all_receipts)
+        commit = _Commit(version, label, *layout, rows.schema.jsonValue(), folders, all_receipts)
         self._folder.write_text(f"_commits/{name}.pending", json.dumps(asdict(commit)))
         self._folder.move(f"_commits/{name}.pending", f"_commits/{version:09d}.json")
 
@@ -224,7 +242,7 @@ class Table:
             rows.write.save(self._folder / name, **options)
             return {_WHOLE: name}
         # Rebalancing gives a small partition one file and shares a large one among tasks.
-        placed = rows.withColumn(_PART, self._partition_by).hint("rebalance", _PART)
+        placed = rows.withColumn(_PART, self._partition_by.value).hint("rebalance", _PART)
         placed.write.save(self._folder / name, partitionBy=_PART, **options)
         written = (entry for entry in self._folder.names(name) if entry.startswith(f"{_PART}="))
         return {entry.removeprefix(f"{_PART}="): f"{name}/{entry}" for entry in written}

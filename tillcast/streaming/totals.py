@@ -54,7 +54,7 @@ def region_sliding_totals(feed: DataFrame, register: DataFrame, output: str, day
     def apply(batch: DataFrame, label: str) -> None:
         # Computed even when the table skips a repeated batch, because that is what advances the state.
         changed = cut_lineage(batch)
-        table = Table(batch.sparkSession, f"{output}/periods", partition_by=F.year("first_dt"))
+        table = Table(batch.sparkSession, f"{output}/periods", partition_by=by_month("first_dt"))
         table.upsert(changed, (REGION, "first_dt"), label)
 
     return each_batch(periods, output, apply).outputMode("update")
