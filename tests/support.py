@@ -104,6 +104,11 @@ def sql_session(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def _types(table: pa.Table) -> list:
+    """Column types, with a list standing as its element type alone: DuckDB has no non-null elements."""
+    return [[kind.value_type] if pa.types.is_list(kind) else kind for kind in table.schema.types]
+
+
 def _in_order(table: pa.Table, like: pa.Schema) -> pa.Table:
     inexact = [field.name for field in like if pa.types.is_floating(field.type)]
     exact = [field.name for field in like if field.name not in inexact and not pa.types.is_nested(field.type)]
@@ -113,7 +118,7 @@ def _in_order(table: pa.Table, like: pa.Schema) -> pa.Table:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns and rows in any order; doubles may differ by rounding."""
     assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types, f"types {actual.schema.types}, not {expected.schema.types}"
+    assert _types(actual) == _types(expected), f"types {_types(actual)}, expected {_types(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     actual, expected = _in_order(actual, actual.schema), _in_order(expected, actual.schema)
     for field in actual.schema:
