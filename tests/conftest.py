@@ -29,7 +29,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def fleet_dir() -> str:
-    """Enough machines to judge the accuracy of learned models."""
+    """Enough machines to measure the accuracy of learned models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

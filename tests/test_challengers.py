@@ -1,6 +1,7 @@
 """Models beyond the baselines, against brute force or on days that they have not seen."""
 
 import random
+from datetime import timedelta
 from itertools import product
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import amounts_of, day, frame, series, sql_session, tuples
 from tillcast.models import arima, clusters, learned, seasonal
 from tillcast.operators.panel import align_daily
-from tillcast.queries import learning, reports, sql
+from tillcast.queries import forecasting, learning, reports, sql
 
 WEEK_SHAPE = np.array([1.0, 0.9, 1.0, 1.4, 0.4, 0.5, 1.2])
 
@@ -30,6 +31,13 @@ def holt_winters(values, alpha, gamma):
     return round(sse, 6), alpha, gamma, path
 
 
+def best_holt_winters(machine, values, last_day) -> list[tuple]:
+    if len(values) < 28:
+        return []
+    _, alpha, gamma, path = min(holt_winters(values, *pair) for pair in product([0.05, 0.1, 0.2, 0.4], repeat=2))
+    return [(machine, last_day + timedelta(1 + step), alpha, gamma, pytest.approx(path[step])) for step in range(14)]
+
+
 def test_trend_and_season_match_one_series_at_a_time(spark):
     rng = np.random.default_rng(1)
     fleet = {
@@ -38,15 +46,16 @@ def test_trend_and_season_match_one_series_at_a_time(spark):
     fleet["n45"][[2, 3, 20, 21, 22]] = np.nan
     fleet |= {"flat": np.full(30, 4.0), "short": np.ones(27)}
     days = [report for name, values in fleet.items() for report in series(name, values) if not np.isnan(report[2])]
-    forecasts = tuples(seasonal.trend_season_forecast(align_daily(amounts_of(spark, days))))
+    expected = [row for name in sorted(fleet) for row in best_holt_winters(name, fleet[name], day(len(fleet[name])))]
+    assert tuples(seasonal.trend_season_forecast(align_daily(amounts_of(spark, days)))) == expected
+
 
+def test_trend_and_season_on_odd_tables(spark, odd_dir):
     expected = []
-    for name in sorted(fleet.keys() - {"short"}):
-        pairs = product([0.05, 0.1, 0.2, 0.4], repeat=2)
-        _, alpha, gamma, path = min(holt_winters(fleet[name], *pair) for pair in pairs)
-        last = len(fleet[name])
-        expected += [(name, day(last + 1 + step), alpha, gamma, pytest.approx(path[step])) for step in range(14)]
-    assert forecasts == expected
+    for machine, days in stated(odd_dir, "clean_daily_panel").sort_values("dt").groupby("atm_id"):
+        values = days.withdrawn_kwd.to_numpy(float, na_value=np.nan)
+        expected += best_holt_winters(machine, values, days.dt.max().date())
+    assert expected and tuples(forecasting.trend_season_forecast(spark, odd_dir)) == expected
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
 from tillcast.models.peers import nearest_peers
-from tillcast.operators.skew import exact_quantiles, join_salted, sorted_slices
-from tillcast.session import setting
+from tillcast.operators.skew import exact_quantiles, join_lookup, sorted_slices
 
 
 def largest_share(df) -> float:
@@ -20,19 +19,23 @@ def largest_share(df) -> float:
 
 @pytest.fixture
 def flood(spark):
-    return spark.range(20_000).select("id", F.when(F.col("id") < 18_000, -1).otherwise(F.col("id")).alias("key"))
+    key = F.when(F.col("id") < 18_000, -1).otherwise(F.col("id"))
+    return spark.range(20_000, numPartitions=8).withColumn("key", key)
 
 
 def test_sorting_spreads_a_hot_key(flood, tiny_tasks):
     assert largest_share(sorted_slices(flood, ["key", "id"])) < 0.2
 
 
-def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark, flood, tiny_tasks):
+@pytest.mark.parametrize(("limit", "strategy"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_a_lookup_of_any_size_joins_evenly(spark, flood, tiny_tasks, monkeypatch, capsys, limit, strategy):
+    monkeypatch.setattr("tillcast.operators.skew.BROADCAST_BYTES", limit)
     lookup = frame(spark, "key bigint, name string", [(-1, "hot"), (19_999, "cold")])
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
-        joined = join_salted(flood, lookup, ["key"], ["id"], "left")
-        assert largest_share(joined) < 0.35
-        assert tuples(joined.groupBy("name").count()) == [(None, 1999), ("cold", 1), ("hot", 18_000)]
+    joined = join_lookup(flood, lookup, ["key"], ["id"], "left")
+    joined.explain()
+    assert strategy in capsys.readouterr().out
+    assert largest_share(joined) < 0.35
+    assert tuples(joined.groupBy("name").count()) == [(None, 1999), ("cold", 1), ("hot", 18_000)]
 
 
 def test_quantiles_across_tasks_are_exact(spark, tiny_tasks):

@@ -20,7 +20,7 @@ from tillcast.queries.catalog import all_queries
 from tillcast.session import build_session
 from tillcast.sources.deliveries import read_files, sound_records, watch_files
 from tillcast.sources.files import ColumnTypeError, read_table, write_table
-from tillcast.sources.model_store import load_model
+from tillcast.sources.model_store import load_model, load_models
 from tillcast.streaming import intake, models, runner, serving, totals
 
 _FEED_STREAMS = {
@@ -67,8 +67,11 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer requests with the saved models, and publish one model's answer as final."""
-    names = [args.model] if args.model else BASELINES
-    saved = {name: load_model(spark, f"{args.models}/{name}", BASELINES[name]) for name in names}
+    if not args.model:
+        saved = load_models(spark, args.models)
+    else:
+        path = args.models if args.models.endswith((".csv", ".parquet")) else f"{args.models}/{args.model}"
+        saved = {args.model: load_model(spark, path, BASELINES[args.model])}
     requests = _read(spark, args, args.requests)
     prediction.run_prediction(requests, saved, args.output, args.model or SES.name, TIE_TOLERANCE, args.run_id)
 
@@ -128,7 +131,7 @@ _OPTIONS = {
     "format": {"choices": ("parquet", "csv"), "default": "parquet", "help": "file format of the outputs"},
     "run-id": {"help": "name this run; started again under that name, it skips the outputs that it finished"},
     "weekend": {"type": _weekend, "default": DEFAULT_WEEKEND, "help": "weekend days, Monday being 0 (default: 4,5)"},
-    "model": {"choices": BASELINES, "help": "use only this model"},
+    "model": {"choices": BASELINES, "help": "use only this model; --models may then be its parameter file"},
     "grid": {"type": Grid, "choices": Grid, "default": Grid.IF_SHORT, "help": "when omitted forecasts are scored as 0"},
     "no-impute": {"action": "store_true", "help": "leave features null where they lack values"},
     "on-clean-panel": {"action": "store_true", "help": "train on the clean panel instead of the raw feed"},

@@ -15,7 +15,7 @@ from tillcast.models.runs import join_runs, smooth_runs
 from tillcast.models.smoothing import ALPHA_GRID, with_best_fit
 from tillcast.operators.daily import daily_amounts, keep_last
 from tillcast.operators.ordering import last_n
-from tillcast.operators.skew import join_salted
+from tillcast.operators.skew import join_lookup
 from tillcast.operators.standardize import (
     KEPT,
     REPORT_DAY,
@@ -84,7 +84,7 @@ def best_model(feed: DataFrame, holdout_days: int = HORIZON_DAYS) -> DataFrame:
     latest = last_n(daily_amounts(feed), holdout_days).withColumn("start", start)
     holdout = cut_lineage(latest.where(F.col(DAY) >= F.col("start")))
 
-    history = join_salted(training_history(feed), holdout.select(ID, "start").distinct(), [ID], (DAY, SEQ))
+    history = join_lookup(training_history(feed), holdout.select(ID, "start").distinct(), [ID], (DAY, SEQ))
     folds = levels_by_fold(history.withColumn("fold", (F.col(DAY) >= F.col("start")).cast("int")), 2)
     levels = folds.groupBy(ID).agg(
         *(

@@ -15,7 +15,7 @@ from tillcast.columns import AMOUNT, DAY, ID, KEY, SITE
 from tillcast.functions.calendar import along_days, over_last_rows
 from tillcast.functions.numbers import MONEY_DECIMALS, finite, or_zero
 from tillcast.models.regression import fit_ridge, linear_value
-from tillcast.operators.skew import join_salted
+from tillcast.operators.skew import join_lookup
 from tillcast.session import cut_lineage
 
 # The numbers of observed days that the trailing levels average. Ratios refer to the middle one.
@@ -109,7 +109,7 @@ def _with_season(rows: DataFrame, weekdays: DataFrame, month_days: DataFrame) ->
     own = F.least(F.try_divide("weekday_mean", _LEVELS[-1]), F.when(F.col(_LEVELS[-1]) > 0, _LARGEST_RATIO))
     weekday = F.coalesce((count * own + _PRIOR_WEEKS * prior) / (count + _PRIOR_WEEKS), prior)
     # A month has at most 31 days, which bounds the broadcast.
-    joined = join_salted(rows, weekdays, [SITE, "dow"], [ID], "left").join(F.broadcast(month_days), "dom", "left")
+    joined = join_lookup(rows, weekdays, [SITE, "dow"], [ID], "left").join(F.broadcast(month_days), "dom", "left")
     return joined.withColumn("season", weekday * F.coalesce("payday_index", F.lit(1.0)))
 
 

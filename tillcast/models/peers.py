@@ -15,7 +15,7 @@ from tillcast.columns import ID
 from tillcast.functions.geo import AXES, arc_metres, is_placed, unit_vector
 from tillcast.functions.numbers import or_zero
 from tillcast.models.catalog import SES
-from tillcast.operators.skew import join_salted_on_demand
+from tillcast.operators.skew import join_salted
 from tillcast.session import cut_lineage
 
 # Each level cuts a cell into this many parts per axis, from half the Earth's radius down to millimetres.
@@ -74,7 +74,7 @@ def _descend(searches: DataFrame, cells: DataFrame, wanted: int) -> DataFrame:
     met = F.concat(F.first("best"), F.flatten(F.collect_list(F.transform("listed", measured))))
     opened = searches.select(*AXES, "best", F.explode("open").alias("parent"))
     return (
-        join_salted_on_demand(opened, cells, ["parent"], AXES)
+        join_salted(opened, cells, ["parent"], AXES)
         .groupBy(*AXES)
         .agg(
             F.slice(F.array_distinct(F.slice(F.sort_array(met), 1, 2 * wanted)), 1, wanted).alias("best"),
@@ -105,7 +105,7 @@ def nearest_peers(register: DataFrame, params: DataFrame, k: int = 3) -> DataFra
 
     others = F.slice(F.filter("best", lambda peer: peer.peer_id != F.col(ID)), 1, k)
     return (
-        join_salted_on_demand(placed, reduce(DataFrame.unionByName, finished), AXES, [ID])
+        join_salted(placed, reduce(DataFrame.unionByName, finished), AXES, [ID])
         .select(ID, F.posexplode(others).alias("place", "peer"))
         .select(ID, (F.col("place") + 1).alias("peer_rank"), "peer.peer_id", "peer.distance_m", "peer.peer_level_kwd")
     )

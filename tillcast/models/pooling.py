@@ -9,7 +9,7 @@ from tillcast.models.catalog import SES
 from tillcast.models.smoothing import fit_amount
 from tillcast.operators.ordering import last_n
 from tillcast.operators.register import majority_region, with_attributes
-from tillcast.operators.skew import exact_quantiles, join_salted
+from tillcast.operators.skew import exact_quantiles, join_lookup
 from tillcast.session import cut_lineage
 
 # The pools that a machine without a model may borrow from, best first, and what their members share.
@@ -37,7 +37,7 @@ def cold_start_forecast(requests: DataFrame, params: DataFrame, register: DataFr
 
     newcomers = requests.select(ID).distinct().join(donors, ID, "left_anti").join(sites, ID, "left")
     borrowed = (
-        join_salted(newcomers.select(ID, _pools()), medians, ["pool"], [ID])
+        join_lookup(newcomers.select(ID, _pools()), medians, ["pool"], [ID])
         .groupBy(ID)
         .agg(*(F.min_by(name, "rank").alias(name) for name in ("median", "basis", "n_values")))
     )
@@ -82,7 +82,7 @@ def top_down_levels(amounts: DataFrame, register: DataFrame, share_days: int = 1
     own_total = total(F.when(F.col(DAY) >= F.col("since"), F.col(AMOUNT)))
     share = F.coalesce(F.try_divide(own_total, F.max("region_total")), 1 / F.max("n_machines"))
     return (
-        join_salted(latest, regions, [REGION], [ID])
+        join_lookup(latest, regions, [REGION], [ID])
         .groupBy(ID, REGION, "region_level_kwd")
         .agg(share.alias("share"))
         .withColumn("level_kwd", F.col("share") * F.col("region_level_kwd"))

@@ -13,7 +13,7 @@ from tillcast.columns import AMOUNT, DAY, ID, PREDICTED_AMOUNT, SEQ, WITHDRAWALS
 from tillcast.functions.numbers import TIE_TOLERANCE, floor_at_zero, or_zero, zero_below
 from tillcast.models.catalog import SES
 from tillcast.models.runs import join_runs, one_step_forecasts, smooth_runs
-from tillcast.operators.skew import exact_quantiles, join_salted
+from tillcast.operators.skew import exact_quantiles, join_lookup
 from tillcast.session import cut_lineage
 
 ALPHA_GRID = tuple(percent / 100 for percent in range(5, 100, 5))
@@ -112,7 +112,7 @@ def refine_alpha(history: DataFrame) -> DataFrame:
     history, where a line search would need a pass per step and might settle in the wrong dip.
     """
     centres = fit_amount(history).select(ID, F.col("alpha").alias("grid_alpha"))
-    rows = join_salted(history, centres, [ID], (DAY, SEQ)).withColumn("centre", F.col("grid_alpha"))
+    rows = join_lookup(history, centres, [ID], (DAY, SEQ)).withColumn("centre", F.col("grid_alpha"))
     keys = (ID, "grid_alpha")
     runs = join_runs(smooth_runs(rows, [AMOUNT], _REFINEMENTS, keys, around=["centre"]), keys)
     allowed = F.filter(_candidates(), lambda entry: F.round(entry.alpha, 3).between(*REFINED_RANGE))
@@ -133,7 +133,7 @@ def advance_levels(history: DataFrame, params: DataFrame) -> DataFrame:
     """
     weights = [f"alpha_{suffix}" for suffix in _SUFFIXES]
     usable = (F.when(F.col(name).between(0, 1), F.col(name)).otherwise(DEFAULT_ALPHA).alias(name) for name in weights)
-    rows = join_salted(history, params.select(ID, "last_train_dt", *usable), [ID], (DAY, SEQ))
+    rows = join_lookup(history, params.select(ID, "last_train_dt", *usable), [ID], (DAY, SEQ))
     newer = rows.where(F.col("last_train_dt").isNull() | (F.col(DAY) > F.col("last_train_dt")))
     runs = join_runs(smooth_runs(newer, WITHDRAWALS, [0.0], around=weights))
 
@@ -150,7 +150,7 @@ def advance_levels(history: DataFrame, params: DataFrame) -> DataFrame:
 def forecast_intervals(history: DataFrame, requests: DataFrame, lower: float = 0.05, upper: float = 0.95) -> DataFrame:
     """Answer distinct requests with the smoothed amount and a range from the machine's own past errors."""
     fits = cut_lineage(fit_amount(history))
-    rows = join_salted(history.select(ID, DAY, SEQ, AMOUNT), fits.select(ID, "alpha"), [ID], (DAY, SEQ))
+    rows = join_lookup(history.select(ID, DAY, SEQ, AMOUNT), fits.select(ID, "alpha"), [ID], (DAY, SEQ))
     errors = one_step_forecasts(rows, AMOUNT).withColumn("error", F.col(AMOUNT) - F.col("forecast"))
     ranges = exact_quantiles(errors, [ID], "error", {"low": lower, "high": upper}, spread_by=(DAY, SEQ))
     return requests.join(fits.join(ranges, ID, "left"), ID, "left").select(

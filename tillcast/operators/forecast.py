@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from tillcast.columns import DAY, FORECAST_COLUMNS, ID, KEY, PREDICTED_AMOUNT, PREDICTED_COUNT
 from tillcast.functions.numbers import TIE_TOLERANCE, floor_at_zero, or_zero, round_count
 from tillcast.models.catalog import BASELINES, SES, Baseline
+from tillcast.operators.ordering import repeat_in_order, sort_panel
 from tillcast.operators.standardize import drop_null_keys, typed_rows
 
-_COPIES_PER_BUNDLE = 10_000
-
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """The machine-days that raw requests ask for. Two spellings of a day are one request."""
@@ -38,16 +37,6 @@ def levels_of(params: DataFrame, model: Baseline) -> DataFrame:
     return params.select(ID, F.col(model.amount).alias(PREDICTED_AMOUNT), F.col(model.count).alias(PREDICTED_COUNT))
 
 
-def _repeat_in_order(answers: DataFrame) -> DataFrame:
-    """Emit each answer ``count`` times. Copies are sorted in bundles, so that tasks share a large count."""
-    remaining = F.col("count") - F.col("bundle")
-    return (
-        answers.withColumn("bundle", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_BUNDLE))))
-        .orderBy(*KEY, "bundle")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(remaining, F.lit(_COPIES_PER_BUNDLE)))))
-    )
-
-
 def predict(requests: DataFrame, params: DataFrame, model: Baseline, tolerance: float = 0.0) -> DataFrame:
     """Answer raw requests with each machine's constant level, ordered by machine and day.
 
@@ -56,7 +45,7 @@ def predict(requests: DataFrame, params: DataFrame, model: Baseline, tolerance:
     """
     wanted = drop_null_keys(typed_rows(requests)).groupBy(*KEY).count()
     answers = finalize_forecast(wanted.join(levels_of(params, model), ID, "left"), tolerance)
-    ordered = _repeat_in_order(answers) if model.answers_repeats else answers.orderBy(*KEY)
+    ordered = repeat_in_order(answers) if model.answers_repeats else sort_panel(answers)
     return ordered.select(*FORECAST_COLUMNS)
 
 

@@ -8,12 +8,28 @@ from pyspark.sql import functions as F
 from tillcast.columns import DAY, ID, KEY, SEQ
 from tillcast.operators.standardize import present
 
+_COPIES_PER_BUNDLE = 10_000
+
 
 def sort_panel(df: DataFrame) -> DataFrame:
     """Order by machine and, where there is one, by day. Meant for the last step before a write."""
     return df.orderBy(*present(df, KEY))
 
 
+def repeat_in_order(counted: DataFrame) -> DataFrame:
+    """``sort_panel`` for rows that each stand for ``count`` equal ones, which it writes out.
+
+    A sort cannot split equal rows between tasks, so they are sorted in numbered bundles and copied afterwards.
+    """
+    size = F.lit(_COPIES_PER_BUNDLE)
+    return (
+        counted.withColumn("bundle", F.explode(F.sequence(F.lit(0), F.col("count") - 1, size)))
+        .orderBy(*KEY, "bundle")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(F.col("count") - F.col("bundle"), size))))
+        .drop("count", "bundle", "copy")
+    )
+
+
 def by_machine_range(days: DataFrame) -> DataFrame:
     """Give each task a range of machines.
 

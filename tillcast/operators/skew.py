@@ -5,9 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.numbers import total
 from tillcast.session import cut_lineage
 
 SALTS = 16
+# The largest lookup that is broadcast, measured as JSON text.
+BROADCAST_BYTES = 32 * 2**20
 
 
 def salt(*spread_by: str) -> Column:
@@ -15,23 +18,31 @@ def salt(*spread_by: str) -> Column:
     return F.pmod(F.hash(*spread_by), F.lit(SALTS))
 
 
-def join_salted(
+def _fits_broadcast(df: DataFrame) -> bool:
+    if df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    return df.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0] <= BROADCAST_BYTES
+
+
+def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join a lookup with one row per key onto many rows per key (``inner``, ``left`` or ``left_semi``).
 
-    The lookup grows with the fleet, so it is not broadcast by force. A hot key is dealt over ``SALTS``
-    partitions instead. Both sides then get a shuffle of their own, which is the plan shape that adaptive
-    execution needs to split those partitions further.
+    The lookup grows with the fleet, so it is stored and measured first, and broadcast only if it is small.
+    Otherwise each key's rows are dealt over ``SALTS`` partitions. Both sides then get a shuffle of their own,
+    which is the plan shape that adaptive execution needs to split a hot key's partitions further.
     """
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    lookup = cut_lineage(lookup)
+    if _fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    # Spark's size estimate does not count the copies, so the hint keeps it from broadcasting them after all.
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint("merge")
     return rows.withColumn("_salt", salt(*spread_by)).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_salted_on_demand(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
-) -> DataFrame:
-    """An inner ``join_salted`` for a lookup too large to repeat: a key is copied only for the salts its rows have.
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """An inner join for a lookup about as large as ``rows``: a key is copied only for the salts its rows have.
 
     This reads ``rows`` twice.
     """

@@ -13,7 +13,7 @@ from tillcast.models.smoothing import advance_levels, fit_ses
 from tillcast.operators.daily import daily_totals
 from tillcast.operators.forecast import finalize_forecast
 from tillcast.operators.panel import clean_panel, complete_panel
-from tillcast.operators.skew import join_salted
+from tillcast.operators.skew import join_lookup
 from tillcast.operators.standardize import (
     drop_null_keys,
     present,
@@ -106,7 +106,7 @@ def retrain_due(feed: DataFrame, path: str) -> DataFrame:
     latest = history.groupBy(ID).agg(F.max(DAY).alias(DAY)).join(stored, ID, "left")
     outgrown = latest.where(F.col("last_train_dt").isNull() | (F.col(DAY) > F.col("last_train_dt")))
     due = cut_lineage(outgrown.select(ID, "action").fillna("inserted"))
-    table.upsert(fit_ses(join_salted(history, due.select(ID), [ID], (DAY, SEQ), "left_semi")), [ID])
+    table.upsert(fit_ses(join_lookup(history, due.select(ID), [ID], (DAY, SEQ), "left_semi")), [ID])
     return table.read().join(due, ID, "left").fillna("kept", subset=["action"])
 
 

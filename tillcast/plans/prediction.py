@@ -9,7 +9,7 @@ from tillcast.columns import DAY, ID, PREDICTED_AMOUNT, PREDICTED_COUNT
 from tillcast.functions.numbers import TIE_TOLERANCE
 from tillcast.models.catalog import BASELINES, SES, Baseline
 from tillcast.operators.forecast import predict
-from tillcast.operators.ordering import sort_panel
+from tillcast.operators.ordering import repeat_in_order
 from tillcast.operators.standardize import REQUIRED_TO_TRAIN, require_columns
 from tillcast.plans.logs import log_table
 from tillcast.plans.training import train_models
@@ -38,7 +38,8 @@ def write_forecasts(
 
 def publish(spark: SparkSession, forecasts: str, output: str, run_id: str | None = None) -> DataFrame:
     """Make the forecasts at one path the publication at another, with just the four forecast columns."""
-    return write_table(sort_panel(read_table(spark, forecasts, FORECAST_SCHEMA)), output, "csv", run_id)
+    counted = read_table(spark, forecasts, FORECAST_SCHEMA).groupBy(*FORECAST_SCHEMA).count()
+    return write_table(repeat_in_order(counted), output, "csv", run_id)
 
 
 def run_prediction(

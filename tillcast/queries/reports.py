@@ -65,7 +65,7 @@ def approx_heavy_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lag_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each machine's payout follows its own of 1 to 14 days before, to judge the lag features."""
+    """How strongly each machine's payout follows its own of 1 to 14 days before, to assess the lag features."""
     return demand.lag_correlations(daily_amounts(Inputs(spark, data_dir).feed))
 
 

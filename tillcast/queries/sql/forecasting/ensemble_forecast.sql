@@ -1,6 +1,7 @@
 -- uses: distinct_requests, deployed
 WITH blend AS (
-    SELECT atm_id, avg(amount) AS mean, avg(number) AS number, min(amount) AS low, max(amount) AS high, count(amount) AS n
+    SELECT atm_id, avg(amount) AS mean, avg(number) AS number, min(amount) AS low, max(amount) AS high,
+        count(amount) AS n
     FROM (SELECT atm_id, @clipped(amount) AS amount, @clipped(number) AS number FROM deployed)
     GROUP BY atm_id
 )

@@ -10,7 +10,9 @@ WITH news AS (
     FROM deployed_ses LEFT JOIN news USING (atm_id)
 )
 SELECT atm_id,
-    list_reduce(list_prepend(@or_zero(ses_level_kwd), amounts), lambda level, y: a * y + (1 - a) * level) AS ses_level_kwd,
-    list_reduce(list_prepend(@or_zero(ses_level_cnt), counts), lambda level, y: c * y + (1 - c) * level) AS ses_level_cnt,
+    list_reduce(list_prepend(@or_zero(ses_level_kwd), amounts), lambda level, y: a * y + (1 - a) * level)
+        AS ses_level_kwd,
+    list_reduce(list_prepend(@or_zero(ses_level_cnt), counts), lambda level, y: c * y + (1 - c) * level)
+        AS ses_level_cnt,
     coalesce(n, 0) AS n_new, coalesce(last_dt, last_train_dt) AS last_train_dt
 FROM starts

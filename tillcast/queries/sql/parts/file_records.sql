@@ -4,9 +4,12 @@ WITH raw AS (
         cells[list_position(header, 'dt')] AS dt,
         cells[list_position(header, 'atm_id')] AS atm_id,
         cells[list_position(header, 'region')] AS region,
-        cells[coalesce(list_position(header, 'total_withdrawn_amount_kwd'), list_position(header, 'withdrawn_kwd'))] AS a,
-        cells[coalesce(list_position(header, 'total_withdraw_txn_count'), list_position(header, 'withdraw_count'))] AS b,
-        cells[coalesce(list_position(header, 'total_deposited_amount_kwd'), list_position(header, 'deposited_kwd'))] AS c,
+        cells[coalesce(list_position(header, 'total_withdrawn_amount_kwd'),
+            list_position(header, 'withdrawn_kwd'))] AS a,
+        cells[coalesce(list_position(header, 'total_withdraw_txn_count'),
+            list_position(header, 'withdraw_count'))] AS b,
+        cells[coalesce(list_position(header, 'total_deposited_amount_kwd'),
+            list_position(header, 'deposited_kwd'))] AS c,
         cells[coalesce(list_position(header, 'total_deposit_txn_count'), list_position(header, 'deposit_count'))] AS d,
         cells[list_position(header, 'reported_dt')] AS reported_dt,
         cells[list_position(header, 'dup_flag')] AS dup_flag

@@ -2,7 +2,8 @@
 WITH baselines AS (
     SELECT atm_id, dt, withdrawn_kwd, list(withdrawn_kwd) OVER past AS ys, median(withdrawn_kwd) OVER past AS median_kwd
     FROM daily
-    WINDOW past AS (PARTITION BY atm_id ORDER BY dt RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
+    WINDOW past AS (PARTITION BY atm_id ORDER BY dt
+        RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
 ), judged AS (
     SELECT * EXCLUDE (ys), list_median([abs(y - median_kwd) FOR y IN ys]) AS mad_kwd FROM baselines WHERE len(ys) >= 14
 )

@@ -1,7 +1,8 @@
 -- uses: keyed_feed
 WITH marked AS (
     SELECT atm_id, flagged, @or_zero(withdrawn_kwd) AS amount,
-        seq > min(seq) OVER (PARTITION BY atm_id, dt, withdrawn_kwd, withdraw_count, deposited_kwd, deposit_count) AS again
+        seq > min(seq) OVER (PARTITION BY atm_id, dt, withdrawn_kwd, withdraw_count, deposited_kwd, deposit_count)
+            AS again
     FROM keyed_feed
 )
 SELECT atm_id, count(*) AS n_rows,

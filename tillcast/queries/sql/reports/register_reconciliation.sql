@@ -4,7 +4,8 @@ WITH listed AS (
 ), machines AS (
     SELECT atm_id FROM listed UNION SELECT atm_id FROM keyed_feed UNION SELECT atm_id FROM stored_ses_params
 ), reports AS (
-    SELECT atm_id, count(*) AS n, max(dt) AS last_dt, count(*) FILTER (dt < installed_date OR dt > decommissioned_date) AS stray
+    SELECT atm_id, count(*) AS n, max(dt) AS last_dt,
+        count(*) FILTER (dt < installed_date OR dt > decommissioned_date) AS stray
     FROM keyed_feed LEFT JOIN atm_metadata USING (atm_id)
     GROUP BY atm_id
 )

@@ -2,7 +2,8 @@
 WITH filled AS (
     SELECT *,
         coalesce(last_value(withdrawn_kwd IGNORE NULLS) OVER up, last_value(withdrawn_kwd IGNORE NULLS) OVER down) AS a,
-        coalesce(last_value(withdraw_count IGNORE NULLS) OVER up, last_value(withdraw_count IGNORE NULLS) OVER down) AS c
+        coalesce(last_value(withdraw_count IGNORE NULLS) OVER up, last_value(withdraw_count IGNORE NULLS) OVER down)
+            AS c
     FROM actuals
     WINDOW up AS (PARTITION BY atm_id ORDER BY dt), down AS (PARTITION BY atm_id ORDER BY dt DESC)
 )

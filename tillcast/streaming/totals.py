@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.columns import AMOUNT, DAY, ID, KEY, MEASURES, REGION, SEQ, UNKNOWN
-from tillcast.operators.skew import join_salted
+from tillcast.operators.skew import join_lookup
 from tillcast.operators.standardize import usable_reports, zero_fill_measures
 from tillcast.operators.totals import add_totals
 from tillcast.session import cut_lineage
@@ -38,7 +38,7 @@ def region_sliding_totals(feed: DataFrame, register: DataFrame, output: str, day
     Regions times calendar days is small whatever the feed's size, so here Spark's own state does the sums.
     """
     reports = _single_totals(feed).select(*KEY, SEQ, AMOUNT)
-    placed = join_salted(reports, register.select(ID, REGION), [ID], [SEQ], "left").fillna(UNKNOWN, subset=[REGION])
+    placed = join_lookup(reports, register.select(ID, REGION), [ID], [SEQ], "left").fillna(UNKNOWN, subset=[REGION])
     periods = (
         placed.groupBy(REGION, F.window(F.col(DAY).cast("timestamp_ntz"), f"{days} days", "1 day"))
         .agg(F.count("*").alias("n_reports"), F.sum(AMOUNT).alias(AMOUNT))
