@@ -134,9 +134,9 @@ def test_an_older_submission_never_replaces_a_newer_one(spark, inputs, tmp_path)
 def test_a_refreshed_panel_equals_a_rebuilt_one(spark, inputs, tmp_path):
     feed, path = inputs.feed, str(tmp_path)
     maintenance.store_panel(feed.where("seq < 2000"), path)
-    assert not maintenance.refresh_panel(feed, feed.where("seq >= 2000"), path).isEmpty()
-    assert maintenance.refresh_panel(feed, feed.where("seq >= 2000"), path).isEmpty()
-    assert_same_rows(read_table(spark, path).toArrow(), clean_panel(feed).toArrow())
+    for load, changes_something in [("seq >= 2800", True), ("seq >= 2000", True), ("seq >= 2000", False)]:
+        assert maintenance.refresh_panel(feed.where(load), path).isEmpty() != changes_something
+    assert_same_rows(maintenance.read_panel(spark, path).toArrow(), clean_panel(feed).toArrow())
 
 
 @pytest.mark.parametrize("update", [maintenance.retrain_due, maintenance.advance_models])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.numbers import finite
 
 BLANKS = " \t\r\n"
+BYTE_ORDER_MARK = "\ufeff"
 
 # Spellings of "no value" that spreadsheets and CSV tools leave behind.
 MISSING_TOKENS = (

@@ -8,13 +8,16 @@ cut with these instead.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillcast.functions.cells import BYTE_ORDER_MARK
+
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?!")'
+_RECORD = rf"{_LINE_WITHOUT_QUOTES}|(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
 def split_records(content: Column) -> Column:
     """A file's records, without byte-order mark and empty lines. Quoted line ends stay inside their record."""
-    text = F.regexp_replace(F.coalesce(content, F.lit("")), "^\ufeff", "")
+    text = F.coalesce(F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))), content, F.lit(""))
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 

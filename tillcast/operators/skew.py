@@ -52,8 +52,15 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
 
 
 def sorted_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort into equally sized partitions, numbered in order by ``slice``. A large group spans several."""
-    return df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("slice", F.spark_partition_id())
+    """Sort into partitions of equally many rows, numbered in order by ``slice``. A large group spans several.
+
+    Their number is fixed. Adaptive execution goes by compressed bytes, and would put the slices of a
+    looping sender, whose rows compress to almost nothing, back into one task.
+    """
+    spark = df.sparkSession
+    slices = max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)
+    ordered = df.repartitionByRange(slices, *order).sortWithinPartitions(*order)
+    return ordered.withColumn("slice", F.spark_partition_id())
 
 
 def exact_quantiles(

@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType
 from tillcast.columns import DAY, FLAG, ID, KEY, LONG_NAMES, MEASURES, REGION, REPORTED, SEQ, WITHDRAWALS
 from tillcast.functions.cells import (
     BLANKS,
+    BYTE_ORDER_MARK,
     FIRST_YEAR,
     LAST_YEAR,
     is_flagged,
@@ -50,7 +51,7 @@ def present(df: DataFrame, names: Iterable[str]) -> list[str]:
 
 
 def _header(name: str) -> str:
-    return name.removeprefix("\ufeff").strip(BLANKS).lower()
+    return name.removeprefix(BYTE_ORDER_MARK).strip(BLANKS).lower()
 
 
 def require_columns(**inputs: tuple[DataFrame, Sequence[str]]) -> None:

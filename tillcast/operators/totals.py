@@ -1,19 +1,32 @@
 """Summaries that can be topped up: reducing stored rows together with new ones gives the rows for both."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import DAY, FORECAST_COLUMNS, ID, MEASURES, PREDICTIONS, REGION, SEQ
+from tillcast.operators.standardize import present, usable_reports, zero_fill_measures
 
+# The seq of the report that gave a day its region. A report that arrives later but has a lower one wins.
+REGION_SEQ = "region_seq"
 
-def add_totals(totals: DataFrame) -> DataFrame:
-    """Add up several totals of one machine and day: their measures, and their counts named ``n_*``.
 
-    If they have a region, the one with the lowest ``seq`` stays; ``seq`` must be null where the region is.
-    """
-    sums = [F.sum(name).alias(name) for name in totals.columns if name in MEASURES or name.startswith("n_")]
-    region = [F.min_by(REGION, SEQ).alias(REGION), F.min(SEQ).alias(SEQ)] if REGION in totals.columns else []
-    return totals.groupBy(DAY, ID).agg(*sums, *region).select(*totals.columns)
+def report_totals(feed: DataFrame) -> DataFrame:
+    """Each usable report as a daily total of its own, ready for ``add_totals``."""
+    reports = zero_fill_measures(usable_reports(feed))
+    stated = (F.when(F.col(name).isNotNull(), F.col(SEQ)).alias(REGION_SEQ) for name in present(reports, [REGION]))
+    one = F.lit(1).cast("bigint").alias("n_reports")
+    return reports.select(DAY, ID, *present(reports, (REGION, *MEASURES)), one, *stated)
+
+
+def add_totals(totals: DataFrame, *extras: Column) -> DataFrame:
+    """Add up several totals of one machine and day: their measures, and their counts named ``n_*``."""
+    combined = {
+        REGION: F.min_by(REGION, REGION_SEQ),
+        REGION_SEQ: F.min(REGION_SEQ),
+        **{name: F.sum(name) for name in totals.columns if name in MEASURES or name.startswith("n_")},
+    }
+    columns = (combined[name].alias(name) for name in totals.columns if name in combined)
+    return totals.groupBy(DAY, ID).agg(*columns, *extras)
 
 
 def newest_versions(forecasts: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.columns import DAY, ID, KEY, MEASURES, PREDICTIONS, REGION, SEQ
@@ -12,17 +12,17 @@ from tillcast.models.catalog import SES
 from tillcast.models.smoothing import advance_levels, fit_ses
 from tillcast.operators.daily import daily_totals
 from tillcast.operators.forecast import finalize_forecast
-from tillcast.operators.panel import clean_panel, complete_panel
+from tillcast.operators.panel import align_daily, cap_outliers
 from tillcast.operators.skew import join_lookup
 from tillcast.operators.standardize import (
     drop_null_keys,
     present,
     rejected_reports,
+    require_columns,
     training_history,
     typed_rows,
-    usable_reports,
 )
-from tillcast.operators.totals import add_totals, newest_versions
+from tillcast.operators.totals import REGION_SEQ, add_totals, newest_versions, report_totals
 from tillcast.plans.ingest import file_receipts, screen_files
 from tillcast.session import cut_lineage
 from tillcast.sources.deliveries import FILE_ID, sound_records
@@ -37,6 +37,11 @@ def _per_machine(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, partition_by=by_machine())
 
 
+def _first_arrivals(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows whose ``seq`` the table has not seen. It mostly grows, so few of the receipts need reading."""
+    return cut_lineage(table.unseen(rows, SEQ, since=rows.agg(F.min(SEQ)).first()[0]))
+
+
 def _totals_of(feed: DataFrame, delivered: bool) -> DataFrame:
     totals = daily_totals(feed)
     measures = (F.col(name) if name in totals.columns else F.lit(0.0).alias(name) for name in MEASURES)
@@ -60,37 +65,59 @@ def read_totals(spark: SparkSession, path: str) -> DataFrame:
     """The daily totals. ``action`` says whether loads ``inserted`` a day, ``updated`` it or ``kept`` it."""
     delivered = F.col("n_delivered")
     action = F.when(delivered == 0, "kept").when(delivered == F.col("n_reports"), "inserted").otherwise("updated")
-    return Table(spark, path).read().withColumn("action", action).drop("n_delivered")
+    return Table(spark, path).read().select(*KEY, *MEASURES, "n_reports", action.alias("action"))
+
+
+def _panel_over(totals: DataFrame) -> DataFrame:
+    """The clean panel, with each day's totals from before capping and filling kept in ``uncapped``."""
+    uncapped = F.struct(*present(totals, (REGION, REGION_SEQ, *MEASURES, "n_reports")))
+    remembered = totals.withColumn("uncapped", F.when(F.col("n_reports") > 0, uncapped))
+    return align_daily(cap_outliers(remembered.drop(REGION_SEQ, "n_reports")))
 
 
 def store_panel(feed: DataFrame, path: str) -> None:
     """Start a clean panel that ``refresh_panel`` can keep up to date."""
-    _per_machine(feed.sparkSession, path).replace(clean_panel(feed))
+    _per_machine(feed.sparkSession, path).replace(_panel_over(add_totals(report_totals(feed))))
 
 
-def _panel_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+def _panel_action(panel: DataFrame) -> Column:
+    """``inserted``, ``updated`` or null, by how a rebuilt row differs from its ``old`` self."""
     old = F.col("old")
-    moved = [~F.col(name).eqNullSafe(old[name]) for name in present(fresh, [REGION])] + [
+    moved = [~F.col(name).eqNullSafe(old[name]) for name in present(panel, [REGION])] + [
         F.coalesce(F.abs(F.col(name) - old[name]) > MONEY_NOISE, ~F.col(name).eqNullSafe(old[name]))
-        for name in present(fresh, MEASURES)
+        for name in present(panel, MEASURES)
     ]
-    action = F.when(old.isNull(), "inserted").when(reduce(or_, moved, F.lit(False)), "updated")
-    compared = fresh.join(stored.select(*KEY, F.struct(*stored.columns).alias("old")), list(KEY), "left")
-    return compared.select(*fresh.columns, action.alias("action")).dropna(subset=["action"])
+    return F.when(old.isNull(), "inserted").when(reduce(or_, moved, F.lit(False)), "updated")
 
 
-def refresh_panel(feed: DataFrame, arrivals: DataFrame, path: str) -> DataFrame:
-    """Update the stored panel after ``arrivals`` joined the ``feed``, and return the rows that changed.
+def refresh_panel(arrivals: DataFrame, path: str) -> DataFrame:
+    """Merge reports that came after ``store_panel`` into the panel, and return the rows that changed.
 
-    One new report can move a machine's cap or fill its region on other days. So machines with arrivals
-    are rebuilt from all their reports, and the others are left alone.
+    One new report can move a machine's cap or fill its region on other days. So machines with arrivals are
+    rebuilt whole, from their stored totals and not from the old reports.
+    Reports must bring a unique ``seq`` of their own, and each is only ever merged once.
     """
-    table = _per_machine(feed.sparkSession, path)
-    machines = cut_lineage(usable_reports(arrivals).select(ID).distinct())
-    fresh = complete_panel(daily_totals(feed).join(machines, ID, "left_semi"))
-    changes = cut_lineage(_panel_changes(fresh, table.read(near=machines)))
-    table.upsert(changes.drop("action"), KEY)
-    return changes
+    require_columns(arrivals=(arrivals, (SEQ, DAY, ID)))
+    table = _per_machine(arrivals.sparkSession, path)
+    new = _first_arrivals(arrivals, table)
+    news = add_totals(report_totals(new))
+    machines = cut_lineage(news.select(ID).distinct())
+    stored = table.read(near=machines).join(machines, ID, "left_semi")
+
+    earlier = stored.select(*KEY, "uncapped.*", F.struct(*stored.drop(*KEY).columns).alias("old"))
+    both = news.unionByName(earlier, allowMissingColumns=True).repartition(ID)
+    rebuilt = _panel_over(add_totals(both, F.first("old", ignorenulls=True).alias("old")))
+    topped_up = ~F.col("uncapped").eqNullSafe(F.col("old.uncapped"))
+    marked = rebuilt.withColumn("action", _panel_action(rebuilt))
+    changes = cut_lineage(marked.where(F.col("action").isNotNull() | topped_up).drop("old"))
+
+    table.upsert(changes.drop("action"), KEY, receipts=new.select(SEQ))
+    return changes.drop("uncapped").dropna(subset=["action"])
+
+
+def read_panel(spark: SparkSession, path: str) -> DataFrame:
+    """The clean panel that ``store_panel`` and ``refresh_panel`` keep."""
+    return Table(spark, path).read().drop("uncapped")
 
 
 def store_smoothing(params: DataFrame, path: str) -> None:
@@ -121,12 +148,13 @@ def advance_models(feed: DataFrame, path: str) -> DataFrame:
 def load_submissions(submissions: DataFrame, output: str) -> None:
     """Merge raw forecasts into ``output/forecasts``, where the highest ``seq`` of a machine-day stands.
 
-    Unkeyed rows go to ``output/quarantine``. A ``seq`` is only ever loaded once, so loads may overlap
-    and come in any order.
+    Unkeyed rows go to ``output/quarantine``. Rows must bring a unique ``seq`` of their own, and each is
+    only ever loaded once, so loads may overlap and come in any order.
     """
+    require_columns(submissions=(submissions, (SEQ, DAY, ID, *PREDICTIONS)))
     spark = submissions.sparkSession
     Table(spark, f"{output}/quarantine").insert_new(rejected_reports(submissions), [SEQ])
     table = _monthly(spark, f"{output}/forecasts")
-    new = cut_lineage(table.unseen(drop_null_keys(typed_rows(submissions, PREDICTIONS)), SEQ))
+    new = _first_arrivals(drop_null_keys(typed_rows(submissions, PREDICTIONS)), table)
     versions = finalize_forecast(new).withColumn("n_versions", F.lit(1).cast("bigint"))
     table.merge(versions, newest_versions, receipts=new.select(SEQ))

@@ -34,7 +34,7 @@ def refresh_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, path = with_report_day(Inputs(spark, data_dir).feed), new_workspace(spark, "refreshed-panel")
     is_new = F.coalesce(F.col(REPORT_DAY) > PANEL_AS_OF, F.lit(False))
     maintenance.store_panel(feed.where(~is_new), path)
-    return maintenance.refresh_panel(feed, feed.where(is_new), path)
+    return maintenance.refresh_panel(feed.where(is_new), path)
 
 
 def upsert_retrained_models(spark: SparkSession, data_dir: str) -> DataFrame:

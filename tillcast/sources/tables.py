@@ -41,6 +41,7 @@ _FORMAT_OPTIONS = {
 _WRITE_FOLDER = re.compile(r"v([0-9]{6,})-[0-9a-f]{8}(-receipts)?")
 _PART = "part"
 _WHOLE = ""
+_WRITERS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -121,12 +122,14 @@ class Table:
             raise FileNotFoundError(f"No table has been committed at {self.path}")
         return self._read(head, list(head.folders) if near is None else self._partitions_of(near))
 
-    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows for whose ``key`` no earlier load left a receipt."""
+    def unseen(self, rows: DataFrame, key: str, since: int | None = None) -> DataFrame:
+        """The rows for whose ``key`` no earlier load left a receipt. Receipts below ``since`` are not read."""
         receipts = [self._folder / name for name in self._head().receipts]
         if not receipts:
             return rows
         seen = self._spark.read.schema(rows.select(key).schema).parquet(*receipts)
+        if since is not None:
+            seen = seen.where(F.col(key) >= since)
         return rows.join(seen, key, "left_anti").select(*rows.columns)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> "Table":
@@ -150,13 +153,15 @@ class Table:
             rows = rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in key], "left_anti")
         self.append(rows, label)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], label: str | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], label: str | None = None, receipts: DataFrame | None = None
+    ) -> None:
         """Add rows, replacing the stored ones with the same ``key``."""
 
         def combine(new: DataFrame, stored: DataFrame | None) -> DataFrame:
             return new if stored is None else new.unionByName(stored.join(new, list(key), "left_anti"))
 
-        self.rewrite(rows, combine, label)
+        self.rewrite(rows, combine, label, receipts)
 
     def merge(
         self,
@@ -241,8 +246,11 @@ class Table:
         if self._partition_by is None:
             rows.write.save(self._folder / name, **options)
             return {_WHOLE: name}
-        # Rebalancing gives a small partition one file and shares a large one among tasks.
-        placed = rows.withColumn(_PART, self._partition_by.value).hint("rebalance", _PART)
-        placed.write.save(self._folder / name, partitionBy=_PART, **options)
+        # Most of a load falls into one month, so each partition is dealt to a few writers by machine.
+        # Rebalancing then merges the small shares and splits the large ones further.
+        writer = F.pmod(F.hash(ID), F.lit(_WRITERS_PER_PARTITION)) if ID in rows.columns else F.lit(0)
+        placed = rows.withColumns({_PART: self._partition_by.value, "_writer": writer})
+        balanced = placed.hint("rebalance", _PART, "_writer").drop("_writer")
+        balanced.write.save(self._folder / name, partitionBy=_PART, **options)
         written = (entry for entry in self._folder.names(name) if entry.startswith(f"{_PART}="))
         return {entry.removeprefix(f"{_PART}="): f"{name}/{entry}" for entry in written}

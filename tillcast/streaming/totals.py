@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillcast.columns import AMOUNT, DAY, ID, KEY, MEASURES, REGION, SEQ, UNKNOWN
+from tillcast.columns import AMOUNT, DAY, ID, KEY, REGION, SEQ, UNKNOWN
 from tillcast.operators.skew import join_lookup
 from tillcast.operators.standardize import usable_reports, zero_fill_measures
-from tillcast.operators.totals import add_totals
+from tillcast.operators.totals import add_totals, report_totals
 from tillcast.session import cut_lineage
 from tillcast.sources.tables import Table, by_machine, by_month
 from tillcast.streaming.runner import each_batch
@@ -16,20 +16,14 @@ from tillcast.streaming.runner import each_batch
 SPELL_REACH = 3
 
 
-def _single_totals(feed: DataFrame) -> DataFrame:
-    """Each usable report as a total of its own, ready for ``add_totals``."""
-    return zero_fill_measures(usable_reports(feed)).withColumn("n_reports", F.lit(1).cast("bigint"))
-
-
 def daily_totals(feed: DataFrame, output: str) -> DataStreamWriter:
-    """Keep each machine's sums per day in ``totals``. ``seq`` there names the report that gave the region."""
-    region_seq = F.when(F.col(REGION).isNotNull(), F.col(SEQ)).alias(SEQ)
+    """Keep each machine's sums per day in ``totals``."""
 
     def apply(batch: DataFrame, label: str) -> None:
         table = Table(batch.sparkSession, f"{output}/totals", partition_by=by_month())
         table.merge(add_totals(batch), add_totals, label)
 
-    return each_batch(_single_totals(feed).select(DAY, ID, REGION, *MEASURES, "n_reports", region_seq), output, apply)
+    return each_batch(report_totals(feed), output, apply)
 
 
 def region_sliding_totals(feed: DataFrame, register: DataFrame, output: str, days: int = 7) -> DataStreamWriter:
@@ -37,7 +31,7 @@ def region_sliding_totals(feed: DataFrame, register: DataFrame, output: str, day
 
     Regions times calendar days is small whatever the feed's size, so here Spark's own state does the sums.
     """
-    reports = _single_totals(feed).select(*KEY, SEQ, AMOUNT)
+    reports = zero_fill_measures(usable_reports(feed).select(*KEY, SEQ, AMOUNT))
     placed = join_lookup(reports, register.select(ID, REGION), [ID], [SEQ], "left").fillna(UNKNOWN, subset=[REGION])
     periods = (
         placed.groupBy(REGION, F.window(F.col(DAY).cast("timestamp_ntz"), f"{days} days", "1 day"))
@@ -86,4 +80,4 @@ def reporting_spells(feed: DataFrame, output: str) -> DataStreamWriter:
         days = add_totals(batch).withColumns({"first_dt": F.col(DAY), "last_dt": F.col(DAY)}).drop(DAY)
         Table(batch.sparkSession, f"{output}/spells", partition_by=by_machine()).merge(days, unite_spells, label)
 
-    return each_batch(_single_totals(feed).select(*KEY, AMOUNT, "n_reports"), output, apply)
+    return each_batch(report_totals(feed).select(*KEY, AMOUNT, "n_reports"), output, apply)
