@@ -24,22 +24,18 @@ _SPLIT = 8
 _DEEPEST = 12
 
 
-def _cell(depth: int) -> Column:
-    if depth == _DEEPEST:
-        return F.array(*AXES)
-    scale = 2 * _SPLIT ** (depth - 1) if depth else 0
-    return F.array(*(F.floor(F.col(axis) * scale).cast("double") for axis in AXES))
+def _cell(depth: Column) -> Column:
+    """The cell that holds a position at some level. Level 0 is a single cell for the whole Earth."""
+    scale = F.when(depth > 0, 2 * F.pow(F.lit(_SPLIT), depth - 1)).otherwise(0.0)
+    on_grid = F.array(*(F.floor(F.col(axis) * scale).cast("double") for axis in AXES))
+    return F.when(depth < _DEEPEST, on_grid).otherwise(F.array(*AXES))
 
 
 def _index(peers: DataFrame, listed: int) -> DataFrame:
     """One row per occupied cell of every level: its parent, size, bounding box and first peers by id."""
-    nesting = F.array(
-        *(
-            F.struct(F.lit(depth).alias("depth"), _cell(depth - 1).alias("parent"), _cell(depth).alias("cell"))
-            for depth in range(1, _DEEPEST + 1)
-        )
-    )
-    members, cell = peers.select("*", F.inline(nesting)), ["depth", "parent", "cell"]
+    depth, cell = F.col("depth"), ["depth", "parent", "cell"]
+    every_level = peers.withColumn("depth", F.explode(F.sequence(F.lit(1), F.lit(_DEEPEST))))
+    members = every_level.withColumns({"parent": _cell(depth - 1), "cell": _cell(depth)})
     boxes = members.groupBy(*cell).agg(
         F.count("*").alias("size"),
         *(F.min(axis).alias(f"min_{axis}") for axis in AXES),
@@ -94,7 +90,7 @@ def nearest_peers(register: DataFrame, params: DataFrame, k: int = 3) -> DataFra
     index = cut_lineage(_index(placed.join(levels, ID).withColumnRenamed(ID, "peer_id"), wanted))
 
     nobody = F.array().cast("array<struct<distance_m: bigint, peer_id: string, peer_level_kwd: double>>")
-    searches = placed.select(*AXES).distinct().withColumns({"best": nobody, "open": F.array(_cell(0))})
+    searches = placed.select(*AXES).distinct().withColumns({"best": nobody, "open": F.array(_cell(F.lit(0)))})
     finished = []
     for depth in range(1, _DEEPEST + 1):
         step = cut_lineage(_descend(searches, index.where(F.col("depth") == depth), wanted))

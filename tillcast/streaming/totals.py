@@ -9,7 +9,7 @@ from tillcast.operators.skew import join_lookup
 from tillcast.operators.standardize import usable_reports, zero_fill_measures
 from tillcast.operators.totals import add_totals, report_totals
 from tillcast.session import cut_lineage
-from tillcast.sources.tables import Table, by_machine, by_month
+from tillcast.sources.tables import Partitioning, Table, by_machine, by_month
 from tillcast.streaming.runner import each_batch
 
 # Days with reports belong to one spell if they are at most this far apart.
@@ -48,7 +48,7 @@ def region_sliding_totals(feed: DataFrame, register: DataFrame, output: str, day
     def apply(batch: DataFrame, label: str) -> None:
         # Computed even when the table skips a repeated batch, because that is what advances the state.
         changed = cut_lineage(batch)
-        table = Table(batch.sparkSession, f"{output}/periods", partition_by=by_month("first_dt"))
+        table = Table(batch.sparkSession, f"{output}/periods", partition_by=Partitioning("year", F.year("first_dt")))
         table.upsert(changed, (REGION, "first_dt"), label)
 
     return each_batch(periods, output, apply).outputMode("update")
