@@ -18,14 +18,17 @@ def run(spark, tmp_path):
     return lambda line: main([word.replace("@", f"{tmp_path}/") for word in line.split()])
 
 
+def printed_scores(capsys) -> list[float]:
+    return [float(cell) for cell in capsys.readouterr().out.splitlines()[3].strip("|").split("|")]
+
+
 def test_train_predict_publish_evaluate(spark, run, tmp_path, capsys):
     assert run("train --input @feed.csv --output @trained --format csv") == 0
     assert run("predict --requests @requests.csv --models @trained/models --output @forecasts") == 0
     assert run("publish --forecasts @forecasts/naive --output @published") == 0
     assert run("evaluate --actuals @actuals.csv --forecasts @forecasts/final --grid always") == 0
     assert tuples(read_table(spark, str(tmp_path / "published"))) == [(day(4), "A", 30, 3), (day(4), "B", 0, 0)]
-    scores = [float(cell) for cell in capsys.readouterr().out.splitlines()[3].strip("|").split("|")]
-    assert scores == pytest.approx([1, 2, 0, 0, 0])
+    assert printed_scores(capsys) == pytest.approx([1, 2, 0, 0, 0])
 
 
 def test_clean_with_another_weekend_and_no_imputation(spark, run, tmp_path):
@@ -38,6 +41,7 @@ def test_clean_with_another_weekend_and_no_imputation(spark, run, tmp_path):
     ("content", "complaint"),
     [
         (None, "Input not found"),
+        ("\n", "dt, atm_id"),
         ("day,terminal\n1,2\n", "dt, atm_id"),
         ("dt,atm_id\nsoon,A\n", "None of the 1 reports"),
     ],
@@ -55,6 +59,26 @@ def test_a_folder_without_a_usable_file_is_an_error(run, tmp_path):
     assert run("clean --input @inbox --mixed-headers --out-clean @panel") == 1
 
 
+def test_delivered_files_with_days_in_another_format(spark, run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/a.csv").write_text("atm_id,dt\nA,02/01/2024\n")
+    assert run("clean --input @inbox --mixed-headers --day-format dd/MM/yyyy --out-clean @panel") == 0
+    assert tuples(read_table(spark, str(tmp_path / "panel")), "dt", "atm_id") == [(day(2), "A")]
+
+
+def test_predict_from_one_plain_parameter_file_and_score_against_the_clean_panel(spark, run, tmp_path, capsys):
+    (tmp_path / "params.csv").write_text("atm_id,last_withdrawn_kwd,last_withdraw_count\nA,17,2\n")
+    assert run("predict --model naive --models @params.csv --requests @feed.csv --output @forecasts") == 0
+    assert run("clean --input @feed.csv --out-clean @panel --format csv") == 0
+    assert run("evaluate --actuals @panel --forecasts @forecasts/final") == 0
+    assert printed_scores(capsys)[:2] == pytest.approx([3, ((7**2 + 3**2 + 12.9**2) / 3) ** 0.5])
+
+
+def test_a_stream_without_an_inbox_is_an_error(run):
+    assert run("stream spells --inbox @nowhere --output @live") == 1
+    assert run("stream files --inbox @nowhere --output @live") == 1
+
+
 def test_a_stream_catches_up_and_stops(spark, run, tmp_path):
     feed_of(spark, series("A", [1, 2])).write.parquet(str(tmp_path / "inbox"))
     assert run("stream spells --inbox @inbox --output @live") == 0

@@ -9,6 +9,7 @@ from tests.odd_tables import AWKWARD
 from tests.support import amounts_of, day, frame, tuples
 from tillcast.models.baselines import fit_naive
 from tillcast.models.catalog import MOVING_AVERAGE, NAIVE, SES
+from tillcast.operators.panel import clean_panel
 from tillcast.operators.standardize import MissingColumnsError, training_history
 from tillcast.operators.totals import add_totals
 from tillcast.session import setting
@@ -28,6 +29,18 @@ def test_a_feed_with_byte_order_mark_and_quoted_line_ends(spark, tmp_path):
     assert tuples(history, "atm_id", "dt", "withdrawn_kwd") == [('a,"b"\nc', day(1), 5)]
 
 
+def test_unnamed_and_repeated_columns_in_a_feed(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text(",dt,atm_id,region,Region\n0,2024-01-01,A,first,second\n")
+    assert tuples(clean_panel(read_feed(spark, str(tmp_path)))) == [(day(1), "A", "first")]
+
+
+def test_a_feed_whose_files_disagree_on_the_header_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("dt,atm_id\n2024-01-01,A\n")
+    (tmp_path / "b.csv").write_text("atm_id,dt\nB,2024-01-01\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_feed(spark, str(tmp_path)).collect()
+
+
 def test_rows_keep_the_order_of_their_files_however_those_are_split(spark, tmp_path):
     for name, amounts in {"a.csv": range(10), "b.csv": range(10, 900)}.items():
         (tmp_path / name).write_text(HEADER + "".join(f"2024-01-01,A,{amount},1\n" for amount in amounts))

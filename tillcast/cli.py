@@ -35,11 +35,14 @@ _FEED_STREAMS = {
 _TWO_INPUT_STREAMS = {"region-totals": "the register", "serve": "a smoothing model", "errors": "the forecasts' inbox"}
 
 
-def _read(spark: SparkSession, args: argparse.Namespace, path: str) -> DataFrame:
-    rows = read_table(spark, path, multiline=not args.single_line)
+def _with_days(rows: DataFrame, args: argparse.Namespace) -> DataFrame:
     return parse_dates(normalize_headers(rows), times=(), day_format=args.day_format) if args.day_format else rows
 
 
+def _read(spark: SparkSession, args: argparse.Namespace, path: str) -> DataFrame:
+    return _with_days(read_table(spark, path, multiline=not args.single_line), args)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder's new CSV files into a typed table, quarantining what cannot be used."""
     ingest.ingest(spark, args.inbox, args.output)
@@ -48,7 +51,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the clean daily panel and, if asked, the feature matrix."""
     if args.mixed_headers:
-        feed = sound_records(ingest.screen_files(read_files(spark, args.input)))
+        feed = _with_days(sound_records(ingest.screen_files(read_files(spark, args.input))), args)
     else:
         feed = _read(spark, args, args.input)
     panel = cleaning.clean(feed, args.out_clean, args.format, args.run_id, allow_empty=False)

@@ -172,6 +172,7 @@ def _scan_levels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = np.stack([np.where(opens, seed, np.roll(add, 1)), opens.astype(float)])
         if batch[ID][0].as_py() == last_id:
             state[:, 0], opens[0] = (last_level, last_weight), False
+        # Each row's state is ``link`` times that of the row ``stride`` before it, plus what it holds so far.
         for stride in 2 ** np.arange((batch.num_rows - 1).bit_length()):
             state[:, stride:] += link[stride:] * state[:, :-stride]
             link[stride:] = link[stride:] * link[:-stride]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import total
-from tillcast.session import cut_lineage
+from tillcast.session import SHUFFLE_PARTITIONS, cut_lineage
 
 SALTS = 16
 # The largest lookup that is broadcast, measured as JSON text.
@@ -58,7 +58,7 @@ def sorted_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
     looping sender, whose rows compress to almost nothing, back into one task.
     """
     spark = df.sparkSession
-    slices = max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)
+    slices = max(int(spark.conf.get(SHUFFLE_PARTITIONS, "1")), spark.sparkContext.defaultParallelism)
     ordered = df.repartitionByRange(slices, *order).sortWithinPartitions(*order)
     return ordered.withColumn("slice", F.spark_partition_id())
 

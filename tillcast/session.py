@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _Result = TypeVar("_Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # Tuning only: no result depends on any of these.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

@@ -1,9 +1,11 @@
 """Read inputs from CSV, Parquet or an earlier job's table, and write results."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillcast.columns import SEQ
 from tillcast.operators.standardize import coerce_numeric, normalize_headers, parse_dates, require_columns
@@ -31,17 +33,24 @@ def existing_folder(spark: SparkSession, path: str) -> Folder:
 
 
 def read_feed(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read CSV files that share one header, keeping every cell as text.
+    """Read CSV files that share one header, with tidied column names and every cell as text.
 
     Unless the files have a ``seq`` column, one is added that orders rows by file name and position.
     Pass ``multiline=False`` if no cell holds a line end; Spark can then split a large file among tasks.
     """
-    raw = spark.read.csv(existing_folder(spark, path).path, multiLine=multiline, enforceSchema=False, **CSV_DIALECT)
+    read = partial(spark.read.csv, existing_folder(spark, path).path, multiLine=multiline, **CSV_DIALECT)
+    header = [name or "" for name in read(header=False).first() or ()]
+    # Spark can hold every file to the header only if its names are distinct and not empty.
+    checkable = len({name.lower() for name in header if name}) == len(header)
+    names = header if checkable else [f"_c{place}" for place in range(len(header))]
+    raw = read(schema=StructType([StructField(name, StringType()) for name in names]), enforceSchema=not checkable)
+
     # The id alone would not do, as Spark packs file splits into tasks by size and not by name.
-    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    if SEQ in normalize_headers(raw).columns:
-        return normalize_headers(raw).withColumn(SEQ, F.col(SEQ).try_cast("bigint"))
-    return raw.withColumn(SEQ, position)
+    row = F.monotonically_increasing_id().alias("row")
+    placed = raw.select("*", F.struct("_metadata.file_path", "_metadata.file_block_start", row))
+    # Of equal names the first stays, so the files' own seq wins over the position.
+    feed = normalize_headers(placed.toDF(*(given or made for given, made in zip(header, names)), SEQ))
+    return feed.withColumn(SEQ, F.col(SEQ).try_cast("bigint")) if dict(feed.dtypes)[SEQ] == "string" else feed
 
 
 def conform(df: DataFrame, schema: Mapping[str, str], source: str = "table") -> DataFrame:
