@@ -5,13 +5,16 @@ from datetime import timedelta
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import amounts_of, day, frame, series, sql_session, tuples
-from tillcast.models import arima, clusters, learned, seasonal
+from tillcast.models import arima, clusters, cover, seasonal
 from tillcast.operators.panel import align_daily
+from tillcast.plans.learning import horizon_forecast
 from tillcast.queries import forecasting, learning, reports, sql
+from tillcast.sources.inputs import Inputs
 
 WEEK_SHAPE = np.array([1.0, 0.9, 1.0, 1.4, 0.4, 0.5, 1.2])
 
@@ -104,6 +107,24 @@ def test_odd_requests_all_get_a_sound_and_repeatable_answer(spark, odd_dir, quer
     assert first == second
 
 
+def test_actuals_score_the_horizon_model_but_never_shape_it(spark, odd_dir, tmp_path):
+    inputs = Inputs(spark, odd_dir)
+    with_actuals, without = (
+        horizon_forecast(inputs.feed, inputs.register, inputs.requests, actuals, str(tmp_path))
+        .orderBy("atm_id", "dt")
+        .toPandas()
+        for actuals in (inputs.actuals, inputs.actuals.limit(0))
+    )
+    assert list(with_actuals.predicted_kwd) == list(without.predicted_kwd)
+
+    latest = stated(odd_dir, "daily").sort_values("dt").groupby("atm_id").tail(14)
+    baselines = latest.groupby("atm_id").withdrawn_kwd.mean().reindex(with_actuals.atm_id, fill_value=0)
+    np.testing.assert_allclose(with_actuals.baseline_kwd, baselines)
+    counted = {(row.atm_id, row.dt.date()): row.withdrawn_kwd for row in stated(odd_dir, "actuals").itertuples()}
+    amounts = pd.Series([counted.get(key) for key in zip(with_actuals.atm_id, with_actuals.dt)], dtype="Float64")
+    np.testing.assert_allclose(with_actuals.actual_kwd, amounts.where(amounts >= 0).to_numpy(float, na_value=np.nan))
+
+
 def test_arima_recovers_the_process_behind_a_series(spark):
     rng = np.random.default_rng(2)
     shocks, changes, values = rng.normal(0, 10, 1500), np.zeros(1500), np.resize(WEEK_SHAPE * 2000, 1500)
@@ -149,9 +170,9 @@ def test_the_cash_cover_on_odd_tables(spark, odd_dir):
 
 def test_a_days_cover_does_not_depend_on_that_day(spark):
     values = list(np.resize(WEEK_SHAPE * 100, 90) * np.random.default_rng(3).uniform(0.7, 1.3, 90))
-    usual, spiked = (learned.next_day_examples(amounts_of(spark, series("A", [*values, last]))) for last in (1, 1e6))
-    model = learned.fit_cover_model(usual.where(F.col("dt") <= day(80)), 0.95)
-    covers = [tuples(learned.predict_cover(examples, model), "dt", "cover_kwd") for examples in (usual, spiked)]
+    usual, spiked = (cover.next_day_examples(amounts_of(spark, series("A", [*values, last]))) for last in (1, 1e6))
+    model = cover.fit_cover_model(usual.where(F.col("dt") <= day(80)), 0.95)
+    covers = [tuples(cover.predict_cover(examples, model), "dt", "cover_kwd") for examples in (usual, spiked)]
     assert covers[0] == covers[1]
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import AMOUNT, DAY, ID, KEY, SITE
 from tillcast.functions.numbers import finite, mean_absolute, or_zero, root_mean_square
-from tillcast.models import learned
+from tillcast.models import cover, horizon
 from tillcast.models.arima import fit_arima, predict_arima
 from tillcast.models.baselines import AVERAGE_WINDOW
 from tillcast.models.clusters import assign_clusters, fit_centres, weekday_profiles
+from tillcast.models.demand import DemandModel
 from tillcast.models.regression import NEXT_DAY_FEATURES, fit_ridge, linear_value
 from tillcast.operators.daily import daily_amounts
 from tillcast.operators.evaluation import standing_actuals
@@ -24,8 +25,8 @@ from tillcast.session import cut_lineage
 from tillcast.sources.files import write_table
 
 
-def _saved(model: learned.DemandModel, folder: str) -> learned.DemandModel:
-    return learned.DemandModel(**{name: write_table(rows, f"{folder}/{name}") for name, rows in vars(model).items()})
+def _saved(model: DemandModel, folder: str) -> DemandModel:
+    return DemandModel(**{name: write_table(rows, f"{folder}/{name}") for name, rows in vars(model).items()})
 
 
 def pooled_linear(feed: DataFrame, train_until: date, model_path: str) -> DataFrame:
@@ -46,14 +47,14 @@ def horizon_forecast(
 ) -> DataFrame:
     """Answer raw requests from a learned model, beside a moving average and the actuals, which only score it."""
     amounts = cut_lineage(daily_amounts(feed))
-    days = learned.horizon_examples(cap_outliers(amounts), distinct_requests(requests))
+    days = horizon.horizon_examples(cap_outliers(amounts), distinct_requests(requests))
     examples = cut_lineage(with_attributes(days, register, SITE))
-    model = _saved(learned.fit_horizon_model(examples), model_path)
+    model = _saved(horizon.fit_horizon_model(examples), model_path)
 
     baseline = last_n(amounts, AVERAGE_WINDOW).groupBy(ID).agg(F.avg(AMOUNT).alias("baseline_kwd"))
     counted = standing_actuals(actuals).where(F.col(AMOUNT) >= 0).select(*KEY, F.col(AMOUNT).alias("actual_kwd"))
     answers = cut_lineage(
-        learned.predict_horizon(examples.where("wanted"), model)
+        horizon.predict_horizon(examples.where("wanted"), model)
         .join(baseline, ID, "left")
         .join(counted, list(KEY), "left")
         .select(DAY, ID, "predicted_kwd", or_zero("baseline_kwd").alias("baseline_kwd"), "actual_kwd")
@@ -69,11 +70,11 @@ def cash_cover(feed: DataFrame, train_until: date, model_path: str, q: float = 0
 
     ``baseline_kwd`` is what it has to beat: the plain ``q`` quantile of the machine's training days.
     """
-    examples = cut_lineage(learned.next_day_examples(capped_amounts(feed)))
+    examples = cut_lineage(cover.next_day_examples(capped_amounts(feed)))
     training = examples.where(F.col(DAY) <= train_until)
-    model = _saved(learned.fit_cover_model(training, q), model_path)
+    model = _saved(cover.fit_cover_model(training, q), model_path)
     held_out = cut_lineage(
-        learned.predict_cover(examples, model)
+        cover.predict_cover(examples, model)
         .where(F.col(DAY) > train_until)
         .join(series_quantile(training, [AMOUNT], q).withColumnRenamed(AMOUNT, "baseline_kwd"), ID)
         .select(*KEY, F.col(AMOUNT).alias("actual_kwd"), "baseline_kwd", "cover_kwd")
