@@ -11,10 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillcast.columns import AMOUNT, DAY, ID, KEY, SITE
-from tillcast.functions.calendar import along_days, over_last_rows
-from tillcast.functions.numbers import MONEY_DECIMALS, finite, or_zero
-from tillcast.models.regression import fit_ridge, linear_value
+from tillcast.columns import AMOUNT, DAY, ID, SITE
+from tillcast.functions.calendar import over_last_rows
+from tillcast.functions.numbers import MONEY_DECIMALS
 from tillcast.operators.skew import join_lookup
 from tillcast.session import cut_lineage
 
