@@ -73,17 +73,19 @@ def by_day(df: DataFrame, column: str) -> list:
 
 @contextmanager
 def _stop_at_commit(table: str, committed: bool, surfaces_as: type[Exception]):
-    move = Folder.move
+    move, stop = Folder.move, InterruptedError("stopped by the test")
 
     def interrupted(folder: Folder, name: str, new_name: str) -> None:
         stops = folder.path.endswith(f"/{table}")
         if committed or not stops:
             move(folder, name, new_name)
         if stops:
-            raise InterruptedError("stopped by the test")
+            raise stop
 
-    with patch.object(Folder, "move", interrupted), pytest.raises(surfaces_as, match="stopped by the test"):
+    with patch.object(Folder, "move", interrupted), pytest.raises(surfaces_as, match=str(stop)):
         yield
+    # Spark keeps a stream's error until the process ends, and its traceback would keep DuckDB from unloading.
+    stop.__traceback__ = None
 
 
 def stop_before_writing(table: str):
