@@ -1,5 +1,7 @@
 """Column names shared by all tables."""
 
+from pyspark.sql import DataFrame
+
 ID = "atm_id"
 DAY = "dt"
 KEY = (ID, DAY)
@@ -32,3 +34,11 @@ FORECAST_COLUMNS = (DAY, ID, *PREDICTIONS)
 
 # Stands in for a region or kind of site that nobody recorded.
 UNKNOWN = "unknown"
+
+
+def spare_name(df: DataFrame, stem: str) -> str:
+    """A name for a working column that ``df`` does not use."""
+    taken = {name.lower() for name in df.columns}
+    while stem in taken:
+        stem += "_"
+    return stem

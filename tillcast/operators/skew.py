@@ -5,17 +5,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.columns import spare_name
 from tillcast.functions.numbers import total
-from tillcast.session import SHUFFLE_PARTITIONS, cut_lineage
+from tillcast.session import cut_lineage, task_count
 
-SALTS = 16
 # The largest lookup that is broadcast, measured as JSON text.
 BROADCAST_BYTES = 32 * 2**20
 
 
-def salt(*spread_by: str) -> Column:
-    """A number below ``SALTS`` taken from the row's content, so a retried task deals its rows the same way."""
-    return F.pmod(F.hash(*spread_by), F.lit(SALTS))
+def salt(df: DataFrame, spread_by: Sequence[str]) -> Column:
+    """One of as many numbers as a stage has tasks, taken from the row's content so that a retry gets the same."""
+    return F.pmod(F.hash(*spread_by), F.lit(task_count(df.sparkSession)))
 
 
 def _fits_broadcast(df: DataFrame) -> bool:
@@ -29,26 +29,27 @@ def join_lookup(
 ) -> DataFrame:
     """Join a lookup with one row per key onto many rows per key (``inner``, ``left`` or ``left_semi``).
 
-    The lookup grows with the fleet, so it is stored and measured first, and broadcast only if it is small.
-    Otherwise each key's rows are dealt over ``SALTS`` partitions. Both sides then get a shuffle of their own,
-    which is the plan shape that adaptive execution needs to split a hot key's partitions further.
+    The lookup grows with the data, so it is stored and measured first. It is broadcast only if it is small,
+    and joined with salt otherwise.
     """
     lookup = cut_lineage(lookup)
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    # Spark's size estimate does not count the copies, so the hint keeps it from broadcasting them after all.
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint("merge")
-    return rows.withColumn("_salt", salt(*spread_by)).join(copies, [*keys, "_salt"], how).drop("_salt")
+    return join_salted(rows, lookup, keys, spread_by, how)
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """An inner join for a lookup about as large as ``rows``: a key is copied only for the salts its rows have.
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a lookup of any size, with each key's rows dealt over all partitions by ``spread_by``.
 
-    This reads ``rows`` twice.
+    A lookup row is copied only for the salts that its rows have, so the copies never outnumber the rows.
+    Finding those salts reads the keys of ``rows`` a second time.
     """
-    salted = rows.withColumn("_salt", salt(*spread_by))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    name = spare_name(rows, "salt")
+    salted = rows.withColumn(name, salt(rows, spread_by))
+    copies = salted.select(*keys, name).distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, name], how).drop(name)
 
 
 def sorted_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -57,9 +58,7 @@ def sorted_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
     Their number is fixed. Adaptive execution goes by compressed bytes, and would put the slices of a
     looping sender, whose rows compress to almost nothing, back into one task.
     """
-    spark = df.sparkSession
-    slices = max(int(spark.conf.get(SHUFFLE_PARTITIONS, "1")), spark.sparkContext.defaultParallelism)
-    ordered = df.repartitionByRange(slices, *order).sortWithinPartitions(*order)
+    ordered = df.repartitionByRange(task_count(df.sparkSession), *order).sortWithinPartitions(*order)
     return ordered.withColumn("slice", F.spark_partition_id())
 
 

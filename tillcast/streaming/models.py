@@ -94,7 +94,7 @@ def mark_late(history: DataFrame, models: DataFrame | None = None) -> DataFrame:
     A day closes with the first report of any later one. That moment is found on per-day minima, salted
     so that even one crowded day joins back evenly, and not by walking a machine's reports in one task.
     """
-    rows = history.withColumn("salt", salt(SEQ))
+    rows = history.withColumn("salt", salt(history, [SEQ]))
     openings = rows.groupBy(*KEY, "salt").agg(F.min(SEQ).alias("opened"), F.max(SEQ).alias("last"))
     if models is not None:
         reached = models.select(ID, F.col("last_train_dt").alias(DAY), F.lit(_BEFORE_ALL).alias("opened"))
