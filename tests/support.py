@@ -98,6 +98,14 @@ def stop_after_writing(table: str, surfaces_as: type[Exception]):
     return _stop_at_commit(table, True, surfaces_as)
 
 
+def lose_executors(spark: SparkSession) -> None:
+    """Drop all shuffle outputs and cached blocks."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
 def sql_session(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the data folder's tables as views."""
     connection = duckdb.connect()
