@@ -10,11 +10,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.skew import join_lookup
-from tillcast.session import cut_lineage
+from tillcast.session import cut_lineage, task_count
 
 _BUCKET = ["mask", "masked"]
 
@@ -78,14 +78,17 @@ def _links_in_buckets(placed: DataFrame, radius: int) -> DataFrame:
     return ordered.mapInArrow(scan, "fingerprint long, linked_to long")
 
 
-def _place(members: DataFrame, masks: list[int], radius: int) -> DataFrame:
-    """Enter each (``mask``, ``fingerprint``) into every table of the family that refines its mask."""
+def _place(members: DataFrame, family: Column) -> DataFrame:
+    """Enter each fingerprint into the table of every mask in ``family``."""
+    masked = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    return members.select(F.explode(family).alias("mask"), "fingerprint").withColumn("masked", masked)
+
+
+def _refine(members: DataFrame, masks: list[int], radius: int) -> DataFrame:
+    """Move each (``mask``, ``fingerprint``) into the tables that cover the bits which its mask leaves free."""
     families = pa.table({"mask": masks, "family": [covering_masks(radius, mask) for mask in masks]})
-    return (
-        members.join(F.broadcast(members.sparkSession.createDataFrame(families)), "mask")
-        .select(F.explode("family").alias("mask"), "fingerprint")
-        .withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    )
+    joined = members.join(F.broadcast(members.sparkSession.createDataFrame(families)), "mask")
+    return _place(joined, F.col("family")).distinct()
 
 
 def hamming_links(fingerprints: DataFrame, radius: int, max_bucket: int = 4096) -> DataFrame:
@@ -99,7 +102,9 @@ def hamming_links(fingerprints: DataFrame, radius: int, max_bucket: int = 4096)
     """
     if not 0 <= radius < max_bucket.bit_length():
         raise ValueError("The radius must not be negative, and max_bucket must be at least 2 ** radius.")
-    placed = _place(fingerprints.select(F.lit(0).cast("long").alias("mask"), "fingerprint"), [0], radius)
+    # Fingerprints are tiny but multiply, so they are spread out further than their size would suggest.
+    spread = fingerprints.select("fingerprint").repartition(task_count(fingerprints.sparkSession), "fingerprint")
+    placed = _place(spread, F.lit(covering_masks(radius)).cast("array<long>"))
     links = fingerprints.select("fingerprint", F.col("fingerprint").alias("linked_to")).limit(0)
     while True:
         crowded = cut_lineage(placed.groupBy(*_BUCKET).count().where(F.col("count") > max_bucket))
@@ -108,4 +113,4 @@ def hamming_links(fingerprints: DataFrame, radius: int, max_bucket: int = 4096)
         marked = join_lookup(placed, crowded, _BUCKET, ["fingerprint"], "left")
         links = links.union(_links_in_buckets(marked.where(F.col("count").isNull()).drop("count"), radius))
         masks = crowded.select("mask").distinct().toArrow()["mask"].to_pylist()
-        placed = cut_lineage(_place(marked.where(F.col("count").isNotNull()), masks, radius).distinct())
+        placed = cut_lineage(_refine(marked.where(F.col("count").isNotNull()), masks, radius))
