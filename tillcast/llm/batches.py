@@ -61,3 +61,9 @@ class Words:
     def firsts(self) -> np.ndarray:
         """The index of each text's first word."""
         return offsets_of(self.counts)[:-1]
+
+    def phrases(self, firsts: np.ndarray, lengths: np.ndarray) -> Iterator[bytes]:
+        """For each first word and number of words, those words joined by one space, in UTF-8."""
+        spaced = utf8_view(join_words(self.flat, np.array([len(self.flat)])))[0].tobytes()
+        starts = utf8_view(self.flat)[1] + np.arange(len(self.flat) + 1)
+        return map(spaced.__getitem__, map(slice, starts[firsts].data, (starts[firsts + lengths] - 1).data))

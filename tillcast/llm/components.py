@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillcast.session import SHUFFLE_PARTITIONS, cut_lineage
+from tillcast.operators.skew import salt
+from tillcast.session import cut_lineage
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     """Add to each (``node``, ``neighbour``) the node's ``least`` neighbour. A hub's edges stay spread over tasks."""
-    salts = int(edges.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    salted = edges.withColumn("salt", F.pmod(F.xxhash64("neighbour"), F.lit(salts)))
+    salted = edges.withColumn("salt", salt(edges, ["neighbour"]))
     least = (
         salted.groupBy("node")
         .agg(F.min("neighbour").alias("least"), F.collect_set("salt").alias("salts"))

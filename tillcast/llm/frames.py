@@ -5,21 +5,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.columns import spare_name
+
 _LAST_ID = 2**63 - 1
 
 
 def columns_except(df: DataFrame, names: Iterable[str]) -> list[Column]:
     """The columns of ``df`` that are not among ``names``, in any case of letters."""
     unwanted = {name.lower() for name in names}
-    return [df[position] for position, name in enumerate(df.columns) if name.lower() not in unwanted]
-
-
-def spare_name(df: DataFrame, stem: str) -> str:
-    """A name for a working column that ``df`` does not use."""
-    taken = {name.lower() for name in df.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
+    return [F.col(f"`{name.replace('`', '``')}`") for name in df.columns if name.lower() not in unwanted]
 
 
 def with_fields(df: DataFrame, record: Column) -> DataFrame:

@@ -5,8 +5,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.columns import spare_name
 from tillcast.llm.expressions import BLANKS, let, lines, text_or_empty
-from tillcast.llm.frames import document_key, join_findings, spare_name, with_fields
+from tillcast.llm.frames import document_key, join_findings, with_fields
 from tillcast.operators.skew import join_lookup
 from tillcast.session import cut_lineage
 
@@ -37,14 +38,29 @@ def frequent_lines(hashed: DataFrame, min_documents: int) -> DataFrame:
     )
 
 
-def _reassemble(all_lines: Column, dropped: Column) -> Column:
-    kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), dropped)
-    rebuilt = F.array_join(F.transform(kept, lambda position: all_lines[position]), "\n")
-    return F.struct(
-        F.when(dropped.isNull(), F.col("text")).otherwise(rebuilt).alias("kept_text"),
-        F.size(all_lines).cast("long").alias("n_lines"),
-        F.coalesce(F.array_size(dropped), F.lit(0)).cast("long").alias("n_dropped"),
+def _mark(docs: DataFrame, name: str, min_documents: int, min_length: int) -> DataFrame:
+    """Attach the positions of the lines that each document loses as the column ``name``; null if none."""
+    hashed = cut_lineage(hashed_lines(docs, min_length))
+    losses = (
+        join_lookup(hashed, frequent_lines(hashed, min_documents), ["line_hash"], spread_by=["document", "position"])
+        .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+        .groupBy("document")
+        .agg(F.collect_set("position"))
     )
+    return join_findings(docs, cut_lineage(losses), name)
+
+
+def _outcome(dropped: Column) -> Column:
+    def reassemble(all_lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), dropped)
+        rebuilt = F.array_join(F.transform(kept, lambda position: all_lines[position]), "\n")
+        return F.struct(
+            F.when(dropped.isNull(), F.col("text")).otherwise(rebuilt).alias("kept_text"),
+            F.size(all_lines).cast("long").alias("n_lines"),
+            F.coalesce(F.array_size(dropped), F.lit(0)).cast("long").alias("n_dropped"),
+        )
+
+    return let(lines(text_or_empty()), reassemble)
 
 
 def drop_frequent_lines(docs: DataFrame, min_documents: int = 5, min_length: int = 40) -> DataFrame:
@@ -59,13 +75,12 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = 5, min_length: int
     Lines travel as hashes and counts combine before each shuffle, so a line in every document costs no more
     than as many different ones. The texts themselves are shuffled once at most.
     """
-    hashed = cut_lineage(hashed_lines(docs, min_length))
-    losses = (
-        join_lookup(hashed, frequent_lines(hashed, min_documents), ["line_hash"], spread_by=["document", "position"])
-        .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-        .groupBy("document")
-        .agg(F.collect_set("position"))
-    )
     dropped = spare_name(docs, "dropped")
-    marked = join_findings(docs, cut_lineage(losses), dropped)
-    return with_fields(marked, let(lines(text_or_empty()), lambda each: _reassemble(each, F.col(dropped)))).drop(dropped)
+    return with_fields(_mark(docs, dropped, min_documents, min_length), _outcome(F.col(dropped))).drop(dropped)
+
+
+def without_frequent_lines(docs: DataFrame, min_documents: int = 5, min_length: int = 40) -> DataFrame:
+    """The same rows and columns, with ``text`` replaced by the ``kept_text`` of ``drop_frequent_lines``."""
+    dropped = spare_name(docs, "dropped")
+    marked = _mark(docs, dropped, min_documents, min_length)
+    return marked.withColumn("text", _outcome(F.col(dropped)).kept_text).drop(dropped)

@@ -72,13 +72,7 @@ def fit_quality_classifier(
     return train_network(examples, steps, seed)
 
 
-def score_quality(docs: DataFrame, network: ByteNetwork, threshold: float = 0.5) -> DataFrame:
-    """Add ``score``, the network's probability for the whole text, and ``accepted``: it reaches ``threshold``.
-
-    A null text scores like an empty one. Rows are independent, nothing but the text is looked at, and there
-    is no shuffle.
-    """
-
+def _score(network: ByteNetwork) -> Column:
     @F.arrow_udf("double")
     def quality(texts: pa.Array) -> pa.Array:
         scores = np.empty(len(texts))
@@ -86,5 +80,19 @@ def score_quality(docs: DataFrame, network: ByteNetwork, threshold: float = 0.5)
             scores[rows] = network.probabilities(texts[rows])
         return pa.array(scores)
 
-    scored = with_fields(docs, F.struct(quality("text").alias("score")))
+    return quality("text")
+
+
+def score_quality(docs: DataFrame, network: ByteNetwork, threshold: float = 0.5) -> DataFrame:
+    """Add ``score``, the network's probability for the whole text, and ``accepted``: it reaches ``threshold``.
+
+    A null text scores like an empty one. Rows are independent, nothing but the text is looked at, and there
+    is no shuffle.
+    """
+    scored = with_fields(docs, F.struct(_score(network).alias("score")))
     return scored.withColumn("accepted", F.col("score") >= threshold)
+
+
+def keep_accepted(docs: DataFrame, network: ByteNetwork, threshold: float = 0.5) -> DataFrame:
+    """The rows, unchanged, that ``score_quality`` accepts."""
+    return docs.where(_score(network) >= threshold)

@@ -1,19 +1,20 @@
 """Each corpus operator over a data folder, with production settings and a compact result."""
 
-import hashlib
 import os
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.llm.html_extraction import extract_text
 from tillcast.llm.language_id import fit_dictionaries, identify_language
 from tillcast.llm.line_dedup import drop_frequent_lines
 from tillcast.llm.mixing import cyclic_weights, plan_mix
+from tillcast.llm.neighbours import nearest_neighbours
 from tillcast.llm.quality_classifier import fit_quality_classifier, score_quality
 from tillcast.llm.quality_rules import BASE_RULES, apply_policy, store_ledger
 from tillcast.llm.simhash import near_duplicate_groups
+from tillcast.llm.substring_dedup import remove_repeats
+from tillcast.llm.tokenization import encode_texts
 from tillcast.session import new_workspace
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -55,12 +56,45 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_policy(ledger).select("doc_id", *measurements, base_failed, "kept", "failures", "policy_version")
 
 
+def tokenize_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Add packed ``token_ids``, ``n_tokens``, and digests of the ids and of what they decode to.
+
+    The folder of the tokenizer file defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    digests = {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": _sha256("decoded_text")}
+    return encode_texts(docs, path, packed=True, round_trip=True).withColumns(digests).drop("decoded_text")
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of BPE tokens, and digests of its ids and of their decoding."""
+    tokenized = tokenize_with_digests(read(spark, data_dir, "documents"))
+    return tokenized.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses to passages seen before, and a digest of what it keeps."""
+    cleaned = remove_repeats(read(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", _sha256("kept_text").alias("kept_sha256"))
+
+
 def frequent_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many boilerplate lines every document loses, and a digest of what it keeps."""
     cleaned = drop_frequent_lines(read(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", _sha256("kept_text").alias("kept_sha256"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's title and visible text."""
+    return extract_text(read(spark, data_dir, "pages")).select("page_id", "url", "title", "text")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products found among all embeddings for every twentieth id."""
+    embeddings = read(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's likeliest language, ``rejected`` if too close to call. Held-out documents teach nothing."""
     docs = read(spark, data_dir, "documents")

@@ -9,10 +9,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.batches import Words, bounded_slices, join_words, offsets_of, ranges, utf8_view
+from tillcast.columns import spare_name
+from tillcast.llm.batches import Words, bounded_slices, offsets_of, ranges
 from tillcast.llm.components import connected_components
 from tillcast.llm.covering import hamming_links
-from tillcast.llm.frames import document_key, spare_name
+from tillcast.llm.frames import document_key
 from tillcast.operators.skew import join_salted
 from tillcast.session import cut_lineage
 
@@ -25,12 +26,8 @@ def _shingle_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The XXH64 of every shingle, text after text, and how many shingles each text has."""
     widths = np.minimum(words.counts, length)
     n_shingles = np.where(widths > 0, words.counts - widths + 1, 0)
-    first = ranges(words.firsts, n_shingles)
-    spaced = utf8_view(join_words(words.flat, np.array([len(words.flat)])))[0].tobytes()
-    starts = utf8_view(words.flat)[1] + np.arange(len(words.flat) + 1)
-    cuts = map(slice, starts[first].data, (starts[first + np.repeat(widths, n_shingles)] - 1).data)
-    hashes = map(xxhash.xxh64_intdigest, map(spaced.__getitem__, cuts), repeat(_SEED))
-    return np.fromiter(hashes, "<u8", len(first)), n_shingles
+    shingles = words.phrases(ranges(words.firsts, n_shingles), np.repeat(widths, n_shingles))
+    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8", n_shingles.sum()), n_shingles
 
 
 def _fingerprints(texts: pa.Array, length: int) -> np.ndarray:
