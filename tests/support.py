@@ -1,5 +1,7 @@
 """Helpers shared by the tests."""
 
+from collections import Counter
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, timedelta
 from unittest.mock import patch
@@ -106,6 +108,18 @@ def lose_executors(spark: SparkSession) -> None:
         environment.blockManager().master().removeRdd(rdd_id, True)
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the rows that its stages ``read`` from files, ``shuffled`` and ``wrote``."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    first_stage = context.dagScheduler().nextStageId()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), wrote=stage.outputRecords())
+
+
 def sql_session(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the data folder's tables as views."""
     connection = duckdb.connect()

@@ -79,10 +79,13 @@ def test_a_stream_without_an_inbox_is_an_error(run):
     assert run("stream files --inbox @nowhere --output @live") == 1
 
 
-def test_a_stream_catches_up_and_stops(spark, run, tmp_path):
+def test_streams_catch_up_stop_and_share_an_output_folder(spark, run, tmp_path):
     feed_of(spark, series("A", [1, 2])).write.parquet(str(tmp_path / "inbox"))
-    assert run("stream spells --inbox @inbox --output @live") == 0
+    for job in ("baselines", "smoothing", "spells"):
+        assert run(f"stream {job} --inbox @inbox --output @live") == 0
     assert tuples(read_table(spark, str(tmp_path / "live/spells"))) == [("A", day(1), day(2), 2, 3)]
+    assert tuples(read_table(spark, str(tmp_path / "live/baseline_models")), "ma_kwd") == [(1.5,)]
+    assert tuples(read_table(spark, str(tmp_path / "live/smoothing_models")), "n_used_kwd") == [(2,)]
 
 
 def test_queries_are_listed_and_run_by_name(spark, run, odd_dir, tmp_path, capsys):

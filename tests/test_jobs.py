@@ -15,7 +15,6 @@ from tillcast.plans import cleaning, ingest, maintenance, prediction, scoring, t
 from tillcast.sources.deliveries import archived_files
 from tillcast.sources.files import read_table
 from tillcast.sources.inputs import Inputs
-from tillcast.sources.tables import Table
 
 
 @pytest.fixture
@@ -23,18 +22,19 @@ def inputs(spark, odd_dir) -> Inputs:
     return Inputs(spark, odd_dir)
 
 
-def written_keys(spark, path) -> list[tuple[str, str]]:
+def written_keys(path: Path) -> list[tuple[str, str]]:
     """Machine and day of a CSV table's rows, in the order of its part files."""
-    [folder] = Table(spark, str(path)).locations()
     keys = []
-    for part in sorted(Path(folder).glob("part-*.csv")):
+    for part in sorted(path.glob("current/part-*.csv")):
         with part.open(newline="", encoding="utf-8") as lines:
             keys += [(row["atm_id"], row["dt"]) for row in csv.DictReader(lines)]
     return keys
 
 
 def commits(folder: Path) -> dict[str, int]:
-    return {str(path.parent.relative_to(folder)): len(list(path.glob("*.json"))) for path in folder.rglob("_commits")}
+    """How often each output below ``folder`` has been published."""
+    outputs = (path.parent for path in folder.rglob("_versions"))
+    return {str(path.relative_to(folder)): len([*path.glob("current"), *path.glob("*/earlier-*")]) for path in outputs}
 
 
 def test_outputs_are_ordered_across_their_files(spark, inputs, tmp_path, tiny_tasks):
@@ -42,7 +42,7 @@ def test_outputs_are_ordered_across_their_files(spark, inputs, tmp_path, tiny_ta
     cleaning.featurize(panel, str(tmp_path / "features"), file_format="csv")
     prediction.run_prediction(inputs.requests, inputs.all_deployed(), str(tmp_path))
     for name in ("panel", "features", "naive", "moving_average", "ses", "final"):
-        keys = written_keys(spark, tmp_path / name)
+        keys = written_keys(tmp_path / name)
         assert keys and keys == sorted(keys)
 
 

@@ -1,4 +1,4 @@
-"""Readers, writers and all-or-nothing tables. The awkward text and the failures are made up for these tests."""
+"""Readers and writers. The awkward text and the faulty files are made up for these tests."""
 
 from pathlib import Path
 
@@ -11,13 +11,11 @@ from tillcast.models.baselines import fit_naive
 from tillcast.models.catalog import MOVING_AVERAGE, NAIVE, SES
 from tillcast.operators.panel import clean_panel
 from tillcast.operators.standardize import MissingColumnsError, training_history
-from tillcast.operators.totals import add_totals
 from tillcast.session import setting
 from tillcast.sources.deliveries import file_records, read_files, sound_records
 from tillcast.sources.files import ColumnTypeError, read_feed, read_table, write_table
 from tillcast.sources.model_store import check_model, load_model
 from tillcast.sources.replay import replay_rows
-from tillcast.sources.tables import Table, by_machine, by_month
 
 HEADER = "dt,atm_id,withdrawn_kwd,withdraw_count\n"
 
@@ -90,48 +88,6 @@ def test_a_parameter_table_of_the_wrong_shape_is_refused(spark):
         check_model(frame(spark, "atm_id string, last_withdrawn_kwd int, last_withdraw_count date", [("A",)]), NAIVE)
 
 
-def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
-    table = Table(spark, str(tmp_path)).replace(spark.range(3))
-    [first] = table.locations()
-    with pytest.raises(Exception, match="broken"):
-        table.replace(spark.range(100).where(F.assert_true(F.col("id") < 99, "broken").isNull()))
-    assert Table(spark, str(tmp_path)).read().count() == 3
-    assert table.replace(spark.range(5)).read().count() == 5
-    assert first in table.superseded() and not set(table.superseded()) & set(table.locations())
-
-
-def test_a_table_leaves_other_files_in_its_folder_alone(spark, tmp_path):
-    (tmp_path / "v0 notes.txt").write_text("mine")
-    table = Table(spark, str(tmp_path)).replace(spark.range(1))
-    assert table.superseded() == [] and (tmp_path / "v0 notes.txt").read_text() == "mine"
-
-
-def test_a_merge_rewrites_only_the_months_that_it_touches_and_only_once(spark, tmp_path):
-    table = Table(spark, str(tmp_path), partition_by=by_month())
-    table.replace(amounts_of(spark, [("A", 1, 1), ("A", 40, 2)]))
-    january = next(path for path in table.locations() if path.endswith("202401"))
-    for _ in range(2):
-        table.merge(amounts_of(spark, [("A", 40, 3), ("A", 70, 4)]), add_totals, label="load")
-    assert tuples(table.read(), "withdrawn_kwd") == [(1,), (4,), (5,)]
-    assert january in table.locations() and len(table.locations()) == 3
-
-
-def test_a_merge_under_another_partitioning_is_refused(spark, tmp_path):
-    rows = amounts_of(spark, [("A", 1, 1)])
-    Table(spark, str(tmp_path), partition_by=by_machine(8)).replace(rows)
-    with pytest.raises(ValueError, match="8 buckets"):
-        Table(spark, str(tmp_path), partition_by=by_machine(16)).merge(rows, add_totals)
-
-
-def test_compacting_forgets_nothing(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
-    for number in range(2):
-        table.append(spark.range(number, number + 1), f"load {number}", receipts=spark.range(number, number + 1))
-    table.compact()
-    assert (len(table.locations()), tuples(table.read())) == (1, [(0,), (1,)])
-    assert table.is_at("load 1") and tuples(table.unseen(spark.range(3), "id")) == [(2,)]
-
-
 def test_a_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
     sizes = []
     for inbox in replay_rows(spark.range(-50, 250), str(tmp_path), "id"):

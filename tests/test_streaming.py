@@ -31,12 +31,12 @@ def assert_as_stated(spark, path, data_dir: str, name: str) -> None:
     ("name", "start", "table", "in_order"),
     [
         ("stream_daily_totals", totals.daily_totals, "totals", False),
-        ("stream_drop_resent_rows", intake.drop_resends, "reports", False),
+        ("stream_drop_resent_rows", intake.drop_resends, "distinct_reports", False),
         ("stream_reporting_spells", totals.reporting_spells, "spells", False),
         ("stream_region_sliding_totals", totals.region_sliding_totals, "periods", False),
-        ("stream_baseline_models", models.baseline_models, "models", False),
+        ("stream_baseline_models", models.baseline_models, "baseline_models", False),
         ("stream_next_day_features", models.next_day_features, "features", False),
-        ("stream_ses_levels", models.smoothing_models, "models", True),
+        ("stream_ses_levels", models.smoothing_models, "smoothing_models", True),
     ],
 )
 def test_feed_streams(spark, odd_dir, tmp_path, name, start, table, in_order):
@@ -65,7 +65,7 @@ def test_late_reports_are_set_aside_once(spark, tmp_path):
         feed.where(load).write.parquet(inbox, mode="append")
         crash_and_resume(spark, job, "late_reports")
     assert tuples(read_table(spark, str(tmp_path / "late_reports")), "dt", "seq") == [(day(1), 1), (day(1), 3)]
-    assert tuples(read_table(spark, str(tmp_path / "models")), "n_used_kwd", "n_late") == [(3, 2)]
+    assert tuples(read_table(spark, str(tmp_path / "smoothing_models")), "n_used_kwd", "n_late") == [(3, 2)]
 
 
 def test_the_load_log_accounts_for_the_tables_beside_it(spark, odd_dir, tmp_path):

@@ -24,6 +24,11 @@ def _fits_broadcast(df: DataFrame) -> bool:
     return df.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0] <= BROADCAST_BYTES
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Measure a table that is cheap to read again, and mark it for broadcast if it is small."""
+    return F.broadcast(df) if _fits_broadcast(df) else df
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from tillcast.plans.logs import log, log_figures
 from tillcast.session import cut_lineage
 from tillcast.sources.deliveries import read_files, sound_records
 from tillcast.sources.files import write_table
-from tillcast.sources.tables import Table
+from tillcast.sources.publications import Publication
 
 
 class EmptyPanelError(ValueError):
@@ -46,7 +46,7 @@ def clean(
 
     Without ``allow_empty``, a feed that leaves no row fails and the earlier panel stays.
     """
-    table = Table(feed.sparkSession, output, file_format)
+    table = Publication(feed.sparkSession, output, file_format)
     if table.is_at(run_id):
         log.info("clean panel: already written by run %s", run_id)
         return table.read()

@@ -12,6 +12,7 @@ from tillcast.models.catalog import SES
 from tillcast.models.smoothing import advance_levels, fit_ses
 from tillcast.operators.daily import daily_totals
 from tillcast.operators.forecast import finalize_forecast
+from tillcast.operators.ordering import by_machine_range
 from tillcast.operators.panel import align_daily, cap_outliers
 from tillcast.operators.skew import join_lookup
 from tillcast.operators.standardize import (
@@ -26,15 +27,21 @@ from tillcast.operators.totals import REGION_SEQ, add_totals, newest_versions, r
 from tillcast.plans.ingest import file_receipts, screen_files
 from tillcast.session import cut_lineage
 from tillcast.sources.deliveries import FILE_ID, sound_records
-from tillcast.sources.tables import Table, by_machine, by_month
+from tillcast.sources.tables import Table
 
 
-def _monthly(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, partition_by=by_month())
+def _per_day(spark: SparkSession, path: str) -> Table:
+    """A load brings a few days of many machines, so the day leads the key."""
+    return Table(spark, path, key=(DAY, ID))
+
+
+def _panel(spark: SparkSession, path: str) -> Table:
+    """A refresh needs all days of some machines, so the machine leads the key."""
+    return Table(spark, path, key=KEY)
 
 
 def _per_machine(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, partition_by=by_machine())
+    return Table(spark, path, key=[ID])
 
 
 def _first_arrivals(rows: DataFrame, table: Table) -> DataFrame:
@@ -51,12 +58,12 @@ def _totals_of(feed: DataFrame, delivered: bool) -> DataFrame:
 
 def store_totals(feed: DataFrame, path: str) -> None:
     """Start the table of daily totals from a feed."""
-    _monthly(feed.sparkSession, path).replace(_totals_of(feed, delivered=False))
+    _per_day(feed.sparkSession, path).replace(_totals_of(feed, delivered=False))
 
 
 def load_totals(files: DataFrame, path: str) -> None:
-    """Add delivered files to the daily totals, rewriting only the months they touch. Known files are skipped."""
-    table = _monthly(files.sparkSession, path)
+    """Add delivered files to the daily totals, writing only the days they touch. Known files are skipped."""
+    table = _per_day(files.sparkSession, path)
     records = screen_files(table.unseen(files, FILE_ID))
     table.merge(_totals_of(sound_records(records), delivered=True), add_totals, receipts=file_receipts(records))
 
@@ -77,7 +84,7 @@ def _panel_over(totals: DataFrame) -> DataFrame:
 
 def store_panel(feed: DataFrame, path: str) -> None:
     """Start a clean panel that ``refresh_panel`` can keep up to date."""
-    _per_machine(feed.sparkSession, path).replace(_panel_over(add_totals(report_totals(feed))))
+    _panel(feed.sparkSession, path).replace(_panel_over(by_machine_range(add_totals(report_totals(feed)))))
 
 
 def _panel_action(panel: DataFrame) -> Column:
@@ -98,11 +105,10 @@ def refresh_panel(arrivals: DataFrame, path: str) -> DataFrame:
     Reports must bring a unique ``seq`` of their own, and each is only ever merged once.
     """
     require_columns(arrivals=(arrivals, (SEQ, DAY, ID)))
-    table = _per_machine(arrivals.sparkSession, path)
+    table = _panel(arrivals.sparkSession, path)
     new = _first_arrivals(arrivals, table)
     news = add_totals(report_totals(new))
-    machines = cut_lineage(news.select(ID).distinct())
-    stored = table.read(near=machines).join(machines, ID, "left_semi")
+    stored = table.read(matching=cut_lineage(news.select(ID).distinct()))
 
     earlier = stored.select(*KEY, "uncapped.*", F.struct(*stored.drop(*KEY).columns).alias("old"))
     both = news.unionByName(earlier, allowMissingColumns=True).repartition(ID)
@@ -111,7 +117,7 @@ def refresh_panel(arrivals: DataFrame, path: str) -> DataFrame:
     marked = rebuilt.withColumn("action", _panel_action(rebuilt))
     changes = cut_lineage(marked.where(F.col("action").isNotNull() | topped_up).drop("old"))
 
-    table.upsert(changes.drop("action"), KEY, receipts=new.select(SEQ))
+    table.upsert(changes.drop("action"), receipts=new.select(SEQ))
     return changes.drop("uncapped").dropna(subset=["action"])
 
 
@@ -133,7 +139,7 @@ def retrain_due(feed: DataFrame, path: str) -> DataFrame:
     latest = history.groupBy(ID).agg(F.max(DAY).alias(DAY)).join(stored, ID, "left")
     outgrown = latest.where(F.col("last_train_dt").isNull() | (F.col(DAY) > F.col("last_train_dt")))
     due = cut_lineage(outgrown.select(ID, "action").fillna("inserted"))
-    table.upsert(fit_ses(join_lookup(history, due.select(ID), [ID], (DAY, SEQ), "left_semi")), [ID])
+    table.upsert(fit_ses(join_lookup(history, due.select(ID), [ID], (DAY, SEQ), "left_semi")))
     return table.read().join(due, ID, "left").fillna("kept", subset=["action"])
 
 
@@ -141,7 +147,7 @@ def advance_models(feed: DataFrame, path: str) -> DataFrame:
     """Move the stored levels on over newer reports; returns every model with its number of new rows."""
     table = _per_machine(feed.sparkSession, path)
     advanced = cut_lineage(advance_levels(training_history(feed), table.read()))
-    table.upsert(advanced.where(F.col("n_new") > 0).drop("n_new"), [ID])
+    table.upsert(advanced.where(F.col("n_new") > 0).drop("n_new"))
     return advanced
 
 
@@ -153,8 +159,8 @@ def load_submissions(submissions: DataFrame, output: str) -> None:
     """
     require_columns(submissions=(submissions, (SEQ, DAY, ID, *PREDICTIONS)))
     spark = submissions.sparkSession
-    Table(spark, f"{output}/quarantine").insert_new(rejected_reports(submissions), [SEQ])
-    table = _monthly(spark, f"{output}/forecasts")
+    Table(spark, f"{output}/quarantine", key=[SEQ]).insert_new(rejected_reports(submissions))
+    table = _per_day(spark, f"{output}/forecasts")
     new = _first_arrivals(drop_null_keys(typed_rows(submissions, PREDICTIONS)), table)
     versions = finalize_forecast(new).withColumn("n_versions", F.lit(1).cast("bigint"))
-    table.merge(versions, newest_versions, receipts=new.select(SEQ))
+    table.merge(newest_versions(versions), newest_versions, receipts=new.select(SEQ))

@@ -26,7 +26,7 @@ from tillcast.plans.training import train_models
 from tillcast.session import concurrently, cut_lineage
 from tillcast.sources.files import read_table
 from tillcast.sources.model_store import load_models
-from tillcast.sources.tables import Table
+from tillcast.sources.publications import Publication
 
 
 def score_forecasts(actuals: DataFrame, forecasts: Mapping[str, DataFrame], grid: Grid = Grid.IF_SHORT) -> DataFrame:
@@ -64,7 +64,7 @@ def run_cycle(
         feed=(feed, REQUIRED_TO_TRAIN), requests=(requests, REQUEST_COLUMNS), actuals=(actuals, ACTUAL_COLUMNS)
     )
     spark = feed.sparkSession
-    scores = Table(spark, f"{output}/scores")
+    scores = Publication(spark, f"{output}/scores")
     if not scores.is_at(run_id):
         train_models(feed, f"{output}/models", run_id=run_id)
         models = load_models(spark, f"{output}/models")

@@ -13,7 +13,7 @@ from tillcast.plans.cleaning import clean, featurize
 from tillcast.plans.logs import log_table
 from tillcast.session import concurrently, cut_lineage
 from tillcast.sources.model_store import save_model
-from tillcast.sources.tables import Table
+from tillcast.sources.publications import Publication
 
 
 def train_models(
@@ -28,7 +28,7 @@ def train_models(
     Models that this ``run_id`` has already saved are not trained again.
     """
     spark = feed.sparkSession
-    tables = {model.name: Table(spark, f"{folder}/{model.name}") for model in models}
+    tables = {model.name: Publication(spark, f"{folder}/{model.name}") for model in models}
     due = [name for name, table in tables.items() if not table.is_at(run_id)]
     history = cut_lineage(training_history(feed)) if len(due) > 1 else training_history(feed)
 

@@ -10,7 +10,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillcast.columns import SEQ
 from tillcast.operators.standardize import coerce_numeric, normalize_headers, parse_dates, require_columns
 from tillcast.sources.folders import Folder
-from tillcast.sources.tables import CSV_DIALECT, Table
+from tillcast.sources.publications import CSV_DIALECT, Publication
+from tillcast.sources.tables import Table
 
 _NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
 _READABLE_AS = {
@@ -78,10 +79,9 @@ def read_table(
     With a ``schema`` of names and types, the result is checked against it and converted.
     """
     folder = existing_folder(spark, path)
-    table = Table(spark, path)
-    if table.exists():
-        rows = table.read()
-    elif folder.path.endswith(".parquet") or folder.last_match("{*,*/*,*/*/*}.parquet"):
+    if written := [output for output in (Publication(spark, path), Table(spark, path)) if output.exists()]:
+        rows = written[0].read()
+    elif folder.path.endswith(".parquet") or folder.has_match("{*,*/*,*/*/*}.parquet"):
         rows = spark.read.parquet(folder.path)
         if SEQ not in normalize_headers(rows).columns:
             rows = rows.withColumn(SEQ, F.struct("_metadata.file_path", "_metadata.row_index"))
@@ -91,5 +91,5 @@ def read_table(
 
 
 def write_table(df: DataFrame, path: str, file_format: str = "parquet", label: str | None = None) -> DataFrame:
-    """Replace the table at ``path`` in one step, and return its rows as read back."""
-    return Table(df.sparkSession, path, file_format).replace(df, label).read()
+    """Publish ``df`` as ``path/current`` in place of any earlier result, and return its rows as read back."""
+    return Publication(df.sparkSession, path, file_format).replace(df, label).read()

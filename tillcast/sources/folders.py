@@ -26,10 +26,13 @@ class Folder:
         """The entries of a folder, sorted."""
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name of the last path in sort order that matches a glob."""
-        matches = self._fs.globStatus(self._at(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def has_match(self, pattern: str) -> bool:
+        """Whether any path below matches a glob."""
+        return bool(self._fs.globStatus(self._at(pattern)))
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

@@ -1,167 +1,122 @@
-"""Output tables that change all at once or not at all.
+"""Parquet tables that grow load by load, at a cost that follows the load and not the table.
 
-Spark's overwrite mode deletes the old output before it writes the new one, so a failed job leaves
-nothing. Here every write goes to a fresh subfolder, and a small commit file, written last, lists the
-subfolders that now make up the table:
+Each load is written aside, with just its new or changed rows, and then renamed into place:
 
-    panel/v000001-3f2a9c1d/part-*.parquet
-    panel/v000002-b07e44aa/part-*.parquet
-    panel/_commits/000000002.json
+    totals/current/load_no=7/part-*.parquet
+    totals/current/load_no=8/part-*.parquet
 
-Readers follow the latest commit. Nothing is ever deleted; ``superseded`` tells a retention policy
-what may go. A table has one writer at a time.
+So ``current`` is an ordinary partitioned table. Where a key occurs in several loads, the last one counts.
+Small loads are gathered into one as they pile up. As with a ``Publication``, nothing is deleted: gathered
+loads move to ``_versions``. A table has one writer at a time.
 """
 
 import json
-import re
-import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.columns import DAY, ID
+from tillcast.operators.skew import broadcast_if_small
 from tillcast.session import cut_lineage
 from tillcast.sources.folders import Folder
+from tillcast.sources.publications import ABOUT, CURRENT, aside
 
-# Standard CSV that keeps text exactly: doubled quotes, no backslash escapes, no trimming.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {**CSV_DIALECT, "multiLine": True, "lineSep": "\n", "enforceSchema": False},
-}
-
-_WRITE_FOLDER = re.compile(r"v([0-9]{6,})-[0-9a-f]{8}(-receipts)?")
-_PART = "part"
-_WHOLE = ""
-_WRITERS_PER_PARTITION = 8
+LOAD = "load_no"
+MAX_LOADS = 8
+_RECEIPTS = "_receipts/keys"
+# Up to this many values, a scan is told each one. Beyond that it is told their range.
+_LISTED_VALUES = 200
 
 
 @dataclass(frozen=True)
-class Partitioning:
-    """An integer expression with few distinct values, and the name under which a table remembers it."""
-
-    name: str
-    value: Column
-
+class _About:
+    """What the latest load says of the table. It stands for all loads from ``first`` on."""
 
-def by_month(day: str = DAY) -> Partitioning:
-    """For machine-day tables, as a load rarely reaches back more than a few months."""
-    return Partitioning(f"month of {day}", F.year(day) * 100 + F.month(day))
+    first: int
+    label: str | None
+    schema: dict
+    replacing_key: list[str]
 
 
-def by_machine(buckets: int = 8) -> Partitioning:
-    """A hash of the id, for tables whose changes are worked out per machine."""
-    return Partitioning(f"{buckets} buckets of {ID}", F.pmod(F.xxhash64(ID), F.lit(buckets)))
+def _name(load: int) -> str:
+    return f"{CURRENT}/{LOAD}={load}"
 
 
-@dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    label: str | None = None
-    file_format: str = "parquet"
-    partitioning: str | None = None
-    schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    receipts: list[str] = field(default_factory=list)
+def _having(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with one of these keys, null equalling null. Parquet skips pages by the keys' first column."""
+    leading = F.col(keys.columns[0])
+    lowest, highest, n_values = keys.agg(F.min(leading), F.max(leading), F.approx_count_distinct(leading)).first()
+    few = n_values <= _LISTED_VALUES
+    near = leading.isin(keys.agg(F.collect_set(leading)).first()[0]) if few else leading.between(lowest, highest)
+    wanted = broadcast_if_small(keys.select(F.struct("*").alias("_wanted")))
+    return rows.where(near | leading.isNull()).join(wanted, F.struct(*keys.columns) == F.col("_wanted"), "left_semi")
 
 
 class Table:
-    """A folder of Parquet or CSV files with all-or-nothing writes.
-
-    With ``partition_by``, merges read and rewrite only the partitions that their rows fall into. Readers
-    need neither it nor the file format; writers other than ``replace`` must give the table's own.
+    """A table whose loads are sorted by ``key``. Put first the column in which a load varies least.
 
-    Two things make a repeated write harmless. A write whose ``label`` equals that of the latest commit
-    is skipped, which covers a restarted run and a replayed micro-batch. And ``receipts`` for the inputs
-    of a load are committed together with its rows, so that ``unseen`` can hold them back later.
+    Two things make a repeated write harmless. A write whose ``label`` equals that of the latest load is skipped,
+    which covers a replayed micro-batch. And ``receipts`` for the inputs of a load arrive together with its rows,
+    so that ``unseen`` can hold those inputs back later.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, file_format: str = "parquet", partition_by: Partitioning | None = None
-    ):
-        if file_format not in _FORMAT_OPTIONS:
-            raise ValueError(f"Unknown file format {file_format!r}; choose from {sorted(_FORMAT_OPTIONS)}")
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._file_format = file_format
-        self._partition_by = partition_by
+        self._key = list(key)
         self.path = self._folder.path
 
     def exists(self) -> bool:
-        """Whether anything was committed."""
-        return self._head().version > 0
+        """Whether anything was loaded."""
+        return bool(self._state()[0])
 
     def is_at(self, label: str | None) -> bool:
-        """Whether the latest commit carries this label."""
-        return label is not None and self._head().label == label
-
-    def locations(self) -> list[str]:
-        """The folders that hold the current rows, for tools that read plain files."""
-        return [self._folder / name for names in self._head().folders.values() for name in names]
-
-    def superseded(self) -> list[str]:
-        """The subfolders of earlier and of failed writes that the table no longer needs."""
-        head = self._head()
-        needed = {name.split("/")[0] for names in [*head.folders.values(), head.receipts] for name in names}
-        writes = filter(None, map(_WRITE_FOLDER.fullmatch, self._folder.names()))
-        finished = (write[0] for write in writes if int(write[1]) <= head.version)
-        return [self._folder / name for name in finished if name not in needed]
-
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``near``, only those in the partitions that its rows fall into."""
-        head = self._head()
-        if not head.version:
-            raise FileNotFoundError(f"No table has been committed at {self.path}")
-        return self._read(head, list(head.folders) if near is None else self._partitions_of(near))
+        """Whether the latest load carries this label."""
+        return label is not None and getattr(self._state()[1], "label", None) == label
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``matching``, which has some or all key columns, only those that it names.
+
+        Stored rows are reduced to the named ones before any shuffle, unless those are too many to broadcast.
+        """
+        loads, about = self._state()
+        if not loads:
+            raise FileNotFoundError(f"Nothing has been loaded at {self.path}")
+        return self._read(loads, about, matching)
 
     def unseen(self, rows: DataFrame, key: str, since: int | None = None) -> DataFrame:
         """The rows for whose ``key`` no earlier load left a receipt. Receipts below ``since`` are not read."""
-        receipts = [self._folder / name for name in self._head().receipts]
-        if not receipts:
+        if (seen := self._receipts(self._state()[0])) is None:
             return rows
-        seen = self._spark.read.schema(rows.select(key).schema).parquet(*receipts)
         if since is not None:
             seen = seen.where(F.col(key) >= since)
         return rows.join(seen, key, "left_anti").select(*rows.columns)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> "Table":
-        """Make ``rows`` the whole table. An unpartitioned table keeps their order across its part files."""
-        if not self.is_at(label):
-            self._commit(_Commit(self._head().version), rows, label=label)
+    def replace(self, rows: DataFrame) -> "Table":
+        """Start afresh with ``rows``, forgetting all receipts."""
+        self._add(rows, first=0)
         return self
 
     def append(self, rows: DataFrame, label: str | None = None, receipts: DataFrame | None = None) -> None:
-        """Add rows."""
+        """Add rows, whatever their keys."""
         if not self.is_at(label):
-            self._commit(self._head(), rows, label=label, receipts=receipts)
-
-    def insert_new(self, rows: DataFrame, key: Sequence[str], label: str | None = None) -> None:
-        """Add the rows whose ``key`` the table lacks. In keys, null equals null."""
-        if self.is_at(label):
-            return
-        if self.exists():
-            rows = cut_lineage(rows)
-            stored = self.read(near=rows)
-            rows = rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in key], "left_anti")
-        self.append(rows, label)
-
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], label: str | None = None, receipts: DataFrame | None = None
-    ) -> None:
-        """Add rows, replacing the stored ones with the same ``key``."""
+            self._add(rows, label, receipts)
 
-        def combine(new: DataFrame, stored: DataFrame | None) -> DataFrame:
-            return new if stored is None else new.unionByName(stored.join(new, list(key), "left_anti"))
-
-        self.rewrite(rows, combine, label, receipts)
+    def insert_new(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add the rows whose key the table lacks."""
+        if not self.is_at(label):
+            if self.exists():
+                rows = cut_lineage(rows)
+                stored = self.read(rows.select(*self._key)).select(F.struct(*self._key).alias("_stored"))
+                rows = rows.join(stored, F.struct(*self._key) == F.col("_stored"), "left_anti")
+            self._add(rows, label)
+
+    def upsert(self, rows: DataFrame, label: str | None = None, receipts: DataFrame | None = None) -> None:
+        """Add rows in place of all stored ones with their keys, which must not be null."""
+        if not self.is_at(label):
+            self._add(rows, label, receipts, self._key)
 
     def merge(
         self,
@@ -169,88 +124,80 @@ class Table:
         reduce: Callable[[DataFrame], DataFrame],
         label: str | None = None,
         receipts: DataFrame | None = None,
+        unpack: Callable[[DataFrame], DataFrame] = lambda stored: stored,
     ) -> None:
-        """Fold rows into the table: ``reduce`` gets them together with the stored rows that they may affect."""
-
-        def combine(new: DataFrame, stored: DataFrame | None) -> DataFrame:
-            return reduce(new if stored is None else new.unionByName(stored))
-
-        self.rewrite(rows, combine, label, receipts)
-
-    def rewrite(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame | None], DataFrame],
-        label: str | None = None,
-        receipts: DataFrame | None = None,
-    ) -> None:
-        """Replace the partitions that ``rows`` fall into by ``combine(rows, their stored rows or None)``."""
-        if self.is_at(label):
-            return
-        head, touched, stored = self._head(), [], None
-        if head.version:
-            rows = cut_lineage(rows)
-            touched = self._partitions_of(rows)
-            stored = self._read(head, touched)
-        self._commit(head, combine(rows, stored), touched, label, receipts)
-
-    def compact(self) -> None:
-        """Gather the folders of many small appends into one. Rows, label and receipts stay as they are."""
-        head = self._head()
-        self._commit(head, self.read(), list(head.folders), head.label)
-
-    def _head(self) -> _Commit:
-        latest = self._folder.last_match("_commits/*.json")
-        return _Commit(**json.loads(self._folder.read_text(f"_commits/{latest}"))) if latest else _Commit()
-
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        """Months or buckets, so a short list however many rows there are."""
-        if self._partition_by is None:
-            return list(self._head().folders)
-        return [str(part) for part in rows.agg(F.collect_set(self._partition_by.value)).first()[0]]
-
-    def _read(self, commit: _Commit, partitions: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        paths = [self._folder / name for part in partitions for name in commit.folders.get(part, [])]
-        if not paths:
-            return self._spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self._spark.read.load(paths, commit.file_format, schema, **_FORMAT_OPTIONS[commit.file_format])
-
-    def _commit(
+        """Upsert ``reduce`` of the given rows and the stored ones with their keys, which ``unpack`` makes alike."""
+        if not self.is_at(label):
+            if self.exists():
+                rows = cut_lineage(rows)
+                rows = rows.unionByName(unpack(self.read(rows.select(*self._key))))
+            self._add(reduce(rows), label, receipts, self._key)
+
+    def compact(self, since: int = 0) -> None:
+        """Gather the loads numbered ``since`` or higher into one. Rows, label and receipts stay as they are."""
+        loads, about = self._state()
+        loads = [load for load in loads if load >= since]
+        self._add(self._read(loads, about), about.label, self._receipts(loads), about.replacing_key, first=since)
+
+    def _state(self) -> tuple[list[int], _About | None]:
+        """The numbers of the loads that count. Those that the latest one stands for are moved aside."""
+        names = self._folder.names(CURRENT) if self._folder.exists(CURRENT) else []
+        loads = sorted(int(name.removeprefix(f"{LOAD}=")) for name in names if name.startswith(f"{LOAD}="))
+        if not loads:
+            return [], None
+        about = _About(**json.loads(self._folder.read_text(f"{_name(loads[-1])}/{ABOUT}")))
+        while len(loads) > 1 and loads[-2] >= about.first:
+            self._folder.move(_name(loads.pop(-2)), aside("earlier"))
+        return loads, about
+
+    def _read(self, loads: Sequence[int], about: _About, matching: DataFrame | None = None) -> DataFrame:
+        schema, key = StructType.fromJson(about.schema), about.replacing_key
+        reader = self._spark.read.schema(schema).option("basePath", self._folder / CURRENT)
+        rows = reader.parquet(*(self._folder / _name(load) for load in loads))
+        if matching is not None:
+            rows = _having(rows, matching)
+        if not key or len(loads) == 1:
+            return rows.drop(LOAD)
+        if matching is not None:
+            rows = rows.withColumn("_latest", F.max(LOAD).over(Window.partitionBy(*key)))
+        else:
+            later = rows.where(F.col(LOAD) > loads[0]).groupBy(*key).agg(F.max(LOAD).alias("_latest"))
+            rows = rows.join(later, key, "left")
+        return rows.where(F.col(LOAD) == F.coalesce("_latest", LOAD)).select(*schema.names)
+
+    def _receipts(self, loads: Sequence[int]) -> DataFrame | None:
+        names = filter(self._folder.exists, (f"{_name(load)}/{_RECEIPTS}" for load in loads))
+        paths = [self._folder / name for name in names]
+        return self._spark.read.parquet(*paths) if paths else None
+
+    def _add(
         self,
-        head: _Commit,
         rows: DataFrame,
-        replaced: Sequence[str] = (),
         label: str | None = None,
         receipts: DataFrame | None = None,
+        replacing_key: Sequence[str] = (),
+        first: int | None = None,
     ) -> None:
-        layout = (self._file_format, self._partition_by.name if self._partition_by else None)
-        if head.schema and layout != (head.file_format, head.partitioning):
-            raise ValueError(f"{self.path} is laid out as {head.file_format, head.partitioning}, not as {layout}")
-        version = head.version + 1
-        name = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
-        folders = {part: names for part, names in head.folders.items() if part not in replaced}
-        for part, folder in self._write(rows, name).items():
-            folders[part] = [*folders.get(part, []), folder]
-        all_receipts = list(head.receipts)
+        loads, earlier = self._state()
+        if earlier and first != 0 and earlier.replacing_key and set(earlier.replacing_key) != set(replacing_key):
+            raise ValueError(f"Loads of {self.path} replace rows by {earlier.replacing_key}, not {list(replacing_key)}")
+        load, staged, order = max(loads, default=0) + 1, aside("staged"), self._key or replacing_key
+        (rows.orderBy(*order) if order else rows).write.parquet(self._folder / staged)
         if receipts is not None:
-            all_receipts.append(f"{name}-receipts")
-            receipts.write.parquet(self._folder / all_receipts[-1])
-        commit = _Commit(version, label, *layout, rows.schema.jsonValue(), folders, all_receipts)
-        self._folder.write_text(f"_commits/{name}.pending", json.dumps(asdict(commit)))
-        self._folder.move(f"_commits/{name}.pending", f"_commits/{version:09d}.json")
-
-    def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
-        """Write rows to a new subfolder, and return where each partition went."""
-        options = {"format": self._file_format, **_FORMAT_OPTIONS[self._file_format]}
-        if self._partition_by is None:
-            rows.write.save(self._folder / name, **options)
-            return {_WHOLE: name}
-        # Most of a load falls into one month, so each partition is dealt to a few writers by machine.
-        # Rebalancing then merges the small shares and splits the large ones further.
-        writer = F.pmod(F.hash(ID), F.lit(_WRITERS_PER_PARTITION)) if ID in rows.columns else F.lit(0)
-        placed = rows.withColumns({_PART: self._partition_by.value, "_writer": writer})
-        balanced = placed.hint("rebalance", _PART, "_writer").drop("_writer")
-        balanced.write.save(self._folder / name, partitionBy=_PART, **options)
-        written = (entry for entry in self._folder.names(name) if entry.startswith(f"{_PART}="))
-        return {entry.removeprefix(f"{_PART}="): f"{name}/{entry}" for entry in written}
+            receipts.write.parquet(self._folder / f"{staged}/{_RECEIPTS}")
+        about = _About(load if first is None else first, label, rows.schema.jsonValue(), list(replacing_key))
+        self._folder.write_text(f"{staged}/{ABOUT}", json.dumps(asdict(about)))
+        self._folder.move(staged, _name(load))
+        self._gather_small_loads()
+
+    def _gather_small_loads(self) -> None:
+        """Compact the latest loads, but none that is much larger than those after it together.
+
+        A row is therefore rewritten only a few times while the table grows by orders of magnitude.
+        """
+        loads = self._state()[0]
+        if len(loads) > MAX_LOADS:
+            sizes, start = [self._folder.size(_name(load)) for load in loads], len(loads) - 2
+            while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+                start -= 1
+            self.compact(since=loads[start])

@@ -2,9 +2,9 @@
 
 Reports come up to months late and none may be dropped, so no watermark could ever release state.
 State that grows with the feed therefore lives in the output tables, not in a second copy inside the
-state store: each micro-batch is reduced first, then merged into the partitions that it touches.
+state store: each micro-batch is reduced first, and only the rows that it changes are written.
 Reducing first also keeps a flooding machine out of any single task.
 
 Every job takes a streaming DataFrame and an output folder, and returns a ``DataStreamWriter`` for the
-caller to give a trigger and start.
+caller to give a trigger and start. Jobs name their tables and checkpoints apart, so they can share a folder.
 """

@@ -21,7 +21,7 @@ from tillcast.operators.ordering import last_n
 from tillcast.operators.skew import salt
 from tillcast.operators.standardize import training_history, usable_reports, zero_fill_measures
 from tillcast.session import cached, cut_lineage
-from tillcast.sources.tables import Table, by_machine
+from tillcast.sources.tables import Table
 from tillcast.streaming.runner import each_batch
 
 _BEFORE_ALL = -(2**63)
@@ -42,8 +42,7 @@ def _from_recent_days(
     """
     day_columns = [name for name in reports.columns if name != ID]
 
-    def combine(new: DataFrame, stored: DataFrame | None) -> DataFrame:
-        days = new if stored is None else new.unionByName(stored.select(ID, F.inline("recent")))
+    def summarize(days: DataFrame) -> DataFrame:
         return (
             last_n(to_days(days.repartition(ID)), days_kept)
             .withColumn("age", F.datediff(F.max(DAY).over(Window.partitionBy(ID)), DAY) + 1)
@@ -52,14 +51,15 @@ def _from_recent_days(
         )
 
     def apply(batch: DataFrame, label: str) -> None:
-        table = Table(batch.sparkSession, f"{output}/{table_name}", partition_by=by_machine())
-        table.rewrite(last_n(to_days(batch), days_kept).drop("recency"), combine, label)
+        table = Table(batch.sparkSession, f"{output}/{table_name}", key=[ID])
+        days = last_n(to_days(batch), days_kept).drop("recency")
+        table.merge(days, summarize, label, unpack=lambda stored: stored.select(ID, F.inline("recent")))
 
-    return each_batch(reports, output, apply)
+    return each_batch(reports, output, table_name, apply)
 
 
 def baseline_models(feed: DataFrame, output: str, window: int = AVERAGE_WINDOW) -> DataStreamWriter:
-    """Keep the last-value and moving-average parameters in ``models`` equal to those of batch training."""
+    """Keep the last-value and moving-average parameters in ``baseline_models`` as batch training gives them."""
     published = [
         F.max(DAY).alias("last_dt"),
         F.max_by(AMOUNT, DAY).alias(NAIVE.amount),
@@ -68,7 +68,7 @@ def baseline_models(feed: DataFrame, output: str, window: int = AVERAGE_WINDOW)
         F.avg(COUNT).alias(MOVING_AVERAGE.count),
         F.count("*").alias("n_used"),
     ]
-    return _from_recent_days(training_history(feed), output, "models", window, keep_last, published)
+    return _from_recent_days(training_history(feed), output, "baseline_models", window, keep_last, published)
 
 
 def next_day_features(feed: DataFrame, output: str) -> DataStreamWriter:
@@ -122,17 +122,19 @@ def _continue_smoothing(marked: DataFrame, stored: DataFrame | None) -> DataFram
 
 
 def smoothing_models(feed: DataFrame, output: str) -> DataStreamWriter:
-    """Update the smoothing ``models`` online. Reports must arrive in ``seq`` order.
+    """Update ``smoothing_models`` online. Reports must arrive in ``seq`` order.
 
     Smoothing cannot take back a step, so reports for days already passed go to ``late_reports``.
     """
 
     def apply(batch: DataFrame, label: str) -> None:
-        models = Table(batch.sparkSession, f"{output}/models", partition_by=by_machine())
+        models = Table(batch.sparkSession, f"{output}/smoothing_models", key=[ID])
         with cached(batch) as history:
-            marked = cut_lineage(mark_late(history, models.read() if models.exists() else None))
+            machines = history.select(ID).distinct()
+            stored = cut_lineage(models.read(matching=cut_lineage(machines))) if models.exists() else None
+            marked = cut_lineage(mark_late(history, stored))
         # Lateness is judged by the models from before this batch, so they must be the last to change.
         Table(batch.sparkSession, f"{output}/late_reports").append(marked.where("late").drop("late"), label)
-        models.rewrite(marked.select(ID).distinct(), lambda _, stored: _continue_smoothing(marked, stored), label)
+        models.upsert(cut_lineage(_continue_smoothing(marked, stored)), label)
 
-    return each_batch(training_history(feed), output, apply)
+    return each_batch(training_history(feed), output, "smoothing_models", apply)

@@ -10,7 +10,8 @@ from tillcast.models.catalog import SES, Baseline
 from tillcast.operators.forecast import distinct_requests, finalize_forecast, levels_of
 from tillcast.operators.standardize import drop_null_keys, rejected_reports, typed_rows
 from tillcast.session import cut_lineage
-from tillcast.sources.tables import Table, by_month
+from tillcast.sources.publications import Publication
+from tillcast.sources.tables import Table
 from tillcast.streaming.runner import each_batch
 
 # Each side's amount, and the column holding the seq of the row that it came from.
@@ -18,16 +19,16 @@ _SIDES = {AMOUNT: "actual_seq", PREDICTED_AMOUNT: "forecast_seq"}
 
 
 def serve_requests(requests: DataFrame, params: DataFrame, output: str, model: Baseline = SES) -> DataStreamWriter:
-    """Append one forecast per requested machine-day to ``answers``, and unkeyed requests to ``quarantine``."""
+    """Append one forecast per requested machine-day to ``answers``, and unkeyed requests to ``bad_requests``."""
     levels = levels_of(params, model).withColumn("modelled", F.lit(True))
 
     def apply(batch: DataFrame, label: str) -> None:
-        Table(batch.sparkSession, f"{output}/quarantine").append(rejected_reports(batch), label)
+        Table(batch.sparkSession, f"{output}/bad_requests").append(rejected_reports(batch), label)
         answers = finalize_forecast(distinct_requests(batch).join(levels, ID, "left")).fillna(False)
-        table = Table(batch.sparkSession, f"{output}/answers", partition_by=by_month())
-        table.insert_new(answers.select(*FORECAST_COLUMNS, "modelled"), KEY, label)
+        table = Table(batch.sparkSession, f"{output}/answers", key=(DAY, ID))
+        table.insert_new(answers.select(*FORECAST_COLUMNS, "modelled"), label)
 
-    return each_batch(requests, output, apply)
+    return each_batch(requests, output, "answers", apply)
 
 
 def _standing(rows: DataFrame) -> DataFrame:
@@ -53,19 +54,21 @@ def monitor_error(actuals: DataFrame, forecasts: DataFrame, output: str) -> Data
     """Keep each day's forecast error in ``scores`` while both sides arrive and get restated.
 
     A stream-stream join cannot retract a pair once it is out. So both sides merge into ``standing``,
-    and the months that a batch touched are scored again from there.
+    and the days that a batch touched are scored again from there. With one row per day, ``scores`` is
+    small enough to publish whole.
     """
 
     def side(rows: DataFrame, amount: str) -> DataFrame:
         return drop_null_keys(typed_rows(rows, [amount])).withColumnRenamed(SEQ, _SIDES[amount])
 
     def apply(batch: DataFrame, label: str) -> None:
-        standing = Table(batch.sparkSession, f"{output}/standing", partition_by=by_month())
-        scores = Table(batch.sparkSession, f"{output}/scores", partition_by=by_month())
+        standing = Table(batch.sparkSession, f"{output}/standing", key=(DAY, ID))
+        scores = Publication(batch.sparkSession, f"{output}/scores")
         news = cut_lineage(_standing(batch))
         standing.merge(news, _standing, label)
         days = news.select(DAY).distinct()
-        scores.rewrite(days, lambda touched, _: _daily_scores(standing.read(near=touched)), label)
+        latest = _daily_scores(standing.read(matching=days))
+        scores.replace(latest.union(scores.read().join(days, DAY, "left_anti")) if scores.exists() else latest, label)
 
     both = side(actuals, AMOUNT).unionByName(side(forecasts, PREDICTED_AMOUNT), allowMissingColumns=True)
-    return each_batch(both, output, apply)
+    return each_batch(both, output, "scores", apply)

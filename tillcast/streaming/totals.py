@@ -9,7 +9,7 @@ from tillcast.operators.skew import join_lookup
 from tillcast.operators.standardize import usable_reports, zero_fill_measures
 from tillcast.operators.totals import add_totals, report_totals
 from tillcast.session import cut_lineage
-from tillcast.sources.tables import Partitioning, Table, by_machine, by_month
+from tillcast.sources.tables import Table
 from tillcast.streaming.runner import each_batch
 
 # Days with reports belong to one spell if they are at most this far apart.
@@ -20,10 +20,9 @@ def daily_totals(feed: DataFrame, output: str) -> DataStreamWriter:
     """Keep each machine's sums per day in ``totals``."""
 
     def apply(batch: DataFrame, label: str) -> None:
-        table = Table(batch.sparkSession, f"{output}/totals", partition_by=by_month())
-        table.merge(add_totals(batch), add_totals, label)
+        Table(batch.sparkSession, f"{output}/totals", key=(DAY, ID)).merge(add_totals(batch), add_totals, label)
 
-    return each_batch(report_totals(feed), output, apply)
+    return each_batch(report_totals(feed), output, "totals", apply)
 
 
 def region_sliding_totals(feed: DataFrame, register: DataFrame, output: str, days: int = 7) -> DataStreamWriter:
@@ -48,10 +47,9 @@ def region_sliding_totals(feed: DataFrame, register: DataFrame, output: str, day
     def apply(batch: DataFrame, label: str) -> None:
         # Computed even when the table skips a repeated batch, because that is what advances the state.
         changed = cut_lineage(batch)
-        table = Table(batch.sparkSession, f"{output}/periods", partition_by=Partitioning("year", F.year("first_dt")))
-        table.upsert(changed, (REGION, "first_dt"), label)
+        Table(batch.sparkSession, f"{output}/periods", key=("first_dt", REGION)).upsert(changed, label)
 
-    return each_batch(periods, output, apply).outputMode("update")
+    return each_batch(periods, output, "periods", apply).outputMode("update")
 
 
 def unite_spells(spells: DataFrame) -> DataFrame:
@@ -77,7 +75,7 @@ def reporting_spells(feed: DataFrame, output: str) -> DataStreamWriter:
     """Keep each machine's spells of regular reporting in ``spells``. A late report can unite two of them."""
 
     def apply(batch: DataFrame, label: str) -> None:
-        days = add_totals(batch).withColumns({"first_dt": F.col(DAY), "last_dt": F.col(DAY)}).drop(DAY)
-        Table(batch.sparkSession, f"{output}/spells", partition_by=by_machine()).merge(days, unite_spells, label)
+        days = add_totals(batch).withColumns({"first_dt": F.col(DAY), "last_dt": F.col(DAY)})
+        Table(batch.sparkSession, f"{output}/spells", key=[ID]).merge(unite_spells(days), unite_spells, label)
 
-    return each_batch(report_totals(feed).select(*KEY, AMOUNT, "n_reports"), output, apply)
+    return each_batch(report_totals(feed).select(*KEY, AMOUNT, "n_reports"), output, "spells", apply)
