@@ -44,7 +44,7 @@ ODD_ROWS = [
     (5, " \t\r\n\v\f ", "yy", ""),
     (6, prose(6, 70_000), "xx", "a"),
     (7, "x" * 30_000, "yy", "c"),
-    (8, "Ünï cödé İSTANBUL ΟΔΟΣ 漢字 🙂 a\0b \u0085  é", "yy", "é"),
+    (8, "Ünï\u00a0cödé İSTANBUL ΟΔΟΣ 漢字 🙂 a\0b \u0085\u2028 e\u0301", "yy", "é"),
     (9, prose(9, 60, "zw br gh ql"), "yy", None),
     (9, prose(10, 60, "zw br gh ql"), "yy", "c"),
     (None, prose(11, 60), "xx", "a"),

@@ -33,13 +33,22 @@ VISIBILITY = [
 ]
 LISTS = [
     ("<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol><li>f</ul>", "- a\n- b\n  9. c\n     d\n  10. e\n- f"),
-    ("<ol reversed><li>a<li>b</ol><ol type=I><li value=14>c</ol><ol type=a start=27><li>d", "2. a\n1. b\n\nXIV. c\n\naa. d"),
+    (
+        "<ol reversed><li>a<li>b</ol><ol type=I><li value=14>c</ol><ol type=a start=27><li>d",
+        "2. a\n1. b\n\nXIV. c\n\naa. d",
+    ),
     ("<dl><dt>a<dd>b<dt>c<dd>d</dl>", "a\n  b\nc\n  d"),
 ]
 TABLES = [
-    ("<table><th>Item<th>Sum<tr><td>Tea<td align=right>7<tr><td>漢字漢<td>12</table>", "Item    Sum\nTea       7\n漢字漢  12"),
+    (
+        "<table><th>Item<th>Sum<tr><td>Tea<td align=right>7<tr><td>漢字漢<td>12</table>",
+        "Item    Sum\nTea       7\n漢字漢  12",
+    ),
     ("<table><tr><td rowspan=2>aa<td>b<td>c<tr><td>d<td>e<tr><td colspan=2>f<td>g", "aa  b  c\n    d  e\nf      g"),
-    ("<table><tfoot><td>z<tbody><td>b<br>c<td>d<thead><td>aaa</thead><caption>T</caption>s</table>", "T\ns\naaa\nb    d\nc\nz"),
+    (
+        "<table><tfoot><td>z<tbody><td>b<br>c<td>d<thead><td>aaa</thead><caption>T</caption>s</table>",
+        "T\ns\naaa\nb    d\nc\nz",
+    ),
     ("<table><td>a<td><table><td>b<td>c<tr><td>d</table><td>e</table><td>f", "a  b  c  e\n   d\n\nf"),
     ("<div><table><td>a</div>b<td hidden>c<td>d</table>", "ab  d"),
 ]

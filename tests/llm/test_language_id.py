@@ -28,7 +28,7 @@ def test_dictionaries_are_bounded_and_repeatable(labelled):
 
 def test_the_whole_text_decides(spark, labelled):
     soft, hard = (prose(500, 3000, syllables) for syllables in SYLLABLES.values())
-    texts = [soft[:60], hard[:60].upper(), soft[:4000] + hard, None, "", "12 + 3 🙂 ́"]
+    texts = [soft[:60], hard[:60].upper(), soft[:4000] + hard, None, "", "12 + 3 🙂 \u0301"]
     found = identify_language(documents(spark, enumerate(texts)), fit_dictionaries(labelled))
     verdicts = [row[1:] for row in tuples(found, "doc_id", "detected_lang", F.round("score", 1))]
     assert verdicts == [("soft", 1), ("hard", 1), ("hard", 1), ("und", 0), ("und", 0), ("und", 0)]
@@ -37,7 +37,7 @@ def test_the_whole_text_decides(spark, labelled):
 def test_a_narrow_margin_is_rejected(spark):
     docs, content = documents(spark, [(1, prose(1, 50))]), prose(2, 500).encode()
     columns = ("best_lang", "score", "margin", "detected_lang")
-    assert tuples(identify_language(docs, {"b": content, "a": content}), *columns) == [("a", 0.5, 0.0, "und")]
+    assert tuples(identify_language(docs, {"b": content, "a": content}), *columns) == [("b", 0.5, 0.0, "und")]
     assert tuples(identify_language(docs, {"a": b"k"}), *columns) == [("a", 1.0, 1.0, "a")]
     assert tuples(identify_language(docs, {}), *columns) == [("und", 0.0, 0.0, "und")]
 

@@ -19,7 +19,7 @@ def test_the_largest_id_keeps_a_frequent_line(spark, broadcast_limit):
         (3, f"{BANNER}\n{short}\n{rare}"),
         (3, f"{BANNER}\n{short}\n{rare}"),
         (3, BANNER),
-        (4, f"{BANNER.upper()}\n {BANNER}\n{BANNER}\n{short}\n{rare}"),
+        (4, f"{BANNER.upper()}\n\u00a0{BANNER}\n{BANNER}\n{short}\n{rare}"),
         (5, f"{BANNER}\n{short}\n{BANNER}"),
         (6, None),
         (7, ""),
@@ -34,7 +34,7 @@ def test_the_largest_id_keeps_a_frequent_line(spark, broadcast_limit):
         (3, 1, 1, ""),
         (3, 3, 1, f"{short}\n{rare}"),
         (3, 3, 1, f"{short}\n{rare}"),
-        (4, 5, 1, f"{BANNER.upper()}\n {BANNER}\n{short}\n{rare}"),
+        (4, 5, 1, f"{BANNER.upper()}\n\u00a0{BANNER}\n{short}\n{rare}"),
         (5, 3, 0, rows[6][1]),
         (6, 1, 0, None),
         (7, 1, 0, ""),

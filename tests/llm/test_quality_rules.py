@@ -5,7 +5,15 @@ from collections import Counter
 
 from tests.llm.support import ODD_ROWS, documents, prose, words_of
 from tests.support import frame, tuples
-from tillcast.llm.quality_rules import POLICIES, Policy, apply_policy, rule_ablations, rule_ledger, rule_mask, store_ledger
+from tillcast.llm.quality_rules import (
+    POLICIES,
+    Policy,
+    apply_policy,
+    rule_ablations,
+    rule_ledger,
+    rule_mask,
+    store_ledger,
+)
 
 
 def plain_measurements(text: str | None) -> tuple:
@@ -49,7 +57,8 @@ def test_ablations_by_hand(spark):
     few, short, long = (rule_mask([name]) for name in ("too_few_words", "words_too_short", "words_too_long"))
     rows = [(0, 100), (few, 1), (few, 2), (few | short, 4), (short, 8), (short | long, 16), (few | short | long, 32)]
     policy = Policy(9, fatal=few, minor=short | long, tolerance=1)
-    found = {row[1]: row[2:] for row in tuples(rule_ablations(frame(spark, "failures long, n_words long", rows), [policy]))}
+    ledger = frame(spark, "failures long, n_words long", rows)
+    found = {row[1]: row[2:] for row in tuples(rule_ablations(ledger, [policy]))}
     assert found["too_few_words"] == (4, 2, 3, 7, 0, few)
     assert found["words_too_short"] == (4, 2, 1, 16, 1, short)
     assert found["words_too_long"] == (2, 2, 1, 16, 0, short | long)

@@ -67,7 +67,8 @@ def test_repeated_rows_spare_each_other_and_rows_without_an_id_come_last(spark):
 
 
 def test_groups_stay_small_when_words_phrases_and_passages_are_everywhere(spark):
-    texts = [f"{prose(n, 30)} {prose(0, 12)} {prose(-n, 30).replace(' ', ' the ')} {prose(1, 40)}" for n in range(2, 900)]
+    phrase, passage = prose(0, 12), prose(1, 40)
+    texts = [f"{prose(n, 30)} {phrase} {prose(-n, 30).replace(' ', ' the ')} {passage}" for n in range(2, 900)]
     frequent, n_suffixes = frequent_prefixes(documents(spark, enumerate(texts)).repartition(7), 20, limit=50)
 
     suffixes = ElectedSuffixes(pa.array(texts), 20)

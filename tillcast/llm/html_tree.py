@@ -186,7 +186,7 @@ class _TreeBuilder:
 
 def parse_page(page: str) -> tuple[str | None, Element]:
     """A page's first title, if it has one, and the tree of its body. Any string is a page."""
-    tokens = list(_tokens(re.sub(r"\r\n?", "\n", page.removeprefix("﻿").replace("\0", ""))))
+    tokens = list(_tokens(re.sub(r"\r\n?", "\n", page.removeprefix("\ufeff").replace("\0", ""))))
     builder = _TreeBuilder(StyleSheet(text for kind, text, inside in tokens if (kind, inside) == ("text", "style")))
     title = None
     for kind, value, detail in tokens:

@@ -1,7 +1,6 @@
 """Tell a text's language by which language's sample helps most to compress it."""
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -32,7 +31,7 @@ def _letters(texts: pa.Array) -> list[bytes]:
 def fit_dictionaries(
     labelled: DataFrame, excerpts: int = 1000, excerpt_chars: int = 200, max_languages: int = 500
 ) -> dict[str, bytes]:
-    """A raw-content dictionary for each ``lang``: the middles of some of its texts, end to end.
+    """A raw-content dictionary for each ``lang``, commonest first: the middles of some of its texts, end to end.
 
     Of each language ``excerpts`` rows are picked by a hash of id and text, and ``excerpt_chars`` characters of
     each reach the driver. Rows without a language or a letter teach nothing. More than ``max_languages`` values
@@ -49,13 +48,14 @@ def fit_dictionaries(
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("rank") <= excerpts)
     )
-    if labelled.select("lang").dropna().distinct().count() > max_languages:
+    languages = labelled.dropna(subset=["lang"]).groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    content: dict[str, list[bytes]] = {row.lang: [] for row in languages.take(max_languages + 1)}
+    if len(content) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values; raise max_languages if they are all meant.")
-    rows = sample.toArrow().sort_by([("lang", "ascending"), ("rank", "ascending")])
-    content: dict[str, list[bytes]] = defaultdict(list)
+    rows = sample.toArrow().sort_by("rank")
     for lang, excerpt in zip(rows["lang"].to_pylist(), _letters(rows["excerpt"])):
         content[lang].append(excerpt)
-    return {lang: b" ".join(dict.fromkeys(parts)) for lang, parts in content.items()}
+    return {lang: b" ".join(dict.fromkeys(parts)) for lang, parts in content.items() if parts}
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -72,19 +72,19 @@ def _judge(text: bytes, compressors: Mapping[str, zstandard.ZstdCompressor]) ->
     if not text or not compressors:
         return {"best_lang": UNDETERMINED, "score": 0.0, "margin": 0.0}
     blocks = [text[start : start + _BLOCK_BYTES] for start in range(0, len(text), _BLOCK_BYTES)]
-    ranking = sorted((sum(map(len, map(each.compress, blocks))), lang) for lang, each in compressors.items())
-    best, lang = ranking[0]
+    sizes = {lang: sum(map(len, map(each.compress, blocks))) for lang, each in compressors.items()}
+    best, *others = sorted(sizes.values())
     return {
-        "best_lang": lang,
-        "score": 1 / sum(math.exp((best - size) / _BYTES_PER_NAT) for size, _ in ranking),
-        "margin": 1 - best / ranking[1][0] if len(ranking) > 1 else 1.0,
+        "best_lang": min(sizes, key=sizes.get),
+        "score": 1 / sum(math.exp((best - size) / _BYTES_PER_NAT) for size in sizes.values()),
+        "margin": 1 - best / others[0] if others else 1.0,
     }
 
 
 def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02) -> DataFrame:
     """Compress each whole text with every dictionary, and add:
 
-    ``best_lang``      the language that gave the fewest bytes; of equals the first by code point
+    ``best_lang``      the language that gave the fewest bytes; of equals the first of ``dictionaries``
     ``score``          its probability among the languages, judged by the differences in size
     ``margin``         the share of bytes that it saved over the runner-up
     ``detected_lang``  ``best_lang``, or ``und`` if the margin is below ``min_margin``

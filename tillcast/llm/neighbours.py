@@ -9,7 +9,6 @@ it then visits only the shards whose region lies within that reach.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

@@ -58,7 +58,8 @@ def fit_quality_classifier(
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .select(F.xxhash64(draw, "text").alias("draw"), "target", _spread_chunks(F.col("text"), max_chunks).alias("cut"))
+        .withColumns({"draw": F.xxhash64(draw, "text"), "cut": _spread_chunks(F.col("text"), max_chunks)})
+        .select("draw", "cut", "target")
         .orderBy("draw")
         .limit(max_documents)
         .select("draw", "cut.symbols", "cut.weights", "target")
