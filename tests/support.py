@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillcast.sources.folders import Folder
+from tillcast.sources.publications import VERSIONS
 from tillcast.streaming.runner import FEED_SCHEMA
 
 TABLES = (
@@ -68,6 +69,11 @@ def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def about(*rows: tuple) -> list:
+    """Rows to compare ``tuples`` with, allowing for rounding."""
+    return [tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in rows]
+
+
 def by_day(df: DataFrame, column: str) -> list:
     """One column's values in order of machine and day."""
     return [row[-1] for row in tuples(df, "atm_id", "dt", column)]
@@ -78,7 +84,7 @@ def _stop_at_commit(table: str, committed: bool, surfaces_as: type[Exception]):
     move, stop = Folder.move, InterruptedError("stopped by the test")
 
     def interrupted(folder: Folder, name: str, new_name: str) -> None:
-        stops = folder.path.endswith(f"/{table}")
+        stops = f"/{table}/staged-" in (folder / name).replace(f"/{VERSIONS}", "")
         if committed or not stops:
             move(folder, name, new_name)
         if stops:

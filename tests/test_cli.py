@@ -70,10 +70,27 @@ def test_predict_from_one_plain_parameter_file_and_score_against_the_clean_panel
     (tmp_path / "params.csv").write_text("atm_id,last_withdrawn_kwd,last_withdraw_count\nA,17,2\n")
     assert run("predict --model naive --models @params.csv --requests @feed.csv --output @forecasts") == 0
     assert run("clean --input @feed.csv --out-clean @panel --format csv") == 0
-    assert run("evaluate --actuals @panel --forecasts @forecasts/final") == 0
+    assert run("evaluate --actuals @panel --forecasts @forecasts/naive") == 0
+    assert not (tmp_path / "forecasts/final").exists()
     assert printed_scores(capsys)[:2] == pytest.approx([3, ((7**2 + 3**2 + 12.9**2) / 3) ** 0.5])
 
 
+def test_a_stored_count_just_above_a_half_rounds_up(spark, run, tmp_path):
+    (tmp_path / "params.csv").write_text("atm_id,last_withdrawn_kwd,last_withdraw_count\nA,1,32.5000000005\nB,1,32.5\n")
+    assert run("predict --model naive --models @params.csv --requests @requests.csv --output @forecasts") == 0
+    assert tuples(read_table(spark, str(tmp_path / "forecasts/naive"))) == [(day(4), "A", 1, 33), (day(4), "B", 1, 32)]
+
+
+def test_the_cleaner_says_what_it_makes_of_its_input(spark, run, tmp_path, caplog):
+    misspelt = "dt,atm_id,withdrawn_kdw,withdraw_count"
+    (tmp_path / "odd.csv").write_text(f"{misspelt}\n2024-01-05,A,5,1\n2024-01-05,A,1,234.5,7\n")
+    assert run("clean --input @odd.csv --out-clean @panel --out-features @features --weekend fri,sat") == 0
+    for message in ("'fri,sat' is not a list", "ignoring withdrawn_kdw", "2024-01-05, A, 5, 1", "left out 1 records"):
+        assert message in caplog.text
+    assert tuples(read_table(spark, str(tmp_path / "features")), "is_weekend", "withdraw_count") == [(1, 1)]
+    assert read_table(spark, str(tmp_path / "panel_overlong_input")).count() == 1
+
+
 def test_a_stream_without_an_inbox_is_an_error(run):
     assert run("stream spells --inbox @nowhere --output @live") == 1
     assert run("stream files --inbox @nowhere --output @live") == 1

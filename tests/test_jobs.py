@@ -3,8 +3,10 @@
 import csv
 import logging
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, feed_of, series, stop_before_writing, tuples
@@ -25,7 +27,7 @@ def inputs(spark, odd_dir) -> Inputs:
 def written_keys(path: Path) -> list[tuple[str, str]]:
     """Machine and day of a CSV table's rows, in the order of its part files."""
     keys = []
-    for part in sorted(path.glob("current/part-*.csv")):
+    for part in sorted(path.glob("part-*.csv")):
         with part.open(newline="", encoding="utf-8") as lines:
             keys += [(row["atm_id"], row["dt"]) for row in csv.DictReader(lines)]
     return keys
@@ -33,13 +35,12 @@ def written_keys(path: Path) -> list[tuple[str, str]]:
 
 def commits(folder: Path) -> dict[str, int]:
     """How often each output below ``folder`` has been published."""
-    outputs = (path.parent for path in folder.rglob("_versions"))
-    return {str(path.relative_to(folder)): len([*path.glob("current"), *path.glob("*/earlier-*")]) for path in outputs}
+    outputs = {aside.parents[1] / aside.name: len([*aside.glob("earlier-*")]) for aside in folder.rglob("_versions/*")}
+    return {str(path.relative_to(folder)): earlier + path.exists() for path, earlier in outputs.items()}
 
 
 def test_outputs_are_ordered_across_their_files(spark, inputs, tmp_path, tiny_tasks):
-    panel = cleaning.clean(inputs.feed, str(tmp_path / "panel"), "csv")
-    cleaning.featurize(panel, str(tmp_path / "features"), file_format="csv")
+    cleaning.clean_and_featurize(inputs.feed, str(tmp_path / "panel"), str(tmp_path / "features"), file_format="csv")
     prediction.run_prediction(inputs.requests, inputs.all_deployed(), str(tmp_path))
     for name in ("panel", "features", "naive", "moving_average", "ses", "final"):
         keys = written_keys(tmp_path / name)
@@ -76,6 +77,21 @@ def test_ingest_loads_each_file_once_even_after_a_stop(spark, tmp_path):
     ]
 
 
+def test_ingest_accounts_for_every_file_and_opens_only_new_ones(spark, tmp_path):
+    inbox, output = tmp_path / "in box", str(tmp_path / "out")
+    inbox.mkdir()
+    (inbox / "a.csv").write_text("dt,atm_id\n2024-01-01,A\n")
+    (inbox / "_b.csv").write_text("dt,atm_id\n2024-01-01,B\n")
+    (inbox / "empty.csv").touch()
+    ingest.ingest(spark, str(inbox), output)
+    (inbox / "a.csv").write_text("dt,atm_id\n2024-01-02,Again\n")
+    assert tuples(ingest.ingest(spark, str(inbox), output), "atm_id") == [("A",), ("Again",)]
+    with patch.object(DataFrameReader, "text", side_effect=AssertionError("opened a known file")):
+        assert ingest.ingest(spark, str(inbox), output).count() == 2
+    faults = tuples(read_table(spark, f"{output}/quarantine"), F.substring_index("path", "/", -1), "reason")
+    assert faults == [("_b.csv", "hidden_file"), ("empty.csv", "unusable_file")]
+
+
 def test_training_checks_its_columns_before_it_writes(inputs, tmp_path):
     with pytest.raises(MissingColumnsError, match="atm_id, withdraw_count"):
         training.run_training(inputs.feed.drop("atm_id", "total_withdraw_txn_count"), str(tmp_path))

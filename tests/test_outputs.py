@@ -14,15 +14,21 @@ FLEET, DAYS, LOADED = 4000, 5, 50
 
 
 def test_plain_readers_see_the_last_complete_result(spark, tmp_path):
-    (tmp_path / "_notes.txt").write_text("mine")
+    path = str(tmp_path / "result")
     for size in (3, 5):
-        write_table(spark.range(size), str(tmp_path), "csv")
+        write_table(spark.range(size), path, "csv")
     with pytest.raises(Exception, match="broken"):
-        write_table(spark.range(100).where(F.assert_true(F.col("id") < 99, "broken").isNull()), str(tmp_path), "csv")
+        write_table(spark.range(100).where(F.assert_true(F.col("id") < 99, "broken").isNull()), path, "csv")
     expected = [(str(number),) for number in range(5)]
-    assert tuples(spark.read.csv(str(tmp_path / "current"), header=True)) == expected
+    assert tuples(spark.read.csv(path, header=True)) == expected
     assert tuples(spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True)) == expected
-    assert (tmp_path / "_notes.txt").read_text() == "mine"
+
+
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="no earlier result"):
+        write_table(spark.range(1), str(tmp_path))
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["mine"]
 
 
 def test_a_swap_that_was_stopped_halfway_is_completed(spark, tmp_path):
@@ -31,7 +37,7 @@ def test_a_swap_that_was_stopped_halfway_is_completed(spark, tmp_path):
     with stop_after_writing("result", InterruptedError):
         write_table(spark.range(5), path, label="run")
     write_table(spark.range(7), path, label="run")
-    assert spark.read.parquet(f"{path}/current").count() == 5
+    assert spark.read.parquet(path).count() == 5
 
 
 def test_a_merge_writes_only_the_rows_that_it_changes_and_only_once(spark, tmp_path):
@@ -40,7 +46,7 @@ def test_a_merge_writes_only_the_rows_that_it_changes_and_only_once(spark, tmp_p
     for _ in range(2):
         table.merge(amounts_of(spark, [("A", 40, 3), ("A", 70, 4)]), add_totals, label="load")
     assert tuples(read_table(spark, str(tmp_path)), "withdrawn_kwd") == [(1,), (4,), (5,)]
-    files = spark.read.parquet(str(tmp_path / "current"))
+    files = spark.read.parquet(str(tmp_path))
     assert tuples(files, "load_no", "withdrawn_kwd") == [(1, 1), (1, 2), (2, 4), (2, 5)]
     with pytest.raises(ValueError, match="replace rows by"):
         Table(spark, str(tmp_path), key=["atm_id"]).upsert(amounts_of(spark, []))
@@ -59,7 +65,7 @@ def test_small_loads_are_gathered_without_touching_the_large_one(spark, tmp_path
     with stop_after_writing(tmp_path.name, InterruptedError):
         table.compact()
     assert tuples(table.read().where("value >= 0")) == expected
-    assert spark.read.parquet(str(tmp_path / "current")).count() == 100_000
+    assert spark.read.parquet(str(tmp_path)).count() == 100_000
     assert table.is_at(f"load {MAX_LOADS + 1}")
     assert tuples(table.unseen(spark.range(MAX_LOADS + 3).toDF("value"), "value")) == [(MAX_LOADS + 2,)]
 
@@ -87,7 +93,13 @@ def test_a_refresh_costs_what_its_machines_cost(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "job",
-    [totals.daily_totals, totals.reporting_spells, intake.drop_resends, models.baseline_models, models.smoothing_models],
+    [
+        totals.daily_totals,
+        totals.reporting_spells,
+        intake.drop_resends,
+        models.baseline_models,
+        models.smoothing_models,
+    ],
 )
 def test_a_micro_batch_costs_what_its_machines_cost(spark, tmp_path, job):
     inbox = str(tmp_path / "inbox")

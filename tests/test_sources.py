@@ -1,5 +1,7 @@
 """Readers and writers. The awkward text and the faulty files are made up for these tests."""
 
+import csv
+import random
 from pathlib import Path
 
 import pytest
@@ -12,8 +14,10 @@ from tillcast.models.catalog import MOVING_AVERAGE, NAIVE, SES
 from tillcast.operators.panel import clean_panel
 from tillcast.operators.standardize import MissingColumnsError, training_history
 from tillcast.session import setting
-from tillcast.sources.deliveries import file_records, read_files, sound_records
-from tillcast.sources.files import ColumnTypeError, read_feed, read_table, write_table
+from tillcast.sources.deliveries import sound_records
+from tillcast.sources.exports import HeaderMismatchError, read_feed
+from tillcast.sources.files import ColumnTypeError, read_table, write_table
+from tillcast.sources.inbox import inbox_records
 from tillcast.sources.model_store import check_model, load_model
 from tillcast.sources.replay import replay_rows
 
@@ -37,13 +41,54 @@ def test_a_feed_whose_files_disagree_on_the_header_is_refused(spark, tmp_path):
     (tmp_path / "b.csv").write_text("atm_id,dt\nB,2024-01-01\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_feed(spark, str(tmp_path)).collect()
+    (tmp_path / "c.csv").write_text('dt,atm_id\n2024-01-01,"C\nD"\n')
+    with pytest.raises(HeaderMismatchError):
+        read_feed(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("machine", ["B,C", "B\nC"])
+def test_an_overlong_record_is_set_aside_and_counted(spark, tmp_path, caplog, machine):
+    records = f'2024-01-01,A,1,234.5,7\n2024-01-01,"{machine}",NA,2\n2024-01-01,null\n'
+    (tmp_path / "feed.csv").write_text(HEADER + records)
+    feed = read_feed(spark, str(tmp_path / "feed.csv"), quarantine=str(tmp_path / "aside"))
+    assert tuples(feed, "atm_id", "withdrawn_kwd") == [(None, None), (machine, None)] and feed.count() == 2
+    assert tuples(read_table(spark, str(tmp_path / "aside")), "text") == [("2024-01-01,A,1,234.5,7",)]
+    assert "left out 1 records" in caplog.text
+
+
+def write_tangled_csv(path: Path, line_end: str) -> list[tuple]:
+    """A file whose cells are full of quotes, commas, line ends and empty lines, some longer than a split."""
+    chance = random.Random(1)
+    cells = ["x" + "".join(chance.choices('a",\n\n\r ', k=chance.choice([0, 3, 9, 900]))) for _ in range(120)]
+    with path.open("w", newline="", encoding="utf-8-sig") as file:
+        file.write(f'{line_end}"dt",atm_id{line_end}2024-01-01,a 5" disk{line_end}{line_end}')
+        csv.writer(file, lineterminator=line_end).writerows(("2024-01-01", cell) for cell in cells)
+    return [(cell,) for cell in ['a 5" disk', *cells]]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_ends_are_read_across_splits(spark, tmp_path, line_end):
+    expected = write_tangled_csv(tmp_path / "feed.csv", line_end)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 700):
+        assert read_feed(spark, str(tmp_path)).orderBy("seq").select("atm_id").collect() == expected
+
+
+def test_large_delivered_files_read_like_small_ones(spark, tmp_path, monkeypatch):
+    write_tangled_csv(tmp_path / "tangled [1].csv", "\n")
+    for name, content in {"bare": "dt,atm_id", "odd": "day,id\n1,2\n", "long": "atm_id,dt\nA,1,2\nB,3"}.items():
+        (tmp_path / f"{name}.csv").write_text(content)
+    small = inbox_records(spark, str(tmp_path)).orderBy("seq").collect()
+    monkeypatch.setattr("tillcast.sources.inbox.WHOLE_FILE_BYTES", 0)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 3000):
+        assert inbox_records(spark, str(tmp_path)).orderBy("seq").collect() == small and len(small) == 125
 
 
 def test_rows_keep_the_order_of_their_files_however_those_are_split(spark, tmp_path):
     for name, amounts in {"a.csv": range(10), "b.csv": range(10, 900)}.items():
         (tmp_path / name).write_text(HEADER + "".join(f"2024-01-01,A,{amount},1\n" for amount in amounts))
     with setting(spark, "spark.sql.files.maxPartitionBytes", 3000):
-        history = training_history(read_feed(spark, str(tmp_path), multiline=False))
+        history = training_history(read_feed(spark, str(tmp_path)))
+        assert history.select(F.spark_partition_id()).distinct().count() > 4
         assert [row.withdrawn_kwd for row in history.orderBy("seq").collect()] == list(range(900))
         assert fit_naive(history).first().last_withdrawn_kwd == 899
 
@@ -51,14 +96,14 @@ def test_rows_keep_the_order_of_their_files_however_those_are_split(spark, tmp_p
 def test_plain_files_with_differing_headers_arrive_in_order_of_name(spark, tmp_path):
     (tmp_path / "b é.csv").write_text("ATM_ID,dt\nsecond,2024-01-01\n")
     (tmp_path / "a.csv").write_text("dt,note,atm_id\n2024-01-01,,first\n")
-    records = sound_records(file_records(read_files(spark, str(tmp_path))))
+    records = sound_records(inbox_records(spark, str(tmp_path)))
     assert [row.atm_id for row in records.orderBy("seq").collect()] == ["first", "second"]
 
 
 def test_a_quoted_cell_of_a_megabyte_is_read_whole(spark, tmp_path):
     cell = 'fault, "code"\n' * 80_000
     (tmp_path / "a.csv").write_text('dt,atm_id,region\n2024-01-01,A,"' + cell.replace('"', '""') + '"\n')
-    assert tuples(file_records(read_files(spark, str(tmp_path))), "region") == [(cell,)]
+    assert tuples(inbox_records(spark, str(tmp_path)), "region") == [(cell,)]
 
 
 def test_csv_output_keeps_text_and_numbers_exactly(spark, tmp_path):
@@ -69,7 +114,7 @@ def test_csv_output_keeps_text_and_numbers_exactly(spark, tmp_path):
 
 
 def test_an_absent_input_is_named(spark, tmp_path):
-    for read in (read_table, read_feed, read_files):
+    for read in (read_table, read_feed, inbox_records):
         with pytest.raises(FileNotFoundError, match="nowhere"):
             read(spark, str(tmp_path / "nowhere"))
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, day, feed_of, frame, sql_session, stop_after_writing, tuples
 from tillcast.models.catalog import SES
 from tillcast.queries import sql
-from tillcast.sources.deliveries import watch_files
 from tillcast.sources.files import read_table
 from tillcast.sources.inputs import Inputs
 from tillcast.sources.replay import deliver_files
@@ -72,10 +71,26 @@ def test_the_load_log_accounts_for_the_tables_beside_it(spark, odd_dir, tmp_path
     inbox = str(tmp_path / "inbox")
     for load in ("file_id > 20", "file_id <= 20"):
         deliver_files(Inputs(spark, odd_dir).files.where(load), inbox)
-        crash_and_resume(spark, lambda: intake.ingest_files(watch_files(spark, inbox), str(tmp_path)), "quarantine")
+        crash_and_resume(spark, intake.FileIntake(spark, inbox, str(tmp_path)).stream, "quarantine")
     assert_as_stated(spark, tmp_path / "load_log", odd_dir, "stream_ingest_feed_files")
     logged = intake.read_load_log(spark, str(tmp_path)).agg(F.sum("n_loaded"), F.sum("n_quarantined")).first()
-    assert list(logged) == [read_table(spark, str(tmp_path / name)).count() for name in ("reports", "quarantine")]
+    tables = (read_table(spark, str(tmp_path / name)) for name in ("reports", "quarantine"))
+    assert list(logged) == [table.dropna(subset=["record_no"]).count() for table in tables]
+
+
+def test_the_sweep_takes_what_the_file_source_cannot_see(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillcast.sources.inbox.WHOLE_FILE_BYTES", 30)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "large.csv").write_text("dt,atm_id\n2024-01-01,L\n2024-01-02,L\n")
+    (inbox / ".b.csv").write_text("dt,atm_id\n2024-01-01,B\n")
+    (inbox / "empty.csv").touch()
+    files = intake.FileIntake(spark, str(inbox), str(tmp_path))
+    for machine in ("A", "Again"):
+        (inbox / "a é%.csv").write_text(f"dt,atm_id\n2024-01-01,{machine}\n")
+        catch_up(spark, files.stream(), files.sweep)
+    assert tuples(read_table(spark, str(tmp_path / "reports")), "atm_id") == [("A",), ("Again",), ("L",), ("L",)]
+    assert tuples(read_table(spark, str(tmp_path / "quarantine")), "reason") == [("hidden_file",), ("unusable_file",)]
 
 
 def test_requests_sent_twice_are_answered_once(spark, odd_dir, tmp_path):
@@ -84,12 +99,12 @@ def test_requests_sent_twice_are_answered_once(spark, odd_dir, tmp_path):
     def job():
         return serving.serve_requests(watch(spark, inbox, runner.REQUESTS_SCHEMA), inputs.deployed(SES), str(tmp_path))
 
-    for table in ("quarantine", "answers"):
+    for table in ("bad_requests", "answers"):
         inputs.requests.write.parquet(inbox, mode="append")
         crash_and_resume(spark, job, table)
     assert_as_stated(spark, tmp_path / "answers", odd_dir, "stream_serve_requests")
     keyed = len(sql_session(odd_dir).sql(sql.statement("request_rows")).fetchall())
-    assert read_table(spark, str(tmp_path / "quarantine")).count() == 2 * (inputs.requests.count() - keyed) > 0
+    assert read_table(spark, str(tmp_path / "bad_requests")).count() == 2 * (inputs.requests.count() - keyed) > 0
 
 
 def test_a_restated_actual_takes_its_days_score_back(spark, tmp_path):

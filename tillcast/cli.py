@@ -10,16 +10,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.calendar import DEFAULT_WEEKEND
-from tillcast.functions.numbers import TIE_TOLERANCE
+from tillcast.logs import log
 from tillcast.models.catalog import BASELINES, SES
 from tillcast.operators.evaluation import Grid
 from tillcast.operators.standardize import MissingColumnsError, normalize_headers, parse_dates
 from tillcast.plans import cleaning, ingest, prediction, scoring, training
-from tillcast.plans.logs import log
 from tillcast.queries.catalog import all_queries
 from tillcast.session import build_session
-from tillcast.sources.deliveries import read_files, sound_records, watch_files
+from tillcast.sources.deliveries import sound_records
+from tillcast.sources.exports import HeaderMismatchError
 from tillcast.sources.files import ColumnTypeError, read_table, write_table
+from tillcast.sources.inbox import inbox_records
 from tillcast.sources.model_store import load_model, load_models
 from tillcast.streaming import intake, models, runner, serving, totals
 
@@ -33,14 +34,25 @@ _FEED_STREAMS = {
 }
 # The streams with a second input, and what --with names for each.
 _TWO_INPUT_STREAMS = {"region-totals": "the register", "serve": "a smoothing model", "errors": "the forecasts' inbox"}
+_USER_ERRORS = (
+    FileNotFoundError,
+    FileExistsError,
+    HeaderMismatchError,
+    MissingColumnsError,
+    ColumnTypeError,
+    cleaning.EmptyPanelError,
+)
 
 
 def _with_days(rows: DataFrame, args: argparse.Namespace) -> DataFrame:
     return parse_dates(normalize_headers(rows), times=(), day_format=args.day_format) if args.day_format else rows
 
 
-def _read(spark: SparkSession, args: argparse.Namespace, path: str) -> DataFrame:
-    return _with_days(read_table(spark, path, multiline=not args.single_line), args)
+def _read(spark: SparkSession, args: argparse.Namespace, option: str) -> DataFrame:
+    """The input that an option names. Its overlong records go beside the command's output, if it has one."""
+    output = getattr(args, "output", None) or getattr(args, "out_clean", None)
+    quarantine = output and f"{output.rstrip('/')}_overlong_{option}"
+    return _with_days(read_table(spark, getattr(args, option), quarantine=quarantine), args)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -51,17 +63,20 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the clean daily panel and, if asked, the feature matrix."""
     if args.mixed_headers:
-        feed = _with_days(sound_records(ingest.screen_files(read_files(spark, args.input))), args)
+        feed = _with_days(sound_records(ingest.screen_records(inbox_records(spark, args.input))), args)
     else:
-        feed = _read(spark, args, args.input)
-    panel = cleaning.clean(feed, args.out_clean, args.format, args.run_id, allow_empty=False)
+        feed = _read(spark, args, "input")
+    options = {"file_format": args.format, "run_id": args.run_id, "allow_empty": False}
     if args.out_features:
-        cleaning.featurize(panel, args.out_features, args.weekend, not args.no_impute, args.format, args.run_id)
+        options |= {"weekend": args.weekend, "impute": not args.no_impute}
+        cleaning.clean_and_featurize(feed, args.out_clean, args.out_features, **options)
+    else:
+        cleaning.clean(feed, args.out_clean, **options)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write panel, features and the three models, or with --model just that model."""
-    feed = _read(spark, args, args.input)
+    feed = _read(spark, args, "input")
     if args.model:
         training.train_models(feed, f"{args.output}/models", [BASELINES[args.model]], args.format, args.run_id)
     else:
@@ -69,14 +84,14 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Answer requests with the saved models, and publish one model's answer as final."""
+    """Answer requests with the saved models, and publish the smoothing model's answer as final."""
     if not args.model:
         saved = load_models(spark, args.models)
     else:
         path = args.models if args.models.endswith((".csv", ".parquet")) else f"{args.models}/{args.model}"
         saved = {args.model: load_model(spark, path, BASELINES[args.model])}
-    requests = _read(spark, args, args.requests)
-    prediction.run_prediction(requests, saved, args.output, args.model or SES.name, TIE_TOLERANCE, args.run_id)
+    requests = _read(spark, args, "requests")
+    prediction.run_prediction(requests, saved, args.output, run_id=args.run_id)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,20 +101,22 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score forecasts against actuals."""
-    actuals, forecasts = _read(spark, args, args.actuals), _read(spark, args, args.forecasts)
+    actuals, forecasts = _read(spark, args, "actuals"), _read(spark, args, "forecasts")
     scoring.score_forecasts(actuals, {"given": forecasts}, args.grid).drop("model").show(truncate=False)
 
 
 def _cycle(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, predict and score in one restartable run."""
-    inputs = (_read(spark, args, path) for path in (args.input, args.requests, args.actuals))
+    inputs = (_read(spark, args, option) for option in ("input", "requests", "actuals"))
     scoring.run_cycle(*inputs, args.output, args.run_id).show(truncate=False)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep tables current from the files arriving in a folder: CSV for the job 'files', else Parquet."""
+    chores = []
     if args.job == "files":
-        job = intake.ingest_files(watch_files(spark, args.inbox), args.output)
+        files = intake.FileIntake(spark, args.inbox, args.output)
+        job, chores = files.stream(), [files.sweep]
     elif args.job == "serve":
         requests = runner.watch(spark, args.inbox, runner.REQUESTS_SCHEMA)
         job = serving.serve_requests(requests, load_model(spark, args.second, SES), args.output)
@@ -108,13 +125,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job = serving.monitor_error(actuals, runner.watch(spark, args.second, runner.SUBMISSIONS_SCHEMA), args.output)
     elif args.job == "region-totals":
         feed = runner.watch(spark, args.inbox, runner.FEED_SCHEMA)
-        job = totals.region_sliding_totals(feed, read_table(spark, args.second), args.output)
+        job = totals.region_sliding_totals(feed, read_table(spark, args.second, raw_text=False), args.output)
     else:
         job = _FEED_STREAMS[args.job](runner.watch(spark, args.inbox, runner.FEED_SCHEMA), args.output)
     if args.every:
-        runner.run(spark, job.trigger(processingTime=args.every))
+        runner.run(spark, job.trigger(processingTime=args.every), *chores)
     else:
-        runner.catch_up(spark, job)
+        runner.catch_up(spark, job, *chores)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,8 +143,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _weekend(text: str) -> list[int]:
-    return [int(part) for part in text.split(",") if part.strip()]
+def _weekend(text: str) -> Sequence[int]:
+    try:
+        return [int(part) for part in text.split(",") if part.strip()]
+    except ValueError:
+        log.warning("--weekend %r is not a list of day numbers; using %s", text, DEFAULT_WEEKEND)
+        return DEFAULT_WEEKEND
 
 
 _OPTIONS = {
@@ -139,11 +160,10 @@ _OPTIONS = {
     "no-impute": {"action": "store_true", "help": "leave features null where they lack values"},
     "on-clean-panel": {"action": "store_true", "help": "train on the clean panel instead of the raw feed"},
     "mixed-headers": {"action": "store_true", "help": "the input is a folder of CSV files with differing headers"},
-    "single-line": {"action": "store_true", "help": "no CSV cell holds a line end, so large files may be split"},
     "day-format": {"help": "Spark pattern of the dt column if it is not ISO, such as dd/MM/yyyy"},
 }
 _WRITING = ("format", "run-id")
-_READING = ("single-line", "day-format")
+_READING = ("day-format",)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -183,7 +203,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1, with a one-line message, if an input is absent, malformed or empty."""
+    """Run one command. Returns 1, with a one-line message, if an input or the output path is unfit."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
     parser = build_parser()
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -193,11 +215,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "stream" and args.job in _TWO_INPUT_STREAMS and not args.second:
         parser.error(f"stream {args.job} needs --with: {_TWO_INPUT_STREAMS[args.job]}")
 
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    log.setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except (FileNotFoundError, MissingColumnsError, ColumnTypeError, cleaning.EmptyPanelError) as error:
+    except _USER_ERRORS as error:
         log.error("%s", error)
         return 1
     return 0

@@ -13,6 +13,8 @@ from tillcast.functions.cells import BYTE_ORDER_MARK
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?!")'
 _RECORD = rf"{_LINE_WITHOUT_QUOTES}|(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_QUOTED = r'"(?:[^"]++|"")*+'
+_OPEN_AT_END = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
 
 def split_records(content: Column) -> Column:
@@ -21,6 +23,11 @@ def split_records(content: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open. A quote opens only at a field's start."""
+    return line.contains('"') & line.rlike(_OPEN_AT_END)
+
+
 def split_fields(record: Column) -> Column:
     """A record's fields, still quoted."""
     quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

@@ -9,10 +9,15 @@ from tillcast.operators.ordering import preview
 log = logging.getLogger("tillcast")
 
 
+def log_values(title: str, values: dict) -> None:
+    """Log some named figures on one line."""
+    log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in values.items()))
+
+
 def log_figures(title: str, one_row: DataFrame) -> dict:
     """Log a one-row aggregate, and return it by column name."""
     figures = one_row.first().asDict()
-    log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in figures.items()))
+    log_values(title, figures)
     return figures
 
 

@@ -5,10 +5,11 @@ observations can therefore be smoothed alone, starting from its own first value,
 If the true incoming level lies ``gap`` below that first value, and ``b = 1 - alpha``, then the run's
 t-th error (from 0) grows by ``gap * b**t`` and
 
-    level' = level - gap * b**n
+    level' = incoming * b**n + rise                             where rise is the level when starting from 0
     sse'   = sse + 2 * gap * cross + gap**2 * sum(b**(2t))      where cross = sum(error_t * b**t)
 
-So five numbers per weight describe a run of any length, and two adjacent runs join into one exactly.
+So six numbers per weight describe a run of any length, and two adjacent runs join into one exactly.
+A level is a sum of non-negative terms throughout, so that no huge value cancels the others out of it.
 Spark cuts the sorted history into equal slices regardless of machines, each task reduces its slice to
 one run per machine, and only those runs are shuffled and joined.
 
@@ -25,11 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import DAY, ID, SEQ
-from tillcast.operators.skew import sorted_slices
+from tillcast.operators.skew import fits_broadcast, sorted_slices
 from tillcast.operators.standardize import present
-from tillcast.session import cut_lineage
+from tillcast.session import cut_lineage, task_count
 
-LANES = ("alpha", "first", "level", "sse", "cross")
+LANES = ("alpha", "first", "level", "rise", "sse", "cross")
 RUN_COLUMNS = ("slice", DAY, "n", *LANES)
 
 # A task smooths many short pieces side by side, which keeps NumPy's vectors wide and its loop short.
@@ -76,27 +77,31 @@ def _smooth_pieces(
     for lane, name in enumerate(around):
         alpha[:, lane] += batch[name].to_numpy()[starts, None]
     first = values[starts] + np.zeros_like(alpha)
-    level, sse, cross = first.copy(), np.zeros_like(alpha), np.zeros_like(alpha)
+    level, rise, sse, cross = first.copy(), first * alpha, np.zeros_like(alpha), np.zeros_like(alpha)
     keep, decay = 1 - alpha, np.ones_like(alpha)
     for step in range(1, (ends - starts).max() + 1):
-        error = values[np.minimum(starts + step, ends)] - level
-        error[starts + step > ends] = 0
+        value, going = values[np.minimum(starts + step, ends)], (starts + step <= ends)[:, None, None]
+        error = np.where(going, value - level, 0)
         decay *= keep
         sse += error * error
         cross += error * decay
-        level += error * alpha
+        # Where the value equals the level, leaving it alone keeps a constant series exact.
+        level = np.where(error != 0, alpha * value + keep * level, level)
+        rise = np.where(going, alpha * value + keep * rise, rise)
 
-    runs = {name: lanes.reshape(len(starts), -1) for name, lanes in zip(LANES, (alpha, first, level, sse, cross))}
+    runs = {name: lanes.reshape(len(starts), -1) for name, lanes in zip(LANES, (alpha, first, level, rise, sse, cross))}
     return _to_batch(batch.select([*keys, "slice", DAY]).take(ends), {"n": ends - starts + 1, **runs})
 
 
 def _join_pairs(earlier: _Runs, later: _Runs) -> _Runs:
     keep = 1 - earlier["alpha"]
     gap = later["first"] - earlier["level"]
-    reach = np.where(keep < 1, (1 - keep ** (2 * later["n"])) / (1 - keep**2), later["n"])
+    left = keep ** later["n"]
+    reach = np.where(keep < 1, (1 - left**2) / (1 - keep**2), later["n"])
     return {
         "n": earlier["n"] + later["n"],
-        "level": later["level"] - gap * keep ** later["n"],
+        "level": np.where(gap != 0, earlier["level"] * left + later["rise"], later["level"]),
+        "rise": earlier["rise"] * left + later["rise"],
         "sse": earlier["sse"] + later["sse"] + gap * (2 * later["cross"] + gap * reach),
         "cross": earlier["cross"] + keep ** earlier["n"] * (later["cross"] + gap * reach),
     }
@@ -129,6 +134,32 @@ def _join_within_task(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) ->
         yield held
 
 
+def stored_slices(history: DataFrame) -> DataFrame:
+    """Parse and sort a history once, for a job that goes over it several times.
+
+    The functions here take a table with ``slice`` as sorted already. It may be filtered, projected, and
+    joined by ``join_slices``.
+    """
+    return cut_lineage(_in_slices(history, [ID]))
+
+
+def _in_slices(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return history if "slice" in history.columns else sorted_slices(history, [*keys, *present(history, (DAY, SEQ))])
+
+
+def join_slices(slices: DataFrame, machines: DataFrame) -> DataFrame:
+    """An inner join of one row per machine that leaves every slice whole and in order.
+
+    A table too large to broadcast is copied for each slice of a machine, which keeps a flooding one spread out.
+    """
+    machines = cut_lineage(machines)
+    if fits_broadcast(machines):
+        return slices.join(F.broadcast(machines), ID)
+    copies = slices.select(ID, "slice").distinct().join(machines, ID)
+    joined = slices.join(copies, [ID, "slice"]).repartitionById(task_count(slices.sparkSession), "slice")
+    return joined.sortWithinPartitions(ID, DAY, SEQ)
+
+
 def smooth_runs(
     history: DataFrame,
     measures: Sequence[str],
@@ -141,8 +172,7 @@ def smooth_runs(
     ``around`` may name one column per measure with a weight of the series' own; ``alphas`` are then
     offsets from it.
     """
-    order = [*keys, *present(history, (DAY, SEQ))]
-    rows = sorted_slices(history.select(*order, *measures, *around), order).drop(SEQ)
+    rows = _in_slices(history, keys).select(*keys, "slice", DAY, *measures, *around)
     schema = _schema(rows.select(*keys, "slice", DAY), n="bigint", **dict.fromkeys(LANES, "array<double>"))
     weights = np.asarray(alphas, dtype=float)
 
@@ -193,7 +223,7 @@ def one_step_forecasts(history: DataFrame, measure: str) -> DataFrame:
     their ends finds the level that each one should have started from.
     """
     value, alpha = F.col(measure), F.col("alpha")
-    steps = sorted_slices(history, (ID, DAY, SEQ)).withColumns({"keep": 1 - alpha, "add": alpha * value, "seed": value})
+    steps = _in_slices(history, [ID]).withColumns({"keep": 1 - alpha, "add": alpha * value, "seed": value})
     # Stored, because the corrections below must meet the very slices that they were computed from.
     local = cut_lineage(
         _with_levels(steps).drop("keep", "add", "seed").withColumn("row", F.monotonically_increasing_id())

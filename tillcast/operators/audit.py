@@ -2,55 +2,51 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.columns import DAY, ID, KEY, MEASURES, REGION
+from tillcast.columns import DAY, ID, KEY, MEASURES, REGION, SEQ
 from tillcast.functions.numbers import or_zero, total
-from tillcast.operators.daily import merge_duplicates
 from tillcast.operators.standardize import BAD_KEY, FLAGGED, KEPT, present, report_status, typed_reports
 
 _STATUSES = (BAD_KEY, FLAGGED, KEPT)
 
 
 def daily_tally(feed: DataFrame) -> DataFrame:
-    """Daily totals beside counts of the dropped and the negative, from one pass over the feed.
+    """Sums beside counts of the dropped and the negative, from one pass over the feed.
 
-    Rows with ``n_kept`` above 0 are the daily totals; the others exist only to be counted.
+    There is a row per machine, day and region, with its first ``seq``. Picking each day's region here would
+    put text into the aggregation buffer, and Spark would sort the whole feed instead of hashing it.
     """
     reports = typed_reports(feed)
-    measures = present(reports, MEASURES)
-    kept = F.col("status") == KEPT
-    masked = reports.withColumn("status", report_status(reports)).withColumns(
-        {
-            **{f"negative_{name}": kept & (F.col(name) < 0) for name in measures},
-            **{name: F.when(kept, or_zero(name)) for name in measures},
-            **{name: F.when(kept, F.col(name)) for name in present(reports, [REGION])},
-        }
-    )
-    return merge_duplicates(
-        masked,
-        *(F.count_if(F.col("status") == status).alias(f"n_{status}") for status in _STATUSES),
-        *(F.count_if(f"negative_{name}").alias(f"n_negative_{name}") for name in measures),
+    measures, kept = present(reports, MEASURES), F.col("status") == KEPT
+    return (
+        reports.withColumn("status", report_status(reports))
+        .groupBy(*KEY, *present(reports, [REGION]))
+        .agg(
+            F.min(F.when(kept, F.col(SEQ))).alias(SEQ),
+            *(total(F.when(kept, or_zero(name))).alias(name) for name in measures),
+            F.count("*").alias("n_input"),
+            *(F.count_if(F.col("status") == status).alias(f"n_{status}") for status in _STATUSES),
+            *(F.count_if(kept & (F.col(name) < 0)).alias(f"n_negative_{name}") for name in measures),
+        )
     )
 
 
-def audit_tally(tally: DataFrame) -> DataFrame:
-    """Reduce a ``daily_tally`` to the one row of ``cleaning_audit``."""
-    counts = [name for name in tally.columns if name.startswith("n_")]
-    observed_day = F.when(F.col("n_kept") > 0, F.col(DAY))
-    machines = tally.groupBy(ID).agg(
-        F.sum(F.col("n_bad_key") + F.col("n_flagged") + F.col("n_kept")).alias("n_input"),
-        *(F.sum(name).alias(name) for name in counts),
-        F.count(observed_day).alias("n_merged"),
-        (F.datediff(F.max(observed_day), F.min(observed_day)) + 1).alias("n_aligned"),
-    )
-    return machines.agg(*(total(name).alias(name) for name in machines.columns if name != ID))
+def tally_counts(tally: DataFrame) -> list[Column]:
+    """Aggregates: the totals of the counts in a ``daily_tally``."""
+    return [total(name).alias(name) for name in tally.columns if name.startswith("n_")]
 
 
 def cleaning_audit(feed: DataFrame) -> DataFrame:
     """One row that accounts for every report: dropped, clipped, merged into days and aligned to the calendar."""
-    return audit_tally(daily_tally(feed))
+    tally, observed_day = daily_tally(feed), F.when(F.col("n_kept") > 0, F.col(DAY))
+    machines = tally.groupBy(ID).agg(
+        *tally_counts(tally),
+        F.count_distinct(observed_day).alias("n_merged"),
+        (F.datediff(F.max(observed_day), F.min(observed_day)) + 1).alias("n_aligned"),
+    )
+    return machines.agg(*tally_counts(machines))
 
 
 def panel_summary(df: DataFrame) -> DataFrame:

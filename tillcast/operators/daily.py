@@ -45,7 +45,11 @@ def merge_duplicates(df: DataFrame, *extras: Column) -> DataFrame:
     regions = [first_value(F.col(name)).alias(name) for name in present(df, [REGION])]
     sums = [total(name).alias(name) for name in present(df, MEASURES)]
     merged = [*regions, *sums, *extras]
-    return df.groupBy(DAY, ID).agg(*merged) if merged else first_per_key(df)
+    if not merged:
+        return first_per_key(df)
+    # Grouped by machine first, so that a sort made for this also serves the windows that follow.
+    days = df.groupBy(*KEY).agg(*merged)
+    return days.select(DAY, *days.drop(DAY).columns)
 
 
 def daily_totals(feed: DataFrame, required: Sequence[str] = REQUIRED_TO_CLEAN) -> DataFrame:

@@ -18,7 +18,8 @@ def salt(df: DataFrame, spread_by: Sequence[str]) -> Column:
     return F.pmod(F.hash(*spread_by), F.lit(task_count(df.sparkSession)))
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure a table against ``BROADCAST_BYTES``. Never true in a session that forbids broadcasts."""
     if df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     return df.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0] <= BROADCAST_BYTES
@@ -26,7 +27,7 @@ def _fits_broadcast(df: DataFrame) -> bool:
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Measure a table that is cheap to read again, and mark it for broadcast if it is small."""
-    return F.broadcast(df) if _fits_broadcast(df) else df
+    return F.broadcast(df) if fits_broadcast(df) else df
 
 
 def join_lookup(
@@ -38,7 +39,7 @@ def join_lookup(
     and joined with salt otherwise.
     """
     lookup = cut_lineage(lookup)
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_salted(rows, lookup, keys, spread_by, how)
 

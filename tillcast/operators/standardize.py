@@ -123,6 +123,11 @@ def null_missing_text(df: DataFrame, names: Sequence[str] = (ID, REGION, FLAG))
     return df.withColumns({name: null_if_missing(name) for name in present(df, names)})
 
 
+def null_missing_cells(df: DataFrame) -> DataFrame:
+    """``null_missing_text`` for every text column."""
+    return null_missing_text(df, [name for name, kind in df.dtypes if kind == "string"])
+
+
 def parse_dates(
     df: DataFrame,
     days: Sequence[str] = (DAY,),

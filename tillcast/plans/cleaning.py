@@ -1,24 +1,37 @@
 """Jobs that turn raw reports into the clean panel and the feature matrix."""
 
 from collections.abc import Iterable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.columns import DAY, ID, MEASURES, REGION, REPORTED, SEQ
+from tillcast.columns import DAY, ID, LONG_NAMES, MEASURES, REGION, REPORTED, SEQ
 from tillcast.functions.calendar import DEFAULT_WEEKEND
-from tillcast.operators.audit import audit_tally, daily_tally, panel_summary
+from tillcast.logs import log, log_figures, log_rows, log_values
+from tillcast.operators.audit import daily_tally, panel_summary, tally_counts
+from tillcast.operators.daily import merge_duplicates
 from tillcast.operators.features import build_features
 from tillcast.operators.ordering import by_machine_range, sort_panel
 from tillcast.operators.panel import complete_panel
-from tillcast.operators.standardize import KEPT, clip_negative, present, rejected_reports, report_status, typed_reports
-from tillcast.plans.ingest import screen_files
-from tillcast.plans.logs import log, log_figures
-from tillcast.session import cut_lineage
-from tillcast.sources.deliveries import read_files, sound_records
+from tillcast.operators.standardize import (
+    KEPT,
+    clip_negative,
+    normalize_headers,
+    present,
+    rejected_reports,
+    report_status,
+    typed_reports,
+)
+from tillcast.plans.ingest import screen_records
+from tillcast.session import cached, concurrently, cut_lineage
+from tillcast.sources.deliveries import FEED_COLUMNS, FILE_ID, sound_records
 from tillcast.sources.files import write_table
+from tillcast.sources.inbox import inbox_records
 from tillcast.sources.publications import Publication
 
+_BOOKKEEPING = (SEQ, FILE_ID, "record_no")
+
 
 class EmptyPanelError(ValueError):
     """No report survived cleaning."""
@@ -39,6 +52,35 @@ def standardize(feed: DataFrame, output: str) -> DataFrame:
     return kept.withColumn("status", F.lit(KEPT)).unionByName(rejected)
 
 
+def _log_input(feed: DataFrame) -> None:
+    """Show the columns found and a few rows, and warn of unknown columns if one may be a misspelt measure."""
+    named = normalize_headers(feed).drop(*_BOOKKEEPING)
+    log_rows("feed, first rows", named)
+    offered = {LONG_NAMES.get(name, name) for name in named.columns}
+    absent = [name for name in MEASURES if name not in offered]
+    if absent and (unknown := sorted(offered.difference(FEED_COLUMNS))):
+        log.warning("feed: found no %s, and ignoring %s", ", ".join(absent), ", ".join(unknown))
+
+
+def _sorted_panel(feed: DataFrame, allow_empty: bool) -> DataFrame:
+    """The clean panel, by ranges of machines and in order. Logs what was dropped on the way."""
+    tally, audit = daily_tally(feed), Observation()
+    _log_input(feed)
+    sums = present(tally, (DAY, ID, REGION, SEQ, *MEASURES))
+    # Stored, or sampling the ranges would add up the tally a second time.
+    tally = cut_lineage(tally.observe(audit, *tally_counts(tally)).where(F.col("n_kept") > 0).select(*sums))
+    log_values("cleaning", audit.get)
+    if not audit.get["n_kept"] and not allow_empty:
+        raise EmptyPanelError(f"None of the {audit.get['n_input']} reports survived cleaning")
+    return sort_panel(complete_panel(merge_duplicates(by_machine_range(tally))))
+
+
+def _publish_panel(panel: DataFrame, publication: Publication, run_id: str | None) -> DataFrame:
+    written = publication.replace(panel, run_id).read()
+    log_figures("clean panel", panel_summary(written))
+    return written
+
+
 def clean(
     feed: DataFrame, output: str, file_format: str = "parquet", run_id: str | None = None, allow_empty: bool = True
 ) -> DataFrame:
@@ -46,34 +88,37 @@ def clean(
 
     Without ``allow_empty``, a feed that leaves no row fails and the earlier panel stays.
     """
-    table = Publication(feed.sparkSession, output, file_format)
-    if table.is_at(run_id):
+    publication = Publication(feed.sparkSession, output, file_format)
+    if publication.is_at(run_id):
         log.info("clean panel: already written by run %s", run_id)
-        return table.read()
-    tally = cut_lineage(daily_tally(feed))
-    audit = log_figures("cleaning", audit_tally(tally))
-    if not audit["n_kept"] and not allow_empty:
-        raise EmptyPanelError(f"None of the {audit['n_input']} reports survived cleaning")
-    totals = by_machine_range(tally.where(F.col("n_kept") > 0))
-    panel = table.replace(sort_panel(complete_panel(totals)), run_id).read()
-    log_figures("clean panel", panel_summary(panel))
-    return panel
+        return publication.read()
+    return _publish_panel(_sorted_panel(feed, allow_empty), publication, run_id)
 
 
 def clean_folder(spark: SparkSession, inbox: str, output: str, allow_empty: bool = False) -> DataFrame:
     """Clean a folder of delivered CSV files into a CSV panel, skipping what cannot be read."""
-    feed = sound_records(screen_files(read_files(spark, inbox)))
+    feed = sound_records(screen_records(inbox_records(spark, inbox)))
     return clean(feed, output, "csv", allow_empty=allow_empty)
 
 
-def featurize(
-    panel: DataFrame,
-    output: str,
+def clean_and_featurize(
+    feed: DataFrame,
+    panel_output: str,
+    features_output: str,
     weekend: Iterable[int] = DEFAULT_WEEKEND,
     impute: bool = True,
     file_format: str = "parquet",
     run_id: str | None = None,
-) -> DataFrame:
-    """Replace the feature matrix at ``output`` with that of a clean panel, and return it as written."""
-    matrix = build_features(by_machine_range(panel), weekend, impute)
-    return write_table(sort_panel(matrix), output, file_format, run_id)
+    allow_empty: bool = True,
+) -> list[DataFrame]:
+    """``clean``, and also replace the feature matrix; returns both as written.
+
+    The features are computed on the panel's own partitions, so they cost no further shuffle or sort.
+    """
+    spark = feed.sparkSession
+    publication = Publication(spark, panel_output, file_format)
+    panel = by_machine_range(publication.read()) if publication.is_at(run_id) else _sorted_panel(feed, allow_empty)
+    with cached(panel):
+        matrix = sort_panel(build_features(panel, weekend, impute))
+        write_features = partial(write_table, matrix, features_output, file_format, run_id)
+        return concurrently(spark, [partial(_publish_panel, panel, publication, run_id), write_features])

@@ -3,35 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.logs import log_figures, log_rows
 from tillcast.operators.standardize import typed_reports
-from tillcast.plans.logs import log_figures, log_rows
 from tillcast.session import cut_lineage
-from tillcast.sources.deliveries import (
-    FEED_COLUMNS,
-    FILE_ID,
-    OVERLONG,
-    UNUSABLE_FILE,
-    faulty_records,
-    file_records,
-    read_files,
-    sound_records,
-)
+from tillcast.sources.deliveries import FEED_COLUMNS, FILE_ID, OVERLONG, faulty_records, sound_records
+from tillcast.sources.inbox import inbox_records
 from tillcast.sources.tables import Table
 
 
-def screen_files(files: DataFrame) -> DataFrame:
-    """Cut files into ``file_records`` once, and log how much of them cannot be used."""
-    records = cut_lineage(file_records(files))
+def screen_records(records: DataFrame) -> DataFrame:
+    """Compute some ``file_records`` once, and log how much of them cannot be used."""
+    records = cut_lineage(records)
     opens_file = F.coalesce("record_no", F.lit(1)) == 1
+    opens_unusable_file = opens_file & (F.col("fault") != OVERLONG)
     counts = records.agg(
         F.count_if(opens_file).alias("n_files"),
-        F.count_if(opens_file & (F.col("fault") == UNUSABLE_FILE)).alias("n_unusable_files"),
+        F.count_if(opens_unusable_file).alias("n_unusable_files"),
         F.count("record_no").alias("n_records"),
         F.count_if(F.col("fault") == OVERLONG).alias("n_overlong"),
     )
     if log_figures("delivered files", counts)["n_unusable_files"]:
-        unusable = faulty_records(records.where(opens_file & (F.col("fault") == UNUSABLE_FILE)))
-        log_rows("first unusable files", unusable.select(FILE_ID, "path", "missing_required").orderBy(FILE_ID))
+        unusable = faulty_records(records.where(opens_unusable_file))
+        log_rows("first unusable files", unusable.drop("record_no", "text").orderBy(FILE_ID))
     return records
 
 
@@ -43,10 +36,11 @@ def file_receipts(records: DataFrame) -> DataFrame:
 def ingest(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     """Append the inbox's new files to ``output/reports`` and their faults to ``output/quarantine``.
 
-    Returns all reports loaded so far. Nothing is cleaned: unkeyed, flagged and negative records stay.
+    Known files are not opened. Returns all reports loaded so far.
+    Nothing is cleaned: unkeyed, flagged and negative records stay.
     """
     reports, quarantine = Table(spark, f"{output}/reports"), Table(spark, f"{output}/quarantine")
-    records = screen_files(reports.unseen(read_files(spark, inbox), FILE_ID))
+    records = screen_records(inbox_records(spark, inbox, lambda files: reports.unseen(files, FILE_ID)))
     # The quarantine goes first and keeps receipts of its own, so a stop between the two writes does no harm.
     faults = quarantine.unseen(faulty_records(records), FILE_ID)
     quarantine.append(faults, receipts=file_receipts(faults))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import AMOUNT, DAY, ID, KEY, SITE
 from tillcast.functions.numbers import finite, mean_absolute, or_zero, root_mean_square
+from tillcast.logs import log_figures
 from tillcast.models import cover, horizon
 from tillcast.models.arima import fit_arima, predict_arima
 from tillcast.models.baselines import AVERAGE_WINDOW
@@ -20,7 +21,6 @@ from tillcast.operators.forecast import distinct_requests
 from tillcast.operators.ordering import last_n
 from tillcast.operators.panel import align_daily, cap_outliers, capped_amounts, series_quantile
 from tillcast.operators.register import with_attributes
-from tillcast.plans.logs import log_figures
 from tillcast.session import cut_lineage
 from tillcast.sources.files import write_table
 

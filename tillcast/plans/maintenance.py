@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tillcast.columns import DAY, ID, KEY, MEASURES, PREDICTIONS, REGION, SEQ
 from tillcast.functions.numbers import MONEY_NOISE
 from tillcast.models.catalog import SES
+from tillcast.models.runs import join_slices, stored_slices
 from tillcast.models.smoothing import advance_levels, fit_ses
 from tillcast.operators.daily import daily_totals
 from tillcast.operators.forecast import finalize_forecast
 from tillcast.operators.ordering import by_machine_range
 from tillcast.operators.panel import align_daily, cap_outliers
-from tillcast.operators.skew import join_lookup
 from tillcast.operators.standardize import (
     drop_null_keys,
     present,
@@ -24,9 +24,9 @@ from tillcast.operators.standardize import (
     typed_rows,
 )
 from tillcast.operators.totals import REGION_SEQ, add_totals, newest_versions, report_totals
-from tillcast.plans.ingest import file_receipts, screen_files
+from tillcast.plans.ingest import file_receipts, screen_records
 from tillcast.session import cut_lineage
-from tillcast.sources.deliveries import FILE_ID, sound_records
+from tillcast.sources.deliveries import FILE_ID, file_records, sound_records
 from tillcast.sources.tables import Table
 
 
@@ -64,7 +64,7 @@ def store_totals(feed: DataFrame, path: str) -> None:
 def load_totals(files: DataFrame, path: str) -> None:
     """Add delivered files to the daily totals, writing only the days they touch. Known files are skipped."""
     table = _per_day(files.sparkSession, path)
-    records = screen_files(table.unseen(files, FILE_ID))
+    records = screen_records(file_records(table.unseen(files, FILE_ID)))
     table.merge(_totals_of(sound_records(records), delivered=True), add_totals, receipts=file_receipts(records))
 
 
@@ -134,12 +134,12 @@ def store_smoothing(params: DataFrame, path: str) -> None:
 def retrain_due(feed: DataFrame, path: str) -> DataFrame:
     """Refit the machines whose history has outgrown their model; returns the model table with an ``action``."""
     table = _per_machine(feed.sparkSession, path)
-    history = training_history(feed)
+    history = stored_slices(training_history(feed))
     stored = table.read().select(ID, "last_train_dt", F.lit("updated").alias("action"))
     latest = history.groupBy(ID).agg(F.max(DAY).alias(DAY)).join(stored, ID, "left")
     outgrown = latest.where(F.col("last_train_dt").isNull() | (F.col(DAY) > F.col("last_train_dt")))
     due = cut_lineage(outgrown.select(ID, "action").fillna("inserted"))
-    table.upsert(fit_ses(join_lookup(history, due.select(ID), [ID], (DAY, SEQ), "left_semi")))
+    table.upsert(fit_ses(join_slices(history, due.select(ID))))
     return table.read().join(due, ID, "left").fillna("kept", subset=["action"])
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.columns import DAY, ID, PREDICTED_AMOUNT, PREDICTED_COUNT
 from tillcast.functions.numbers import TIE_TOLERANCE
+from tillcast.logs import log_table
 from tillcast.models.catalog import BASELINES, SES, Baseline
 from tillcast.operators.forecast import predict
 from tillcast.operators.ordering import repeat_in_order
 from tillcast.operators.standardize import REQUIRED_TO_TRAIN, require_columns
-from tillcast.plans.logs import log_table
 from tillcast.plans.training import train_models
 from tillcast.session import concurrently
 from tillcast.sources.files import read_table, write_table
@@ -46,11 +46,10 @@ def run_prediction(
     requests: DataFrame,
     models: Mapping[str, DataFrame],
     output: str,
-    published: str = SES.name,
     tolerance: float = 0.0,
     run_id: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Write ``output/<model name>`` for every model and publish one of them as ``output/final``.
+    """Write ``output/<model name>`` for every model and publish the smoothing one, if given, as ``output/final``.
 
     Start a stopped run again with its ``run_id`` and it only writes the outputs that are still missing.
     """
@@ -60,7 +59,9 @@ def run_prediction(
         for name, params in models.items()
     )
     written = dict(zip(models, concurrently(spark, writes)))
-    return written | {FINAL: publish(spark, f"{output}/{published}", f"{output}/{FINAL}", run_id)}
+    if SES.name in written:
+        written[FINAL] = publish(spark, f"{output}/{SES.name}", f"{output}/{FINAL}", run_id)
+    return written
 
 
 def train_and_publish(feed: DataFrame, requests: DataFrame, output: str, run_id: str | None = None) -> DataFrame:

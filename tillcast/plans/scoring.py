@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import FORECAST_COLUMNS
 from tillcast.functions.numbers import TIE_TOLERANCE
+from tillcast.logs import log, log_figures
 from tillcast.models.catalog import BASELINES
 from tillcast.operators.evaluation import (
     ACTUAL_COLUMNS,
@@ -20,7 +21,6 @@ from tillcast.operators.evaluation import (
 )
 from tillcast.operators.forecast import stack_models
 from tillcast.operators.standardize import REQUIRED_TO_TRAIN, require_columns
-from tillcast.plans.logs import log, log_figures
 from tillcast.plans.prediction import FORECAST_SCHEMA, REQUEST_COLUMNS, run_prediction
 from tillcast.plans.training import train_models
 from tillcast.session import concurrently, cut_lineage

@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillcast.functions.calendar import DEFAULT_WEEKEND
+from tillcast.logs import log_table
 from tillcast.models.baselines import FITTERS
 from tillcast.models.catalog import BASELINES, Baseline
 from tillcast.operators.standardize import REQUIRED_TO_TRAIN, require_columns, training_history
-from tillcast.plans.cleaning import clean, featurize
-from tillcast.plans.logs import log_table
+from tillcast.plans.cleaning import clean_and_featurize
 from tillcast.session import concurrently, cut_lineage
 from tillcast.sources.model_store import save_model
 from tillcast.sources.publications import Publication
@@ -54,17 +54,9 @@ def run_training(
     its ``run_id`` and it only writes the outputs that are still missing.
     """
     require_columns(feed=(feed, REQUIRED_TO_TRAIN))
-    write_panel = partial(clean, feed, f"{output}/panel", file_format, run_id)
-
-    def write_features(panel: DataFrame) -> DataFrame:
-        return featurize(panel, f"{output}/features", weekend, file_format=file_format, run_id=run_id)
-
-    def write_models(source: DataFrame) -> dict[str, DataFrame]:
-        return train_models(source, f"{output}/models", file_format=file_format, run_id=run_id)
-
+    options = {"file_format": file_format, "run_id": run_id}
+    write_panel = partial(clean_and_featurize, feed, f"{output}/panel", f"{output}/features", weekend, **options)
+    write_models = partial(train_models, folder=f"{output}/models", **options)
     if on_clean_panel:
-        panel = write_panel()
-        branches = [lambda: write_models(panel), lambda: write_features(panel)]
-    else:
-        branches = [lambda: write_models(feed), lambda: write_features(write_panel())]
-    return concurrently(feed.sparkSession, branches)[0]
+        return write_models(write_panel()[0])
+    return concurrently(feed.sparkSession, [partial(write_models, feed), write_panel])[0]

@@ -12,7 +12,7 @@ from tillcast.operators.features import build_features
 from tillcast.operators.ordering import last_n
 from tillcast.operators.panel import capped_amounts, clean_panel
 from tillcast.operators.standardize import keyed_reports, training_history, usable_reports
-from tillcast.plans.cleaning import clean, clean_folder, featurize, standardize
+from tillcast.plans.cleaning import clean, clean_and_featurize, clean_folder, standardize
 from tillcast.plans.ingest import ingest
 from tillcast.session import new_workspace
 from tillcast.sources.deliveries import check_headers
@@ -51,7 +51,7 @@ def clean_panel_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean panel and, from it, the calendar, lag and trailing-mean features for learned models."""
     work = new_workspace(spark, "features")
-    return featurize(clean(Inputs(spark, data_dir).feed, f"{work}/panel"), f"{work}/features")
+    return clean_and_featurize(Inputs(spark, data_dir).feed, f"{work}/panel", f"{work}/features")[1]
 
 
 def features_without_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,21 @@
 """Read inputs from CSV, Parquet or an earlier job's table, and write results."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tillcast.columns import SEQ
-from tillcast.operators.standardize import coerce_numeric, normalize_headers, parse_dates, require_columns
-from tillcast.sources.folders import Folder
-from tillcast.sources.publications import CSV_DIALECT, Publication
+from tillcast.operators.standardize import (
+    coerce_numeric,
+    normalize_headers,
+    null_missing_cells,
+    parse_dates,
+    require_columns,
+)
+from tillcast.sources.exports import read_feed
+from tillcast.sources.folders import existing_folder
+from tillcast.sources.publications import Publication
 from tillcast.sources.tables import Table
 
 _NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
@@ -25,35 +30,6 @@ class ColumnTypeError(TypeError):
     """A table has columns whose types cannot stand for the declared ones."""
 
 
-def existing_folder(spark: SparkSession, path: str) -> Folder:
-    """The path as a ``Folder``. Fails if nothing is there."""
-    folder = Folder(spark, path)
-    if not folder.exists():
-        raise FileNotFoundError(f"Input not found: {path}")
-    return folder
-
-
-def read_feed(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read CSV files that share one header, with tidied column names and every cell as text.
-
-    Unless the files have a ``seq`` column, one is added that orders rows by file name and position.
-    Pass ``multiline=False`` if no cell holds a line end; Spark can then split a large file among tasks.
-    """
-    read = partial(spark.read.csv, existing_folder(spark, path).path, multiLine=multiline, **CSV_DIALECT)
-    header = [name or "" for name in read(header=False).first() or ()]
-    # Spark can hold every file to the header only if its names are distinct and not empty.
-    checkable = len({name.lower() for name in header if name}) == len(header)
-    names = header if checkable else [f"_c{place}" for place in range(len(header))]
-    raw = read(schema=StructType([StructField(name, StringType()) for name in names]), enforceSchema=not checkable)
-
-    # The id alone would not do, as Spark packs file splits into tasks by size and not by name.
-    row = F.monotonically_increasing_id().alias("row")
-    placed = raw.select("*", F.struct("_metadata.file_path", "_metadata.file_block_start", row))
-    # Of equal names the first stays, so the files' own seq wins over the position.
-    feed = normalize_headers(placed.toDF(*(given or made for given, made in zip(header, names)), SEQ))
-    return feed.withColumn(SEQ, F.col(SEQ).try_cast("bigint")) if dict(feed.dtypes)[SEQ] == "string" else feed
-
-
 def conform(df: DataFrame, schema: Mapping[str, str], source: str = "table") -> DataFrame:
     """Match columns to ``schema`` by name and convert them. Absent columns and unfit types are errors."""
     require_columns(**{source: (df, list(schema))})
@@ -72,11 +48,17 @@ def conform(df: DataFrame, schema: Mapping[str, str], source: str = "table") ->
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: Mapping[str, str] | None = None, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: Mapping[str, str] | None = None,
+    raw_text: bool = True,
+    quarantine: str | None = None,
 ) -> DataFrame:
-    """Read a job's output table, Parquet files or CSV files, whichever lies at ``path``.
+    """Read a job's output, Parquet files or a CSV export, whichever lies at ``path``.
 
-    With a ``schema`` of names and types, the result is checked against it and converted.
+    With a ``schema`` of names and types, the result is checked against it and converted. ``NA`` and its like
+    are null in an export, and also in Parquet files unless ``raw_text`` is off. ``quarantine`` is for an export's
+    overlong records.
     """
     folder = existing_folder(spark, path)
     if written := [output for output in (Publication(spark, path), Table(spark, path)) if output.exists()]:
@@ -85,11 +67,12 @@ def read_table(
         rows = spark.read.parquet(folder.path)
         if SEQ not in normalize_headers(rows).columns:
             rows = rows.withColumn(SEQ, F.struct("_metadata.file_path", "_metadata.row_index"))
+        rows = null_missing_cells(rows) if raw_text else rows
     else:
-        rows = read_feed(spark, path, multiline)
+        rows = read_feed(spark, path, quarantine)
     return conform(rows, schema, folder.path) if schema else rows
 
 
 def write_table(df: DataFrame, path: str, file_format: str = "parquet", label: str | None = None) -> DataFrame:
-    """Publish ``df`` as ``path/current`` in place of any earlier result, and return its rows as read back."""
+    """Publish ``df`` at ``path`` in place of any earlier result, and return its rows as read back."""
     return Publication(df.sparkSession, path, file_format).replace(df, label).read()

@@ -1,8 +1,16 @@
 """The few file-system calls that jobs need, on whatever storage Spark itself is configured for."""
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """A glob that matches just this path. Spark's readers take every path as a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A path on local disk, HDFS or an object store. Names given to the methods are relative to it."""
 
@@ -18,6 +26,10 @@ class Folder:
     def _at(self, name: str = ""):
         return self._path_type(self / name)
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._fs.makeQualified(self._at()).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the path, or a name below it, exists."""
         return self._fs.exists(self._at(name))
@@ -26,6 +38,33 @@ class Folder:
         """The entries of a folder, sorted."""
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
 
+    def files(self) -> pa.Table:
+        """Every file at or below the path, hidden and empty ones too.
+
+        The columns are ``path``, ``uri``, ``name`` (the path from here on), ``size`` and ``modified`` (in ms).
+        """
+        commons = self._jvm.org.apache.commons
+
+        def ask_all(statuses, *getters: str) -> list[str]:
+            # One call into the JVM for all files. A call for each would take longer than reading them.
+            values = commons.collections4.IteratorUtils.getIterator(statuses)
+            for getter in map(commons.collections4.TransformerUtils.invokerTransformer, getters):
+                values = commons.collections4.IteratorUtils.transformedIterator(values, getter)
+            return commons.lang3.StringUtils.join(values, "\0").split("\0")
+
+        pattern, rows, root = literal_pattern(self.path), [], self.qualified()
+        questions = (["isFile"], ["getPath"], ["getPath", "toUri"], ["getLen"], ["getModificationTime"])
+        while level := self._fs.globStatus(self._path_type(pattern)):
+            answers = zip(*(ask_all(level, *getters) for getters in questions))
+            rows += [
+                {"path": path, "uri": uri, "name": path.removeprefix(root), "size": int(size), "modified": int(time)}
+                for is_file, path, uri, size, time in answers
+                if is_file == "true"
+            ]
+            pattern += "/*"
+        text, number = pa.string(), pa.int64()
+        return pa.Table.from_pylist(rows, pa.schema(dict(path=text, uri=text, name=text, size=number, modified=number)))
+
     def has_match(self, pattern: str) -> bool:
         """Whether any path below matches a glob."""
         return bool(self._fs.globStatus(self._at(pattern)))
@@ -56,3 +95,11 @@ class Folder:
         self._fs.mkdirs(target.getParent())
         if self._fs.exists(target) or not self._fs.rename(self._at(name), target):
             raise FileExistsError(f"Cannot move {self / name} to {self / new_name}")
+
+
+def existing_folder(spark: SparkSession, path: str) -> Folder:
+    """The path as a ``Folder``. Fails if nothing is there."""
+    folder = Folder(spark, path)
+    if not folder.exists():
+        raise FileNotFoundError(f"Input not found: {path}")
+    return folder

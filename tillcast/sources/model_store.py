@@ -21,7 +21,7 @@ def save_model(
 
 def load_model(spark: SparkSession, path: str, model: Baseline) -> DataFrame:
     """Load and check a parameter table, whether ``save_model`` wrote it or it is plain CSV or Parquet."""
-    return check_model(read_table(spark, path), model)
+    return check_model(read_table(spark, path, raw_text=False), model)
 
 
 def load_models(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -3,9 +3,9 @@
 Spark's overwrite mode deletes the old output before it writes the new one, so a failed job leaves nothing.
 Here a result is written aside and renamed into place once it is complete:
 
-    panel/current/part-*.csv          the result, an ordinary Spark output folder
-    panel/_versions/staged-…/         a write in progress, or one that failed
-    panel/_versions/earlier-…/        a result that was replaced
+    out/panel/part-*.csv              the result, an ordinary Spark output folder
+    out/_versions/panel/staged-…/     a write in progress, or one that failed
+    out/_versions/panel/earlier-…/    a result that was replaced
 
 Nothing is ever deleted. Whenever no job is writing, a retention policy may remove those two kinds of folder.
 """
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tillcast.sources.folders import Folder
 
-CURRENT, ABOUT = "current", "_about.json"
+ABOUT, VERSIONS = "_about.json", "_versions"
 
 # Standard CSV that keeps text exactly: doubled quotes, no backslash escapes, no trimming.
 CSV_DIALECT = {
@@ -31,13 +31,11 @@ _FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {**CSV_DIALECT, "multiLine": True, "lineSep": "\n", "enforceSchema": False},
 }
-# A complete result on its way to becoming the current one.
-_NEXT = "_versions/next"
 
 
-def aside(stage: str) -> str:
+def aside(stem: str) -> str:
     """A new name in the folder that readers pass over."""
-    return f"_versions/{stage}-{uuid.uuid4().hex[:12]}"
+    return f"{VERSIONS}/{stem}-{uuid.uuid4().hex[:12]}"
 
 
 class Publication:
@@ -50,9 +48,12 @@ class Publication:
         if file_format not in _FORMAT_OPTIONS:
             raise ValueError(f"Unknown file format {file_format!r}; choose from {sorted(_FORMAT_OPTIONS)}")
         self._spark = spark
-        self._folder = Folder(spark, path)
         self._file_format = file_format
-        self.path = self._folder.path
+        parent, _, self._name = Folder(spark, path).qualified().rpartition("/")
+        self._parent = Folder(spark, parent)
+        # A complete result on its way to becoming the current one.
+        self._next = f"{VERSIONS}/{self._name}/next"
+        self.path = self._parent / self._name
 
     def exists(self) -> bool:
         """Whether anything was published."""
@@ -67,28 +68,30 @@ class Publication:
         if (about := self._about()) is None:
             raise FileNotFoundError(f"Nothing has been published at {self.path}")
         schema, file_format = StructType.fromJson(about["schema"]), about["file_format"]
-        return self._spark.read.load(self._folder / CURRENT, file_format, schema, **_FORMAT_OPTIONS[file_format])
+        return self._spark.read.load(self.path, file_format, schema, **_FORMAT_OPTIONS[file_format])
 
     def replace(self, rows: DataFrame, label: str | None = None) -> "Publication":
-        """Make ``rows`` the result. They keep their order across its part files."""
-        if not self.is_at(label):
-            staged = aside("staged")
-            rows.write.save(self._folder / staged, self._file_format, **_FORMAT_OPTIONS[self._file_format])
-            about = {"label": label, "file_format": self._file_format, "schema": rows.schema.jsonValue()}
-            self._folder.write_text(f"{staged}/{ABOUT}", json.dumps(about))
-            self._finish_swap()
-            self._folder.move(staged, _NEXT)
-            self._finish_swap()
+        """Make ``rows`` the result, in their order across its part files. Fails if other files lie at the path."""
+        if self.is_at(label):
+            return self
+        if not self.exists() and self._parent.exists(self._name) and self._parent.names(self._name):
+            raise FileExistsError(f"{self.path} holds files that are no earlier result; choose another output path")
+        staged = aside(f"{self._name}/staged")
+        rows.write.save(self._parent / staged, self._file_format, **_FORMAT_OPTIONS[self._file_format])
+        about = {"label": label, "file_format": self._file_format, "schema": rows.schema.jsonValue()}
+        self._parent.write_text(f"{staged}/{ABOUT}", json.dumps(about))
+        self._parent.move(staged, self._next)
+        self._finish_swap()
         return self
 
     def _finish_swap(self) -> None:
         """Swapping takes two renames. Whoever comes next completes a swap that was stopped halfway."""
-        if self._folder.exists(_NEXT):
-            if self._folder.exists(CURRENT):
-                self._folder.move(CURRENT, aside("earlier"))
-            self._folder.move(_NEXT, CURRENT)
+        if self._parent.exists(self._next):
+            if self._parent.exists(self._name):
+                self._parent.move(self._name, aside(f"{self._name}/earlier"))
+            self._parent.move(self._next, self._name)
 
     def _about(self) -> dict | None:
         self._finish_swap()
-        name = f"{CURRENT}/{ABOUT}"
-        return json.loads(self._folder.read_text(name)) if self._folder.exists(name) else None
+        name = f"{self._name}/{ABOUT}"
+        return json.loads(self._parent.read_text(name)) if self._parent.exists(name) else None

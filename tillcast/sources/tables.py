@@ -2,10 +2,10 @@
 
 Each load is written aside, with just its new or changed rows, and then renamed into place:
 
-    totals/current/load_no=7/part-*.parquet
-    totals/current/load_no=8/part-*.parquet
+    totals/load_no=7/part-*.parquet
+    totals/load_no=8/part-*.parquet
 
-So ``current`` is an ordinary partitioned table. Where a key occurs in several loads, the last one counts.
+So the folder is an ordinary partitioned table. Where a key occurs in several loads, the last one counts.
 Small loads are gathered into one as they pile up. As with a ``Publication``, nothing is deleted: gathered
 loads move to ``_versions``. A table has one writer at a time.
 """
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tillcast.operators.skew import broadcast_if_small
 from tillcast.session import cut_lineage
 from tillcast.sources.folders import Folder
-from tillcast.sources.publications import ABOUT, CURRENT, aside
+from tillcast.sources.publications import ABOUT, aside
 
 LOAD = "load_no"
 MAX_LOADS = 8
@@ -41,7 +41,7 @@ class _About:
 
 
 def _name(load: int) -> str:
-    return f"{CURRENT}/{LOAD}={load}"
+    return f"{LOAD}={load}"
 
 
 def _having(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ class Table:
 
     def _state(self) -> tuple[list[int], _About | None]:
         """The numbers of the loads that count. Those that the latest one stands for are moved aside."""
-        names = self._folder.names(CURRENT) if self._folder.exists(CURRENT) else []
+        names = self._folder.names() if self._folder.has_match(f"{LOAD}=*/{ABOUT}") else []
         loads = sorted(int(name.removeprefix(f"{LOAD}=")) for name in names if name.startswith(f"{LOAD}="))
         if not loads:
             return [], None
@@ -152,7 +152,7 @@ class Table:
 
     def _read(self, loads: Sequence[int], about: _About, matching: DataFrame | None = None) -> DataFrame:
         schema, key = StructType.fromJson(about.schema), about.replacing_key
-        reader = self._spark.read.schema(schema).option("basePath", self._folder / CURRENT)
+        reader = self._spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*(self._folder / _name(load) for load in loads))
         if matching is not None:
             rows = _having(rows, matching)
