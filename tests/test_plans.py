@@ -4,10 +4,8 @@ import re
 
 import pytest
 
-from tillcast.operators.daily import daily_totals
-from tillcast.operators.features import build_features
-from tillcast.operators.ordering import by_machine_range, sort_panel
-from tillcast.operators.panel import complete_panel
+from tests.support import rows_moved
+from tillcast.operators.audit import daily_tally
 from tillcast.queries.catalog import all_queries
 from tillcast.session import setting, shared_folder
 from tillcast.sources.inputs import Inputs
@@ -33,12 +31,29 @@ def shuffles(plan: str) -> list[str]:
     return re.findall(r"- Exchange (\w+)", plan)[::-1]
 
 
-def test_a_sorted_feature_matrix_takes_two_shuffles_and_no_python(spark, sample_dir, plan_of):
-    days = by_machine_range(daily_totals(Inputs(spark, sample_dir).feed))
-    plan = plan_of(sort_panel(build_features(complete_panel(days))))
-    assert shuffles(plan) == ["hashpartitioning", "rangepartitioning"]
-    assert "partial_sum" in plan.split("- Exchange")[-1]
-    assert not re.search("Python|Arrow|Pandas", plan)
+def test_the_feature_job_scans_the_feed_once_and_shuffles_its_days_twice(spark, sample_dir, plan_of):
+    feed = Inputs(spark, sample_dir).feed
+    with rows_moved(spark) as moved:
+        matrix = all_queries()["build_feature_matrix"](spark, sample_dir)
+    # The panel is read back once, for the summary in the log.
+    assert moved["read"] - matrix.count() < 2 * feed.count() and moved["shuffled"] < 2.1 * feed.count()
+    assert not re.search("Sort|Python|Arrow", plan_of(daily_tally(feed)))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "optimize_ses_alpha",
+        "forecast_intervals",
+        "rolling_origin_backtest",
+        "best_model_per_machine",
+        "upsert_retrained_models",
+    ],
+)
+def test_jobs_of_several_passes_scan_the_feed_only_to_sample_and_sort_it(spark, sample_dir, name):
+    with rows_moved(spark) as moved:
+        all_queries()[name](spark, sample_dir).collect()
+    assert moved["read"] < 2.5 * Inputs(spark, sample_dir).feed.count()
 
 
 def test_a_scan_reads_only_the_columns_in_use_and_parses_the_day_once(plan_of):

@@ -11,19 +11,11 @@ from tillcast.functions.calendar import along_days, days_so_far
 from tillcast.functions.numbers import MONEY_NOISE, mean_absolute, or_zero, root_mean_square, zero_below
 from tillcast.models.baselines import AVERAGE_WINDOW
 from tillcast.models.catalog import BASELINES, MOVING_AVERAGE, NAIVE, SES
-from tillcast.models.runs import join_runs, smooth_runs
+from tillcast.models.runs import join_runs, join_slices, smooth_runs, stored_slices
 from tillcast.models.smoothing import ALPHA_GRID, with_best_fit
-from tillcast.operators.daily import daily_amounts, keep_last
+from tillcast.operators.daily import keep_last, merge_duplicates
 from tillcast.operators.ordering import last_n
-from tillcast.operators.skew import join_lookup
-from tillcast.operators.standardize import (
-    KEPT,
-    REPORT_DAY,
-    keyed_reports,
-    report_status,
-    training_history,
-    with_report_day,
-)
+from tillcast.operators.standardize import KEPT, REPORT_DAY, keyed_reports, report_status, with_report_day
 from tillcast.session import cut_lineage
 
 HORIZON_DAYS = 14
@@ -33,14 +25,22 @@ CANDIDATE_WINDOWS = (3, 7, 14, 28, 56)
 _PREFERENCE = (SES.name, MOVING_AVERAGE.name, NAIVE.name)
 
 
+def _history_and_amounts(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the models learn from and the daily amounts that score them, from one reading of the feed."""
+    reports = keyed_reports(feed, (DAY, ID, AMOUNT))
+    counts = (report_status(reports) == KEPT).alias("counts")
+    history = stored_slices(reports.select(*KEY, SEQ, or_zero(AMOUNT).alias(AMOUNT), counts))
+    return history, merge_duplicates(history.where("counts").select(*KEY, AMOUNT))
+
+
 def levels_by_fold(history: DataFrame, folds: int) -> DataFrame:
     """Each model's amount per machine for a series of growing training sets, in columns named after the models.
 
-    A row's ``fold`` is the first training set that contains it. Every stretch of history is summarized
-    once, and only the summaries are repeated for the later folds.
+    ``history`` is in ``stored_slices``, and a row's ``fold`` is the first training set that contains it.
+    Every stretch is summarized once, and only the summaries are repeated for the later folds.
     """
     keys = (ID, "fold")
-    rows = history.select(*keys, DAY, SEQ, AMOUNT)
+    rows = history.select(*keys, "slice", DAY, SEQ, AMOUNT)
     onwards = F.explode(F.sequence("fold", F.lit(folds - 1)))
 
     runs = smooth_runs(rows, [AMOUNT], ALPHA_GRID, keys).withColumn("fold", onwards)
@@ -58,11 +58,12 @@ def levels_by_fold(history: DataFrame, folds: int) -> DataFrame:
 def rolling_origin(feed: DataFrame, cutoffs: Sequence[date], horizon: int = HORIZON_DAYS) -> DataFrame:
     """Retrain at every cutoff and score the ``horizon`` days after it; one row per cutoff and model."""
     cutoffs = sorted(set(cutoffs))
-    history = training_history(feed).withColumn("fold", sum((F.col(DAY) > day).cast("int") for day in cutoffs))
-    levels = levels_by_fold(history.where(F.col(DAY) <= cutoffs[-1]), len(cutoffs))
+    history, amounts = _history_and_amounts(feed)
+    fold = sum((F.col(DAY) > day).cast("int") for day in cutoffs)
+    levels = levels_by_fold(history.where(F.col(DAY) <= cutoffs[-1]).withColumn("fold", fold), len(cutoffs))
 
     every_cutoff = F.posexplode(F.lit(cutoffs)).alias("fold", "cutoff")
-    ahead = daily_amounts(feed).where(F.col(DAY) > cutoffs[0]).select("*", every_cutoff)
+    ahead = amounts.where(F.col(DAY) > cutoffs[0]).select("*", every_cutoff)
     scored = ahead.where(F.datediff(DAY, "cutoff").between(1, horizon)).join(levels, [ID, "fold"], "left")
     # A row without an amount for each cutoff keeps it in the result even if nothing can be scored.
     padded = scored.unionByName(feed.sparkSession.range(1).select(every_cutoff), allowMissingColumns=True)
@@ -80,11 +81,12 @@ def rolling_origin(feed: DataFrame, cutoffs: Sequence[date], horizon: int = HORI
 
 def best_model(feed: DataFrame, holdout_days: int = HORIZON_DAYS) -> DataFrame:
     """Pick each machine's model by its error on the machine's last days, and retrain the winner on everything."""
+    history, amounts = _history_and_amounts(feed)
     start = F.date_sub(F.max(DAY).over(Window.partitionBy(ID)), holdout_days - 1)
-    latest = last_n(daily_amounts(feed), holdout_days).withColumn("start", start)
+    latest = last_n(amounts, holdout_days).withColumn("start", start)
     holdout = cut_lineage(latest.where(F.col(DAY) >= F.col("start")))
 
-    history = join_lookup(training_history(feed), holdout.select(ID, "start").distinct(), [ID], (DAY, SEQ))
+    history = join_slices(history, holdout.select(ID, "start").distinct())
     folds = levels_by_fold(history.withColumn("fold", (F.col(DAY) >= F.col("start")).cast("int")), 2)
     levels = folds.groupBy(ID).agg(
         *(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillcast.columns import AMOUNT, DAY, ID, PREDICTED_AMOUNT, SEQ, WITHDRAWALS
 from tillcast.functions.numbers import TIE_TOLERANCE, floor_at_zero, or_zero, zero_below
 from tillcast.models.catalog import SES
-from tillcast.models.runs import join_runs, one_step_forecasts, smooth_runs
+from tillcast.models.runs import join_runs, join_slices, one_step_forecasts, smooth_runs, stored_slices
 from tillcast.operators.skew import exact_quantiles, join_lookup
 from tillcast.session import cut_lineage
 
@@ -111,10 +111,10 @@ def refine_alpha(history: DataFrame) -> DataFrame:
     The error curve can have several dips, so all thousandths are tried in one more pass over the
     history, where a line search would need a pass per step and might settle in the wrong dip.
     """
-    centres = fit_amount(history).select(ID, F.col("alpha").alias("grid_alpha"))
-    rows = join_lookup(history, centres, [ID], (DAY, SEQ)).withColumn("centre", F.col("grid_alpha"))
     keys = (ID, "grid_alpha")
-    runs = join_runs(smooth_runs(rows, [AMOUNT], _REFINEMENTS, keys, around=["centre"]), keys)
+    slices = stored_slices(history.select(ID, DAY, SEQ, AMOUNT))
+    centres = fit_amount(slices).select(ID, F.col("alpha").alias("grid_alpha"), F.col("alpha").alias("centre"))
+    runs = join_runs(smooth_runs(join_slices(slices, centres), [AMOUNT], _REFINEMENTS, keys, around=["centre"]), keys)
     allowed = F.filter(_candidates(), lambda entry: F.round(entry.alpha, 3).between(*REFINED_RANGE))
     return _choose(runs, fit=allowed).select(
         *keys,
@@ -141,7 +141,7 @@ def advance_levels(history: DataFrame, params: DataFrame) -> DataFrame:
     changes = {"n_new": n_new, "last_train_dt": F.coalesce(DAY, "last_train_dt")}
     for lane, suffix in enumerate(_SUFFIXES):
         start = or_zero(f"ses_level_{suffix}")
-        carried = F.col("level")[lane] + (start - F.col("first")[lane]) * F.pow(1 - F.col("alpha")[lane], "n")
+        carried = start * F.pow(1 - F.col("alpha")[lane], "n") + F.col("rise")[lane]
         changes[f"ses_level_{suffix}"] = or_zero(F.coalesce(carried, start))
         changes[f"n_used_{suffix}"] = F.try_add(f"n_used_{suffix}", n_new)
     return params.join(runs, ID, "left").withColumns(changes).select(*SES.columns, "n_new")
@@ -149,8 +149,9 @@ def advance_levels(history: DataFrame, params: DataFrame) -> DataFrame:
 
 def forecast_intervals(history: DataFrame, requests: DataFrame, lower: float = 0.05, upper: float = 0.95) -> DataFrame:
     """Answer distinct requests with the smoothed amount and a range from the machine's own past errors."""
-    fits = cut_lineage(fit_amount(history))
-    rows = join_lookup(history.select(ID, DAY, SEQ, AMOUNT), fits.select(ID, "alpha"), [ID], (DAY, SEQ))
+    slices = stored_slices(history.select(ID, DAY, SEQ, AMOUNT))
+    fits = cut_lineage(fit_amount(slices))
+    rows = join_slices(slices, fits.select(ID, "alpha"))
     errors = one_step_forecasts(rows, AMOUNT).withColumn("error", F.col(AMOUNT) - F.col("forecast"))
     ranges = exact_quantiles(errors, [ID], "error", {"low": lower, "high": upper}, spread_by=(DAY, SEQ))
     return requests.join(fits.join(ranges, ID, "left"), ID, "left").select(

@@ -73,14 +73,15 @@ def level_shifts(amounts: DataFrame, min_days: int = 14) -> DataFrame:
     A split's gain is the squared error that two means save over one; of tied splits the earliest wins.
     """
     earlier = along_days().rowsBetween(Window.unboundedPreceding, -1)
+    # Added up from the far end: the total less the earlier days would lose the later ones to one huge value.
+    later = Window.partitionBy(ID).orderBy(F.desc(DAY)).rowsBetween(Window.unboundedPreceding, 0)
     n_before, n_after = F.col("n_before"), F.col("n_after")
     step = F.col("mean_before_kwd") - F.col("mean_after_kwd")
     best = F.max("gain").over(all_days())
     split = F.struct(F.col(DAY).alias("shift_dt"), n_before, n_after, "mean_before_kwd", "mean_after_kwd")
     return (
         amounts.withColumns({"n_before": F.count("*").over(earlier), "before": F.sum(AMOUNT).over(earlier)})
-        .withColumn("n_after", F.count("*").over(all_days()) - n_before)
-        .withColumn("after", F.sum(AMOUNT).over(all_days()) - F.col("before"))
+        .withColumns({"n_after": F.count("*").over(later), "after": F.sum(AMOUNT).over(later)})
         .where(F.least(n_before, n_after) >= min_days)
         .withColumns({"mean_before_kwd": F.col("before") / n_before, "mean_after_kwd": F.col("after") / n_after})
         .withColumn("gain", n_before * n_after / (n_before + n_after) * step * step)
