@@ -9,8 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import amounts_of, day, frame, series, sql_session, tuples
-from tillcast.models import arima, clusters, cover, seasonal
+from tests.support import amounts_of, by_day, day, frame, series, sql_session, tuples
+from tillcast.models import arima, clusters, cover, horizon, seasonal
 from tillcast.operators.panel import align_daily
 from tillcast.plans.learning import horizon_forecast
 from tillcast.queries import forecasting, learning, reports, sql
@@ -149,6 +149,37 @@ def test_arima_continues_a_pure_pattern_and_falls_back_on_little_history(spark):
     assert predicted == pytest.approx([0, 0, 140, 100, 40, 140, 3])
 
 
+def test_arima_needs_only_as_many_days_as_its_order_and_may_lose_to_the_mean(spark):
+    noise = 100 + np.random.default_rng(0).normal(0, 10, 200)
+    days = series("young", np.resize(WEEK_SHAPE * 100, 12)) + series("noise", noise) + series("single", [5])
+    models = arima.fit_arima(amounts_of(spark, days))
+    assert [row.model for row in models.orderBy("atm_id").collect()] == ["mean", "mean", "ARIMA(0,0,0)(0,1,0)[7]"]
+    answers = arima.predict_arima(frame(spark, "dt date, atm_id string", [(day(18), "young")]), models)
+    assert answers.first().predicted_withdrawn_kwd == pytest.approx(140)
+
+
+def test_nothing_caps_a_machine_that_pays_out_on_one_weekday(spark):
+    weeks = zip("ABCDEFG", 700 * np.eye(7))
+    amounts = amounts_of(spark, [row for machine, week in weeks for row in series(machine, np.resize(week, 280))])
+    examples = horizon.horizon_examples(amounts, frame(spark, "dt date, atm_id string", [(day(281), "A")]))
+    examples = examples.withColumn("location_type", F.lit("office"))
+    forecast = horizon.predict_horizon(examples.where("wanted"), horizon.fit_horizon_model(examples))
+    assert forecast.first().predicted_kwd == pytest.approx(700, rel=0.05)
+
+    examples = cover.next_day_examples(amounts)
+    covers = cover.predict_cover(examples, cover.fit_cover_model(examples, 0.95))
+    assert covers.where(F.col("dt") == day(274)).first().cover_kwd == pytest.approx(700, rel=0.1)
+
+
+def test_a_huge_day_long_ago_leaves_the_cover_alone(spark):
+    usual = 101 + np.random.default_rng(1).normal(0, 5, 200)
+    days = series("usual", usual) + series("freak", np.where(np.arange(200) == 50, 1e20, usual))
+    examples = cover.next_day_examples(amounts_of(spark, days))
+    covers = cover.predict_cover(examples, cover.fit_cover_model(examples, 0.95)).where(F.col("dt") > day(186))
+    freak, plain = np.reshape(by_day(covers, "cover_kwd"), (2, -1))
+    np.testing.assert_allclose(freak, plain, rtol=0.05)
+
+
 def test_the_cash_cover_is_calibrated_and_beats_the_plain_quantile(spark, fleet_dir):
     days = learning.learned_cash_quantile(spark, fleet_dir).toPandas()
 

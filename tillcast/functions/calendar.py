@@ -43,14 +43,14 @@ def all_days() -> WindowSpec:
     return along_days().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def over_last_rows(aggregate: Column, series: WindowSpec, rows: int, until: int = 0) -> Column:
-    """A count or sum over the ``rows`` rows ending ``until`` rows from the current one.
+def count_before(value: Column | str, series: WindowSpec, rows: int) -> Column:
+    """The number of non-null values in the ``rows`` rows before the current one.
 
-    Spark adds a sliding frame up afresh for every row; this is the difference of two running totals instead.
-    That is exact for counts, while sums pick up the rounding noise of the whole series.
+    Spark goes through a sliding frame afresh for every row; this is the difference of two running counts.
+    Sums must not be taken that way, as one huge value would wipe out all later ones.
     """
-    through, before = (series.rowsBetween(Window.unboundedPreceding, end) for end in (until, until - rows))
-    return aggregate.over(through) - F.coalesce(aggregate.over(before), F.lit(0))
+    through, before = (series.rowsBetween(Window.unboundedPreceding, end) for end in (-1, -1 - rows))
+    return F.count(value).over(through) - F.count(value).over(before)
 
 
 def calendar_days(first: int, last: int) -> WindowSpec:

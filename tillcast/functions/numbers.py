@@ -38,6 +38,7 @@ def round_count(value: Column, tolerance: float = 0.0) -> Column:
     """Round a non-negative count half to even.
 
     A computed value may miss a half by rounding noise; within ``tolerance`` it counts as that half.
+    A count too large for a ``bigint`` becomes the largest that a double can give it, 2^63 - 1024.
     """
     if tolerance:
         nearest_half = F.rint(value * 2) / 2

@@ -6,7 +6,8 @@ With ``B`` the step back by one day and ``e`` the one-step errors, the family is
 
 Spark fills the gaps and picks ``lag``, 1 or 7, by which difference varies less. Each of the 16 subsets of
 the four coefficients is then fitted by conditional least squares, and the lowest AICc wins
-(Box and Jenkins, 1970; Hyndman and Khandakar, 2008).
+(Box and Jenkins, 1970; Hyndman and Khandakar, 2008). The series' plain mean competes on the same days.
+A subset is left out only where a series is too short to identify it.
 """
 
 from itertools import product
@@ -22,8 +23,6 @@ from tillcast.functions.numbers import finite, or_zero
 from tillcast.functions.series import in_date_order
 from tillcast.models.seasonal import WEEK
 
-MIN_OBSERVED_DAYS = 28
-
 # The coefficients in their stored order: ar, weekly_ar, ma, weekly_ma.
 _LAGS = (1, WEEK, 1, WEEK)
 _SIGNS = (-1, -1, 1, 1)
@@ -32,11 +31,17 @@ _SUBSETS = np.array(sorted(product((False, True), repeat=4), key=sum))
 _STARTS = {1: (0.1, 0.1, 0.8, 0.0), WEEK: (0.3, 0.1, 0.1, 0.8)}
 # Keeping every coefficient inside this bound keeps the model stationary and invertible.
 _BOUND = 0.98
-_MAX_STEPS = 12
 # A step that changes the squared error by less than this share ends a candidate's search.
 _SETTLED = 2e-4
 # The furthest that the model's equation looks back.
 _MEMORY = 2 * WEEK + 1
+_FIT = {
+    "used": "array<boolean>",
+    "coefficients": "array<double>",
+    "sigma_kwd": "double",
+    "last_values": "array<double>",
+    "last_errors": "array<double>",
+}
 
 
 def _back(series: np.ndarray, lag: int) -> np.ndarray:
@@ -75,6 +80,10 @@ def _gauss_newton_step(
     return np.clip(coefficients - np.linalg.solve(curvature, gradient[:, :, None])[:, :, 0], -_BOUND, _BOUND)
 
 
+def _aicc(sse: np.ndarray, n_days: float, n_parameters: np.ndarray | int) -> np.ndarray:
+    return n_days * np.log(sse / n_days + 1e-18) + 2 * n_parameters * n_days / (n_days - n_parameters - 1)
+
+
 def _fit_series(values: np.ndarray, observed: np.ndarray, lag: int) -> tuple:
     """Fit all subsets side by side, each until it stops improving. Filled days carry no weight."""
     scale = values.max() or 1.0
@@ -83,8 +92,10 @@ def _fit_series(values: np.ndarray, observed: np.ndarray, lag: int) -> tuple:
     coefficients = _SUBSETS * _STARTS[lag]
     errors = _errors(changes, coefficients)
     sse, damping = counted @ np.square(errors), np.full(len(_SUBSETS), 1e-3)
-    live = np.flatnonzero(_SUBSETS.any(axis=1))
-    for _ in range(_MAX_STEPS):
+    n, k = counted.sum(), _SUBSETS.sum(axis=1) + 1
+    identifiable = (n > k + 1) & (n > (_SUBSETS * _LAGS).max(axis=1))
+    live = np.flatnonzero(identifiable & _SUBSETS.any(axis=1))
+    while live.size:
         trial = _gauss_newton_step(coefficients[live], _SUBSETS[live], errors[:, live], counted, (damping * sse)[live])
         trial_errors = _errors(changes, trial)
         gain = sse[live] - counted @ np.square(trial_errors)
@@ -93,12 +104,16 @@ def _fit_series(values: np.ndarray, observed: np.ndarray, lag: int) -> tuple:
         sse[live[better]] -= gain[better]
         damping[live] *= np.where(better, 0.3, 20.0)
         live = live[np.abs(gain) > _SETTLED * sse[live]]
-        if not live.size:
-            break
 
-    n, k = counted.sum(), _SUBSETS.sum(axis=1) + 1
-    best = np.argmin(n * np.log(sse / n + 1e-18) + 2 * k * n / (n - k - 1))
-    return _SUBSETS[best], coefficients[best], scale * np.sqrt(sse[best] / n), scale * errors[-_MEMORY:, best]
+    scores = np.where(identifiable, _aicc(sse, n, k), np.inf)
+    deviations = (values - values[observed].mean()) / scale
+    mean_score = _aicc(counted @ np.square(deviations), n, 2) if n > 3 else -np.inf
+    if not scores[best := scores.argmin()] < mean_score:
+        return None, None, scale * np.sqrt(np.square(deviations[observed]).mean()), None, None
+    # Before its start, a series is taken to repeat its first days without error.
+    earlier = values[np.arange(-_MEMORY, 0) % lag], np.zeros(_MEMORY)
+    state = (np.append(*parts)[-_MEMORY:] for parts in zip(earlier, (values, scale * errors[:, best])))
+    return _SUBSETS[best], coefficients[best], scale * np.sqrt(sse[best] / n), *state
 
 
 def _polynomial(*factors: tuple[float, int]) -> np.ndarray:
@@ -145,17 +160,13 @@ def _prepare(panel: DataFrame) -> DataFrame:
 def fit_arima(panel: DataFrame) -> DataFrame:
     """One row per machine with its ``model`` order, its coefficients and the state that forecasts start from.
 
-    A machine with under ``MIN_OBSERVED_DAYS`` values gets the model ``mean``.
+    The model is ``mean`` wherever no order can be shown to do better than that.
     """
 
-    @F.pandas_udf("used array<boolean>, coefficients array<double>, sigma_kwd double, last_errors array<double>")
+    @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _FIT.items()))
     def fit(values: pd.Series, observed: pd.Series, lag: pd.Series) -> pd.DataFrame:
         with np.errstate(all="ignore"):
-            fits = [
-                _fit_series(*series) if series[1].sum() >= MIN_OBSERVED_DAYS else (None,) * 4
-                for series in zip(values, observed, lag)
-            ]
-        return pd.DataFrame(fits, columns=["used", "coefficients", "sigma_kwd", "last_errors"])
+            return pd.DataFrame(map(_fit_series, values, observed, lag), columns=list(_FIT))
 
     p, weekly_p, q, weekly_q = (F.col("fit.used")[place].cast("int") for place in range(4))
     d = (F.col("lag") == 1).cast("int")
@@ -163,14 +174,14 @@ def fit_arima(panel: DataFrame) -> DataFrame:
     fitted = _prepare(panel).withColumn("fit", fit("days.value", "days.observed", "lag"))
     return fitted.select(
         ID,
-        F.when(F.col("n_used") >= MIN_OBSERVED_DAYS, order).otherwise("mean").alias("model"),
+        F.when(F.col("fit.used").isNotNull(), order).otherwise("mean").alias("model"),
         "last_dt",
         "n_used",
         "mean_kwd",
         "lag",
         "fit.coefficients",
         "fit.sigma_kwd",
-        F.slice("days.value", -_MEMORY, _MEMORY).alias("last_values"),
+        "fit.last_values",
         "fit.last_errors",
     )
 
@@ -195,7 +206,7 @@ def predict_arima(requests: DataFrame, models: DataFrame) -> DataFrame:
     paths = (
         requests.groupBy(ID)
         .agg(F.collect_list(DAY).alias(DAY))
-        .join(models.where(F.col("n_used") >= MIN_OBSERVED_DAYS), ID)
+        .join(models.dropna(subset=["coefficients"]), ID)
         .withColumn("path", extend(state))
         .select(ID, F.inline(F.arrays_zip(DAY, "path")))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.columns import AMOUNT, DAY, ID
 from tillcast.functions.calendar import WEEKDAY_NAMES
 from tillcast.functions.numbers import finite
+from tillcast.logs import log
 from tillcast.session import cached
 
 SHARES = tuple(f"share_{name}" for name in WEEKDAY_NAMES)
@@ -26,18 +27,20 @@ def weekday_profiles(amounts: DataFrame, min_per_weekday: int = 4) -> DataFrame:
     return eligible.select(ID, *((F.col(name) / week).alias(name) for name in SHARES))
 
 
-def fit_centres(profiles: DataFrame, clusters: int = 5, starts: int = 3) -> DataFrame:
+def fit_centres(profiles: DataFrame, clusters: int = 5, starts: int = 3, max_steps: int = 1000) -> DataFrame:
     """The centres of the tightest of several k-means runs, numbered by ``cluster_id``.
 
     K-means samples its start by row position, so profiles are first put into a layout that depends on
-    nothing but the data. That makes reruns agree.
+    nothing but the data. That makes reruns agree. A run that has not settled after ``max_steps`` is reported.
     """
     count, centres = profiles.count(), []
     if count:
         layout = profiles.repartition(count // _PROFILES_PER_TASK + 1, ID).sortWithinPartitions(ID)
         with cached(layout.select(array_to_vector(F.array(*SHARES)).alias("features"))) as points:
-            runs = [KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-9).fit(points) for seed in range(starts)]
+            runs = [KMeans(k=clusters, seed=seed, maxIter=max_steps, tol=1e-9).fit(points) for seed in range(starts)]
         best = min(runs, key=lambda run: round(run.summary.trainingCost, 9))
+        if best.summary.numIter >= max_steps:
+            log.warning("weekday clusters: the centres had not settled after %d steps", max_steps)
         centres = sorted(centre.tolist() for centre in best.clusterCenters())
     listed = F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("cluster_id", "centre")
     rows = profiles.sparkSession.range(1, numPartitions=1).select(listed)

@@ -6,24 +6,25 @@ The load is the expected amount plus a margin that grows with how erratic the ma
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.columns import AMOUNT, DAY, SITE
+from tillcast.columns import AMOUNT, DAY, ID, SITE
 from tillcast.functions.calendar import along_days
-from tillcast.functions.numbers import finite, or_zero
+from tillcast.functions.numbers import finite, or_zero, sorted_median
 from tillcast.models.demand import (
     LARGEST_RATIO,
     LEARNED_DECIMALS,
-    LEVEL_SPANS,
     LEVELS,
     SCALE,
     DemandModel,
+    at_most,
     fit_calendar,
+    last_weeks,
     recent_demand,
     trailing_mean,
     with_season,
 )
 
-# The fleet's volatility counts as much as this many of the machine's own days.
-_PRIOR_DAYS = 14
+# The fleet's volatility counts as much as this many of the machine's own weeks.
+_PRIOR_WEEKS = 2
 # Even on a day when nothing is expected, demand varies as if this share of the level were.
 _QUIET_DAY_NOISE = 0.1
 
@@ -34,29 +35,35 @@ def next_day_examples(amounts: DataFrame) -> DataFrame:
 
 
 def _with_expectation(examples: DataFrame, weekdays: DataFrame, month_days: DataFrame) -> DataFrame:
-    """Add the ``expected`` amount, the ``unit`` in which misses are measured, and the day's ``miss``."""
+    """Add the ``expected`` amount, the ``unit`` in which misses are measured, and the day's ``miss``.
+
+    ``weekly_misses`` holds the mean size of the machine's misses in each of the weeks before.
+    """
     level = (F.col(LEVELS[0]) + 2 * F.col(SCALE)) / 3
-    miss = F.try_divide(F.col(AMOUNT) - F.col("expected"), "unit")
     return (
         with_season(examples, weekdays, month_days)
         .withColumns({"expected": level * F.col("season"), "unit": level * (F.col("season") + _QUIET_DAY_NOISE)})
-        .withColumn("miss", F.when(miss.isNotNull(), F.least(miss, F.lit(LARGEST_RATIO))))
+        .withColumn("miss", F.try_divide(F.col(AMOUNT) - F.col("expected"), "unit"))
+        .withColumn("weekly_miss", trailing_mean(F.abs("miss"), along_days(), 7, until=-1))
+        .withColumn("weekly_misses", last_weeks("weekly_miss", Window.partitionBy(ID, "dow").orderBy(DAY)))
     )
 
 
 def _volatility(fleet_volatility: float) -> Column:
-    """The machine's typical miss on earlier days, leaning on the fleet's while it has few."""
-    size = F.abs("miss")
-    count = F.count(size).over(along_days().rowsBetween(Window.unboundedPreceding, -1))
-    own = F.coalesce(trailing_mean(size, along_days(), LEVEL_SPANS[-1], until=-1), F.lit(fleet_volatility))
-    return (count * own + _PRIOR_DAYS * fleet_volatility) / (count + _PRIOR_DAYS)
+    """The machine's miss in a typical earlier week, leaning on the fleet's while it has few."""
+    weeks, own = F.size("weekly_misses"), or_zero(sorted_median(F.col("weekly_misses")))
+    return (weeks * own + _PRIOR_WEEKS * fleet_volatility) / (weeks + _PRIOR_WEEKS)
+
 
+def fit_cover_model(training: DataFrame, q: float, largest_ratio: float = LARGEST_RATIO) -> DemandModel:
+    """Learn the ``margin``: how many typical misses above the expected amount cover the share ``q`` of days.
 
-def fit_cover_model(training: DataFrame, q: float) -> DemandModel:
-    """Learn the ``margin``: how many typical misses above the expected amount cover the share ``q`` of days."""
-    calendar = fit_calendar(training)
+    In the fleet's averages, an amount or a miss counts as at most ``largest_ratio`` times the machine's level.
+    """
+    calendar = fit_calendar(training, largest_ratio)
     rows = _with_expectation(training, *calendar)
-    fleet_volatility = round(rows.agg(F.avg(F.abs("miss"))).first()[0] or 0.0, LEARNED_DECIMALS)
+    mean_miss = rows.agg(F.avg(at_most(F.abs("miss"), largest_ratio))).first()[0]
+    fleet_volatility = round(mean_miss or 0.0, LEARNED_DECIMALS)
     standardized = rows.select(F.try_divide("miss", _volatility(fleet_volatility)).alias("z"))
     # Counting in hundredths makes the quantile a small histogram that does not depend on row order.
     histogram = standardized.groupBy((F.rint(F.col("z") * 100) / 100).alias("z")).count()

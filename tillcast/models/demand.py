@@ -1,9 +1,12 @@
 """The view of demand that the learned ``horizon`` and ``cover`` models share.
 
-Both read a day's amount as *recent level* times *season*. Levels are the machine's own trailing means.
+Both read a day's amount as *recent level* times *season*. Levels come from the machine's own last days.
 The season multiplies a weekday index, shrunk from the machine's own towards that of its kind of site,
 with a fleet-wide factor for the day of the month, which catches paydays. Everything is learned on
 ratios to the level, so small and large machines teach the model equally.
+
+Nothing bounds a forecast. Whatever looks back further than four weeks is a median over weeks instead, so
+a freak day stops mattering once it has left the short means.
 """
 
 from dataclasses import dataclass
@@ -12,20 +15,20 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.columns import AMOUNT, DAY, ID, SITE
-from tillcast.functions.calendar import over_last_rows
-from tillcast.functions.numbers import MONEY_DECIMALS
+from tillcast.functions.numbers import MONEY_DECIMALS, sorted_median
 from tillcast.operators.skew import join_lookup
 from tillcast.session import cut_lineage
 
-# The numbers of observed days that the trailing levels average. Ratios refer to the middle one.
+# The numbers of observed days that the trailing levels look back. Ratios refer to the middle one.
 LEVEL_SPANS = (7, 28, 182)
 LEVELS = [f"level_{span}" for span in LEVEL_SPANS]
 SCALE = LEVELS[1]
+WEEKS = LEVEL_SPANS[-1] // 7
 
 # The site's weekday index counts as much as this many of the machine's own weeks.
 _PRIOR_WEEKS = 2
-# No single day teaches more than a day of this many times the level.
-LARGEST_RATIO = 4.0
+# By default, no day teaches the fleet's model more than one that holds a whole week's payout.
+LARGEST_RATIO = 7.0
 # Learned numbers are rounded, so that the order in which tasks add up their rows leaves no trace.
 LEARNED_DECIMALS = 6
 
@@ -39,9 +42,14 @@ class DemandModel:
     weights: DataFrame
 
 
-def trailing_mean(value: Column, series: WindowSpec, rows: int, until: int = 0) -> Column:
-    """The mean of the non-null values in the last ``rows`` rows, at a cost that does not grow with ``rows``."""
-    return F.try_divide(*(over_last_rows(part(value), series, rows, until) for part in (F.sum, F.count)))
+def trailing_mean(value: Column | str, series: WindowSpec, rows: int, until: int = 0) -> Column:
+    """The mean of the non-null values in the ``rows`` rows ending ``until`` rows from the current one."""
+    return F.avg(value).over(series.rowsBetween(until - rows + 1, until))
+
+
+def last_weeks(value: Column | str, same_weekday: WindowSpec) -> Column:
+    """The non-null values of this weekday in the last ``WEEKS`` weeks, sorted."""
+    return F.sort_array(F.collect_list(value).over(same_weekday.rowsBetween(1 - WEEKS, 0)))
 
 
 def recent_demand(days: DataFrame, period: Column) -> DataFrame:
@@ -51,13 +59,10 @@ def recent_demand(days: DataFrame, period: Column) -> DataFrame:
     """
     amount = F.col(AMOUNT)
     series, weekday = (Window.partitionBy(ID, *extra, "observed").orderBy(DAY) for extra in ([], ["dow"]))
-    weeks = LEVEL_SPANS[-1] // 7
-    levels = F.struct(DAY, *(trailing_mean(amount, series, span).alias(f"level_{span}") for span in LEVEL_SPANS))
-    pattern = F.struct(
-        DAY,
-        trailing_mean(amount, weekday, weeks).alias("weekday_mean"),
-        F.least(F.row_number().over(weekday), F.lit(weeks)).alias("weekday_count"),
-    )
+    means = {name: trailing_mean(amount, series, span) for name, span in zip(LEVELS[:2], LEVEL_SPANS)}
+    weeks = {"weeks": last_weeks(LEVELS[0], weekday), "shares": last_weeks(F.try_divide(amount, LEVELS[0]), weekday)}
+    levels = F.struct(DAY, *means, sorted_median(F.col("weeks")).alias(LEVELS[-1]))
+    pattern = F.struct(DAY, sorted_median(F.col("shares")).alias("own_index"), F.size("shares").alias("weekday_count"))
 
     def before_period(name: str, *extra: str) -> Column:
         earlier = Window.partitionBy(ID, *extra).orderBy("period").rangeBetween(Window.unboundedPreceding, -1)
@@ -65,6 +70,9 @@ def recent_demand(days: DataFrame, period: Column) -> DataFrame:
 
     return (
         days.withColumns({"period": period, "dow": F.weekday(DAY), "dom": F.day(DAY), "observed": amount.isNotNull()})
+        .repartition(ID)
+        .withColumns(means)
+        .withColumns(weeks)
         .withColumns({"levels": levels, "pattern": pattern})
         .withColumns({"levels": before_period("levels"), "pattern": before_period("pattern", "dow")})
         .select(
@@ -72,20 +80,25 @@ def recent_demand(days: DataFrame, period: Column) -> DataFrame:
             "dow",
             "dom",
             *(f"levels.{name}" for name in LEVELS),
-            "pattern.weekday_mean",
+            "pattern.own_index",
             "pattern.weekday_count",
         )
     )
 
 
 def relative(value: Column) -> Column:
-    """A value as a bounded multiple of the machine's level; null for a machine without one."""
-    return F.when(F.col(SCALE) > 0, F.least(value / F.col(SCALE), F.lit(LARGEST_RATIO)))
+    """A value as a multiple of the machine's level; null for a machine without one."""
+    return F.when(F.col(SCALE) > 0, value / F.col(SCALE))
+
+
+def at_most(ratio: Column, largest: float) -> Column:
+    """For fitting only. Null stays null."""
+    return F.when(ratio.isNotNull(), F.least(ratio, F.lit(largest)))
 
 
-def fit_calendar(training: DataFrame) -> tuple[DataFrame, DataFrame]:
+def fit_calendar(training: DataFrame, largest_ratio: float) -> tuple[DataFrame, DataFrame]:
     """The weekday index and typical payout of each kind of site, and the index of each day of the month."""
-    ratio = relative(F.col(AMOUNT))
+    ratio = at_most(relative(F.col(AMOUNT)), largest_ratio)
     cells = cut_lineage(
         training.groupBy(SITE, "dow", "dom").agg(
             F.sum(ratio).alias("ratios"), F.count(ratio).alias("n"), F.avg(AMOUNT).alias(AMOUNT)
@@ -105,8 +118,7 @@ def fit_calendar(training: DataFrame) -> tuple[DataFrame, DataFrame]:
 def with_season(rows: DataFrame, weekdays: DataFrame, month_days: DataFrame) -> DataFrame:
     """Add ``season``: how many times its level the machine is expected to pay out on the row's day."""
     prior, count = F.coalesce("site_index", F.lit(1.0)), F.col("weekday_count")
-    own = F.least(F.try_divide("weekday_mean", LEVELS[-1]), F.lit(LARGEST_RATIO))
-    weekday = F.coalesce((count * own + _PRIOR_WEEKS * prior) / (count + _PRIOR_WEEKS), prior)
+    weekday = F.coalesce((count * F.col("own_index") + _PRIOR_WEEKS * prior) / (count + _PRIOR_WEEKS), prior)
     # A month has at most 31 days, which bounds the broadcast.
     joined = join_lookup(rows, weekdays, [SITE, "dow"], [ID], "left").join(F.broadcast(month_days), "dom", "left")
     return joined.withColumn("season", weekday * F.coalesce("payday_index", F.lit(1.0)))

@@ -1,15 +1,19 @@
 """One learned model for the whole fleet that forecasts up to two weeks ahead."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.columns import AMOUNT, DAY, ID, KEY
 from tillcast.functions.numbers import MONEY_DECIMALS, finite, or_zero
 from tillcast.models.demand import (
+    LARGEST_RATIO,
     LEARNED_DECIMALS,
     LEVELS,
     SCALE,
     DemandModel,
+    at_most,
     fit_calendar,
     recent_demand,
     relative,
@@ -30,16 +34,22 @@ def horizon_examples(amounts: DataFrame, requests: DataFrame, horizon: int = 14)
     return recent_demand(days, F.least(F.ceil(F.datediff(DAY, last_observed) / horizon), F.lit(1)))
 
 
-def _horizon_terms(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({f"by_{name}": relative(F.col(name)) * F.col("season") for name in LEVELS})
+def _horizon_terms(rows: DataFrame, largest_ratio: float = math.inf) -> DataFrame:
+    ratios = {name: at_most(relative(F.col(name)), largest_ratio) for name in LEVELS}
+    return rows.withColumns({f"by_{name}": ratio * F.col("season") for name, ratio in ratios.items()})
+
 
+def fit_horizon_model(examples: DataFrame, largest_ratio: float = LARGEST_RATIO) -> DemandModel:
+    """Learn the calendar factors, then how much to trust the short, middle and long level.
 
-def fit_horizon_model(examples: DataFrame) -> DemandModel:
-    """Learn the calendar factors, then how much to trust the short, middle and long level."""
+    While fitting, amounts and levels count as at most ``largest_ratio`` times the middle level. Least squares
+    would otherwise let a single freak day decide the weights of the whole fleet.
+    """
     training = examples.dropna(subset=[AMOUNT])
-    calendar = fit_calendar(training)
-    rows = _horizon_terms(with_season(training.where(F.col(SCALE) > 0), *calendar))
-    weights = fit_ridge(rows.withColumn("ratio", relative(F.col(AMOUNT))), [f"by_{name}" for name in LEVELS], "ratio")
+    calendar = fit_calendar(training, largest_ratio)
+    rows = _horizon_terms(with_season(training.where(F.col(SCALE) > 0), *calendar), largest_ratio)
+    target = at_most(relative(F.col(AMOUNT)), largest_ratio)
+    weights = fit_ridge(rows.withColumn("ratio", target), [f"by_{name}" for name in LEVELS], "ratio")
     rounded = weights.withColumns({name: F.round(name, LEARNED_DECIMALS) for name in weights.columns})
     return DemandModel(*calendar, rounded)
 

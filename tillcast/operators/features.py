@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import DAY, MEASURES
-from tillcast.functions.calendar import DEFAULT_WEEKEND, along_days, is_weekend, over_last_rows
+from tillcast.functions.calendar import DEFAULT_WEEKEND, along_days, count_before, is_weekend
 from tillcast.operators.standardize import present
 
 LAGS = (1, 7, 14)
@@ -51,7 +51,7 @@ def rolling_mean_features(
     days = along_days()
 
     def trailing_mean(name: str, window: int) -> Column:
-        count = over_last_rows(F.count(name), days, window, until=-1)
+        count = count_before(name, days, window)
         return F.when(count >= values_needed(window), F.sum(name).over(days.rowsBetween(-window, -1)) / count)
 
     return panel.withColumns(
