@@ -33,8 +33,8 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stuck_meter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of five or more days with exactly the same payout, the mark of a stuck meter or a looping sender."""
-    return quality.stuck_meters(daily_amounts(Inputs(spark, data_dir).feed))
+    """Five or more days in a row with the same payout above 0: the mark of a stuck meter or a looping sender."""
+    return quality.stuck_meters(Inputs(spark, data_dir).feed)
 
 
 def reporting_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,6 @@ WITH machines AS (
     WHERE dt > last_train_dt
     GROUP BY atm_id, ses_level_kwd
 )
-SELECT * EXCLUDE (noise), if(noise > 1e-6, bias_kwd / noise, NULL) AS t_score
+SELECT * EXCLUDE (noise), if(noise > 1e-6, bias_kwd / noise, NULL) AS t_score, abs(bias_kwd) - 3 * noise AS priority_kwd
 FROM machines
-WHERE n_days >= 14 AND abs(bias_kwd) > 3 * noise + 1e-6
+WHERE n_days >= 14 AND priority_kwd > 1e-6

@@ -63,16 +63,20 @@ def reporting_gaps(feed: DataFrame) -> DataFrame:
     ).where(F.col("n_days") > 0)
 
 
-def stuck_meters(amounts: DataFrame, min_days: int = 5) -> DataFrame:
-    """The runs of at least ``min_days`` observed days on which a machine reported exactly the same payout.
+def stuck_meters(feed: DataFrame, min_days: int = 5) -> DataFrame:
+    """The runs of at least ``min_days`` consecutive days on which a machine reported the same payout above 0.
 
     Real demand never repeats like that. Such days pass every other check and then dominate the models.
+    Only readable, non-negative amounts count, and a day without one ends a run. Zeros mean an idle machine,
+    which is no fault.
     """
-    repeats = F.col(AMOUNT).eqNullSafe(F.lag(AMOUNT).over(along_days()))
+    readable = usable_reports(feed, (DAY, ID, AMOUNT)).where(F.col(AMOUNT) > 0)
+    days = readable.groupBy(*KEY).agg(F.round(F.sum(AMOUNT), MONEY_DECIMALS).alias(AMOUNT))
+    previous_day, previous_amount = (F.lag(name).over(along_days()) for name in (DAY, AMOUNT))
+    goes_on = (F.datediff(DAY, previous_day) == 1) & (F.col(AMOUNT) == previous_amount)
     return (
-        amounts.withColumn(AMOUNT, F.round(AMOUNT, MONEY_DECIMALS))
-        .withColumn("changed", ~repeats)
-        .withColumn("run", F.count_if("changed").over(days_so_far()))
+        days.withColumn("opens", ~goes_on.eqNullSafe(True))
+        .withColumn("run", F.count_if("opens").over(days_so_far()))
         .groupBy(ID, "run")
         .agg(
             F.min(DAY).alias("first_dt"),
