@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillcast.columns import LONG_NAMES, MEASURES
-from tillcast.streaming.runner import ACTUALS_SCHEMA, FEED_SCHEMA, REQUESTS_SCHEMA, SUBMISSIONS_SCHEMA
+from tillcast.streaming.runner import ACTUALS_SCHEMA, FEED_SCHEMA, LOADS_SCHEMA, REQUESTS_SCHEMA, SUBMISSIONS_SCHEMA
 
 NAN, INF = float("nan"), float("inf")
 LAST_DAY = date(2025, 6, 30)
@@ -124,6 +124,17 @@ def _july(rng: random.Random, machines: list[str], last: int, *sizes: float) ->
     ]
 
 
+def _load(rng: random.Random) -> list:
+    day = _sometimes(rng, 0.03, [None, date(2026, 6, 1), date(1500, 1, 1)], rng.choice(_days(100)))
+    amount = _sometimes(rng, 0.15, [None, NAN, INF, -5.0, 0.0], rng.choice([75.0, 4000.0]))
+    return [rng.choice([*MACHINES, *REGULAR * 4, "NEW", "NA", None]), day, amount]
+
+
+def _event(rng: random.Random) -> list:
+    cells = map(rng.choice, (["North", *REGIONS], _days(230), ["holiday", "salary"], "XY"))
+    return [_sometimes(rng, 0.05, [None], cell) for cell in cells]
+
+
 def _tables() -> dict[str, tuple[str, list[list]]]:
     rng = random.Random(7)
     may = date(2025, 5, 31)
@@ -183,11 +194,23 @@ def _tables() -> dict[str, tuple[str, list[list]]]:
             "atm_id string, region string, location_type string",
             [[rng.choice([*MACHINES[:8], "LISTED", None]), rng.choice([*REGIONS, None]), None] for _ in range(30)],
         ),
+        "atm_cassettes": (
+            "atm_id string, capacity_kwd double, recycles boolean",
+            [
+                *(["A", 6000.0, True], ["B", 5000.0, False], ["D", 900.0, None], ["POOL", 1e6, True]),
+                *(["ONE", 10.0, True], ["FLAT", 0.0, True], ["BLANK", INF, False], ["a", NAN], ["NEW", 500.0]),
+            ],
+        ),
+        "cash_loads": (LOADS_SCHEMA, _numbered(rng, [_load(rng) for _ in range(250)])),
+        "region_calendar": (
+            "entry_id bigint, region string, event_dt date, kind string, name string",
+            _numbered(rng, [_event(rng) for _ in range(70)]),
+        ),
     }
 
 
 def write(folder: Path, empty: bool = False) -> str:
-    """Write the ten input tables to ``folder``, or with ``empty`` just their schemas."""
+    """Write the input tables to ``folder``, or with ``empty`` just their schemas."""
     for name, (columns, rows) in _tables().items():
         schema = pa.schema((column.split()[0], _TYPES[column.split()[1]]) for column in columns.split(","))
         records = [] if empty else [dict(zip(schema.names, row)) for row in rows]

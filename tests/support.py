@@ -29,6 +29,9 @@ TABLES = (
     "stored_ses_params",
     "atm_metadata",
     "atm_region_lookup",
+    "atm_cassettes",
+    "cash_loads",
+    "region_calendar",
 )
 
 

@@ -10,7 +10,7 @@ from tillcast.queries import sql
 from tillcast.sources.files import read_table
 from tillcast.sources.inputs import Inputs
 from tillcast.sources.replay import deliver_files
-from tillcast.streaming import intake, models, runner, serving, totals
+from tillcast.streaming import cash, intake, models, runner, serving, totals
 from tillcast.streaming.runner import catch_up, watch
 
 
@@ -123,3 +123,18 @@ def test_a_restated_actual_takes_its_days_score_back(spark, tmp_path):
     assert deliver(runner.SUBMISSIONS_SCHEMA, 1, "7") == [(day(1), 1, 3, 3)]
     assert deliver(runner.ACTUALS_SCHEMA, 4, "99") == [(day(1), 1, 3, 3)]
     assert deliver(runner.ACTUALS_SCHEMA, 6, None) == []
+
+
+def test_cash_positions_whichever_side_comes_first(spark, odd_dir, tmp_path):
+    inputs, feed, loads = Inputs(spark, odd_dir), str(tmp_path / "feed"), str(tmp_path / "loads")
+
+    def job():
+        sides = watch(spark, feed, runner.FEED_SCHEMA), watch(spark, loads, runner.LOADS_SCHEMA)
+        return cash.track_cash(*sides, inputs.cassettes, inputs.deployed(SES), str(tmp_path))
+
+    for part in (F.hash("seq") > 0, F.hash("seq") <= 0):
+        inputs.feed.where(part).write.parquet(feed, mode="append")
+        inputs.loads.where(part).write.parquet(loads, mode="append")
+        crash_and_resume(spark, job, "positions")
+    expected = sql_session(odd_dir).sql(sql.statement("stream_cash_positions")).to_arrow_table()
+    assert_same_rows(cash.read_positions(spark, str(tmp_path)).toArrow(), expected)

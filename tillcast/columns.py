@@ -17,6 +17,7 @@ FLAG = "dup_flag"
 AMOUNT = "withdrawn_kwd"
 COUNT = "withdraw_count"
 WITHDRAWALS = (AMOUNT, COUNT)
+DEPOSITS = "deposited_kwd"
 
 # The names that machines send for the four measures, and the short names used from there on.
 LONG_NAMES = {

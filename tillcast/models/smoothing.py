@@ -78,6 +78,14 @@ def fit_amount(history: DataFrame, key: str = ID) -> DataFrame:
     return fits.select(key, "fit.alpha", or_zero("fit.level").alias("level"), "n")
 
 
+def fit_measures(history: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Fit any measures, each on its own, giving every machine's ``level_<measure>`` and ``alpha_<measure>``."""
+    runs = join_runs(smooth_runs(history, measures, ALPHA_GRID))
+    fits = _choose(runs, **{name: _candidates(lane, len(measures)) for lane, name in enumerate(measures)})
+    parts = (or_zero(f"{name}.{part}").alias(f"{part}_{name}") for name in measures for part in ("level", "alpha"))
+    return fits.select(ID, *parts, F.col("n").alias("n_used"), F.col(DAY).alias("last_train_dt"))
+
+
 def ses_level(history: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFrame:
     """Each machine's final amount and count level under one given weight."""
     levels = (or_zero(F.col("level")[lane]).alias(f"ses_level_{suffix}") for lane, suffix in enumerate(_SUFFIXES))

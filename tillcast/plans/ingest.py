@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.logs import log_figures, log_rows
+from tillcast.logs import log, log_figures, log_rows
 from tillcast.operators.standardize import typed_reports
+from tillcast.reports.columns import column_profiles
 from tillcast.session import cut_lineage
 from tillcast.sources.deliveries import FEED_COLUMNS, FILE_ID, OVERLONG, faulty_records, sound_records
 from tillcast.sources.inbox import inbox_records
@@ -47,3 +48,12 @@ def ingest(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     typed = typed_reports(sound_records(records)).select(FILE_ID, "record_no", *FEED_COLUMNS)
     reports.append(typed, receipts=file_receipts(records))
     return reports.read()
+
+
+def profile_inbox(spark: SparkSession, inbox: str) -> DataFrame:
+    """The ``column_profiles`` of an inbox, with a warning for each file that has columns which would be ignored."""
+    profiles = cut_lineage(column_profiles(cut_lineage(inbox_records(spark, inbox))))
+    names = F.sort_array(F.collect_list(F.struct("column_no", "column_name"))).column_name
+    for file_id, ignored in profiles.where(F.col("read_as").isNull()).groupBy(FILE_ID).agg(names).toLocalIterator():
+        log.warning("file %d: ignoring the columns %s", file_id, ignored)
+    return profiles

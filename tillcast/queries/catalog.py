@@ -5,9 +5,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.queries import cleaning, forecasting, learning, maintenance, reports, scoring, steps, streams, training
+from tillcast.queries import (
+    cash,
+    cleaning,
+    forecasting,
+    learning,
+    maintenance,
+    reports,
+    scoring,
+    steps,
+    streams,
+    training,
+)
 
-MODULES = (cleaning, training, forecasting, scoring, maintenance, reports, streams, learning, steps)
+MODULES = (cleaning, training, forecasting, cash, scoring, maintenance, reports, streams, learning, steps)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

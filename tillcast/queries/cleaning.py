@@ -13,7 +13,7 @@ from tillcast.operators.ordering import last_n
 from tillcast.operators.panel import capped_amounts, clean_panel
 from tillcast.operators.standardize import keyed_reports, training_history, usable_reports
 from tillcast.plans.cleaning import clean, clean_and_featurize, clean_folder, standardize
-from tillcast.plans.ingest import ingest
+from tillcast.plans.ingest import ingest, profile_inbox
 from tillcast.session import new_workspace
 from tillcast.sources.deliveries import check_headers
 from tillcast.sources.inputs import Inputs
@@ -25,6 +25,11 @@ def validate_feed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_headers(Inputs(spark, data_dir).files)
 
 
+def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each delivered file's columns as the cleaner sees them, with counts and samples; warn of ignored ones."""
+    return profile_inbox(spark, deliver_files(Inputs(spark, data_dir).files, new_workspace(spark, "profiled-inbox")))
+
+
 def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files, whatever their headers, into one typed table, quarantining what is unusable."""
     work = new_workspace(spark, "ingest")

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.columns import PREDICTIONS, WITHDRAWALS
+from tillcast.columns import AMOUNT, DAY, ID, PREDICTIONS, REGION, WITHDRAWALS
 from tillcast.models.catalog import SES
 from tillcast.operators.daily import daily_amounts, daily_totals
 from tillcast.operators.outliers import anomalies
 from tillcast.operators.panel import cap_outliers, capped_amounts, fill_attributes
 from tillcast.operators.standardize import typed_reports, typed_rows
-from tillcast.reports import demand, quality, regions
+from tillcast.reports import demand, events, quality, regions
 from tillcast.session import new_workspace
 from tillcast.sources.files import write_table
 from tillcast.sources.inputs import Inputs
@@ -75,6 +75,13 @@ def calendar_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.calendar_profile(capped_amounts(inputs.feed), inputs.register)
 
 
+def holiday_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand in the days around each region's holidays and salary days, against ordinary days of the same weekday."""
+    inputs = Inputs(spark, data_dir)
+    days = daily_totals(inputs.feed, (DAY, ID, REGION, AMOUNT)).select(DAY, ID, REGION, AMOUNT)
+    return events.event_effects(fill_attributes(cap_outliers(days)), inputs.calendar)
+
+
 def top_machines_by_peak_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's ten machines with the heaviest seven-day payout, for sizing cash loads."""
     inputs = Inputs(spark, data_dir)

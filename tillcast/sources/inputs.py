@@ -59,6 +59,21 @@ class Inputs:
         """A hand-kept list of where machines stand, with repeats and conflicts."""
         return self._read("atm_region_lookup")
 
+    @property
+    def loads(self) -> DataFrame:
+        """The cash carrier's log of refills, in order of ``seq``. A later row corrects an earlier one of its day."""
+        return self._read("cash_loads")
+
+    @property
+    def cassettes(self) -> DataFrame:
+        """One row per machine: the most cash that it takes, and whether it pays deposits out again."""
+        return self._read("atm_cassettes")
+
+    @property
+    def calendar(self) -> DataFrame:
+        """Each region's holidays and salary days, as often as its offices list them."""
+        return self._read("region_calendar")
+
     def model_path(self, model: Baseline) -> str:
         """Where a deployed model's parameters lie."""
         return self.path(_DEPLOYED[model.name])
