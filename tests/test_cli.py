@@ -91,6 +91,28 @@ def test_the_cleaner_says_what_it_makes_of_its_input(spark, run, tmp_path, caplo
     assert read_table(spark, str(tmp_path / "panel_overlong_input")).count() == 1
 
 
+def test_cash_commands_on_csv_files(spark, run, tmp_path):
+    (tmp_path / "loads.csv").write_text("seq,atm_id,load_dt,loaded_kwd\n1,A,2024-01-01,65\n")
+    (tmp_path / "cassettes.csv").write_text("atm_id,capacity_kwd,recycles\nA,100,true\n")
+    (tmp_path / "register.csv").write_text("atm_id,decommissioned_date\nA,\n")
+    (tmp_path / "flows.csv").write_text("dt,atm_id,withdrawn_kwd,deposited_kwd\n2024-01-01,A,60,1\n")
+    shared = "--input @flows.csv --cassettes @cassettes.csv"
+    assert run(f"stockouts {shared} --loads @loads.csv --output @days") == 0
+    assert run(f"net-cash {shared} --requests @requests.csv --output @net") == 0
+    options = "--loads @loads.csv --register @register.csv --first-day 2024-01-02 --days 1"
+    assert run(f"refills {shared} {options} --output @plan") == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "days/stockouts")), "balance_kwd") == [(6,)]
+    assert tuples(spark.read.csv(str(tmp_path / "net/needs"), header=True), "net_kwd") == [("0.0",), ("59.0",)]
+    assert tuples(spark.read.csv(str(tmp_path / "plan"), header=True), "refill", "load_kwd") == [("true", "60.0")]
+
+
+def test_the_profile_names_the_columns_that_would_be_ignored(spark, run, tmp_path, caplog):
+    (tmp_path / "odd.csv").write_text("dt,atm_id, Withdrawn_KDW\n2024-01-01,A,5\n2024-01-02,A\n2024-01-03,A,1,2\n")
+    assert run("profile --inbox @odd.csv --output @profile") == 0 and "['withdrawn_kdw']" in caplog.text
+    misspelt = tuples(read_table(spark, str(tmp_path / "profile")).drop("file_id"))[-1]
+    assert misspelt == (3, "withdrawn_kdw", None, 1, 1, 1, ["5", None])
+
+
 def test_a_stream_without_an_inbox_is_an_error(run):
     assert run("stream spells --inbox @nowhere --output @live") == 1
     assert run("stream files --inbox @nowhere --output @live") == 1

@@ -6,6 +6,7 @@ Inputs may be CSV files, Parquet files, or the output of another command.
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from tillcast.logs import log
 from tillcast.models.catalog import BASELINES, SES
 from tillcast.operators.evaluation import Grid
 from tillcast.operators.standardize import MissingColumnsError, normalize_headers, parse_dates
-from tillcast.plans import cleaning, ingest, prediction, scoring, training
+from tillcast.plans import cash, cleaning, ingest, prediction, scoring, training
 from tillcast.queries.catalog import all_queries
 from tillcast.session import build_session
 from tillcast.sources.deliveries import sound_records
@@ -34,6 +35,11 @@ _FEED_STREAMS = {
 }
 # The streams with a second input, and what --with names for each.
 _TWO_INPUT_STREAMS = {"region-totals": "the register", "serve": "a smoothing model", "errors": "the forecasts' inbox"}
+_TYPED_INPUTS = {
+    "loads": {"seq": "bigint", "atm_id": "string", "load_dt": "date", "loaded_kwd": "double"},
+    "cassettes": {"atm_id": "string", "capacity_kwd": "double", "recycles": "boolean"},
+    "register": {"atm_id": "string", "decommissioned_date": "date"},
+}
 _USER_ERRORS = (
     FileNotFoundError,
     FileExistsError,
@@ -50,6 +56,8 @@ def _with_days(rows: DataFrame, args: argparse.Namespace) -> DataFrame:
 
 def _read(spark: SparkSession, args: argparse.Namespace, option: str) -> DataFrame:
     """The input that an option names. Its overlong records go beside the command's output, if it has one."""
+    if option in _TYPED_INPUTS:
+        return read_table(spark, getattr(args, option), _TYPED_INPUTS[option], raw_text=False)
     output = getattr(args, "output", None) or getattr(args, "out_clean", None)
     quarantine = output and f"{output.rstrip('/')}_overlong_{option}"
     return _with_days(read_table(spark, getattr(args, option), quarantine=quarantine), args)
@@ -60,6 +68,11 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest.ingest(spark, args.inbox, args.output)
 
 
+def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write what the cleaner would make of each column of a folder's CSV files, and warn of ignored ones."""
+    write_table(ingest.profile_inbox(spark, args.inbox), args.output)
+
+
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the clean daily panel and, if asked, the feature matrix."""
     if args.mixed_headers:
@@ -111,6 +124,24 @@ def _cycle(spark: SparkSession, args: argparse.Namespace) -> None:
     scoring.run_cycle(*inputs, args.output, args.run_id).show(truncate=False)
 
 
+def _stockouts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the days on which machines ran empty as stockouts, and all others as a history to train on."""
+    inputs = (_read(spark, args, option) for option in ("input", "loads", "cassettes"))
+    write_table(cash.separate_stockouts(*inputs, f"{args.output}/history"), f"{args.output}/stockouts")
+
+
+def _net_cash(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the cash needed on each requested day, net of recycled deposits."""
+    inputs = (_read(spark, args, option) for option in ("input", "requests", "cassettes"))
+    cash.forecast_net_cash(*inputs, f"{args.output}/model", f"{args.output}/needs")
+
+
+def _refills(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish a schedule of refill days and loads."""
+    inputs = (_read(spark, args, option) for option in ("input", "loads", "cassettes", "register"))
+    cash.schedule_refills(*inputs, args.first_day, args.output, args.days)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep tables current from the files arriving in a folder: CSV for the job 'files', else Parquet."""
     chores = []
@@ -172,7 +203,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable, paths: Sequence[str], options: Sequence[str] = ()) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        sub = commands.add_parser(run.__name__[1:].replace("_", "-"), help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         for name in paths:
             sub.add_argument(f"--{name}", required=True, metavar="PATH")
@@ -181,6 +212,7 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     command(_ingest, ["inbox", "output"])
+    command(_profile, ["inbox", "output"])
     cleaner = command(_clean, ["input", "out-clean"], ["weekend", "no-impute", "mixed-headers", *_WRITING, *_READING])
     cleaner.add_argument("--out-features", metavar="PATH")
     command(_train, ["input", "output"], ["model", "weekend", "on-clean-panel", *_WRITING, *_READING])
@@ -188,6 +220,11 @@ def build_parser() -> argparse.ArgumentParser:
     command(_publish, ["forecasts", "output"], ["run-id"])
     command(_evaluate, ["actuals", "forecasts"], ["grid", *_READING])
     command(_cycle, ["input", "requests", "actuals", "output"], ["run-id", *_READING])
+    command(_stockouts, ["input", "loads", "cassettes", "output"], _READING)
+    command(_net_cash, ["input", "requests", "cassettes", "output"], _READING)
+    refills = command(_refills, ["input", "loads", "cassettes", "register", "output"], _READING)
+    refills.add_argument("--first-day", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    refills.add_argument("--days", type=int, default=14)
 
     stream = command(_stream, ["inbox", "output"])
     stream.add_argument("job", choices=["files", *_FEED_STREAMS, *_TWO_INPUT_STREAMS])

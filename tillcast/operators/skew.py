@@ -1,5 +1,6 @@
 """Joins and quantiles that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,11 +51,17 @@ def join_salted(
     """Join a lookup of any size, with each key's rows dealt over all partitions by ``spread_by``.
 
     A lookup row is copied only for the salts that its rows have, so the copies never outnumber the rows.
-    Finding those salts reads the keys of ``rows`` a second time.
+    Finding those salts reads the keys of ``rows`` a second time. A stream does not allow that; there every
+    lookup row is copied for every salt, so the salts are only the square root of the partitions.
     """
     name = spare_name(rows, "salt")
     salted = rows.withColumn(name, salt(rows, spread_by))
-    copies = salted.select(*keys, name).distinct().join(lookup, list(keys))
+    if rows.isStreaming:
+        n_salts = math.isqrt(task_count(rows.sparkSession)) + 1
+        salted = salted.withColumn(name, F.col(name) % n_salts)
+        copies = lookup.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1)))).hint("merge")
+    else:
+        copies = salted.select(*keys, name).distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, name], how).drop(name)
 
 

@@ -21,6 +21,7 @@ from tillcast.sources.tables import Table
 _NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
 _READABLE_AS = {
     "string": ("string",),
+    "boolean": ("string", "boolean"),
     "date": ("string", "date", "timestamp"),
     **dict.fromkeys(("int", "bigint", "double"), ("string", *_NUMERIC_TYPES)),
 }
@@ -61,7 +62,8 @@ def read_table(
     overlong records.
     """
     folder = existing_folder(spark, path)
-    if written := [output for output in (Publication(spark, path), Table(spark, path)) if output.exists()]:
+    outputs = [] if folder.is_file() else [Publication(spark, path), Table(spark, path)]
+    if written := [output for output in outputs if output.exists()]:
         rows = written[0].read()
     elif folder.path.endswith(".parquet") or folder.has_match("{*,*/*,*/*/*}.parquet"):
         rows = spark.read.parquet(folder.path)

@@ -34,6 +34,10 @@ class Folder:
         """Whether the path, or a name below it, exists."""
         return self._fs.exists(self._at(name))
 
+    def is_file(self) -> bool:
+        """Whether the path is a single file."""
+        return self._fs.getFileStatus(self._at()).isFile()
+
     def names(self, name: str = "") -> list[str]:
         """The entries of a folder, sorted."""
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
