@@ -8,6 +8,7 @@
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import spare_name
 from tillcast.llm.batches import Words, bounded_slices, join_words, offsets_of
+from tillcast.llm.expressions import let
 from tillcast.llm.frames import document_key, join_findings, with_fields
 from tillcast.llm.suffix_tree import maximal_repeats
 from tillcast.llm.suffixes import PLACE, ElectedSuffixes, combine_equal, open_parcels
-from tillcast.session import cut_lineage
+from tillcast.session import cut_lineage, setting
 
 _SLICE_BYTES = 2**22
 _LONGEST_WINDOW = np.iinfo(PLACE["length"]).max // 2
@@ -47,8 +49,8 @@ def frequent_prefixes(docs: DataFrame, window: int, limit: int) -> tuple[np.ndar
                 yield pa.record_batch({"prefix": prefixes[notable], "n_suffixes": counts[notable]})
                 yield pa.record_batch({"prefix": pa.nulls(1, pa.int64()), "n_suffixes": [len(suffixes.starts)]})
 
-    partial = docs.select("text").mapInArrow(count, "prefix long, n_suffixes long")
-    totals = partial.groupBy("prefix").agg(F.sum("n_suffixes").alias("n_suffixes"))
+    counted = docs.select("text").mapInArrow(count, "prefix long, n_suffixes long")
+    totals = counted.groupBy("prefix").agg(F.sum("n_suffixes").alias("n_suffixes"))
     # Null is the empty prefix, which begins every suffix.
     empty, least = F.col("prefix").isNull(), limit / 2
     frequent = cut_lineage(totals.where(empty | (F.col("n_suffixes") > least)))
@@ -64,11 +66,18 @@ def _spans(places: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({**columns, "end": places["start"] + places["length"]})
 
 
+def _unite(starts: Column, ends: Column) -> Column:
+    """The union of ranges whose starts and ends are each sorted. It breaks where a start passes the end before."""
+    opening = F.filter(starts, lambda start, rank: F.coalesce(start > F.get(ends, rank - 1), F.lit(True)))
+    closing = F.filter(ends, lambda end, rank: F.coalesce(end < F.get(starts, rank + 1), F.lit(True)))
+    return F.arrays_zip(opening.alias("start"), closing.alias("end"))
+
+
 def repeated_spans(docs: DataFrame, window: int = 20, group_size: int = 100_000) -> DataFrame:
-    """(``document``, ``start``, ``end``): ranges of at least ``window`` words that also begin earlier in the corpus.
+    """(``document``, ``spans``): the words covered by runs of ``window`` words that also begin earlier.
 
-    ``document`` is the ``document_key``. Words count from 0, ``end`` is exclusive, and a long repeat comes as
-    overlapping ranges. ``group_size`` is the number of suffixes that a task holds at once, at about 1.5 kB each.
+    ``document`` is the ``document_key``. Its spans are disjoint (``start``, ``end``) ranges, with words counted
+    from 0 and ``end`` exclusive. ``group_size`` is the number of suffixes that a task holds, at about 1.5 kB each.
     """
     if not 1 <= window <= _LONGEST_WINDOW or group_size < 4:
         raise ValueError(f"window must be between 1 and {_LONGEST_WINDOW}, and group_size at least 4.")
@@ -96,13 +105,19 @@ def repeated_spans(docs: DataFrame, window: int = 20, group_size: int = 100_000)
                 places, stretches = places[earliest], stretches[earliest]
         yield _spans(maximal_repeats(places, stretches, window))
 
-    return (
+    pieces = (
         docs.select(document_key().alias("document"), "text")
         .mapInArrow(deal, "group long, places binary, stretches binary")
         .groupBy("group")
         .applyInArrow(search, "id long, variant long, start int, end int")
-        .select(F.struct("id", "variant").alias("document"), "start", "end")
+        .groupBy("id", "variant")
+        .agg(F.collect_set(F.struct("start", "end")).alias("pieces"))
     )
+    united = let(F.sort_array("pieces.start"), lambda starts: let(F.sort_array("pieces.end"), partial(_unite, starts)))
+    # The parcels are the largest thing on disk, and nothing needs them once the spans are stored.
+    with setting(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        spans = pieces.select(F.struct("id", "variant").alias("document"), united.alias("spans"))
+    return cut_lineage(spans)
 
 
 def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
@@ -139,6 +154,5 @@ def remove_repeats(docs: DataFrame, window: int = 20, group_size: int = 100_000)
     texts under one id in a fixed order, and repeated rows do not count against each other.
     """
     spans = spare_name(docs, "spans")
-    found = repeated_spans(docs, window, group_size).groupBy("document").agg(F.collect_set(F.struct("start", "end")))
-    marked = join_findings(docs, cut_lineage(found), spans)
+    marked = join_findings(docs, repeated_spans(docs, window, group_size), spans)
     return with_fields(marked, _without_spans(F.col("text"), F.col(spans))).drop(spans)
