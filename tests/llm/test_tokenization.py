@@ -12,13 +12,13 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.llm.support import ODD_ROWS, documents, prose, tokenizer_file
 from tests.support import frame, tuples
-from tillcast.llm.bpe_streams import Decoder, Encoder
+from tillcast.llm.bpe_streams import LATIN, Decoder, Encoder
 from tillcast.llm.bpe_vocabulary import load_vocabulary, sufficient_lookahead
 from tillcast.llm.tokenization import decode_tokens, encode_texts
 
 TRICKY = [
-    *"aAsStl'' \n\t.!1²ẹ́́ \u0085\u001cİΣ漢🙂각<|>",
-    *("'ll", "'re", "  ", "<|endoftext|>", "<|startoftext|>", "<|endof", "</w>", "the", "̸"),
+    *"aAsStl'' \n\t.!1²é\u0301\u0323\u00a0\u0085\u001cİΣ漢🙂\u1100\u1161\u11a8<|>",
+    *("'ll", "'re", "  ", "<|endoftext|>", "<|startoftext|>", "<|endof", "</w>", "the", "\u0338"),
 ]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=40).map("".join)
 
@@ -47,6 +47,15 @@ def test_any_text_in_any_parts(tokenizer, text, size):
     assert "".join(in_parts(Decoder(vocabulary), ids, size)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_every_latin_character_is_prepared_as_in_the_library(tokenizer):
+    vocabulary, library = tokenizer
+    encoder = Encoder(vocabulary)
+    for character in filter(LATIN.fullmatch, map(chr, range(2**16))):
+        text = "a_b _ 1_!__'_  _".replace("_", character)
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.feed(text, True), "<u4").tolist() == ids
+
+
 @pytest.mark.parametrize("unit", ["a", "ha", "!", " ", "1", "漢字", "🙂", "a.", prose(1, 300).replace(" ", "")], ids=len)
 def test_an_endless_word_needs_constant_memory(tokenizer, unit):
     vocabulary, library = tokenizer

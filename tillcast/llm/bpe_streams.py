@@ -14,9 +14,11 @@ from tillcast.llm.bpe_vocabulary import Vocabulary
 
 # Byte-level split patterns cut runs of one kind of character, and contractions of at most this many.
 _SPLIT_LOOKAHEAD = 3
-# White space, and what follows it up to the next space or line feed. No piece crosses the end of such a word.
-_WORD = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
-_MEMO_ENTRIES, _MEMO_KEY_LENGTH = 2**18, 64
+# Everything up to the last space that follows a word. Nothing reaches across such a space.
+_WHOLE_WORDS = re.compile(r".*\S(?= )", re.DOTALL)
+# Latin letters and common punctuation: always in normal form, and classed alike by every version of Unicode.
+LATIN = re.compile("[\x00-\u024f\u2010-\u2027]*+")
+_MEMO_ENTRIES, _MEMO_KEY_LENGTH = 2**19, 64
 
 
 class _Memo(dict):
@@ -43,27 +45,25 @@ class PieceMerger:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self.window = 2 * vocabulary.lookahead + max(vocabulary.lengths.values())
-        self.pending = ""
-        self._ends = _Memo(self._merge_end)
+        self._inner_id = vocabulary.inner_ids.__getitem__
+        self._window = 2 * vocabulary.lookahead + max(vocabulary.lengths.values())
+        self.pending = b""
 
-    def feed(self, letters: str, final: bool) -> bytes:
+    def feed(self, data: bytes, final: bool) -> bytes:
         """The ids that have become stable, as little-endian 32-bit numbers."""
-        letters, start, stable = self.pending + letters, 0, []
+        data, start, stable = self.pending + data, 0, []
         # The last byte always waits, since it may turn out to end the word.
-        while len(letters) - start > self.window:
-            horizon = start + self.window - self._vocabulary.lookahead
-            for token in self._merge([*map(self._vocabulary.inner_ids.get, letters[start : start + self.window])]):
+        while len(data) - start > self._window:
+            horizon = start + self._window - self._vocabulary.lookahead
+            for token in self._merge([*map(self._inner_id, data[start : start + self._window])]):
                 if start + self._vocabulary.lengths[token] > horizon:
                     break
                 stable.append(token)
                 start += self._vocabulary.lengths[token]
-        self.pending = "" if final else letters[start:]
-        return (_packed(stable) if stable else b"") + (self._ends[letters[start:]] if final else b"")
-
-    def _merge_end(self, letters: str) -> bytes:
-        inner, last = map(self._vocabulary.inner_ids.get, letters[:-1]), self._vocabulary.final_ids[letters[-1]]
-        return _packed(self._merge([*inner, last]))
+        if final:
+            stable += self._merge([*map(self._inner_id, data[start:-1]), self._vocabulary.final_ids[data[-1]]])
+        self.pending = b"" if final else data[start:]
+        return _packed(stable)
 
     def _merge(self, ids: list[int]) -> list[int]:
         """Apply the earliest merge that fits, leftmost first, until none does."""
@@ -83,14 +83,14 @@ class PieceMerger:
 
 def _joins_previous(character: str) -> bool:
     """Whether normalization may combine or swap it with what stands before: marks, and Hangul vowels and finals."""
-    return unicodedata.category(character)[0] == "M" or "ᅠ" <= character <= "ᇿ"
+    return unicodedata.category(character)[0] == "M" or "\u1160" <= character <= "\u11ff"
 
 
 class Encoder:
     """Text to ids through four stages: added tokens, normalization, splitting into pieces, and merging.
 
     Each stage holds back only what later input could change. That has a fixed bound, except that normalization
-    needs a run of combining marks whole. Words recur, so the output for short ones is remembered.
+    needs a run of combining marks whole. Pieces recur, so the output for short ones is remembered.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -99,21 +99,19 @@ class Encoder:
         self._added = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._added_length = max(map(len, longest_first), default=0)
         self._unmatched = self._unnormalized = self._unsplit = ""
-        self._merger = PieceMerger(vocabulary)
-        self._words = _Memo(lambda word: self._match_added(word, True))
+        self._merger = merger = PieceMerger(vocabulary)
+        self._pieces = _Memo(lambda piece: merger.feed(piece.encode(), True))
 
     @property
     def held_back(self) -> int:
         """How many characters or bytes wait for more input."""
-        return len(self._unmatched + self._unnormalized + self._unsplit + self._merger.pending)
+        return len(self._unmatched + self._unnormalized + self._unsplit) + len(self._merger.pending)
 
     def feed(self, text: str, final: bool) -> bytes:
         """The ids that have become stable, as little-endian 32-bit numbers."""
-        words = _WORD.findall(text)
-        if len(words) < 2:
+        if final or not (whole := _WHOLE_WORDS.match(text)):
             return self._match_added(text, final)
-        ended = self._match_added(words[0], True)
-        return b"".join([ended, *map(self._words.__getitem__, words[1:-1]), self._match_added(words[-1], final)])
+        return self._match_added(whole[0], True) + self._match_added(text[whole.end() :], False)
 
     def _match_added(self, text: str, final: bool) -> bytes:
         text, done, output = self._unmatched + text, 0, []
@@ -133,18 +131,23 @@ class Encoder:
         cut = len(text)
         if not final:
             cut = next((at for at in reversed(range(len(text))) if not _joins_previous(text[at])), 0)
-        self._unnormalized = text[cut:]
-        return self._split(self._vocabulary.normalizer.normalize_str(text[:cut]), final)
+        text, self._unnormalized = text[:cut], text[cut:]
+        if not LATIN.fullmatch(text):
+            return self._split(self._vocabulary.normalizer.normalize_str(text), final)
+        return self._split(text.lower() if self._vocabulary.lowercases else text, final)
 
     def _split(self, text: str, final: bool) -> bytes:
         text, self._unsplit, output = self._unsplit + text, "", []
-        for letters, (start, end) in self._vocabulary.splitter.pre_tokenize_str(text):
+        if final and not self._merger.pending and LATIN.fullmatch(text):
+            return b"".join(map(self._pieces.__getitem__, self._vocabulary.split_pattern.findall(text)))
+        for _, (start, end) in self._vocabulary.splitter.pre_tokenize_str(text):
+            piece = text[start:end]
             if final or end <= len(text) - _SPLIT_LOOKAHEAD:
-                output.append(self._merger.feed(letters, True))
+                output.append(self._merger.feed(piece.encode(), True) if self._merger.pending else self._pieces[piece])
                 continue
             # This piece may go on. Its head is passed on, and enough of it stays to be recognized again.
             cut = max(start, len(text) - 2 * _SPLIT_LOOKAHEAD)
-            output.append(self._merger.feed(letters[: len(text[start:cut].encode())], False))
+            output.append(self._merger.feed(text[start:cut].encode(), False))
             self._unsplit = text[cut:]
             break
         return b"".join(output)

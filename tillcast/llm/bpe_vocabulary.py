@@ -6,27 +6,32 @@ from collections.abc import Sequence
 from pathlib import Path
 from typing import NamedTuple
 
+import regex
 from tokenizers import Tokenizer
 from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
 # Normalization steps that treat a text in parts as they treat it whole.
-_LOCAL_NORMALIZERS = {"NFC", "NFD", "Lowercase"}
+_LOCAL_NORMALIZERS = {"NFC", "Lowercase"}
 _COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+# The split pattern that a byte-level tokenizer uses unless it brings its own.
+_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class Vocabulary(NamedTuple):
-    """A tokenizer as lookup tables. Tokens are spelt with one printable letter per byte."""
+    """A tokenizer as lookup tables. The first two give each byte's token inside a piece and at its end."""
 
-    inner_ids: dict[str, int]
-    final_ids: dict[str, int]
+    inner_ids: list[int]
+    final_ids: list[int]
     added_ids: dict[str, int]
     ranks: dict[tuple[int, int], int]
     products: list[int]
     lengths: dict[int, int]
     lookahead: int
     normalizer: Normalizer | None
+    lowercases: bool
     splitter: PreTokenizer
+    split_pattern: "regex.Pattern"
     spellings: dict[int, bytes]
     contents: dict[int, bytes]
     decodes_bytes: bool
@@ -64,6 +69,18 @@ def _steps(component: dict | None, sequence_key: str) -> list[dict]:
     return component.get(sequence_key, [component]) if component else []
 
 
+def _split_patterns(spec: dict) -> list[str | None]:
+    """For each splitting step the pattern whose matches it keeps, or None if it works another way."""
+    patterns = []
+    for step in _steps(spec["pre_tokenizer"], "pretokenizers"):
+        if step["type"] == "ByteLevel":
+            patterns += [_BYTE_LEVEL_PATTERN] * step["use_regex"]
+        else:
+            keeps_matches = step.get("invert") and step["behavior"] == "Removed"
+            patterns.append(step["pattern"].get("Regex") if keeps_matches else None)
+    return patterns
+
+
 def _check_supported(spec: dict) -> None:
     splitters = _steps(spec["pre_tokenizer"], "pretokenizers")
     drops_space = any(step.get("behavior") == "Removed" for step in splitters)
@@ -74,6 +91,7 @@ def _check_supported(spec: dict) -> None:
         "byte-level pieces without an added space": any(
             step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in splitters
         ),
+        "one split pattern": list(map(bool, _split_patterns(spec))) == [True],
         "normalization that needs no distant context": all(
             step["type"] in _LOCAL_NORMALIZERS or (step == _COLLAPSE_SPACE and drops_space)
             for step in _steps(spec["normalizer"], "normalizers")
@@ -89,7 +107,7 @@ def load_vocabulary(path: str) -> Vocabulary:
     """Read a ``tokenizers`` JSON file.
 
     What counts as a letter or as lower case depends on that library's Unicode tables, so its normalizer and
-    splitter are used as they are. Its merging and decoding are not.
+    splitter are kept for texts beyond the Latin script. Its merging and decoding are never used.
     """
     source = Path(path).read_text(encoding="utf-8")
     spec = json.loads(source)
@@ -105,15 +123,17 @@ def load_vocabulary(path: str) -> Vocabulary:
         return bytes(map(letters.__getitem__, stem)) + b" " * (stem != token)
 
     return Vocabulary(
-        inner_ids={letter: ids[letter] for letter in letters},
-        final_ids={letter: ids[letter + suffix] for letter in letters},
+        inner_ids=[ids[letter] for letter in sorted(letters, key=letters.get)],
+        final_ids=[ids[letter + suffix] for letter in sorted(letters, key=letters.get)],
         added_ids=added,
         ranks={(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
         products=[ids[left + right] for left, right in merges],
         lengths={number: len(token.removesuffix(suffix)) for token, number in ids.items()},
         lookahead=sufficient_lookahead(merges),
         normalizer=preparation.normalizer,
+        lowercases={"type": "Lowercase"} in _steps(spec["normalizer"], "normalizers"),
         splitter=preparation.pre_tokenizer,
+        split_pattern=regex.compile(*_split_patterns(spec)),
         spellings={number: b" " + token.encode() for token, number in (ids | added).items()},
         contents={number: content(token) for token, number in ids.items() if token not in added} | added_bytes,
         decodes_bytes=spec["decoder"] is not None,
