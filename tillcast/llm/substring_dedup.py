@@ -22,9 +22,10 @@ from tillcast.llm.expressions import let
 from tillcast.llm.frames import document_key, join_findings, with_fields
 from tillcast.llm.suffix_tree import maximal_repeats
 from tillcast.llm.suffixes import PLACE, ElectedSuffixes, combine_equal, open_parcels
-from tillcast.session import cut_lineage, setting
+from tillcast.session import cut_lineage, setting, task_count
 
-_SLICE_BYTES = 2**22
+GROUP_SIZE = 2**16
+_SLICE_BYTES = 2**21
 _LONGEST_WINDOW = np.iinfo(PLACE["length"]).max // 2
 # The frequent prefixes are broadcast, at 8 bytes each.
 _MAX_FREQUENT = 2**23
@@ -73,7 +74,7 @@ def _unite(starts: Column, ends: Column) -> Column:
     return F.arrays_zip(opening.alias("start"), closing.alias("end"))
 
 
-def repeated_spans(docs: DataFrame, window: int = 20, group_size: int = 100_000) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = 20, group_size: int = GROUP_SIZE) -> DataFrame:
     """(``document``, ``spans``): the words covered by runs of ``window`` words that also begin earlier.
 
     ``document`` is the ``document_key``. Its spans are disjoint (``start``, ``end``) ranges, with words counted
@@ -107,7 +108,8 @@ def repeated_spans(docs: DataFrame, window: int = 20, group_size: int = 100_000)
 
     pieces = (
         docs.select(document_key().alias("document"), "text")
-        .mapInArrow(deal, "group long, places binary, stretches binary")
+        .mapInArrow(deal, "group int, places binary, stretches binary")
+        .repartitionById(min(n_groups, task_count(docs.sparkSession)), "group")
         .groupBy("group")
         .applyInArrow(search, "id long, variant long, start int, end int")
         .groupBy("id", "variant")
@@ -143,7 +145,7 @@ def _without_spans(text: Column, spans: Column) -> Column:
     return without_spans(text, spans)
 
 
-def remove_repeats(docs: DataFrame, window: int = 20, group_size: int = 100_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 20, group_size: int = GROUP_SIZE) -> DataFrame:
     """Add ``kept_text``, ``n_words`` and ``n_removed``.
 
     A word goes if it lies in a run of ``window`` words that also starts earlier: under a smaller id, or earlier

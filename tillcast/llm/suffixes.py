@@ -131,7 +131,7 @@ class ElectedSuffixes:
         compress = zstandard.ZstdCompressor().compress
         return pa.record_batch(
             {
-                "group": groups,
+                "group": groups.astype(np.int32),
                 "places": pa.array([compress(places[share].tobytes()) for share in shares], pa.binary()),
                 "stretches": pa.array([compress(b"\n".join(stretches[share])) for share in shares], pa.binary()),
             }
