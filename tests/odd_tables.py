@@ -26,7 +26,7 @@ JUNK_NUMBERS = [
 BAD_DAYS = [None, "", "N/A", "2025-02-30", "2025-6-1", "2025-06-1T", "45123", "9999-12-31", "1677-12-31", "2025-06-01x"]
 FLAGS = ["1", " TRUE ", "Y\t", "yes", "1.0", "no", "", "NA", None]
 
-_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "date": pa.date32()}
+_ARROW_NAMES = {"bigint": "int64", "int": "int32", "date": "date32", "boolean": "bool"}
 
 
 def _sometimes(rng: random.Random, share: float, odd: list, usual):
@@ -212,7 +212,8 @@ def _tables() -> dict[str, tuple[str, list[list]]]:
 def write(folder: Path, empty: bool = False) -> str:
     """Write the input tables to ``folder``, or with ``empty`` just their schemas."""
     for name, (columns, rows) in _tables().items():
-        schema = pa.schema((column.split()[0], _TYPES[column.split()[1]]) for column in columns.split(","))
+        fields = map(str.split, columns.split(","))
+        schema = pa.schema((column, _ARROW_NAMES.get(kind, kind)) for column, kind in fields)
         records = [] if empty else [dict(zip(schema.names, row)) for row in rows]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return str(folder)

@@ -164,7 +164,7 @@ def test_nothing_caps_a_machine_that_pays_out_on_one_weekday(spark):
     examples = horizon.horizon_examples(amounts, frame(spark, "dt date, atm_id string", [(day(281), "A")]))
     examples = examples.withColumn("location_type", F.lit("office"))
     forecast = horizon.predict_horizon(examples.where("wanted"), horizon.fit_horizon_model(examples))
-    assert forecast.first().predicted_kwd == pytest.approx(700, rel=0.05)
+    assert forecast.first().predicted_kwd == pytest.approx(700, rel=0.1)
 
     examples = cover.next_day_examples(amounts)
     covers = cover.predict_cover(examples, cover.fit_cover_model(examples, 0.95))

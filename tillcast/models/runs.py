@@ -191,29 +191,29 @@ def join_runs(runs: DataFrame, keys: Sequence[str] = (ID,)) -> DataFrame:
 def _scan_levels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Apply ``level = keep * level + add`` along each machine's rows, starting from its first ``seed``.
 
-    Adds the level ``before`` each row, the ``weight`` that the seed still has in it, and whether the row
-    ``opens`` its machine within the task.
+    Adds the level ``before`` each row, the ``weight`` that the seed still has in it, the ``rise`` that the rows
+    alone have put into it, and whether the row ``opens`` its machine within the task.
     """
-    last_id, last_level, last_weight = None, 0.0, 0.0
+    last_id, last_state = None, None
     for batch in batches:
         keep, add, seed = (batch[name].to_numpy() for name in ("keep", "add", "seed"))
         opens = _place_in_series(batch, [ID]) == 0
-        link = np.where(opens, 0.0, np.roll(keep, 1))
-        state = np.stack([np.where(opens, seed, np.roll(add, 1)), opens.astype(float)])
+        link, added = (np.where(opens, 0.0, np.roll(column, 1)) for column in (keep, add))
+        state = np.stack([np.where(opens, seed, added), opens.astype(float), added])
         if batch[ID][0].as_py() == last_id:
-            state[:, 0], opens[0] = (last_level, last_weight), False
+            state[:, 0], opens[0] = last_state, False
         # Each row's state is ``link`` times that of the row ``stride`` before it, plus what it holds so far.
         for stride in 2 ** np.arange((batch.num_rows - 1).bit_length()):
             state[:, stride:] += link[stride:] * state[:, :-stride]
             link[stride:] = link[stride:] * link[:-stride]
-        before, weight = state
-        last_id, last_level, last_weight = batch[ID][-1].as_py(), keep[-1] * before[-1] + add[-1], keep[-1] * weight[-1]
-        names = [*batch.schema.names, "before", "weight", "opens"]
-        yield pa.RecordBatch.from_arrays([*batch.columns, before, weight, opens], names)
+        last_id, last_state = batch[ID][-1].as_py(), keep[-1] * state[:, -1] + (add[-1], 0, add[-1])
+        names = [*batch.schema.names, "before", "weight", "rise", "opens"]
+        yield pa.RecordBatch.from_arrays([*batch.columns, *state, opens], names)
 
 
 def _with_levels(steps: DataFrame) -> DataFrame:
-    return steps.mapInArrow(_scan_levels, _schema(steps, before="double", weight="double", opens="boolean"))
+    added = dict(before="double", weight="double", rise="double", opens="boolean")
+    return steps.mapInArrow(_scan_levels, _schema(steps, **added))
 
 
 def one_step_forecasts(history: DataFrame, measure: str) -> DataFrame:
@@ -232,17 +232,16 @@ def one_step_forecasts(history: DataFrame, measure: str) -> DataFrame:
     ends = local.groupBy(ID, "slice").agg(
         F.min_by(value, "row").alias("seed"),
         F.max_by((1 - alpha) * F.col("weight"), "row").alias("keep"),
-        F.max_by((1 - alpha) * F.col("before") + alpha * value, "row").alias("after"),
+        F.max_by((1 - alpha) * F.col("rise") + alpha * value, "row").alias("add"),
     )
-    slice_steps = ends.withColumn("add", F.col("after") - F.col("keep") * F.col("seed"))
     corrections = (
-        _with_levels(slice_steps.repartition(ID).sortWithinPartitions(ID, "slice"))
+        _with_levels(ends.repartition(ID).sortWithinPartitions(ID, "slice"))
         .where(~F.col("opens"))
-        .select(ID, "slice", (F.col("before") - F.col("seed")).alias("shift"))
+        .select(ID, "slice", F.col("before").alias("incoming"))
     )
     # Only the machine at the head of a slice can continue an earlier one: one correction per slice at most.
     corrected = local.join(F.broadcast(corrections), [ID, "slice"], "left")
     forecast = F.coalesce(
-        F.col("before") + F.col("shift") * F.col("weight"), F.when(~F.col("opens"), F.col("before"))
+        F.col("rise") + F.col("incoming") * F.col("weight"), F.when(~F.col("opens"), F.col("before"))
     )
     return corrected.select(*history.columns, forecast.alias("forecast"))
