@@ -27,7 +27,7 @@ def named_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
 
 
 def cyclic_weights(cycle: Sequence[float]) -> Weighting:
-    """Deal the weights of ``cycle`` round and round to the sources in code point order, null last."""
+    """Deal the weights of ``cycle`` in turn to the sources in code point order, null last."""
     if min(cycle) < 0:
         raise ValueError("Weights must not be negative.")
 

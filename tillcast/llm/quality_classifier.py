@@ -40,7 +40,7 @@ def fit_quality_classifier(
     """Train a network to give the probability that ``labels`` (``doc_id``, ``quality``) calls a text 1.
 
     Training sees ``max_documents`` labelled rows at most, picked by hash, and of each at most ``max_chunks``
-    chunks spread over its whole length. That is all the driver receives: 17 MB with the defaults. The same
+    chunks spread over its whole length. That is all that is collected: 17 MB with the defaults. The same
     rows and seed give the same network, however they are partitioned.
 
     Labels other than 0 and 1, or without a document, are ignored. Conflicting labels of an id count as their
