@@ -38,8 +38,11 @@ def test_the_tree_hands_out_every_point_in_order():
     batches = list(KdTree(points, 6).nearest_first(query := np.array([1.2, 5.0, 9.5, 3.3])))
     rows, distances = (np.concatenate([batch[part] for batch in batches]) for part in (0, 1))
     assert sorted(rows) == list(range(len(points)))
-    assert distances == pytest.approx(np.sort(((points - query) ** 2).sum(axis=1)))
-    assert all((later[1] >= earlier[2]).all() for earlier, later in zip(batches, batches[1:]))
+    assert distances == pytest.approx(((points[rows] - query) ** 2).sum(axis=1))
+    horizons = [0, *(horizon for *_, horizon in batches)]
+    assert len(batches) > 3 and horizons == sorted(horizons)
+    for passed, (_, within, horizon) in zip(horizons, batches):
+        assert ((passed - 1e-9 <= within) & (within <= horizon)).all()
 
 
 def test_the_stopping_test_spares_distant_clusters():

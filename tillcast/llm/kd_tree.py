@@ -21,7 +21,7 @@ class KdTree:
     """
 
     def __init__(self, points: np.ndarray, depth: int):
-        self._points, self._depth = points, depth
+        self._depth = depth
         self._axes, self._cuts = np.zeros(2**depth, np.int64), np.zeros(2**depth)
         cells = deque([np.arange(len(points))])
         for node in range(1, 2**depth):
@@ -30,9 +30,14 @@ class KdTree:
             rows = rows[np.argpartition(points[rows, axis], middle)]
             self._axes[node], self._cuts[node] = axis, points[rows[middle], axis]
             cells += [rows[:middle], rows[middle:]]
-        self._leaves = list(cells)
         self._lows = np.array([points[rows].min(axis=0) for rows in cells])
         self._highs = np.array([points[rows].max(axis=0) for rows in cells])
+        # Each leaf's points lie side by side. Leaves differ by one point at most, and ``filled`` tells the spare slots.
+        sizes = np.array([len(rows) for rows in cells])
+        self._rows = np.array([np.resize(rows, sizes.max()) for rows in cells])
+        self._filled = np.arange(sizes.max()) < sizes[:, None]
+        self._points = points[self._rows]
+        self._squares = np.einsum("lij,lij->li", self._points, self._points)
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         """The number of the leaf that each of any points falls into."""
@@ -49,18 +54,16 @@ class KdTree:
         """
         bounds = box_distances(self._lows, self._highs, point)
         closed = np.argsort(bounds)
-        rows, distances, n_leaves = np.empty(0, np.int64), np.empty(0), 2
+        rows, distances, n_leaves, size = np.empty(0, np.int64), np.empty(0), 4, _FIRST_BATCH
         while len(closed):
-            fresh, closed = np.concatenate([self._leaves[leaf] for leaf in closed[:n_leaves]]), closed[n_leaves:]
-            offsets = self._points.take(fresh, axis=0) - point
-            rows = np.concatenate([rows, fresh])
-            distances = np.concatenate([distances, np.einsum("ij,ij->i", offsets, offsets)])
-            order = np.argsort(distances)
-            rows, distances = rows[order], distances[order]
-            horizon = bounds[closed[0]] if len(closed) else np.inf
-            done, ready = 0, np.searchsorted(distances, horizon, "right")
-            while (end := 2 * done + _FIRST_BATCH) < ready:
-                yield rows[done:end], distances[done:end], distances[end]
-                done = end
-            yield rows[done:ready], distances[done:ready], horizon
-            rows, distances, n_leaves = rows[ready:], distances[ready:], 8 * n_leaves
+            opened, closed, n_leaves = closed[:n_leaves], closed[n_leaves:], 6 * n_leaves
+            fresh = self._squares[opened] - self._points[opened] @ (2 * point) + point @ point
+            rows = np.concatenate([rows, self._rows[opened][self._filled[opened]]])
+            distances = np.concatenate([distances, fresh[self._filled[opened]]])
+            boxed = bounds[closed[0]] if len(closed) else np.inf
+            horizon = -np.inf
+            while horizon < boxed:
+                horizon = min(np.partition(distances, size)[size], boxed) if size < len(rows) else boxed
+                ready, waiting = np.flatnonzero(distances <= horizon), np.flatnonzero(distances > horizon)
+                yield rows[ready], distances[ready], horizon
+                rows, distances, size = rows[waiting], distances[waiting], size + 2 * len(ready)

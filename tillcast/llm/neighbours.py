@@ -21,7 +21,7 @@ from tillcast.llm.batches import offsets_of, ranges
 from tillcast.llm.kd_tree import KdTree, box_distances
 from tillcast.llm.projected_search import Projection, Shard
 from tillcast.operators.skew import join_lookup
-from tillcast.session import cut_lineage
+from tillcast.session import cut_lineage, task_count
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _FINDINGS = "vec_id long, vector array<double>, floor double, ids array<long>, scores array<double>"
@@ -35,8 +35,8 @@ class SearchSettings:
     ``confidence``   the least probability with which each true neighbour is found
     ``shard_rows``   stored vectors that a task holds at once
     ``block_rows``   queries that a task runs against them
-    ``max_regions``  leaves of the shared top of the tree; the driver holds one box for each
-    ``max_sample``   projected points that reach the driver to fit that top
+    ``max_regions``  leaves of the shared top of the tree; one box is collected for each
+    ``max_sample``   projected points that are collected to fit that top
     """
 
     dimensions: int = 12
@@ -97,7 +97,10 @@ def _projected(vectors: DataFrame, projection: Projection, top: KdTree) -> DataF
 
 def _fit_top(vectors: DataFrame, n_vectors: int, projection: Projection, settings: SearchSettings) -> KdTree:
     wanted = min(2 * math.ceil(n_vectors / settings.shard_rows) - 1, settings.max_regions)
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(min(256 * wanted, settings.max_sample))
+    size, draw = min(256 * wanted, settings.max_sample), F.xxhash64("vec_id", F.lit(settings.seed))
+    # Thinned out first, or every partition would send a whole sample to the task that picks the final one.
+    thinned = vectors.where(F.pmod(draw, F.lit(n_vectors)) < 2 * size + 100)
+    sample = thinned.orderBy(draw).limit(size)
     undivided = KdTree(np.zeros((1, settings.dimensions)), 0)
     points = _projected(sample, projection, undivided).select("vec_id", "point").toArrow().sort_by("vec_id")["point"]
     return KdTree(_matrix(points, settings.dimensions), min(wanted, len(points)).bit_length() - 1)
@@ -166,8 +169,10 @@ def _search(visits: DataFrame, stored: DataFrame, projection: Projection, k: int
     offered = join_lookup(stored, blocks, ["shard"], ["vec_id"]).select(
         "shard", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"), "vec_id", "vector"
     )
-    cells = asked.groupBy("shard", "block").cogroup(offered.groupBy("shard", "block"))
-    return cells.applyInArrow(search_block, _FINDINGS)
+    # A cell is much work for few bytes, so adaptive execution must not merge partitions by their size.
+    tasks = task_count(visits.sparkSession)
+    asked, offered = (side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in (asked, offered))
+    return asked.cogroup(offered).applyInArrow(search_block, _FINDINGS)
 
 
 def nearest_neighbours(

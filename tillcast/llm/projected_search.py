@@ -69,17 +69,23 @@ class Shard:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, projection: Projection):
         by_id = np.argsort(ids)
         self._ids, self._vectors, self._projection = ids[by_id], vectors[by_id], projection
+        self._shrunk = (self._vectors / projection.largest_norm).astype(np.float32)
         self._tree = KdTree(projection.of_stored(self._vectors), max(len(ids) // _LEAF_POINTS, 1).bit_length() - 1)
 
     def search(self, query: np.ndarray, own_id: int, k: int, floor: float) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and scores of the ``k`` best found that score at least ``floor``, and how many were verified."""
         ids, scores, n_verified = np.empty(0, np.int64), np.empty(0), 0
         reach = self._projection.reach(query, floor)
+        norm = math.sqrt(query @ query)
+        direction, scale = (query / norm).astype(np.float32), norm * self._projection.largest_norm
+        rounding = (len(query) + 4) * float(np.finfo(np.float32).eps)
         for rows, distances, horizon in self._tree.nearest_first(self._projection.of_query(query)):
-            rows = rows[: np.searchsorted(distances, reach, "right")]
+            rows = rows[distances <= reach]
+            n_verified += len(rows)
+            # Single precision, with room for its rounding, rules most of them out at half the memory traffic.
+            rows = rows[self._shrunk.take(rows, axis=0) @ direction >= floor / scale - rounding]
             # Unlike a matrix product, einsum adds up every row in the same order, so equal vectors tie exactly.
             exact = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
-            n_verified += len(rows)
             if (good := (exact >= floor) & (self._ids[rows] != own_id)).any():
                 ids, scores = np.concatenate([ids, self._ids[rows[good]]]), np.concatenate([scores, exact[good]])
                 best = np.lexsort((ids, -scores))[:k]
