@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import spare_name
 from tillcast.llm.batches import Words, bounded_slices, join_words, offsets_of
-from tillcast.llm.expressions import let
+from tillcast.llm.expressions import let, text_or_empty
 from tillcast.llm.frames import document_key, join_findings, with_fields
 from tillcast.llm.suffix_tree import maximal_repeats
-from tillcast.llm.suffixes import PLACE, ElectedSuffixes, combine_equal, open_parcels
+from tillcast.llm.suffixes import PLACE, ElectedSuffixes, combine_equal, open_parcels, parcel_dictionary
 from tillcast.session import cut_lineage, setting, task_count
 
 GROUP_SIZE = 2**16
@@ -86,16 +86,19 @@ def repeated_spans(docs: DataFrame, window: int = 20, group_size: int = GROUP_SI
     context = docs.sparkSession.sparkContext
     frequent = context.broadcast(prefixes)
     n_groups = max(math.ceil(n_suffixes / group_size), context.defaultParallelism)
+    # These excerpts only tune the compression of the shuffle. No result depends on them.
+    excerpts = docs.select(F.substring(text_or_empty(), 1, 300).cast("binary")).take(2000)
+    dictionary = parcel_dictionary([bytes(excerpt) for (excerpt,) in excerpts])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in bounded_slices(batch["text"], _SLICE_BYTES):
                 suffixes = ElectedSuffixes(batch["text"][rows], window)
-                yield suffixes.parcels(batch["document"][rows], frequent.value, n_groups)
+                yield suffixes.parcels(batch["document"][rows], frequent.value, n_groups, dictionary)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, stretches = np.empty(0, PLACE), np.empty(0, object)
-        for arrived, words in map(open_parcels, batches):
+        for arrived, words in (open_parcels(batch, dictionary) for batch in batches):
             yield _spans(arrived[arrived["settled"]])
             places = np.concatenate([places, arrived[~arrived["settled"]]])
             stretches = np.concatenate([stretches, words[~arrived["settled"]]])

@@ -110,7 +110,9 @@ class ElectedSuffixes:
         single = (whole, singles, np.full_like(singles, self._window), np.zeros_like(singles))
         return tuple(np.concatenate([some[~crowded], others]) for some, others in zip(elected, single))
 
-    def parcels(self, documents: pa.StructArray, frequent: np.ndarray, n_groups: int) -> pa.RecordBatch:
+    def parcels(
+        self, documents: pa.StructArray, frequent: np.ndarray, n_groups: int, dictionary: bytes = b""
+    ) -> pa.RecordBatch:
         """One compressed parcel (``group``, ``places``, ``stretches``) for each group that gets a suffix."""
         prefix, first, length, lead = self._partition(frequent)
         owner = np.searchsorted(self._words.firsts, first, "right") - 1
@@ -129,18 +131,29 @@ class ElectedSuffixes:
         groups, bounds = np.unique(group[sent], return_index=True)
         shares = [sent[start:end] for start, end in pairwise([*bounds, len(sent)])]
         compress = zstandard.ZstdCompressor().compress
+        compress_words = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         return pa.record_batch(
             {
                 "group": groups.astype(np.int32),
                 "places": pa.array([compress(places[share].tobytes()) for share in shares], pa.binary()),
-                "stretches": pa.array([compress(b"\n".join(stretches[share])) for share in shares], pa.binary()),
+                "stretches": pa.array([compress_words(b"\n".join(stretches[share])) for share in shares], pa.binary()),
             }
         )
 
 
-def open_parcels(parcels: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def parcel_dictionary(samples: list[bytes]) -> bytes:
+    """What all parcels are compressed against. With many groups, each is too small to compress well alone."""
+    try:
+        return zstandard.train_dictionary(2**16, samples).as_bytes()
+    except zstandard.ZstdError:
+        # There is too little text to learn from, and so too little to need it.
+        return b""
+
+
+def open_parcels(parcels: pa.RecordBatch, dictionary: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
     """The places and stretches in some parcels."""
     expand = zstandard.ZstdDecompressor().decompress
+    expand_words = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).decompress
     places = np.frombuffer(b"".join(map(expand, parcels["places"].to_pylist())), PLACE)
-    stretches = (line for parcel in parcels["stretches"] for line in expand(parcel.as_py()).split(b"\n"))
+    stretches = (line for parcel in parcels["stretches"] for line in expand_words(parcel.as_py()).split(b"\n"))
     return places, np.fromiter(stretches, object, len(places))
