@@ -57,7 +57,7 @@ def test_small_loads_are_gathered_without_touching_the_large_one(spark, tmp_path
     for number in range(MAX_LOADS + 2):
         rows = spark.range(number, number + 2, numPartitions=1).withColumn("value", F.lit(number))
         table.upsert(rows, f"load {number}", receipts=rows.select("value"))
-    loads = [path.name for path in (tmp_path / "current").iterdir()]
+    loads = [path.name for path in tmp_path.glob("load_no=*")]
     assert len(loads) <= MAX_LOADS and "load_no=1" in loads
 
     expected = [(number, min(number, MAX_LOADS + 1)) for number in range(MAX_LOADS + 3)]
