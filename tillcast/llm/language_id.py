@@ -34,24 +34,28 @@ def fit_dictionaries(
     """A raw-content dictionary for each ``lang``, commonest first: the middles of some of its texts, end to end.
 
     Of each language ``excerpts`` rows are picked by a hash of id and text, and ``excerpt_chars`` characters of
-    each reach the driver. Rows without a language or a letter teach nothing. More than ``max_languages`` values
+    each are collected. Rows without a language or a letter teach nothing. More than ``max_languages`` values
     are refused, which bounds what is collected and later broadcast.
     """
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    draw = F.xxhash64("doc_id", "text")
+    languages = usable.groupBy("lang").agg(F.approx_count_distinct(draw).alias("size"))
+    sizes = dict(languages.orderBy(F.desc("size"), "lang").take(max_languages + 1))
+    if len(sizes) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values; raise max_languages if they are all meant.")
+    if not sizes:
+        return {}
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
     middle = F.greatest(((F.length("text") - excerpt_chars) / 2).cast("int"), F.lit(0)) + 1
+    # Thinning each language to about twice the sample keeps its rows from meeting in one task.
     sample = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select(
-            "lang",
-            F.substring("text", middle, excerpt_chars).alias("excerpt"),
-            F.xxhash64("doc_id", "text").alias("draw"),
-        )
+        usable.where(F.pmod(draw, size) < 2 * excerpts + 100)
+        .select("lang", F.substring("text", middle, excerpt_chars).alias("excerpt"), draw.alias("draw"))
+        .distinct()
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("rank") <= excerpts)
     )
-    languages = labelled.dropna(subset=["lang"]).groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    content: dict[str, list[bytes]] = {row.lang: [] for row in languages.take(max_languages + 1)}
-    if len(content) > max_languages:
-        raise ValueError(f"lang has more than {max_languages} values; raise max_languages if they are all meant.")
+    content: dict[str, list[bytes]] = {lang: [] for lang in sizes}
     rows = sample.toArrow().sort_by("rank")
     for lang, excerpt in zip(rows["lang"].to_pylist(), _letters(rows["excerpt"])):
         content[lang].append(excerpt)
