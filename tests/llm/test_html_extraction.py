@@ -31,7 +31,29 @@ VISIBILITY = [
     ("<details><summary>a</summary>b<p>c</details><details open>d</details><dialog>e</dialog>", "a\nd"),
     ("<svg><title/><defs/><text>a</text></svg><span hidden/>b</span>c", "ac"),
 ]
+SELECTORS = [
+    ("<style>nav .more {display: none}</style><nav>a<p><i class=more>b</i></nav><i class=more>c</i>", "a\n\nc"),
+    ("<style>div>b {display: none}</style><div><b>a</b><i><b>b</b></i></div>", "b"),
+    ("<style>.tab {display: none} .on.tab {display: block}</style><p class=tab>a<p class='tab on'>b", "b"),
+    ("<style>.s {display: none} #m > .s {display: block}</style><div id=m><p class=s>a</div><p class=s>b", "a"),
+    ("<style>[data-off], I[LANG='x y'] {display: none}</style><b data-off>a</b><i lang='x y'>b</i><i lang=x>c", "c"),
+    ("<style>html body.home > * {display: none} body > i {display: inline !important}</style>"
+     "<body class=home><b>a</b><i>b", "b"),
+    ("<style>p:hover, p + p, > p, p >, , p::after, b {display: none}</style><p>a<p>b<b>c", "a\n\nb"),
+    ("<style>p {display: none} @media only screen and (min-width: 48em) {.wide {display: block}}"
+     "@media print, (max-width: 600px) {p {display: block}}</style><p class=wide>a<p>b", "a"),
+    ("<style>@media print {@media all {p {display: none}}} } b {display: none}</style><p>a<b>b", "a"),
+    ("<style media=print>p {display: none}</style><style media=screen>b {display: none}</style><p>a<b>b", "a"),
+]
+MISNESTED = [
+    ("<b>a<p>b</b>c</p>d", "a\n\nbc\n\nd"),
+    ("<b hidden>a<p>b</b>c</p>d", "c\n\nd"),
+    ("<a style=visibility:hidden>a<ul><li>b</a>c<li>d</ul>", "- c\n- d"),
+    ("<b hidden>a<p hidden>b</b>c</p>d", "d"),
+    ("<b hidden>a<table><td>b</b>c</table></b>d", "d"),
+]
 LISTS = [
+    ("<ul style='list-style: none'><li>a<li style='list-style-type: disc'>b</ul>", "a\n- b"),
     ("<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol><li>f</ul>", "- a\n- b\n  9. c\n     d\n  10. e\n- f"),
     (
         "<ol reversed><li>a<li>b</ol><ol type=I><li value=14>c</ol><ol type=a start=27><li>d",
@@ -54,7 +76,7 @@ TABLES = [
 ]
 
 
-@pytest.mark.parametrize(("page", "text"), BLOCKS + VISIBILITY + LISTS + TABLES)
+@pytest.mark.parametrize(("page", "text"), BLOCKS + VISIBILITY + SELECTORS + MISNESTED + LISTS + TABLES)
 def test_rendering(page, text):
     assert read_page(page)["text"] == text
 
@@ -66,6 +88,16 @@ def test_endless_nesting_loses_and_reveals_nothing(opening):
     assert [word for word in text.split() if word != "-"] == words
 
 
+def test_the_title_of_a_drawing_does_not_name_the_page():
+    assert read_page("<svg><title>icon</title></svg>a") == {"title": None, "text": "a"}
+
+
+def test_a_huge_style_sheet_on_a_huge_page():
+    rules = "".join(f".c{number} b {{display: none}}" for number in range(20_000)) + "i " * 5000 + "{display: none}"
+    page = f"<style>{rules}</style>" + "".join(f"<div class=c{number}>a<b>b</b></div>" for number in range(20_000))
+    assert read_page(page)["text"].split() == ["a"] * 20_000
+
+
 def test_one_long_cell_does_not_pad_every_row():
     text = read_page(f"<table><tr><td>{'x' * 100_000}<td>a" + "<tr><td>b<td>c" * 1000)["text"]
     assert text.startswith("x" * 100_000 + "  a\nb") and len(text) < 200_000

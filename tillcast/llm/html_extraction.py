@@ -20,8 +20,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Paragraphs and headings are a blank line apart and other blocks a line. List items get their marker and
     indentation, table cells line up in columns, and preformatted text keeps its white space. Scripts, comments
-    and whatever attributes or simple style rules hide are left out. Menus and footers are visible and stay;
-    line deduplication is the step that removes them.
+    and whatever attributes or style rules hide on a desktop screen are left out. Menus and footers are visible and
+    stay; line deduplication is the step that removes them.
 
     Broken markup is repaired as browsers repair it and never fails. A null or empty page gives an empty text,
     and a page without a title a null one. Rows are independent, and nothing is shuffled.

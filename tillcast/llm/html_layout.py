@@ -55,11 +55,11 @@ class _Markers:
         self._next = _number(element, "start", first)
 
     def take(self, item: Element) -> str:
-        if self._list.tag != "ol":
-            return "- "
         number = _number(item, "value", self._next)
         self._next = number + self._step
-        return f"{_numeral(number, self._list.attributes.get('type', '1'))}. "
+        if item.style.get("list-style", self._list.style.get("list-style")) == "none":
+            return ""
+        return f"{_numeral(number, self._list.attributes.get('type', '1'))}. " if self._list.tag == "ol" else "- "
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,13 @@
-"""The little of CSS that decides whether and where text shows.
+"""The little of CSS that decides whether and where text shows on a desktop screen.
 
 A browser's defaults give way to the page's own ``<style>`` rules, and those to an element's ``style`` attribute.
-Only simple selectors (``tag``, ``.class``, ``#id``, ``tag.class``, ``tag#id``) outside ``@`` blocks are followed.
+Selectors may name tags, classes, ids and attributes, of the element and of its parent or ancestors. Those with
+anything else, such as ``:hover`` or a sibling, match nothing.
 """
 
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 
 # Default styles, from the rendering section of the HTML standard. "spacing" stands for a vertical margin.
 _DEFAULTS_BY_KIND = {
@@ -22,57 +24,151 @@ _DEFAULTS_BY_KIND = {
 _DEFAULTS = {tag: style for tags, style in _DEFAULTS_BY_KIND.items() for tag in tags.split()}
 
 _DECLARATION = re.compile(
-    r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*+:\s*+([a-z-]++)\s*+(!\s*+important)?", re.IGNORECASE
+    r"(?:^|;)\s*+(display|visibility|white-space|text-align|list-style)(?:-type)?+\s*+:"
+    r"\s*+([a-z-]++)\s*+(!\s*+important)?",
+    re.IGNORECASE,
 )
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_INLINE = 1000
+_SELECTOR_PART = re.compile(
+    r"""(?P<combinator>\s*+>\s*+|\s++)
+      | (?P<mark>[.\#][\w-]++)
+      | (?P<tag>[\w-]++|\*)
+      | \[(?P<attribute>[\w-]++)(?:=(?P<value>[\w-]++|"[^"]*+"|'[^']*+'))?+\]
+      | (?P<unknown>.)""",
+    re.VERBOSE | re.DOTALL,
+)
+# What a part of a selector adds to its specificity, by its first character. A tag adds 1.
+_SPECIFICITY = {"#": 10**6, ".": 10**3, "[": 10**3, "*": 0}
+_INLINE = 10**12
+_WIDTH_BOUND = re.compile(r"\(\s*+(min|max)-width\s*+:\s*+(\d++(?:\.\d++)?+)(px|r?em)\s*+\)")
+_SCREEN_WIDTH = {"px": 1280, "em": 80, "rem": 80}
+
+# (important, specificity, rule number, property, value): of two for one property, the greater holds.
+_Declaration = tuple[bool, int, int, str, str]
 
 
 def _declarations(source: str) -> list[tuple[str, str, bool]]:
     return [(name.lower(), value.lower(), bool(important)) for name, value, important in _DECLARATION.findall(source)]
 
 
-def _top_level_rules(sheet: str) -> Iterator[tuple[str, str]]:
-    depth, selectors = 0, ""
+def _holds(condition: str) -> bool:
+    if bound := _WIDTH_BOUND.fullmatch(condition):
+        spare = _SCREEN_WIDTH[bound[3]] - float(bound[2])
+        return spare >= 0 if bound[1] == "min" else spare <= 0
+    return condition.removeprefix("only ") in ("", "all", "screen")
+
+
+def suits_screen(media: str) -> bool:
+    """Whether one of these comma-separated media queries is known to hold on a desktop screen."""
+    return any(all(_holds(part.strip()) for part in re.split(r"\band\b", query)) for query in media.lower().split(","))
+
+
+def _screen_rules(sheet: str) -> Iterator[tuple[str, str]]:
+    """The (selectors, declarations) that stand in no block but those of suitable ``@media`` queries."""
+    # For each open block: what stands before it, and whether the rules inside it count.
+    blocks = [("", True)]
     parts = re.split(r"([{}])", _COMMENT.sub("", sheet))
     for text, brace in zip(parts[::2], parts[1::2]):
-        if brace == "{" and depth == 0:
-            selectors = text.rpartition(";")[2].strip()
-        elif brace == "}" and depth == 1 and not selectors.startswith("@"):
-            yield selectors, text
-        depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-
-
-class StyleSheet:
-    """The rules of one page."""
-
-    def __init__(self, sheets: Iterable[str]):
-        # By selector and property, the strongest (important, rule number, value).
-        self._rules: dict[str, dict[str, tuple[bool, int, str]]] = {}
-        for number, (selectors, body) in enumerate(rule for sheet in sheets for rule in _top_level_rules(sheet)):
-            for name, value, important in _declarations(body):
-                for selector in selectors.split(","):
-                    known = self._rules.setdefault(selector.strip(), {})
-                    if important or name not in known or not known[name][0]:
-                        known[name] = (important, number, value)
-
-    def _matches(self, tag: str, attributes: dict[str, str]) -> Iterator[tuple[bool, int, int, str, str]]:
-        """(important, specificity, rule number, property, value) of every declaration that applies."""
-        marks = [("", 0), *((f".{name}", 10) for name in attributes.get("class", "").split())]
-        for mark, weight in [*marks, (f"#{attributes.get('id', '')}", 100)]:
-            for selector, specificity in ((mark, weight), (tag + mark, weight + 1)):
-                for name, (important, number, value) in self._rules.get(selector, {}).items():
-                    yield important, specificity, number, name, value
-        for number, (name, value, important) in enumerate(_declarations(attributes.get("style", ""))):
-            yield important, _INLINE, number, name, value
+        if brace == "{":
+            head = text.rpartition(";")[2].strip()
+            blocks.append((head, blocks[-1][1] and head[:6].lower() == "@media" and suits_screen(head[6:])))
+        elif len(blocks) > 1:
+            head, _ = blocks.pop()
+            if blocks[-1][1] and not head.startswith("@"):
+                yield head, text
+
+
+def _steps(selector: str) -> list[tuple[str, set[str]]]:
+    """From the outermost element inwards, its combinator and the features that it needs. Empty if not understood."""
+    steps = [(" ", set())]
+    for part in _SELECTOR_PART.finditer(selector.strip()):
+        if part["unknown"]:
+            return []
+        if part["combinator"]:
+            steps.append((part["combinator"].strip() or " ", set()))
+        elif part["attribute"]:
+            value = "=" + part["value"].strip("\"'") if part["value"] else ""
+            steps[-1][1].add(f"[{part['attribute'].lower()}{value}]")
+        else:
+            steps[-1][1].add(part["mark"] or part["tag"].lower())
+    return steps if all(needs for _, needs in steps) else []
+
+
+def _features(tag: str, attributes: dict[str, str]) -> set[str]:
+    classes = (f".{name}" for name in attributes.get("class", "").split())
+    named = (feature for name, value in attributes.items() for feature in (f"[{name}]", f"[{name}={value}]"))
+    return {"*", tag, f"#{attributes.get('id', '')}", *classes, *named}
+
 
-    def style_of(self, tag: str, attributes: dict[str, str]) -> dict[str, str]:
+@dataclass(slots=True, eq=False)
+class _Selector:
+    """A node in the trie of a page's selectors. ``longer`` files the next steps by combinator and one feature."""
+
+    specificity: int = 0
+    declarations: dict[str, _Declaration] = field(default_factory=dict)
+    longer: dict[tuple[str, str], dict[frozenset[str], "_Selector"]] = field(default_factory=dict)
+
+    def extended(self, combinator: str, needs: set[str]) -> "_Selector":
+        weights = {feature: _SPECIFICITY.get(feature[0], 1) for feature in sorted(needs)}
+        filed = self.longer.setdefault((combinator, max(weights, key=weights.get)), {})
+        return filed.setdefault(frozenset(needs), _Selector(self.specificity + sum(weights.values())))
+
+    def continued_by(self, combinator: str, features: set[str]) -> Iterator["_Selector"]:
+        for feature in features:
+            for needs, selector in self.longer.get((combinator, feature), {}).items():
+                if needs <= features:
+                    yield selector
+
+
+@dataclass(frozen=True, slots=True)
+class Matches:
+    """The selectors that an element matches itself, and those that it or any ancestor matches.
+
+    A child's follow from its parent's, so no element looks up the tree or at a rule that cannot concern it.
+    """
+
+    own: frozenset[_Selector] = frozenset()
+    lineage: frozenset[_Selector] = frozenset()
+
+    @classmethod
+    def of_page(cls, sheets: Iterable[str]) -> "Matches":
+        """What the root element starts from."""
+        root = _Selector()
+        for number, (selectors, body) in enumerate(rule for sheet in sheets for rule in _screen_rules(sheet)):
+            settings = {(name, important): value for name, value, important in _declarations(body)}
+            # Commas inside parentheses, as in :not(a, b, c), do not separate selectors.
+            separate = re.sub(r"\([^()]*+\)", "()", selectors).split(",") if settings else []
+            for steps in filter(None, map(_steps, separate)):
+                node = root
+                for step in steps:
+                    node = node.extended(*step)
+                for (name, important), value in settings.items():
+                    declaration = (important, node.specificity, number, name, value)
+                    node.declarations[name] = max(declaration, node.declarations.get(name, declaration))
+        return cls(lineage=frozenset([root] if root.longer else []))
+
+    def of_child(self, tag: str, attributes: dict[str, str]) -> "Matches":
+        if not self.lineage:
+            return self
+        features = _features(tag, attributes)
+        own = frozenset(
+            found
+            for combinator, selectors in ((" ", self.lineage), (">", self.own))
+            for selector in selectors
+            for found in selector.continued_by(combinator, features)
+        )
+        unfinished = {selector for selector in own if selector.longer} - self.lineage
+        return Matches(own, self.lineage | unfinished if unfinished else self.lineage)
+
+    def style(self, tag: str, attributes: dict[str, str]) -> dict[str, str]:
         """The properties set on the element itself."""
         style = dict(_DEFAULTS.get(tag, ()))
         if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
             style["display"] = "none"
         if "align" in attributes:
             style["text-align"] = attributes["align"].lower()
-        if self._rules or "style" in attributes:
-            style.update(match[-2:] for match in sorted(self._matches(tag, attributes)))
+        declared = [declaration for selector in self.own for declaration in selector.declarations.values()]
+        for number, (name, value, important) in enumerate(_declarations(attributes.get("style", ""))):
+            declared.append((important, _INLINE, number, name, value))
+        style.update(declaration[-2:] for declaration in sorted(declared))
         return style

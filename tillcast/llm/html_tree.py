@@ -8,8 +8,9 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 
-from tillcast.llm.html_style import StyleSheet
+from tillcast.llm.html_style import Matches, suits_screen
 
 # Kinds of elements, from the parsing rules of the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -18,6 +19,7 @@ CELLS = frozenset("td th".split())
 _VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style xmp".split())
 _ESCAPABLE_TEXT = frozenset("textarea title".split())
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 _ENDS_PARAGRAPH = HEADINGS | frozenset(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "header hgroup hr li listing main menu nav ol p pre search section summary table ul xmp".split()
@@ -62,6 +64,7 @@ class Element:
     style: dict[str, str] = field(default_factory=dict)
     displayed: bool = True
     visible: bool = True
+    matches: Matches = Matches()
     children: list["Element | str"] = field(default_factory=list)
 
 
@@ -94,9 +97,8 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
 
 
 class _TreeBuilder:
-    def __init__(self, sheet: StyleSheet):
-        self.body = Element("body")
-        self._sheet = sheet
+    def __init__(self, body_matches: Matches):
+        self.body = Element("body", matches=body_matches)
         self._open = [self.body]
         self._depths: dict[str, list[int]] = defaultdict(list)
 
@@ -104,6 +106,11 @@ class _TreeBuilder:
         """The depth of the innermost open element of these kinds; 0 if there is none."""
         return max((depths[-1] for tag in tags if (depths := self._depths.get(tag))), default=0)
 
+    @property
+    def in_xml(self) -> bool:
+        """Whether a drawing or a formula is open."""
+        return self._innermost(["svg", "math"]) > 0
+
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
             element = self._open.pop()
@@ -127,10 +134,12 @@ class _TreeBuilder:
             self._open[min(len(self._open) - 1, _MAX_DEPTH)].children.append(node)
 
     def _insert(self, tag: str, attributes: dict[str, str], empty: bool = False) -> None:
-        style = self._sheet.style_of(tag, attributes)
-        visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"))
+        parent = self._open[-1]
+        matches = parent.matches.of_child(tag, attributes)
+        style = matches.style(tag, attributes)
+        visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), parent.visible)
         displayed = self._shows(tag) and style.get("display") != "none"
-        element = Element(tag, attributes, style, displayed, self._open[-1].visible if visible is None else visible)
+        element = Element(tag, attributes, style, displayed, visible, matches)
         self._attach(element, displayed)
         if not empty:
             self._depths[tag].append(len(self._open))
@@ -146,6 +155,16 @@ class _TreeBuilder:
         if self._open[-1].tag != "tr" and tag in CELLS:
             self._insert("tr", {})
 
+    def _end_misnested(self, tag: str) -> None:
+        """End a formatting element that hides blocks which are still open. Those go on outside it, and show."""
+        depth = self._innermost([tag])
+        shown = self._open[depth].displayed and self._open[depth].visible
+        if not shown and depth > max(self._innermost(_SCOPE), len(self._open) - _MAX_DEPTH):
+            inner = [each for each in self._open[depth + 1 :] if each.tag in _STRUCTURAL or each.tag in _FORMATTING]
+            self._close_from(depth)
+            for element in inner:
+                self._insert(element.tag, element.attributes)
+
     def start(self, tag: str, source: str) -> None:
         if tag in _ALWAYS_IMPLIED:
             return
@@ -162,9 +181,7 @@ class _TreeBuilder:
         if tag == "table" and self._open[-1].tag in _TABLE_FRAME:
             self._close(["table"], ())
         # HTML ignores the slash in <div/>, but drawings and formulas are XML.
-        self_closed = source.endswith("/") and (
-            tag in _RAW_TEXT | _ESCAPABLE_TEXT | {"svg", "math"} or self._innermost(["svg", "math"]) > 0
-        )
+        self_closed = source.endswith("/") and (tag in _RAW_TEXT | _ESCAPABLE_TEXT | {"svg", "math"} or self.in_xml)
         self._insert(tag, _attributes(source) if source else {}, tag in _VOID or self_closed)
 
     def end(self, tag: str) -> None:
@@ -173,7 +190,8 @@ class _TreeBuilder:
         elif tag in _TABLE_PARTS or tag in ("table", "template"):
             self._close([tag], ["table", "template"] if tag != "template" else ())
         elif tag not in _STRUCTURAL:
-            self._close([tag], _STRUCTURAL)
+            if not self._close([tag], _STRUCTURAL) and tag in _FORMATTING:
+                self._end_misnested(tag)
         elif not self._close(HEADINGS if tag in HEADINGS else [tag], _SCOPE) and tag == "p":
             self._insert(tag, {}, empty=True)
 
@@ -184,10 +202,23 @@ class _TreeBuilder:
         self._attach(text if parent.visible else " ", self._shows("") and text != "")
 
 
+def _body_matches(tokens: list[tuple[str, str, str]]) -> Matches:
+    """Read the style sheets, wherever they stand, and match the two elements that every page has."""
+    matches = Matches.of_page(
+        sheet
+        for (_, _, source), (kind, sheet, inside) in pairwise(tokens)
+        if (kind, inside) == ("text", "style") and suits_screen(_attributes(source).get("media", ""))
+    )
+    for outer in ("html", "body"):
+        written = (source for kind, tag, source in tokens if (kind, tag) == ("start", outer))
+        matches = matches.of_child(outer, _attributes(next(written, "")))
+    return matches
+
+
 def parse_page(page: str) -> tuple[str | None, Element]:
     """A page's first title, if it has one, and the tree of its body. Any string is a page."""
     tokens = list(_tokens(re.sub(r"\r\n?", "\n", page.removeprefix("\ufeff").replace("\0", ""))))
-    builder = _TreeBuilder(StyleSheet(text for kind, text, inside in tokens if (kind, inside) == ("text", "style")))
+    builder = _TreeBuilder(_body_matches(tokens))
     title = None
     for kind, value, detail in tokens:
         if kind == "start":
@@ -195,7 +226,7 @@ def parse_page(page: str) -> tuple[str | None, Element]:
         elif kind == "end":
             builder.end(value)
         elif detail == "title":
-            title = title or " ".join(_unescape(value).split())
+            title = title if title or builder.in_xml else " ".join(_unescape(value).split())
         else:
             builder.text(value if detail in _RAW_TEXT else _unescape(value))
     return title, builder.body
