@@ -1,9 +1,12 @@
 """From raw documents to training tokens: filter, deduplicate, mix and tokenize.
 
-Each stage takes the documents that its predecessor kept. Its result is written to the shared folder and read
-back, so a lost executor never costs more than the stage that was running.
+Each stage takes the documents that its predecessor kept. Its result is written as Parquet and read back, so
+neither a lost executor nor a stopped run costs more than the stage that was running.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,8 @@ from tillcast.llm.mixing import cyclic_weights, mix_sources
 from tillcast.llm.quality_classifier import fit_quality_classifier, keep_accepted
 from tillcast.llm.queries import SOURCE_WEIGHTS, held_out, read, tokenize_with_digests
 from tillcast.llm.simhash import drop_near_duplicates
-from tillcast.session import new_workspace
+from tillcast.session import build_session, new_workspace
+from tillcast.sources.publications import Publication
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,11 +54,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply every stage to the folder's documents."""
-    workspace = new_workspace(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Apply every stage to the folder's documents, and return what the last one wrote.
+
+    Each stage replaces ``output/<stage name>``; by default ``output`` is a new path in the shared folder. Start a
+    stopped run again with its ``output`` and ``run_id`` and it continues after the last finished stage.
+    """
+    output = output or new_workspace(spark, "corpus")
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{workspace}/{name}")
-        docs = spark.read.parquet(f"{workspace}/{name}")
+        result = Publication(spark, f"{output}/{name}")
+        if not result.is_at(run_id):
+            result.replace(stage(spark, docs, sf_dir), run_id)
+        docs = result.read()
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from a command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, metavar="PATH", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, metavar="PATH", help="gets a folder for each stage")
+    parser.add_argument("--run-id", help="name this run; started again under that name, it skips its finished stages")
+    args = parser.parse_args(argv)
+    run(build_session(), args.data, args.output, args.run_id)
+
+
+if __name__ == "__main__":
+    main()

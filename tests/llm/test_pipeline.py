@@ -49,3 +49,27 @@ def test_a_whole_run_carries_extra_columns(spark, tmp_path, rows):
     frame(spark, "doc_id bigint, quality int", []).write.parquet(str(tmp_path / "labels.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert set(tuples(result, *extras)) == ({("mine",) * len(extras)} if rows else set())
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def without(doc_id: int):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            if started == [0, 1]:
+                raise InterruptedError
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(0), without(1), without(2)])
+    documents(spark, [(n,) for n in range(4)]).write.parquet(str(tmp_path / "documents.parquet"))
+    arguments = ["--data", str(tmp_path), "--output", str(tmp_path / "out"), "--run-id"]
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.main([*arguments, "monday"])
+    corpus_pipeline.main([*arguments, "monday"])
+    assert started == [0, 1, 1, 2]
+    corpus_pipeline.main([*arguments, "tuesday"])
+    assert started[4:] == [0, 1, 2]
+    assert tuples(spark.read.parquet(str(tmp_path / "out/without_2")), "doc_id") == [(3,)]
