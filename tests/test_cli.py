@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support import day, feed_of, series, tuples
+from tests.support import about, day, feed_of, frame, series, tuples
 from tillcast.cli import main
 from tillcast.sources.files import read_table
+from tillcast.streaming.runner import LOADS_SCHEMA
 
 
 @pytest.fixture
@@ -127,6 +128,19 @@ def test_streams_catch_up_stop_and_share_an_output_folder(spark, run, tmp_path):
     assert tuples(read_table(spark, str(tmp_path / "live/smoothing_models")), "n_used_kwd") == [(2,)]
 
 
+def test_cash_positions_follow_a_later_refill(spark, run, tmp_path):
+    (tmp_path / "cassettes.csv").write_text("atm_id,capacity_kwd,recycles\nA,500,false\n")
+    feed_of(spark, series("A", [10, 10])).write.parquet(str(tmp_path / "inbox"))
+    assert run("train --input @inbox --output @trained --model ses") == 0
+    inputs = "--inbox @inbox --loads-inbox @loads --cassettes @cassettes.csv --smoothing-model @trained/models/ses"
+    for number, loaded, balance in ((1, 100.0, 80.0), (2, 300.0, 290.0)):
+        refill = frame(spark, LOADS_SCHEMA, [(number, "A", day(number), loaded)])
+        refill.write.parquet(str(tmp_path / "loads"), mode="append")
+        assert run(f"cash-positions {inputs} --output @live") == 0
+        positions = read_table(spark, str(tmp_path / "live/positions"))
+        assert tuples(positions, "balance_kwd", "days_left") == about((balance, balance / 10))
+
+
 def test_queries_are_listed_and_run_by_name(spark, run, odd_dir, tmp_path, capsys):
     assert run("list") == 0 and "reporting_gaps: Every stretch" in capsys.readouterr().out
     assert run(f"query input_summary --data {odd_dir} --output @summary") == 0

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.functions.calendar import DEFAULT_WEEKEND
 from tillcast.logs import log
@@ -24,6 +25,7 @@ from tillcast.sources.files import ColumnTypeError, read_table, write_table
 from tillcast.sources.inbox import inbox_records
 from tillcast.sources.model_store import load_model, load_models
 from tillcast.streaming import intake, models, runner, serving, totals
+from tillcast.streaming.cash import track_cash
 
 _FEED_STREAMS = {
     "distinct-reports": intake.drop_resends,
@@ -142,6 +144,23 @@ def _refills(spark: SparkSession, args: argparse.Namespace) -> None:
     cash.schedule_refills(*inputs, args.first_day, args.output, args.days)
 
 
+def _run_stream(
+    spark: SparkSession, args: argparse.Namespace, job: DataStreamWriter, *chores: Callable[[], None]
+) -> None:
+    if args.every:
+        runner.run(spark, job.trigger(processingTime=args.every), *chores)
+    else:
+        runner.catch_up(spark, job, *chores)
+
+
+def _cash_positions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep each machine's cash and its days until empty current, from reports and refills arriving as Parquet."""
+    feed = runner.watch(spark, args.inbox, runner.FEED_SCHEMA)
+    loads = runner.watch(spark, args.loads_inbox, runner.LOADS_SCHEMA)
+    cassettes, levels = _read(spark, args, "cassettes"), load_model(spark, args.smoothing_model, SES)
+    _run_stream(spark, args, track_cash(feed, loads, cassettes, levels, args.output))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep tables current from the files arriving in a folder: CSV for the job 'files', else Parquet."""
     chores = []
@@ -159,10 +178,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job = totals.region_sliding_totals(feed, read_table(spark, args.second, raw_text=False), args.output)
     else:
         job = _FEED_STREAMS[args.job](runner.watch(spark, args.inbox, runner.FEED_SCHEMA), args.output)
-    if args.every:
-        runner.run(spark, job.trigger(processingTime=args.every), *chores)
-    else:
-        runner.catch_up(spark, job, *chores)
+    _run_stream(spark, args, job, *chores)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -192,6 +208,7 @@ _OPTIONS = {
     "on-clean-panel": {"action": "store_true", "help": "train on the clean panel instead of the raw feed"},
     "mixed-headers": {"action": "store_true", "help": "the input is a folder of CSV files with differing headers"},
     "day-format": {"help": "Spark pattern of the dt column if it is not ISO, such as dd/MM/yyyy"},
+    "every": {"help": "keep running at this interval, such as '5 minutes' (default: catch up, stop)"},
 }
 _WRITING = ("format", "run-id")
 _READING = ("day-format",)
@@ -226,11 +243,11 @@ def build_parser() -> argparse.ArgumentParser:
     refills.add_argument("--first-day", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     refills.add_argument("--days", type=int, default=14)
 
-    stream = command(_stream, ["inbox", "output"])
+    command(_cash_positions, ["inbox", "loads-inbox", "cassettes", "smoothing-model", "output"], ["every"])
+    stream = command(_stream, ["inbox", "output"], ["every"])
     stream.add_argument("job", choices=["files", *_FEED_STREAMS, *_TWO_INPUT_STREAMS])
     second_inputs = "; ".join(f"{what} for {job}" for job, what in _TWO_INPUT_STREAMS.items())
     stream.add_argument("--with", dest="second", metavar="PATH", help=second_inputs)
-    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes' (default: catch up, stop)")
 
     query = command(_query, ["data"], ["format"])
     query.add_argument("name", choices=all_queries(), metavar="NAME")
