@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import rows_moved
+from tillcast.logs import log_table
 from tillcast.operators.audit import daily_tally
 from tillcast.queries.catalog import all_queries
 from tillcast.session import setting, shared_folder
@@ -56,6 +57,16 @@ def test_jobs_of_several_passes_scan_the_feed_only_to_sample_and_sort_it(spark,
     assert moved["read"] < 2.5 * Inputs(spark, sample_dir).feed.count()
 
 
+@pytest.mark.parametrize("n_rows", [0, 3, 1000])
+def test_logging_a_table_scans_it_once(spark, tmp_path, caplog, n_rows):
+    spark.range(n_rows, 0, -1).toDF("atm_id").write.parquet(path := str(tmp_path / "table"))
+    written = spark.read.parquet(path)
+    with caplog.at_level("INFO", "tillcast"), rows_moved(spark) as moved:
+        log_table("machines", written)
+    assert caplog.messages[-1].splitlines() == [f"machines: {n_rows} rows", "atm_id", *"12345"[:n_rows]]
+    assert moved["read"] == n_rows
+
+
 def test_a_scan_reads_only_the_columns_in_use_and_parses_the_day_once(plan_of):
     plan = plan_of("reporting_gaps")
     assert "ReadSchema: struct<dt:string,atm_id:string,dup_flag:string>" in plan

@@ -1,8 +1,10 @@
 """What jobs tell their operator. Only single rows and short previews ever leave the cluster."""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tillcast.operators.ordering import preview
 
@@ -21,11 +23,17 @@ def log_figures(title: str, one_row: DataFrame) -> dict:
     return figures
 
 
+def _log_lines(title: str, lines: Sequence[Sequence]) -> None:
+    log.info("%s\n%s", title, "\n".join(", ".join(map(str, line)) for line in lines))
+
+
 def log_rows(title: str, rows: DataFrame, n: int = 5) -> None:
     """Log the first ``n`` rows under their column names."""
-    log.info("%s\n%s", title, "\n".join(", ".join(map(str, row)) for row in [rows.columns, *rows.take(n)]))
+    _log_lines(title, [rows.columns, *rows.take(n)])
 
 
-def log_table(title: str, rows: DataFrame) -> None:
-    """Log a written table's size and its first rows by machine and day."""
-    log_rows(f"{title}: {rows.count()} rows", preview(rows))
+def log_table(title: str, rows: DataFrame, n: int = 5) -> None:
+    """Log a written table's size and its first rows by machine and day. The one scan that finds those also counts."""
+    size = Observation()
+    first = preview(rows.observe(size, F.count("*").alias("n_rows")), n).take(n)
+    _log_lines(f"{title}: {size.get['n_rows'] if first else 0} rows", [rows.columns, *first])
