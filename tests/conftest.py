@@ -14,6 +14,8 @@ def spark() -> SparkSession:
         # A zone whose clocks have changed at midnight, to show that days never pass through local time.
         "spark.sql.session.timeZone": "America/Havana",
         "spark.driver.memory": "3g",
+        # Beyond this many stages Spark forgets the skipped ones first, however new, and ``rows_moved`` asks for each.
+        "spark.ui.retainedStages": "1000000",
         # The tests are thousands of tiny plans, on which the optimizing compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import AMOUNT, DAY, ID, SITE
 from tillcast.functions.numbers import MONEY_DECIMALS, sorted_median
+from tillcast.operators.partitions import by_machine
 from tillcast.operators.skew import join_lookup
 from tillcast.session import cut_lineage
 
@@ -52,10 +53,11 @@ def last_weeks(value: Column | str, same_weekday: WindowSpec) -> Column:
     return F.sort_array(F.collect_list(value).over(same_weekday.rowsBetween(1 - WEEKS, 0)))
 
 
-def recent_demand(days: DataFrame, period: Column) -> DataFrame:
+def recent_demand(days: DataFrame, period: Column, tasks: int | None = None) -> DataFrame:
     """Add what was known of a machine's demand before each row's ``period`` began.
 
     ``days`` has one row per machine and day; those with a null amount are only there to be forecast.
+    ``tasks`` is as for ``by_machine``.
     """
     amount = F.col(AMOUNT)
     series, weekday = (Window.partitionBy(ID, *extra, "observed").orderBy(DAY) for extra in ([], ["dow"]))
@@ -69,8 +71,8 @@ def recent_demand(days: DataFrame, period: Column) -> DataFrame:
         return F.max(F.when(F.col("observed"), F.col(name))).over(earlier)
 
     return (
-        days.withColumns({"period": period, "dow": F.weekday(DAY), "dom": F.day(DAY), "observed": amount.isNotNull()})
-        .repartition(ID)
+        by_machine(days, tasks)
+        .withColumns({"period": period, "dow": F.weekday(DAY), "dom": F.day(DAY), "observed": amount.isNotNull()})
         .withColumns(means)
         .withColumns(weeks)
         .withColumns({"levels": levels, "pattern": pattern})

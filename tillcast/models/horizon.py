@@ -20,18 +20,20 @@ from tillcast.models.demand import (
     with_season,
 )
 from tillcast.models.regression import fit_ridge, linear_value
+from tillcast.operators.partitions import by_machine
 
 
-def horizon_examples(amounts: DataFrame, requests: DataFrame, horizon: int = 14) -> DataFrame:
+def horizon_examples(amounts: DataFrame, requests: DataFrame, horizon: int = 14, tasks: int | None = None) -> DataFrame:
     """Observed and ``wanted`` days, each with the demand known 1 to ``horizon`` days before it.
 
     Forecast origins lie ``horizon`` days apart, counted back from the machine's last observed day. So every
     observed day is one training example, and all distances from the origin are practised equally often.
+    ``tasks`` is as for ``by_machine``.
     """
     both = amounts.unionByName(requests.withColumn("wanted", F.lit(True)), allowMissingColumns=True)
-    days = both.repartition(ID).groupBy(*KEY).agg(F.max(AMOUNT).alias(AMOUNT), F.max("wanted").alias("wanted"))
+    days = by_machine(both, tasks).groupBy(*KEY).agg(F.max(AMOUNT).alias(AMOUNT), F.max("wanted").alias("wanted"))
     last_observed = F.max(F.when(F.col(AMOUNT).isNotNull(), F.col(DAY))).over(Window.partitionBy(ID))
-    return recent_demand(days, F.least(F.ceil(F.datediff(DAY, last_observed) / horizon), F.lit(1)))
+    return recent_demand(days, F.least(F.ceil(F.datediff(DAY, last_observed) / horizon), F.lit(1)), tasks)
 
 
 def _horizon_terms(rows: DataFrame, largest_ratio: float = math.inf) -> DataFrame:

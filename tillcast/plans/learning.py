@@ -20,6 +20,7 @@ from tillcast.operators.features import build_features
 from tillcast.operators.forecast import distinct_requests
 from tillcast.operators.ordering import last_n
 from tillcast.operators.panel import align_daily, cap_outliers, capped_amounts, series_quantile
+from tillcast.operators.partitions import by_machine, tasks_for
 from tillcast.operators.register import with_attributes
 from tillcast.session import cut_lineage
 from tillcast.sources.files import write_table
@@ -46,8 +47,8 @@ def horizon_forecast(
     feed: DataFrame, register: DataFrame, requests: DataFrame, actuals: DataFrame, model_path: str
 ) -> DataFrame:
     """Answer raw requests from a learned model, beside a moving average and the actuals, which only score it."""
-    amounts = cut_lineage(daily_amounts(feed))
-    days = horizon.horizon_examples(cap_outliers(amounts), distinct_requests(requests))
+    amounts, tasks = cut_lineage(daily_amounts(feed)), tasks_for(feed)
+    days = horizon.horizon_examples(cap_outliers(by_machine(amounts, tasks)), distinct_requests(requests), tasks=tasks)
     examples = cut_lineage(with_attributes(days, register, SITE))
     model = _saved(horizon.fit_horizon_model(examples), model_path)
 

@@ -1,6 +1,7 @@
 """The few file-system calls that jobs need, on whatever storage Spark itself is configured for."""
 
 import re
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
@@ -107,3 +108,11 @@ def existing_folder(spark: SparkSession, path: str) -> Folder:
     if not folder.exists():
         raise FileNotFoundError(f"Input not found: {path}")
     return folder
+
+
+def file_bytes(spark: SparkSession, uris: Iterable[str]) -> int:
+    """The total size of some files, named as by ``DataFrame.inputFiles``."""
+    path_type, uri_type = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    paths = (path_type(uri_type(uri)) for uri in uris)
+    return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
