@@ -67,3 +67,7 @@ def test_a_flooded_day_is_added_up_split_by_split(spark):
 
 def test_horizon_examples_are_built_in_tasks_of_steady_size(growth_of):
     assert growth_of("learned_horizon_forecast") < 1.5
+
+
+def test_the_cash_cover_is_learned_in_tasks_of_steady_size(growth_of):
+    assert growth_of("learned_cash_quantile") < 1.5

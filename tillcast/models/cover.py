@@ -1,6 +1,7 @@
 """Learn a cash load that covers a machine's next day with a given probability.
 
 The load is the expected amount plus a margin that grows with how erratic the machine has been.
+Fitting and predicting walk along each machine's days; their ``tasks`` are as for ``by_machine``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +23,7 @@ from tillcast.models.demand import (
     trailing_mean,
     with_season,
 )
+from tillcast.operators.partitions import by_machine
 
 # The fleet's volatility counts as much as this many of the machine's own weeks.
 _PRIOR_WEEKS = 2
@@ -34,14 +36,14 @@ def next_day_examples(amounts: DataFrame) -> DataFrame:
     return recent_demand(amounts.withColumn(SITE, F.lit("fleet")), F.unix_date(DAY))
 
 
-def _with_expectation(examples: DataFrame, weekdays: DataFrame, month_days: DataFrame) -> DataFrame:
+def _with_expectation(examples: DataFrame, weekdays: DataFrame, month_days: DataFrame, tasks: int | None) -> DataFrame:
     """Add the ``expected`` amount, the ``unit`` in which misses are measured, and the day's ``miss``.
 
     ``weekly_misses`` holds the mean size of the machine's misses in each of the weeks before.
     """
     level = (F.col(LEVELS[0]) + 2 * F.col(SCALE)) / 3
     return (
-        with_season(examples, weekdays, month_days)
+        by_machine(with_season(examples, weekdays, month_days), tasks)
         .withColumns({"expected": level * F.col("season"), "unit": level * (F.col("season") + _QUIET_DAY_NOISE)})
         .withColumn("miss", F.try_divide(F.col(AMOUNT) - F.col("expected"), "unit"))
         .withColumn("weekly_miss", trailing_mean(F.abs("miss"), along_days(), 7, until=-1))
@@ -55,13 +57,15 @@ def _volatility(fleet_volatility: float) -> Column:
     return (weeks * own + _PRIOR_WEEKS * fleet_volatility) / (weeks + _PRIOR_WEEKS)
 
 
-def fit_cover_model(training: DataFrame, q: float, largest_ratio: float = LARGEST_RATIO) -> DemandModel:
+def fit_cover_model(
+    training: DataFrame, q: float, largest_ratio: float = LARGEST_RATIO, tasks: int | None = None
+) -> DemandModel:
     """Learn the ``margin``: how many typical misses above the expected amount cover the share ``q`` of days.
 
     In the fleet's averages, an amount or a miss counts as at most ``largest_ratio`` times the machine's level.
     """
     calendar = fit_calendar(training, largest_ratio)
-    rows = _with_expectation(training, *calendar)
+    rows = _with_expectation(training, *calendar, tasks)
     mean_miss = rows.agg(F.avg(at_most(F.abs("miss"), largest_ratio))).first()[0]
     fleet_volatility = round(mean_miss or 0.0, LEARNED_DECIMALS)
     standardized = rows.select(F.try_divide("miss", _volatility(fleet_volatility)).alias("z"))
@@ -71,9 +75,9 @@ def fit_cover_model(training: DataFrame, q: float, largest_ratio: float = LARGES
     return DemandModel(*calendar, histogram.agg(margin.alias("margin"), F.lit(fleet_volatility).alias("volatility")))
 
 
-def predict_cover(examples: DataFrame, model: DemandModel) -> DataFrame:
+def predict_cover(examples: DataFrame, model: DemandModel, tasks: int | None = None) -> DataFrame:
     """Add ``cover_kwd``, which uses only the machine's earlier days."""
     weights = model.weights.first()
-    rows = _with_expectation(examples, model.weekdays, model.month_days)
+    rows = _with_expectation(examples, model.weekdays, model.month_days, tasks)
     cover = F.col("expected") + weights.margin * _volatility(weights.volatility) * F.col("unit")
     return rows.withColumn("cover", cover).select(*examples.columns, or_zero(finite(F.col("cover"))).alias("cover_kwd"))

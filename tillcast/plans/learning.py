@@ -72,12 +72,13 @@ def cash_cover(feed: DataFrame, train_until: date, model_path: str, q: float = 0
     ``baseline_kwd`` is what it has to beat: the plain ``q`` quantile of the machine's training days.
     """
     examples = cut_lineage(cover.next_day_examples(capped_amounts(feed)))
-    training = examples.where(F.col(DAY) <= train_until)
-    model = _saved(cover.fit_cover_model(training, q), model_path)
+    training, tasks = examples.where(F.col(DAY) <= train_until), tasks_for(feed)
+    model = _saved(cover.fit_cover_model(training, q, tasks=tasks), model_path)
+    baseline = series_quantile(by_machine(training, tasks), [AMOUNT], q).withColumnRenamed(AMOUNT, "baseline_kwd")
     held_out = cut_lineage(
-        cover.predict_cover(examples, model)
+        cover.predict_cover(examples, model, tasks)
         .where(F.col(DAY) > train_until)
-        .join(series_quantile(training, [AMOUNT], q).withColumnRenamed(AMOUNT, "baseline_kwd"), ID)
+        .join(baseline, ID)
         .select(*KEY, F.col(AMOUNT).alias("actual_kwd"), "baseline_kwd", "cover_kwd")
     )
 
