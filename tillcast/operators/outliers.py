@@ -12,6 +12,7 @@ from tillcast.functions.calendar import calendar_days
 from tillcast.functions.numbers import MONEY_NOISE, sorted_median, total
 from tillcast.functions.series import in_date_order
 from tillcast.operators.panel import CAP_QUANTILE, series_cap
+from tillcast.operators.partitions import by_machine
 from tillcast.operators.standardize import present
 
 
@@ -39,6 +40,7 @@ def trailing_caps(amounts: DataFrame, days: int = 365, min_days: int = 14, q: fl
     """Cap each amount at the ``q`` quantile of the ``days`` calendar days before it, so nothing looks ahead.
 
     Spark would sort a sliding frame anew for every row; pandas moves one value in and one out.
+    Arrow batches are cut by rows, and a row here is a whole series, so it is the task's size that bounds them.
     """
 
     def slide(day_numbers: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +54,8 @@ def trailing_caps(amounts: DataFrame, days: int = 365, min_days: int = 14, q: fl
     def past_quantiles(day_numbers: pd.Series, values: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(slide, day_numbers, values), columns=["n_prior", "cap"])
 
-    series = amounts.withColumn("day", F.unix_date(DAY)).groupBy(ID).agg(in_date_order("day", AMOUNT).alias("row"))
+    numbered = by_machine(amounts).withColumn("day", F.unix_date(DAY))
+    series = numbered.groupBy(ID).agg(in_date_order("day", AMOUNT).alias("row"))
     rows = (
         series.withColumn("past", past_quantiles("row.day", f"row.{AMOUNT}"))
         .select(ID, "row", "past.*")
