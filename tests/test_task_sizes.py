@@ -75,3 +75,7 @@ def test_the_cash_cover_is_learned_in_tasks_of_steady_size(growth_of):
 
 def test_trailing_caps_hand_python_a_steady_number_of_series(growth_of):
     assert growth_of("trailing_outlier_caps") < 1.5
+
+
+def test_the_cleaning_audit_counts_in_tasks_of_steady_size(growth_of):
+    assert growth_of("cleaning_audit") < 1.5

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import DAY, ID, KEY, MEASURES, REGION, SEQ
 from tillcast.functions.numbers import or_zero, total
+from tillcast.operators.partitions import by_machine, group_by_split
 from tillcast.operators.standardize import BAD_KEY, FLAGGED, KEPT, present, report_status, typed_reports
 
 _STATUSES = (BAD_KEY, FLAGGED, KEPT)
@@ -15,21 +16,18 @@ _STATUSES = (BAD_KEY, FLAGGED, KEPT)
 def daily_tally(feed: DataFrame) -> DataFrame:
     """Sums beside counts of the dropped and the negative, from one pass over the feed.
 
-    There is a row per machine, day and region, with its first ``seq``. Picking each day's region here would
-    put text into the aggregation buffer, and Spark would sort the whole feed instead of hashing it.
+    There is a row per machine, day, region and split of the feed, with its first ``seq``. Picking each day's region
+    here would put text into the aggregation buffer, and Spark would sort the whole feed instead of hashing it.
     """
     reports = typed_reports(feed)
     measures, kept = present(reports, MEASURES), F.col("status") == KEPT
-    return (
-        reports.withColumn("status", report_status(reports))
-        .groupBy(*KEY, *present(reports, [REGION]))
-        .agg(
-            F.min(F.when(kept, F.col(SEQ))).alias(SEQ),
-            *(total(F.when(kept, or_zero(name))).alias(name) for name in measures),
-            F.count("*").alias("n_input"),
-            *(F.count_if(F.col("status") == status).alias(f"n_{status}") for status in _STATUSES),
-            *(F.count_if(kept & (F.col(name) < 0)).alias(f"n_negative_{name}") for name in measures),
-        )
+    groups = group_by_split(reports.withColumn("status", report_status(reports)), *KEY, *present(reports, [REGION]))
+    return groups.agg(
+        F.min(F.when(kept, F.col(SEQ))).alias(SEQ),
+        *(total(F.when(kept, or_zero(name))).alias(name) for name in measures),
+        F.count("*").alias("n_input"),
+        *(F.count_if(F.col("status") == status).alias(f"n_{status}") for status in _STATUSES),
+        *(F.count_if(kept & (F.col(name) < 0)).alias(f"n_negative_{name}") for name in measures),
     )
 
 
@@ -41,7 +39,7 @@ def tally_counts(tally: DataFrame) -> list[Column]:
 def cleaning_audit(feed: DataFrame) -> DataFrame:
     """One row that accounts for every report: dropped, clipped, merged into days and aligned to the calendar."""
     tally, observed_day = daily_tally(feed), F.when(F.col("n_kept") > 0, F.col(DAY))
-    machines = tally.groupBy(ID).agg(
+    machines = by_machine(tally).groupBy(ID).agg(
         *tally_counts(tally),
         F.count_distinct(observed_day).alias("n_merged"),
         (F.datediff(F.max(observed_day), F.min(observed_day)) + 1).alias("n_aligned"),
