@@ -122,7 +122,7 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     """After the block, the rows that its stages ``read`` from files, ``shuffled`` and ``wrote``.
 
     ``per_task`` is the most shuffled rows that the tasks of one stage received on average, and ``tasks`` the
-    most tasks that one stage ran.
+    most tasks that one stage ran. ``bytes`` is the size of all that was shuffled.
     """
     context, moved = spark.sparkContext._jsc.sc(), Counter()
     first_stage = context.dagScheduler().nextStageId()
@@ -131,6 +131,7 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     for number in range(first_stage, context.dagScheduler().nextStageId()):
         stage = context.statusStore().lastStageAttempt(number)
         moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), wrote=stage.outputRecords())
+        moved.update(bytes=stage.shuffleWriteBytes())
         tasks = stage.numCompleteTasks()
         moved |= Counter(tasks=tasks, per_task=stage.shuffleReadRecords() / max(tasks, 1))
 

@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, tuples
+from tests.support import frame, rows_moved, tuples
 from tillcast.models.peers import nearest_peers
-from tillcast.operators.skew import exact_quantiles, join_lookup, sorted_slices
+from tillcast.operators.skew import exact_quantiles, join_bulky, join_lookup, sorted_slices
+from tillcast.session import setting
 
 
 def largest_share(df) -> float:
@@ -83,3 +84,23 @@ def test_nearest_peers_match_brute_force(spark, modelled_share):
         nearest = sorted((metres(places[machine], places[peer]), peer) for peer in peers if peer != machine)[:3]
         expected += [(machine, rank, peer, distance, 1.0) for rank, (distance, peer) in enumerate(nearest, start=1)]
     assert tuples(nearest_peers(register, params)) == expected
+
+
+def test_a_bulky_lookup_joins_evenly(spark, flood, tiny_tasks):
+    joined = join_bulky(flood, spark.range(-1, 19_000).toDF("key"), ["key"], ["id"])
+    assert largest_share(joined) < 0.5
+    assert tuples(joined, "id") == [(number,) for number in range(19_000)]
+
+
+def test_a_peer_search_does_not_copy_cells_for_every_position(spark):
+    rng, machines = random.Random(1), [f"m{number}" for number in range(1000)]
+    places = [(machine, 29 + rng.random(), 48 + rng.random()) for machine in machines]
+    register = frame(spark, "atm_id string, latitude double, longitude double", places)
+    params = frame(spark, "atm_id string, ses_level_kwd double", [(machine, 1.0) for machine in machines])
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", 200),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        rows_moved(spark) as moved,
+    ):
+        assert nearest_peers(register, params).count() == 3 * len(machines)
+    assert moved["bytes"] < 8000 * len(machines)

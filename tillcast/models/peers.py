@@ -3,7 +3,8 @@
 Peers are indexed in nested grid cells. A cell records the box around its peers and lists only its first
 few by id. All positions descend the grid together, one join per level: the listed peers improve a
 position's best-so-far, and a cell is opened further only if its box could still hide a better one.
-A crowded or remote spot therefore costs more levels, not more pairs.
+A crowded or remote spot therefore costs more levels, not more pairs. A cell's children travel as one row
+and are narrowed down where they meet a position, so only the few that matter are shuffled on.
 """
 
 from functools import reduce
@@ -15,7 +16,7 @@ from tillcast.columns import ID
 from tillcast.functions.geo import AXES, arc_metres, is_placed, unit_vector
 from tillcast.functions.numbers import or_zero
 from tillcast.models.catalog import SES
-from tillcast.operators.skew import join_salted
+from tillcast.operators.skew import join_bulky
 from tillcast.session import cut_lineage
 
 # Each level cuts a cell into this many parts per axis, from half the Earth's radius down to millimetres.
@@ -32,7 +33,7 @@ def _cell(depth: Column) -> Column:
 
 
 def _index(peers: DataFrame, listed: int) -> DataFrame:
-    """One row per occupied cell of every level: its parent, size, bounding box and first peers by id."""
+    """One row per level and ``parent`` cell. Its occupied ``children`` have a size, box and first peers by id."""
     depth, cell = F.col("depth"), ["depth", "parent", "cell"]
     every_level = peers.withColumn("depth", F.explode(F.sequence(F.lit(1), F.lit(_DEEPEST))))
     members = every_level.withColumns({"parent": _cell(depth - 1), "cell": _cell(depth)})
@@ -47,7 +48,9 @@ def _index(peers: DataFrame, listed: int) -> DataFrame:
         .groupBy(*cell)
         .agg(F.collect_list(F.struct(*peers.columns)).alias("listed"), F.max("peer_id").alias("last_listed"))
     )
-    return boxes.join(firsts, cell)
+    cells = boxes.join(firsts, cell)
+    child = F.struct(*cells.drop("depth", "parent").columns)
+    return cells.groupBy("depth", "parent").agg(F.collect_list(child).alias("children"))
 
 
 def _descend(searches: DataFrame, cells: DataFrame, wanted: int) -> DataFrame:
@@ -57,26 +60,42 @@ def _descend(searches: DataFrame, cells: DataFrame, wanted: int) -> DataFrame:
         distance = arc_metres(*(F.col(axis) - peer[axis] for axis in AXES))
         return F.struct(distance.alias("distance_m"), peer.peer_id.alias("peer_id"), peer.level.alias("peer_level_kwd"))
 
-    gaps = (F.col(axis) - F.least(F.greatest(axis, f"min_{axis}"), f"max_{axis}") for axis in AXES)
-    # The peers that a cell does not list are no nearer than its box, and come later by id than those it lists.
-    rest = F.struct(arc_metres(*gaps).alias("distance_m"), F.col("last_listed").alias("peer_id"), "cell")
-    has_more = (F.col("size") > wanted) & (F.col("depth") < _DEEPEST)
+    def to_box(child: Column) -> Column:
+        nearest = (F.least(F.greatest(axis, child[f"min_{axis}"]), child[f"max_{axis}"]) for axis in AXES)
+        return arc_metres(*(F.col(axis) - place for axis, place in zip(AXES, nearest)))
 
-    def may_improve(hidden: Column) -> Column:
-        worst = F.get("best", wanted - 1)
-        tied = (hidden.distance_m == worst.distance_m) & (hidden.peer_id < worst.peer_id)
-        return (hidden.distance_m < worst.distance_m) | tied
+    def within_reach(child: Column) -> Column:
+        return F.coalesce(F.get("best", wanted - 1).distance_m >= to_box(child), F.lit(True))
 
-    met = F.concat(F.first("best"), F.flatten(F.collect_list(F.transform("listed", measured))))
+    def has_more(child: Column) -> Column:
+        return (child["size"] > wanted) & (F.col("depth") < _DEEPEST)
+
+    def unlisted(child: Column) -> Column:
+        # The peers that a cell does not list are no nearer than its box, and come later by id than those it lists.
+        return F.struct(to_box(child).alias("distance_m"), child.last_listed.alias("peer_id"), child.cell.alias("cell"))
+
+    def promising(rest: Column | str, best: str) -> Column:
+        def may_improve(hidden: Column) -> Column:
+            worst = F.get(best, wanted - 1)
+            tied = (hidden.distance_m == worst.distance_m) & (hidden.peer_id < worst.peer_id)
+            return (hidden.distance_m < worst.distance_m) | tied
+
+        return F.filter(rest, may_improve)
+
+    found = F.slice(F.sort_array(F.transform(F.flatten("near.listed"), measured)), 1, wanted)
+    met = F.concat(F.first("best"), F.flatten(F.collect_list("found")))
     opened = searches.select(*AXES, "best", F.explode("open").alias("parent"))
     return (
-        join_salted(opened, cells, ["parent"], AXES)
+        join_bulky(opened, cells, ["parent"], AXES)
+        .withColumn("near", F.filter("children", within_reach))
+        .withColumn("found", found)
+        .withColumn("rest", promising(F.transform(F.filter("near", has_more), unlisted), "found"))
         .groupBy(*AXES)
         .agg(
             F.slice(F.array_distinct(F.slice(F.sort_array(met), 1, 2 * wanted)), 1, wanted).alias("best"),
-            F.collect_list(F.when(has_more, rest)).alias("rest"),
+            F.flatten(F.collect_list("rest")).alias("rest"),
         )
-        .select(*AXES, "best", F.filter("rest", may_improve)["cell"].alias("open"))
+        .select(*AXES, "best", promising("rest", "best")["cell"].alias("open"))
     )
 
 
@@ -101,7 +120,7 @@ def nearest_peers(register: DataFrame, params: DataFrame, k: int = 3) -> DataFra
 
     others = F.slice(F.filter("best", lambda peer: peer.peer_id != F.col(ID)), 1, k)
     return (
-        join_salted(placed, reduce(DataFrame.unionByName, finished), AXES, [ID])
+        join_bulky(placed, reduce(DataFrame.unionByName, finished), AXES, [ID])
         .select(ID, F.posexplode(others).alias("place", "peer"))
         .select(ID, (F.col("place") + 1).alias("peer_rank"), "peer.peer_id", "peer.distance_m", "peer.peer_level_kwd")
     )

@@ -65,6 +65,21 @@ def join_salted(
     return salted.join(copies, [*keys, name], how).drop(name)
 
 
+def join_bulky(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Inner-join a lookup whose rows are too large to be copied for every salt. ``rows`` must be cheap to reread.
+
+    Only a key with more than one task's share of the rows is salted, once per share. So there are fewer such
+    keys than tasks, which bounds both the broadcast and the extra copies.
+    """
+    name, keys = spare_name(rows, "salt"), list(keys)
+    share = rows.count() // task_count(rows.sparkSession) + 1
+    crowded = F.broadcast(rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias(name)).where(F.col(name) > 1))
+    n_salts = F.coalesce(name, F.lit(1))
+    salted = rows.join(crowded, keys, "left").withColumn(name, F.pmod(F.xxhash64(*spread_by), n_salts))
+    copies = lookup.join(crowded, keys, "left").withColumn(name, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies.hint("merge"), [*keys, name]).drop(name)
+
+
 def sorted_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort into partitions of equally many rows, numbered in order by ``slice``. A large group spans several.
 
