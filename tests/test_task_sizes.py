@@ -79,3 +79,7 @@ def test_trailing_caps_hand_python_a_steady_number_of_series(growth_of):
 
 def test_the_cleaning_audit_counts_in_tasks_of_steady_size(growth_of):
     assert growth_of("cleaning_audit") < 1.5
+
+
+def test_stuck_meters_are_found_in_tasks_of_steady_size(growth_of):
+    assert growth_of("stuck_meter_runs") < 1.5

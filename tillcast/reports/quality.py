@@ -10,6 +10,7 @@ from tillcast.columns import AMOUNT, DAY, ID, KEY, MEASURES, REGION, SEQ, UNKNOW
 from tillcast.functions.calendar import along_days, days_so_far, month_start
 from tillcast.functions.numbers import MONEY_DECIMALS, or_zero, total
 from tillcast.operators.daily import observed_days
+from tillcast.operators.partitions import by_machine, group_by_split
 from tillcast.operators.standardize import (
     FLAGGED,
     REPORT_DAY,
@@ -71,7 +72,8 @@ def stuck_meters(feed: DataFrame, min_days: int = 5) -> DataFrame:
     which is no fault.
     """
     readable = usable_reports(feed, (DAY, ID, AMOUNT)).where(F.col(AMOUNT) > 0)
-    days = readable.groupBy(*KEY).agg(F.round(F.sum(AMOUNT), MONEY_DECIMALS).alias(AMOUNT))
+    subtotals = group_by_split(readable, *KEY).agg(F.sum(AMOUNT).alias(AMOUNT))
+    days = by_machine(subtotals).groupBy(*KEY).agg(F.round(F.sum(AMOUNT), MONEY_DECIMALS).alias(AMOUNT))
     previous_day, previous_amount = (F.lag(name).over(along_days()) for name in (DAY, AMOUNT))
     goes_on = (F.datediff(DAY, previous_day) == 1) & (F.col(AMOUNT) == previous_amount)
     return (
