@@ -83,3 +83,7 @@ def test_the_cleaning_audit_counts_in_tasks_of_steady_size(growth_of):
 
 def test_stuck_meters_are_found_in_tasks_of_steady_size(growth_of):
     assert growth_of("stuck_meter_runs") < 1.5
+
+
+def test_level_shifts_are_found_in_tasks_of_steady_size(growth_of):
+    assert growth_of("demand_level_shift") < 1.5
