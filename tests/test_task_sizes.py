@@ -87,3 +87,7 @@ def test_stuck_meters_are_found_in_tasks_of_steady_size(growth_of):
 
 def test_level_shifts_are_found_in_tasks_of_steady_size(growth_of):
     assert growth_of("demand_level_shift") < 1.5
+
+
+def test_arima_models_are_fitted_in_tasks_of_steady_size(growth_of):
+    assert growth_of("auto_seasonal_arima_forecast") < 1.5
