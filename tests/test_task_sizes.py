@@ -91,3 +91,7 @@ def test_level_shifts_are_found_in_tasks_of_steady_size(growth_of):
 
 def test_arima_models_are_fitted_in_tasks_of_steady_size(growth_of):
     assert growth_of("auto_seasonal_arima_forecast") < 1.5
+
+
+def test_reports_are_replayed_as_they_arrived_in_tasks_of_steady_size(growth_of):
+    assert growth_of("as_reported_backtest") < 1.5

@@ -15,6 +15,7 @@ from tillcast.models.runs import join_runs, join_slices, smooth_runs, stored_sli
 from tillcast.models.smoothing import ALPHA_GRID, with_best_fit
 from tillcast.operators.daily import keep_last, merge_duplicates
 from tillcast.operators.ordering import last_n
+from tillcast.operators.partitions import by_machine, group_by_split
 from tillcast.operators.standardize import KEPT, REPORT_DAY, keyed_reports, report_status, with_report_day
 from tillcast.session import cut_lineage
 
@@ -151,15 +152,15 @@ def replay_as_reported(feed: DataFrame) -> DataFrame:
     """
     reports = keyed_reports(with_report_day(feed), (DAY, ID, AMOUNT, REPORTED))
     known_from = F.greatest(F.date_add(DAY, 1), REPORT_DAY)
-    events = reports.select(
-        ID,
-        F.struct(DAY, SEQ, or_zero(AMOUNT).alias(AMOUNT)).alias("report"),
-        (report_status(reports) == KEPT).alias("counts"),
-        F.array(DAY, known_from).alias("moments"),
-    ).select(ID, "report", "counts", F.posexplode("moments").alias("event", DAY))
+    arrivals = group_by_split(reports.withColumn("known_from", known_from), *KEY, "known_from").agg(
+        F.max(F.struct(DAY, SEQ, or_zero(AMOUNT).alias(AMOUNT))).alias("report"),
+        F.sum(F.when(report_status(reports) == KEPT, or_zero(AMOUNT))).alias("counted"),
+    )
+    moments = F.posexplode(F.array(DAY, "known_from")).alias("event", DAY)
+    events = by_machine(arrivals).select(ID, "report", "counted", moments)
     happens = F.col("event") == 0
     days = events.groupBy(*KEY).agg(
-        F.sum(F.when(happens & F.col("counts"), F.col("report")[AMOUNT])).alias("actual_kwd"),
+        F.sum(F.when(happens, F.col("counted"))).alias("actual_kwd"),
         F.max(F.when(happens, F.col("report"))).alias("happened"),
         F.max(F.when(~happens, F.col("report"))).alias("known"),
     )
