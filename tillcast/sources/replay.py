@@ -4,27 +4,34 @@ Every row is delivered exactly once and unchanged.
 """
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.session import concurrently
 from tillcast.sources.deliveries import FILE_ID
 from tillcast.sources.folders import Folder
 
 LOADS = 3
+# Small files let the consumer spread a load over its tasks, without a shuffle on the way.
+_ROWS_PER_FILE = 100_000
 
 
-def _load_number(rows: DataFrame, order: Column, loads: int) -> Column:
-    """Number rows from 0 by the load that brings them. Loads are about equal and follow ``order``."""
+def _loads(rows: DataFrame, order: Column, loads: int) -> list[DataFrame]:
+    """Cut rows into loads that are about equal and follow ``order``. Each is a range, so a scan can skip the rest."""
     shares = [load / loads for load in range(1, loads + 1)]
-    ends = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
-    return sum(((order > end).cast("int") for end in ends[:-1]), F.lit(0))
+    ends = rows.agg(F.percentile_approx(order, shares, 100)).first()[0]
+    if not ends:
+        return [rows, *[rows.limit(0)] * (loads - 1)]
+    begun = [F.lit(True), *(order > end for end in ends[:-1]), F.lit(False)]
+    return [rows.where(this & ~following) for this, following in pairwise(begun)]
 
 
 def split_into_loads(rows: DataFrame, order: str, loads: int = LOADS) -> list[DataFrame]:
     """Cut a table into consecutive ranges of its non-null ``order`` column."""
-    number = _load_number(rows, F.col(order), loads)
-    return [rows.where(number == load) for load in range(loads)]
+    return _loads(rows, F.col(order), loads)
 
 
 def deliver_files(archive: DataFrame, inbox: str) -> str:
@@ -46,14 +53,16 @@ def replay_rows(rows: DataFrame, folder: str, order: str | None, loads: int = LO
 
     Without an ``order`` column, rows arrive as they lie in their files.
     """
-    position = F.col(order or "_metadata.row_index")
-    staged = Folder(rows.sparkSession, folder)
-    numbered = rows.withColumns({"_position": position, "load": _load_number(rows, position, loads)})
-    numbered.repartition("_position").drop("_position").write.partitionBy("load").parquet(staged / "waiting")
-    if not staged.exists("waiting/load=0"):
+    spark, parts = rows.sparkSession, _loads(rows, F.col(order or "_metadata.row_index"), loads)
+    staged = Folder(spark, folder)
+
+    def stage(load: int) -> bool:
+        path = staged / f"waiting/load-{load}"
+        parts[load].write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(path)
         # An empty table still delivers one empty file, so that its consumer creates its outputs.
-        rows.write.parquet(staged / "waiting/load=0")
-    for load in range(loads):
-        if staged.exists(f"waiting/load={load}"):
-            staged.move(f"waiting/load={load}", f"inbox/load-{load}")
+        return load == 0 or not spark.read.schema(rows.schema).parquet(path).isEmpty()
+
+    for load, due in enumerate(concurrently(spark, (partial(stage, load) for load in range(loads)))):
+        if due:
+            staged.move(f"waiting/load-{load}", f"inbox/load-{load}")
         yield staged / "inbox"

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.operators.skew import broadcast_if_small
+from tillcast.operators.skew import broadcast_if_small, fits_broadcast
 from tillcast.session import cut_lineage
 from tillcast.sources.folders import Folder
 from tillcast.sources.publications import ABOUT, aside
@@ -28,6 +28,8 @@ MAX_LOADS = 8
 _RECEIPTS = "_receipts/keys"
 # Up to this many values, a scan is told each one. Beyond that it is told their range.
 _LISTED_VALUES = 200
+# Later loads up to this size are joined to a table as they are. Of larger ones, only the keys that replace a row.
+_SMALL_LOADS_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -44,14 +46,36 @@ def _name(load: int) -> str:
     return f"{LOAD}={load}"
 
 
+def _narrowed(rows: DataFrame, keys: DataFrame) -> list[DataFrame]:
+    """Both sides without most of what the other lacks, found by shuffling only hashes of the keys."""
+    digest = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns))
+    stored, wanted = (side.select(digest.alias("_digest")) for side in (rows, keys))
+    # Judging by the files' size, Spark would take millions of hashes for a table small enough to broadcast.
+    shared = cut_lineage(wanted.join(stored.hint("merge"), "_digest", "left_semi"))
+    if not fits_broadcast(shared):
+        return [rows, keys]
+    return [side.join(F.broadcast(shared), digest == F.col("_digest"), "left_semi") for side in (rows, keys)]
+
+
 def _having(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows with one of these keys, null equalling null. Parquet skips pages by the keys' first column."""
-    leading = F.col(keys.columns[0])
+    leading, key = F.col(keys.columns[0]), F.struct(*keys.columns)
     lowest, highest, n_values = keys.agg(F.min(leading), F.max(leading), F.approx_count_distinct(leading)).first()
     few = n_values <= _LISTED_VALUES
     near = leading.isin(keys.agg(F.collect_set(leading)).first()[0]) if few else leading.between(lowest, highest)
-    wanted = broadcast_if_small(keys.select(F.struct("*").alias("_wanted")))
-    return rows.where(near | leading.isNull()).join(wanted, F.struct(*keys.columns) == F.col("_wanted"), "left_semi")
+    rows, wanted = rows.where(near | leading.isNull()), keys.select(key.alias("_wanted"))
+    if fits_broadcast(wanted):
+        wanted = F.broadcast(wanted)
+    else:
+        rows, keys = _narrowed(rows, keys)
+        wanted = keys.select(key.alias("_wanted"))
+    return rows.join(wanted, key == F.col("_wanted"), "left_semi")
+
+
+def _replaced_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that several loads have, with the ``_latest`` of those loads."""
+    spans = rows.groupBy(*key).agg(F.min(LOAD).alias("_earliest"), F.max(LOAD).alias("_latest"))
+    return spans.where(F.col("_earliest") < F.col("_latest")).drop("_earliest")
 
 
 class Table:
@@ -79,7 +103,7 @@ class Table:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, which has some or all key columns, only those that it names.
 
-        Stored rows are reduced to the named ones before any shuffle, unless those are too many to broadcast.
+        Stored rows are reduced to the named ones before they are shuffled, unless those are too many to broadcast.
         """
         loads, about = self._state()
         if not loads:
@@ -130,7 +154,9 @@ class Table:
         if not self.is_at(label):
             if self.exists():
                 rows = cut_lineage(rows)
-                rows = rows.unionByName(unpack(self.read(rows.select(*self._key))))
+                stored = cut_lineage(unpack(self.read(rows.select(*self._key))))
+                # Ranges of keys suit both ``reduce`` and the sorted write, which saves one shuffle.
+                rows = rows.unionByName(stored).repartitionByRange(*self._key)
             self._add(reduce(rows), label, receipts, self._key)
 
     def compact(self, since: int = 0) -> None:
@@ -160,6 +186,8 @@ class Table:
             return rows.drop(LOAD)
         if matching is not None:
             rows = rows.withColumn("_latest", F.max(LOAD).over(Window.partitionBy(*key)))
+        elif sum(self._folder.size(_name(load)) for load in loads[1:]) > _SMALL_LOADS_BYTES:
+            rows = rows.join(broadcast_if_small(cut_lineage(_replaced_keys(rows, key))), key, "left")
         else:
             later = rows.where(F.col(LOAD) > loads[0]).groupBy(*key).agg(F.max(LOAD).alias("_latest"))
             rows = rows.join(later, key, "left")
