@@ -3,11 +3,13 @@
 Every row is delivered exactly once and unchanged.
 """
 
+import os
+import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillcast.session import concurrently
@@ -34,11 +36,39 @@ def split_into_loads(rows: DataFrame, order: str, loads: int = LOADS) -> list[Da
     return _loads(rows, F.col(order), loads)
 
 
+def _deliver_to_mount(contents: DataFrame, inbox: str) -> None:
+    """Have each task write its files beside ``inbox`` and rename them into it, so that none is seen unfinished."""
+    incoming, name = f"{inbox}.incoming", f"part-{uuid.uuid4().hex}.txt"
+
+    def write(rows: Iterator[Row]) -> None:
+        unfinished = f"{incoming}/{uuid.uuid4().hex}"
+        for file_id, parts in groupby(rows, lambda row: row[FILE_ID]):
+            with open(unfinished, "wb") as file:
+                file.writelines((part.content or b"") + b"\n" for part in parts)
+            folder = f"{inbox}/{FILE_ID}={file_id}"
+            os.makedirs(folder, exist_ok=True)
+            # A repeated task gives the file the same name, so it still arrives once.
+            os.replace(unfinished, f"{folder}/{name}")
+
+    for path in (inbox, incoming):
+        os.makedirs(path, exist_ok=True)
+    as_bytes = contents.withColumn("content", F.col("content").cast("binary"))
+    as_bytes.sortWithinPartitions(FILE_ID).foreachPartition(write)
+
+
 def deliver_files(archive: DataFrame, inbox: str) -> str:
-    """Write each archived ``content`` to ``inbox`` as a file in a ``file_id=<n>`` folder; returns ``inbox``."""
-    tasks = archive.sparkSession.sparkContext.defaultParallelism
-    contents = archive.select(FILE_ID, "content").repartition(tasks, FILE_ID)
-    contents.write.mode("append").partitionBy(FILE_ID).text(inbox)
+    """Write each archived ``content`` to ``inbox`` as a file in a ``file_id=<n>`` folder; returns ``inbox``.
+
+    On a mounted file system the tasks write the files directly. Spark's writer would there start several
+    ``chmod`` processes for each, and then move the folders into place one after the other.
+    """
+    spark = archive.sparkSession
+    contents = archive.select(FILE_ID, "content").repartition(spark.sparkContext.defaultParallelism, FILE_ID)
+    scheme, _, path = Folder(spark, inbox).qualified().partition(":")
+    if scheme == "file":
+        _deliver_to_mount(contents, path)
+    else:
+        contents.write.mode("append").partitionBy(FILE_ID).text(inbox)
     return inbox
 
 
