@@ -1,6 +1,9 @@
 """An inbox of many small files costs little per file."""
 
+from unittest.mock import Mock
+
 from tests.support import frame
+from tillcast.sources.folders import Folder
 from tillcast.sources.replay import deliver_files
 
 ARCHIVE = "file_id bigint, content string"
@@ -11,3 +14,13 @@ def test_a_delivery_makes_one_file_per_content_and_no_others(spark, tmp_path):
     deliver_files(frame(spark, ARCHIVE, contents.items()), f"file://{inbox}")
     files = sorted((path.parent.name, path.read_bytes()) for path in inbox.rglob("*") if path.is_file())
     assert files == sorted((f"file_id={number}", f"{text or ''}\n".encode()) for number, text in contents.items())
+
+
+def test_a_listing_does_not_look_below_the_deepest_files(spark, tmp_path):
+    (tmp_path / "day").mkdir()
+    for name in ("a.csv", "day/b.csv"):
+        (tmp_path / name).touch()
+    folder = Folder(spark, str(tmp_path))
+    folder._fs = Mock(makeQualified=folder._fs.makeQualified, globStatus=Mock(side_effect=folder._fs.globStatus))
+    assert folder.files()["name"].to_pylist() == ["/a.csv", "/day/b.csv"]
+    assert folder._fs.globStatus.call_count == 3
