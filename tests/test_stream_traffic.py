@@ -36,3 +36,7 @@ def test_a_replay_shuffles_no_rows(spark, tmp_path):
 
 def test_daily_totals_do_not_shuffle_the_days_that_a_batch_leaves_alone(traffic_of):
     assert traffic_of("stream_daily_totals") < 1.5
+
+
+def test_resends_are_found_without_shuffling_the_stored_reports(traffic_of):
+    assert traffic_of("stream_drop_resent_rows") < 1.1

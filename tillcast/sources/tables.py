@@ -134,6 +134,7 @@ class Table:
             if self.exists():
                 rows = cut_lineage(rows)
                 stored = self.read(rows.select(*self._key)).select(F.struct(*self._key).alias("_stored"))
+                stored = broadcast_if_small(cut_lineage(stored))
                 rows = rows.join(stored, F.struct(*self._key) == F.col("_stored"), "left_anti")
             self._add(rows, label)
 
