@@ -2,8 +2,10 @@
 
 from unittest.mock import Mock
 
-from tests.support import frame
+from tests.support import frame, rows_moved
+from tillcast.session import task_count
 from tillcast.sources.folders import Folder
+from tillcast.sources.inbox import inbox_records
 from tillcast.sources.replay import deliver_files
 
 ARCHIVE = "file_id bigint, content string"
@@ -24,3 +26,12 @@ def test_a_listing_does_not_look_below_the_deepest_files(spark, tmp_path):
     folder._fs = Mock(makeQualified=folder._fs.makeQualified, globStatus=Mock(side_effect=folder._fs.globStatus))
     assert folder.files()["name"].to_pylist() == ["/a.csv", "/day/b.csv"]
     assert folder._fs.globStatus.call_count == 3
+
+
+def test_small_files_are_read_by_no_more_tasks_than_the_cluster_needs(spark, tmp_path):
+    n_files = 100 * task_count(spark)
+    for number in range(n_files):
+        (tmp_path / f"{number}.csv").write_text(f"dt,atm_id\n2024-01-01,m{number}\n")
+    with rows_moved(spark) as moved:
+        assert len(set(inbox_records(spark, str(tmp_path)).select("atm_id").collect())) == n_files
+    assert moved["tasks"] <= task_count(spark)
