@@ -40,3 +40,7 @@ def test_daily_totals_do_not_shuffle_the_days_that_a_batch_leaves_alone(traffic_
 
 def test_resends_are_found_without_shuffling_the_stored_reports(traffic_of):
     assert traffic_of("stream_drop_resent_rows") < 1.1
+
+
+def test_online_smoothing_shuffles_only_the_columns_that_it_uses(traffic_of):
+    assert traffic_of("stream_ses_levels") < 1.8
