@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.columns import AMOUNT, DAY, ID, REGION
+from tillcast.operators.partitions import by_machine
 from tillcast.operators.skew import join_lookup
 
 _EVENT = (REGION, "kind", "name")
@@ -25,9 +26,10 @@ def event_effects(days: DataFrame, calendar: DataFrame, reach: int = 3, weeks: i
     weekday = Window.partitionBy(ID, F.weekday(DAY)).orderBy(F.unix_date(DAY))
     # Only special days need a baseline, and they add nothing to their own.
     baseline = F.avg(ordinary).over(weekday.rangeBetween(-7 * weeks, 7 * weeks))
+    marked = join_lookup(days.select(ID, DAY, REGION, AMOUNT), special, [REGION, DAY], [ID], "left")
     # Machines are added up per region and day before they meet the events, so no region is a hot key there.
     region_days = (
-        join_lookup(days.select(ID, DAY, REGION, AMOUNT), special, [REGION, DAY], [ID], "left")
+        by_machine(marked)
         .withColumn("baseline", baseline)
         .dropna(subset=["special", "baseline"])
         .groupBy(REGION, DAY)
