@@ -99,3 +99,7 @@ def test_reports_are_replayed_as_they_arrived_in_tasks_of_steady_size(growth_of)
 
 def test_holiday_baselines_are_taken_in_tasks_of_steady_size(growth_of):
     assert growth_of("holiday_effects") < 1.5
+
+
+def test_features_are_built_in_tasks_of_steady_size(growth_of):
+    assert growth_of("build_feature_matrix") < 1.5

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.columns import DAY, ID, KEY, SEQ
+from tillcast.operators.partitions import tasks_for
 from tillcast.operators.standardize import present
 
 _COPIES_PER_BUNDLE = 10_000
@@ -30,13 +31,14 @@ def repeat_in_order(counted: DataFrame) -> DataFrame:
     )
 
 
-def by_machine_range(days: DataFrame) -> DataFrame:
-    """Give each task a range of machines.
+def by_machine_range(days: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Give each task a range of machines. ``tasks`` is as for ``partitions.by_machine``.
 
     Windows by machine and a final ``sort_panel`` both accept this layout, so a job that ends in a
     sorted table shuffles once instead of twice, and does so before its rows grow wide.
     """
-    return days.repartitionByRange(ID)
+    tasks = tasks or tasks_for(days)
+    return days.repartitionByRange(tasks, ID) if tasks else days.repartitionByRange(ID)
 
 
 def last_n(df: DataFrame, n: int, keys: Sequence[str] = (ID,)) -> DataFrame:

@@ -14,6 +14,7 @@ from tillcast.operators.daily import merge_duplicates
 from tillcast.operators.features import build_features
 from tillcast.operators.ordering import by_machine_range, sort_panel
 from tillcast.operators.panel import complete_panel
+from tillcast.operators.partitions import tasks_for
 from tillcast.operators.standardize import (
     KEPT,
     clip_negative,
@@ -72,7 +73,7 @@ def _sorted_panel(feed: DataFrame, allow_empty: bool) -> DataFrame:
     log_values("cleaning", audit.get)
     if not audit.get["n_kept"] and not allow_empty:
         raise EmptyPanelError(f"None of the {audit.get['n_input']} reports survived cleaning")
-    return sort_panel(complete_panel(merge_duplicates(by_machine_range(tally))))
+    return sort_panel(complete_panel(merge_duplicates(by_machine_range(tally, tasks_for(feed)))))
 
 
 def _publish_panel(panel: DataFrame, publication: Publication, run_id: str | None) -> DataFrame:
