@@ -103,3 +103,7 @@ def test_holiday_baselines_are_taken_in_tasks_of_steady_size(growth_of):
 
 def test_features_are_built_in_tasks_of_steady_size(growth_of):
     assert growth_of("build_feature_matrix") < 1.5
+
+
+def test_the_register_is_reconciled_in_tasks_of_steady_size(growth_of):
+    assert growth_of("register_reconciliation") < 1.5

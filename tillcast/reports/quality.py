@@ -144,9 +144,12 @@ def _out_of_service() -> Column:
 
 def reconcile_register(feed: DataFrame, register: DataFrame, lookup: DataFrame, params: DataFrame) -> DataFrame:
     """One row per machine that any source knows, saying which sources do and where they disagree."""
-    days = keyed_reports(feed).groupBy(*KEY).count().join(register, ID, "left")
+    subtotals, count = group_by_split(keyed_reports(feed), *KEY).count(), F.sum("count").alias("count")
+    days = by_machine(subtotals).groupBy(*KEY).agg(count).join(register, ID, "left")
+    stray = F.sum(F.when(_out_of_service(), F.col("count"))).alias("stray")
+    # Days are added up first, as comparing regions below makes Spark sort all that it groups.
     evidence = [
-        days.select(ID, DAY, "count", F.when(_out_of_service(), F.col("count")).alias("stray")),
+        days.groupBy(ID).agg(F.max(DAY).alias(DAY), count, stray),
         register.select(ID, REGION, F.lit(True).alias("registered")),
         lookup.dropna(subset=[ID]).select(ID, REGION, F.lit(True).alias("in_lookup")),
         params.select(ID, F.lit(True).alias("modelled")),
