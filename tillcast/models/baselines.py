@@ -6,7 +6,7 @@ the moving average read a later report as a restatement, while smoothing steps t
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.columns import AMOUNT, COUNT, DAY, ID, SEQ
@@ -15,8 +15,30 @@ from tillcast.models.catalog import MOVING_AVERAGE, NAIVE, SES
 from tillcast.models.smoothing import fit_ses
 from tillcast.operators.daily import keep_last
 from tillcast.operators.ordering import last_n
+from tillcast.operators.skew import join_lookup
 
 AVERAGE_WINDOW = 14
+_BLOCK_DAYS = 32
+
+
+def recent_reports(history: DataFrame, days: int = AVERAGE_WINDOW) -> DataFrame:
+    """All reports of each machine's latest ``days`` days with reports, and at most a month of earlier ones.
+
+    Days are marked as bits in blocks of the calendar, so the history is neither sorted nor shuffled to find them.
+    """
+    number = F.unix_date(DAY)
+    block, bit = F.floor(number / _BLOCK_DAYS), F.pmod(number, F.lit(_BLOCK_DAYS))
+    marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    later_days = F.sum("n_days").over(Window.partitionBy(ID).orderBy(F.desc("block"))) - F.col("n_days")
+    starts = (
+        history.groupBy(ID, block.alias("block"))
+        .agg(F.bit_count(marks).alias("n_days"))
+        .withColumn("needed", later_days < days)
+        .where("needed")
+        .groupBy(ID)
+        .agg(F.min("block").alias("start"))
+    )
+    return join_lookup(history, starts, [ID], [DAY]).where(block >= F.col("start")).select(*history.columns)
 
 
 def fit_naive(history: DataFrame) -> DataFrame:

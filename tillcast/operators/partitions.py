@@ -17,11 +17,12 @@ TASK_INPUT_BYTES = 8 * 2**20
 
 
 def tasks_for(df: DataFrame) -> int | None:
-    """How many tasks the files behind ``df`` call for, and at least one per core. None if it reads no files."""
+    """How many tasks the files behind ``df`` call for, in whole waves over the cores. None if it reads no files."""
     spark, files = df.sparkSession, df.inputFiles()
     if not files:
         return None
-    return max(spark.sparkContext.defaultParallelism, math.ceil(file_bytes(spark, files) / TASK_INPUT_BYTES))
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(file_bytes(spark, files) / (cores * TASK_INPUT_BYTES)))
 
 
 def _deal(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:

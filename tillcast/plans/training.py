@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from tillcast.functions.calendar import DEFAULT_WEEKEND
 from tillcast.logs import log_table
-from tillcast.models.baselines import FITTERS
-from tillcast.models.catalog import BASELINES, Baseline
+from tillcast.models.baselines import FITTERS, recent_reports
+from tillcast.models.catalog import BASELINES, MOVING_AVERAGE, NAIVE, Baseline
 from tillcast.operators.standardize import REQUIRED_TO_TRAIN, require_columns, training_history
 from tillcast.plans.cleaning import clean_and_featurize
 from tillcast.session import concurrently, cut_lineage
@@ -31,9 +31,12 @@ def train_models(
     tables = {model.name: Publication(spark, f"{folder}/{model.name}") for model in models}
     due = [name for name, table in tables.items() if not table.is_at(run_id)]
     history = cut_lineage(training_history(feed)) if len(due) > 1 else training_history(feed)
+    histories = dict.fromkeys(tables, history)
+    if NAIVE.name in due and MOVING_AVERAGE.name in due:
+        histories |= dict.fromkeys((NAIVE.name, MOVING_AVERAGE.name), cut_lineage(recent_reports(history)))
 
     def train(name: str) -> DataFrame:
-        saved = save_model(FITTERS[name](history), tables[name].path, BASELINES[name], file_format, run_id)
+        saved = save_model(FITTERS[name](histories[name]), tables[name].path, BASELINES[name], file_format, run_id)
         log_table(f"{name} model", saved)
         return saved
 
