@@ -73,6 +73,10 @@ def test_a_scan_reads_only_the_columns_in_use_and_parses_the_day_once(plan_of):
     assert len(re.findall(r"try_cast\(dt#\d+ as date\)", plan)) == 1
 
 
+def test_level_shifts_sort_the_days_once_in_each_direction(plan_of):
+    assert plan_of("demand_level_shift").count("- Sort [") == 2
+
+
 def test_smoothing_shuffles_reports_by_range_and_only_runs_by_machine(plan_of):
     plan = plan_of("fit_ses")
     assert shuffles(plan) == ["rangepartitioning", "hashpartitioning"]

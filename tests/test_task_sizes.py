@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import odd_tables
 from tests.support import day, rows_moved, tuples
 from tillcast.columns import LONG_NAMES
-from tillcast.operators.partitions import group_by_split
+from tillcast.operators.partitions import group_by_split, tasks_for
 from tillcast.queries.catalog import all_queries
 from tillcast.session import SHUFFLE_PARTITIONS, setting
 
@@ -65,6 +65,23 @@ def test_a_flooded_day_is_added_up_split_by_split(spark):
     assert tuples(group_by_split(flood, "atm_id", "dt").count(), "count") == [(100,)] * 8
 
 
+@pytest.mark.parametrize("n_files", [1, 40])
+def test_a_feed_that_compresses_well_gets_the_tasks_that_its_rows_need(spark, tmp_path, n_files):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    rows = pa.table({"dup_flag": np.zeros(tasks * 450_000 // n_files, dtype=bool)})
+    for number in range(n_files):
+        pq.write_table(rows, tmp_path / f"part {number}.parquet")
+    assert tasks_for(spark.read.parquet(str(tmp_path))) == tasks
+
+
+def test_sizing_tasks_leaves_unreadable_files_to_the_scan(spark, tmp_path):
+    pq.write_table(pa.table({"seq": [1]}), tmp_path / "sound.parquet")
+    # Damaged content, made up for the test.
+    (tmp_path / "damaged.parquet").write_text("this file has no footer")
+    feed = spark.read.schema("seq bigint").option("ignoreCorruptFiles", True).parquet(str(tmp_path))
+    assert tasks_for(feed) == spark.sparkContext.defaultParallelism
+
+
 def test_horizon_examples_are_built_in_tasks_of_steady_size(growth_of):
     assert growth_of("learned_horizon_forecast") < 1.5
 

@@ -6,23 +6,27 @@ hundreds once it is hashed, sorted and widened by windows, so such tasks end up
 
 import math
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.columns import ID, spare_name
-from tillcast.sources.folders import file_bytes
+from tillcast.sources.folders import bytes_and_rows
 
-# Each task gets the rows of this much input. In Parquet that is about half a million reports.
+# A task's share of the input. Bytes alone would not bound it: the better a feed compresses, the more rows they hold.
+TASK_ROWS = 500_000
 TASK_INPUT_BYTES = 8 * 2**20
 
 
+def tasks_for_size(spark: SparkSession, n_bytes: int = 0, n_rows: int = 0) -> int:
+    """How many tasks this much input calls for, in whole waves over the cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(n_bytes / (cores * TASK_INPUT_BYTES)), math.ceil(n_rows / (cores * TASK_ROWS)))
+
+
 def tasks_for(df: DataFrame) -> int | None:
-    """How many tasks the files behind ``df`` call for, in whole waves over the cores. None if it reads no files."""
+    """How many tasks the files behind ``df`` call for. None if it reads no files."""
     spark, files = df.sparkSession, df.inputFiles()
-    if not files:
-        return None
-    cores = spark.sparkContext.defaultParallelism
-    return cores * max(1, math.ceil(file_bytes(spark, files) / (cores * TASK_INPUT_BYTES)))
+    return tasks_for_size(spark, *bytes_and_rows(spark, files)) if files else None
 
 
 def _deal(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.columns import AMOUNT, DAY, ID, REGION, SITE
-from tillcast.functions.calendar import all_days, along_days, calendar_days
+from tillcast.functions.calendar import along_days, calendar_days
 from tillcast.functions.numbers import MONEY_DECIMALS, TIE_TOLERANCE
 from tillcast.operators.features import CALENDAR_FEATURES, calendar_features, weekend_flag
 from tillcast.operators.panel import align_daily
@@ -74,10 +74,12 @@ def level_shifts(amounts: DataFrame, min_days: int = 14) -> DataFrame:
     """
     earlier = along_days().rowsBetween(Window.unboundedPreceding, -1)
     # Added up from the far end: the total less the earlier days would lose the later ones to one huge value.
-    later = Window.partitionBy(ID).orderBy(F.desc(DAY)).rowsBetween(Window.unboundedPreceding, 0)
+    backwards = Window.partitionBy(ID).orderBy(F.desc(DAY))
+    later = backwards.rowsBetween(Window.unboundedPreceding, 0)
     n_before, n_after = F.col("n_before"), F.col("n_after")
     step = F.col("mean_before_kwd") - F.col("mean_after_kwd")
-    best = F.max("gain").over(all_days())
+    # The rows lie backwards by then, and another sort would hold another copy of them.
+    best = F.max("gain").over(backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     split = F.struct(F.col(DAY).alias("shift_dt"), n_before, n_after, "mean_before_kwd", "mean_after_kwd")
     return (
         amounts.withColumns({"n_before": F.count("*").over(earlier), "before": F.sum(AMOUNT).over(earlier)})

@@ -2,10 +2,15 @@
 
 import re
 from collections.abc import Iterable
+from contextlib import closing
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# However many Parquet files there are, the footers of about this many tell how densely they hold rows.
+_FOOTERS = 16
+
 
 def literal_pattern(path: str) -> str:
     """A glob that matches just this path. Spark's readers take every path as a glob."""
@@ -113,9 +118,23 @@ def existing_folder(spark: SparkSession, path: str) -> Folder:
     return folder
 
 
-def file_bytes(spark: SparkSession, uris: Iterable[str]) -> int:
-    """The total size of some files, named as by ``DataFrame.inputFiles``."""
+def _parquet_rows(spark: SparkSession, path, settings) -> int:
+    """The row count in a file's footer, or 0 if that is unreadable: it is for the scan to skip or refuse the file."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    try:
+        with closing(parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path, settings))) as reader:
+            return reader.getRecordCount()
+    except Py4JJavaError:
+        return 0
+
+
+def bytes_and_rows(spark: SparkSession, uris: Iterable[str]) -> tuple[int, int]:
+    """The total size of some files, named as by ``DataFrame.inputFiles``, and an estimate of their Parquet rows."""
     path_type, uri_type = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
     settings = spark._jsparkSession.sessionState().newHadoopConf()
-    paths = (path_type(uri_type(uri)) for uri in uris)
-    return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
+    paths = {uri: path_type(uri_type(uri)) for uri in uris}
+    sizes = {uri: path.getFileSystem(settings).getFileStatus(path).getLen() for uri, path in paths.items()}
+    parquet = sorted((uri for uri in paths if uri.endswith(".parquet")), key=lambda uri: (-sizes[uri], uri))
+    opened = parquet[:: len(parquet) // _FOOTERS + 1]
+    rows = sum(_parquet_rows(spark, paths[uri], settings) for uri in opened)
+    return sum(sizes.values()), rows * sum(map(sizes.get, parquet)) // max(1, sum(map(sizes.get, opened)))
