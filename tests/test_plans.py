@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.support import rows_moved
+from tests.support import amounts_of, rows_moved, series
 from tillcast.logs import log_table
+from tillcast.models import arima
 from tillcast.operators.audit import daily_tally
 from tillcast.queries.catalog import all_queries
 from tillcast.session import setting, shared_folder
@@ -77,6 +78,13 @@ def test_level_shifts_sort_the_days_once_in_each_direction(plan_of):
     assert plan_of("demand_level_shift").count("- Sort [") == 2
 
 
+def test_arima_fills_gaps_by_weekday_in_a_single_sort(spark, plan_of):
+    amounts = [1.0, None, 3.0, 4.0, 5.0, 6.0, 7.0, None, None, 10.0, None]
+    panel = amounts_of(spark, series("A", amounts))
+    assert plan_of(arima.fit_arima(panel)).count("- Sort [") == 1
+    assert arima._prepare(panel).select("days.value").first()[0] == [1, 1, 3, 4, 5, 6, 7, 1, 7, 10, 4]
+
+
 def test_smoothing_shuffles_reports_by_range_and_only_runs_by_machine(plan_of):
     plan = plan_of("fit_ses")
     assert shuffles(plan) == ["rangepartitioning", "hashpartitioning"]

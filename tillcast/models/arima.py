@@ -14,7 +14,7 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import AMOUNT, DAY, ID, PREDICTED_AMOUNT
@@ -138,14 +138,19 @@ def _extend(
 
 def _prepare(panel: DataFrame) -> DataFrame:
     """One row per machine with its gap-free series and the lag at which to difference it."""
-    amount = F.col(AMOUNT)
-    same_weekday = Window.partitionBy(ID, F.weekday(DAY)).orderBy(DAY).rowsBetween(Window.unboundedPreceding, 0)
+    amount, weekday = F.col(AMOUNT), F.weekday(DAY)
+
+    def latest(value: Column) -> Column:
+        return F.last(value, ignorenulls=True).over(days_so_far())
+
+    # All weekdays are carried along side by side, as a window by weekday would sort another copy of the days.
+    same_weekday = F.array(*(latest(F.when(weekday == number, amount)) for number in range(WEEK)))[weekday]
     days = panel.select(
         ID,
         DAY,
         AMOUNT,
         amount.isNotNull().alias("observed"),
-        F.coalesce(*(F.last(AMOUNT, True).over(earlier) for earlier in (same_weekday, days_so_far()))).alias("value"),
+        F.coalesce(same_weekday, latest(amount)).alias("value"),
         *((amount - F.lag(AMOUNT, lag).over(along_days())).alias(f"change_{lag}") for lag in (1, WEEK)),
     )
     return days.groupBy(ID).agg(
