@@ -44,3 +44,9 @@ def test_resends_are_found_without_shuffling_the_stored_reports(traffic_of):
 
 def test_online_smoothing_shuffles_only_the_columns_that_it_uses(traffic_of):
     assert traffic_of("stream_ses_levels") < 1.8
+
+
+def test_online_smoothing_shuffles_each_report_once(spark, fleet_dir):
+    with rows_moved(spark) as moved:
+        all_queries()["stream_ses_levels"](spark, fleet_dir).toArrow()
+    assert moved["shuffled"] < 1.2 * Inputs(spark, fleet_dir).feed.count()

@@ -1,5 +1,7 @@
 """Streams end up with the same tables whatever the batches, their order, or a stop in the middle of one."""
 
+import random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -67,6 +69,24 @@ def test_late_reports_are_set_aside_once(spark, tmp_path):
     assert tuples(read_table(spark, str(tmp_path / "smoothing_models")), "n_used_kwd", "n_late") == [(3, 2)]
 
 
+def test_lateness_is_exact_across_tasks(spark, tiny_tasks):
+    rng, reached = random.Random(3), {"flood": day(9), "quiet": day(200), "silent": day(5)}
+    machines = rng.choices(["flood", "new", "quiet"], [20, 2, 1], k=1500)
+    days = [day(number // 25 - rng.choice([0, 0, 0, 1, 30])) for number in range(len(machines))]
+    numbered = [(machine, dt, 2**60 + number) for number, (machine, dt) in enumerate(zip(machines, days))]
+    reports = [*numbered, *numbered[::50], ("flood", day(2), None), ("flood", day(99), None)]
+
+    def is_late(machine, dt, seq) -> bool:
+        if seq is None:
+            return False
+        before = [other_dt for other, other_dt, other_seq in numbered if other == machine and other_seq < seq]
+        return dt < max([reached.get(machine, dt), *before])
+
+    history = frame(spark, "atm_id string, dt date, seq bigint", reports)
+    marked = models.mark_late(history, frame(spark, "atm_id string, last_train_dt date", reached.items()))
+    assert tuples(marked, *history.columns, "late") == [(*report, is_late(*report)) for report in tuples(history)]
+
+
 def test_the_load_log_accounts_for_the_tables_beside_it(spark, odd_dir, tmp_path):
     inbox = str(tmp_path / "inbox")
     for load in ("file_id > 20", "file_id <= 20"):

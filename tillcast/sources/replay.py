@@ -88,7 +88,7 @@ def replay_rows(rows: DataFrame, folder: str, order: str | None, loads: int = LO
 
     def stage(load: int) -> bool:
         path = staged / f"waiting/load-{load}"
-        parts[load].write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(path)
+        parts[load].write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(path, compression="zstd")
         # An empty table still delivers one empty file, so that its consumer creates its outputs.
         return load == 0 or not spark.read.schema(rows.schema).parquet(path).isEmpty()
 

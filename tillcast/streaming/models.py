@@ -4,11 +4,14 @@ Each table has one row per machine, holding the published values beside the smal
 from which the next batch continues.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tillcast.columns import AMOUNT, COUNT, DAY, ID, KEY, SEQ, WITHDRAWALS
 from tillcast.models.baselines import AVERAGE_WINDOW
@@ -18,13 +21,13 @@ from tillcast.models.smoothing import ALPHA_GRID, with_parameters
 from tillcast.operators.daily import keep_last, merge_duplicates
 from tillcast.operators.features import LAGS, MEAN_WINDOWS, values_needed
 from tillcast.operators.ordering import last_n
-from tillcast.operators.skew import salt
+from tillcast.operators.partitions import tasks_for_size
 from tillcast.operators.standardize import training_history, usable_reports, zero_fill_measures
 from tillcast.session import cached, cut_lineage
 from tillcast.sources.tables import Table
 from tillcast.streaming.runner import each_batch
 
-_BEFORE_ALL = -(2**63)
+_BEFORE_ALL, _AFTER_ALL = -(2**63), 2**63 - 1
 
 
 def _from_recent_days(
@@ -88,25 +91,52 @@ def next_day_features(feed: DataFrame, output: str) -> DataStreamWriter:
     return _from_recent_days(reports, output, "features", max(*LAGS, *MEAN_WINDOWS), merge_duplicates, published)
 
 
+def _scan_arrivals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``earliest``: the machine's lowest ``seq`` so far, in a task's rows sorted by machine."""
+    last_id, last_earliest = None, _AFTER_ALL
+    for batch in batches:
+        arrivals = batch[SEQ].fill_null(_AFTER_ALL).to_numpy().copy()
+        if batch[ID][0].as_py() == last_id:
+            arrivals[0] = min(arrivals[0], last_earliest)
+        earliest = pd.Series(arrivals).groupby(batch[ID].dictionary_encode().indices.to_numpy()).cummin().to_numpy()
+        last_id, last_earliest = batch[ID][-1].as_py(), earliest[-1]
+        yield batch.append_column("earliest", pa.array(earliest))
+
+
 def mark_late(history: DataFrame, models: DataFrame | None = None) -> DataFrame:
     """Add ``late``: whether the machine had already reported a later day, in ``history`` or to ``models``.
 
-    A day closes with the first report of any later one. That moment is found on per-day minima, salted
-    so that even one crowded day joins back evenly, and not by walking a machine's reports in one task.
+    In order of day and ``seq``, a report is late if any after it arrived before it. That is the order of
+    smoothing too, so the rows come back sorted and with their ``slice``, and are shuffled just once for both.
+    A flooding machine spans several slices. ``history`` must be cheap to reread; the result no longer needs it.
     """
-    rows = history.withColumn("salt", salt(history, [SEQ]))
-    openings = rows.groupBy(*KEY, "salt").agg(F.min(SEQ).alias("opened"), F.max(SEQ).alias("last"))
+    tasks = tasks_for_size(history.sparkSession, n_rows=history.count())
+    rows = history.withColumn("reported", F.lit(True))
     if models is not None:
-        reached = models.select(ID, F.col("last_train_dt").alias(DAY), F.lit(_BEFORE_ALL).alias("opened"))
-        openings = openings.unionByName(reached, allowMissingColumns=True)
-    later_days = Window.partitionBy(ID).orderBy(F.unix_date(DAY).desc()).rangeBetween(Window.unboundedPreceding, -1)
-    closings = (
-        openings.withColumn("closed", F.min("opened").over(later_days))
-        .where(F.col("last") >= F.col("closed"))
-        .select(*KEY, "salt", "closed")
+        reached = models.select(ID, F.col("last_train_dt").alias(DAY), F.lit(_BEFORE_ALL).alias(SEQ))
+        rows = rows.unionByName(reached, allowMissingColumns=True)
+    backwards = (
+        rows.repartitionByRange(tasks, ID, DAY, SEQ)
+        .sortWithinPartitions(ID, F.desc(DAY), F.desc(SEQ))
+        .withColumn("slice", F.spark_partition_id())
+    )
+    scanned = backwards.mapInArrow(_scan_arrivals, StructType(list(backwards.schema)).add("earliest", "long"))
+    # Stored, because what is handed back below must meet the very slices that it was computed from.
+    slices = cut_lineage(
+        scanned.withColumn("late", F.col("earliest") < F.col(SEQ)).drop("earliest").sortWithinPartitions(ID, DAY, SEQ)
+    )
+
+    later_slices = Window.partitionBy(ID).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    handed_back = cut_lineage(
+        slices.groupBy(ID, "slice")
+        .agg(F.min(SEQ).alias("earliest"))
+        .withColumn("earliest", F.min("earliest").over(later_slices))
+        .dropna(subset=["earliest"])
     )
-    late = F.coalesce(F.col(SEQ) >= F.col("closed"), F.lit(False))
-    return rows.join(closings, [*KEY, "salt"], "left").select(*history.columns, late.alias("late"))
+    late = F.coalesce(F.col("late") | (F.col("earliest") < F.col(SEQ)), F.lit(False))
+    # Only the machine at the end of a slice can go on in a later one: one row per slice at most.
+    reports = slices.where("reported").join(F.broadcast(handed_back), [ID, "slice"], "left")
+    return reports.select(*history.columns, "slice", late.alias("late"))
 
 
 def _continue_smoothing(marked: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -132,9 +162,9 @@ def smoothing_models(feed: DataFrame, output: str) -> DataStreamWriter:
         with cached(batch) as history:
             machines = history.select(ID).distinct()
             stored = cut_lineage(models.read(matching=cut_lineage(machines))) if models.exists() else None
-            marked = cut_lineage(mark_late(history, stored))
+            marked = mark_late(history, stored)
         # Lateness is judged by the models from before this batch, so they must be the last to change.
-        Table(batch.sparkSession, f"{output}/late_reports").append(marked.where("late").drop("late"), label)
+        Table(batch.sparkSession, f"{output}/late_reports").append(marked.where("late").select(*batch.columns), label)
         models.upsert(cut_lineage(_continue_smoothing(marked, stored)), label)
 
     return each_batch(training_history(feed), output, "smoothing_models", apply)
